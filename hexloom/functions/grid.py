@@ -20,9 +20,8 @@ RESOLUTIONS = range(16)
 # Formula steps from fractional axial coordinates (_q, _r) to the cell that holds them (_cell_q, _cell_r).
 # The three cube coordinates must sum to zero, so the one that rounding moved furthest gives way.
 NEAREST_CELL_STEPS = (
-    {"_s": "-_q - _r"},
-    {f"_near_{axis}": f"floor(_{axis} + 0.5D)" for axis in "qrs"},
-    {f"_off_{axis}": f"abs(_near_{axis} - _{axis})" for axis in "qrs"},
+    {"_near_q": "floor(_q + 0.5D)", "_near_r": "floor(_r + 0.5D)", "_near_s": "floor(-_q - _r + 0.5D)"},
+    {"_off_q": "abs(_near_q - _q)", "_off_r": "abs(_near_r - _r)", "_off_s": "abs(_near_s - (-_q - _r))"},
     {
         "_cell_q": "IF(_off_q > _off_r AND _off_q > _off_s, -_near_r - _near_s, _near_q)",
         "_cell_r": "IF(_off_r >= _off_q AND _off_r > _off_s, -_near_q - _near_s, _near_r)",
@@ -59,16 +58,20 @@ def _with_cell(points: DataFrame, resolution: str, edge: str) -> DataFrame:
     return with_formula(points, steps, hex_id=f"concat_ws(':', concat('g', {resolution}), _cell_q, _cell_r)")
 
 
-def with_axial(cells: DataFrame, resolution: int) -> DataFrame:
-    """Keep the rows whose ``hex_id`` is a grid cell of this resolution, and add its ``q`` and ``r``."""
-    on_grid = F.col("hex_id").rlike(rf"\Ag{resolution}:-?[0-9]{{1,18}}:-?[0-9]{{1,18}}\z")
-    return cells.where(on_grid).selectExpr(
+def with_axial(cells: DataFrame) -> DataFrame:
+    """Add the ``q`` and ``r`` of each row's ``hex_id``."""
+    return cells.selectExpr(
         "*",
         "try_cast(split_part(hex_id, ':', 2) AS BIGINT) AS q",
         "try_cast(split_part(hex_id, ':', 3) AS BIGINT) AS r",
     )
 
 
+def grid_cells(cells: DataFrame, resolution: int) -> DataFrame:
+    """The rows whose ``hex_id`` is a grid cell of this resolution, with its ``q`` and ``r``."""
+    return with_axial(cells.where(F.col("hex_id").rlike(rf"\Ag{resolution}:-?[0-9]{{1,18}}:-?[0-9]{{1,18}}\z")))
+
+
 def ring_offsets(steps: int) -> list[tuple[int, int]]:
     """The (dq, dr) of every cell from one to ``steps`` steps away."""
     span = range(-steps, steps + 1)

@@ -8,7 +8,6 @@ one of 122 base cells. The digits are then turned into the orientation of that b
 from __future__ import annotations
 
 import itertools
-import json
 import math
 from functools import cache
 
@@ -16,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from hexloom.functions.grid import NEAREST_CELL_STEPS, RESOLUTIONS
-from hexloom.functions.sql import array_of, literal, sealed, with_formula
+from hexloom.functions.sql import array_of, constant, literal, sealed, with_formula
 
 # The icosahedron of the H3 standard: latitude and longitude of each face's centre, and the azimuth of the
 # face's first lattice axis, in radians.
@@ -73,16 +72,15 @@ def with_h3_cell(points: DataFrame, resolution: int) -> DataFrame:
     """Add the H3 id of located points as ``hex_id``."""
     if resolution not in RESOLUTIONS:
         raise ValueError(f"resolution must be from 0 to {RESOLUTIONS[-1]}, got {resolution}")
-    base_cells = f"from_json('{json.dumps(_base_cell_table())}', 'ARRAY<STRUCT<number: BIGINT, turns: ARRAY<INT>>>')"
+    base_cells = constant(_base_cell_table(), "ARRAY<STRUCT<number: BIGINT, turns: ARRAY<INT>>>")
     turned = " ".join(f"WHEN {n} THEN translate(_digits, '{DIGITS}', '{DIGITS[n:] + DIGITS[:n]}')" for n in range(6))
     steps = (
         *_projection_steps(resolution),
         *NEAREST_CELL_STEPS,
-        {f"_q{resolution}": "_cell_q", f"_r{resolution}": "_cell_r"},
-        *(_parent_step(level) for level in range(resolution, 0, -1)),
+        {"_top": _climb_to_base_cell(resolution)},
         {
-            "_digits": f"concat({', '.join(f'_digit{level}' for level in range(1, resolution + 1))})",
-            "_base": f"get({base_cells}, int((_face * 5 + _q0 + 2) * 5 + _r0 + 2))",
+            "_digits": f"left(_top.digits, {resolution})",
+            "_base": f"get({base_cells}, int((_face * 5 + _top.q + 2) * 5 + _top.r + 2))",
         },
         {"_turns": "get(_base.turns, ascii(ltrim('0', _digits) || '0') - ascii('0'))"},
     )
@@ -117,16 +115,27 @@ def _projection_steps(resolution: int) -> tuple[dict[str, str], ...]:
     )
 
 
-def _parent_step(level: int) -> dict[str, str]:
-    """Seven times the parent's coordinates are linear in the child's; the remainder tells which child it is."""
-    (a, b), (c, d) = ((2, -1), (1, 3)) if level % 2 else ((3, 1), (-1, 2))
-    digit_of = {0: "0"} | {(a * dq + b * dr) % 7: digit for digit, (dq, dr) in zip(DIGITS, DIRECTIONS)}
-    q, r = f"{a} * _q{level} + {b} * _r{level}", f"{c} * _q{level} + {d} * _r{level}"
-    return {
-        f"_q{level - 1}": f"floor(({q} + 3) / 7)",
-        f"_r{level - 1}": f"floor(({r} + 3) / 7)",
-        f"_digit{level}": f"get({array_of(literal(digit_of[n]) for n in range(7))}, int(pmod({q}, 7)))",
-    }
+def _climb_to_base_cell(resolution: int) -> str:
+    """SQL for the ``q`` and ``r`` of a cell's base cell, and the ``digits`` on the way down from there.
+
+    Two resolutions scale the lattice by exactly seven, so a cell's coordinates modulo seven tell both of its last
+    digits and its offset from its grandparent. A cell of odd resolution starts from its central child.
+    """
+
+    def central_child(q: int, r: int) -> tuple[int, int]:
+        return 2 * q - r, q + 3 * r
+
+    descendants = {}
+    for (first, outer), (second, inner) in itertools.product([("0", (0, 0)), *zip(DIGITS, DIRECTIONS)], repeat=2):
+        q, r = map(sum, zip(central_child(*outer), inner))
+        descendants[q % 7 * 7 + r % 7] = {"q": q, "r": r, "digits": first + second}
+    table = constant([descendants[n] for n in range(49)], "ARRAY<STRUCT<q: BIGINT, r: BIGINT, digits: STRING>>")
+    found = f"get({table}, int(pmod(_c.q, 7) * 7 + pmod(_c.r, 7)))"
+    start = "2 * _cell_q - _cell_r AS q, _cell_q + 3 * _cell_r AS r" if resolution % 2 else "_cell_q AS q, _cell_r AS r"
+    return f"""aggregate(
+        array_repeat(0, {math.ceil(resolution / 2)}), struct({start}, '' AS digits),
+        (_c, _) -> struct(
+            (_c.q - {found}.q) DIV 7 AS q, (_c.r - {found}.r) DIV 7 AS r, {found}.digits || _c.digits AS digits))"""
 
 
 @cache

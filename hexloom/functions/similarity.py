@@ -12,9 +12,8 @@ Other names score 90 if the longer contains the shorter and is at most eight tim
 from __future__ import annotations
 
 import math
-import zlib
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from hashlib import blake2b
 from itertools import combinations
@@ -24,9 +23,6 @@ MAX_LENGTH_RATIO = 8
 REORDERED_SCORE = 95
 CONTAINED_SCORE = 90.0
 
-# Below this, similar names need not share any letter pair, and the keys would miss them.
-MIN_THRESHOLD = 75
-
 _WINDOW = 8
 
 
@@ -41,7 +37,8 @@ def similarity(a: str, b: str) -> float:
     shared = sorted(set(words_a) & set(words_b))
     all_a, all_b = (shared + sorted(set(words).difference(shared)) for words in (words_a, words_b))
     reordered = ((words_a, words_b), (shared, all_a), (shared, all_b), (all_a, all_b))
-    return max(_ratio(a, b, 100), *(_ratio(" ".join(x), " ".join(y), REORDERED_SCORE) for x, y in reordered))
+    new_pairs = {(" ".join(x), " ".join(y)) for x, y in reordered if x} - {(a, b)}
+    return max([_ratio(a, b, 100), *(_ratio(x, y, REORDERED_SCORE) for x, y in new_pairs)])
 
 
 def _ratio(a: str, b: str, top_score: int) -> float:
@@ -51,74 +48,65 @@ def _ratio(a: str, b: str, top_score: int) -> float:
 
 def common_subsequence_length(a: str, b: str) -> int:
     """The bit-parallel algorithm of Hyyrö (2004), on integers as wide as the text."""
-    positions = Counter()
+    positions: dict[str, int] = {}
     for index, character in enumerate(a):
-        positions[character] |= 1 << index
+        positions[character] = positions.get(character, 0) | 1 << index
     row = ones = (1 << len(a)) - 1
     for character in b:
-        matched = row & positions[character]
+        matched = row & positions.get(character, 0)
         row = ((row + matched) | (row - matched)) & ones
     return len(a) - row.bit_count()
 
 
+def key_budget_for(dictionary_names: int) -> int:
+    """How many keys to spend per name. Longer keys make chance meetings much rarer, and pay off in large joins."""
+    return min(max(round(3 * math.sqrt(dictionary_names)), 64), 20_000)
+
+
 @dataclass(frozen=True)
 class MatchKeys:
     """Join keys for one side of a match. Every key is built from a name's rarest parts, so words that many
     names have, such as "San", don't bring those names together.
 
-    ``max_lost_pairs`` limits how many letter pairs an error may change. It makes the number of keys
-    independent of a name's length, and gives up the guarantee for names that differ by more.
+    Both sides must use the same counts and ``budget``, which is roughly the number of keys per name. Neither affects
+    which matches are found. ``max_extra`` limits how many characters of a name may be missing from its match. That
+    makes keys longer, and gives up the guarantee for names that differ by more.
     """
 
-    pair_counts: Mapping[str, int]
+    letter_counts: Mapping[str, int]
+    word_counts: Mapping[str, int]
     threshold: float
     is_dictionary: bool
-    max_lost_pairs: int | None = None
+    budget: int = 64
+    max_extra: float = math.inf
 
     def __call__(self, name: str) -> Iterator[tuple[int, int, list[int]]]:
         """Yield (length, letter bits, keys). Keys for parts of names come with zeros, which rule nothing out."""
         words = name.split()
         for spelling in {name, " ".join(words), " ".join(dict.fromkeys(words))}:
-            letters = {zlib.crc32(letter.encode()) % 63 for letter in _numbered(spelling)}
-            yield len(spelling), sum(1 << bit for bit in letters), self._spelling_keys(spelling)
+            keys = self._skeletons("".join(sorted(spelling)), self.threshold / REORDERED_SCORE, "*")
+            if spelling == name:
+                keys |= self._skeletons(name, self.threshold / 100, "=")
+            bits = {(ord(letter) + 26 * n) % 63 for letter, count in Counter(spelling).items() for n in range(count)}
+            yield len(spelling), sum(1 << bit for bit in bits), _hashes(keys, "")
         sought = [*self._rare_words(words), self._rare_window(name)]
-        offered = {*words, *_windows(name)}
-        keys = [_hash(f"{self.is_dictionary}{part}") for part in sought]
-        yield 0, 0, keys + [_hash(f"{not self.is_dictionary}{part}") for part in offered]
+        yield 0, 0, _hashes(sought, self.is_dictionary) + _hashes({*words, *_windows(name)}, not self.is_dictionary)
 
-    def _spelling_keys(self, name: str) -> list[int]:
-        """Names that differ by a few characters keep most letter pairs, in whatever order their words come.
+    def _skeletons(self, text: str, ratio: float, tag: str) -> set[str]:
+        """Two similar texts have a long common subsequence, and the key is its k rarest letters, in order.
 
-        If a name loses at most n pairs, it shares k of its n + k rarest, so those k-sets serve as keys.
+        If a text has at most n letters outside that subsequence, those k are among its own n + k rarest.
         """
-        pairs = sorted(_numbered(_letter_pairs(f" {name} ")), key=lambda pair: (self.pair_counts.get(pair[:2], 0), pair))
-        hashes = [_hash(pair) for pair in pairs]
-        keys = []
-        for size, lost in self._losses(len(name)).items():
-            keys += map(sum, combinations(hashes[: lost + size], size))
-        return keys
-
-    def _losses(self, length: int) -> dict[int, int]:
-        """Per key size, the most letter pairs that a name of this length can lose to a partner using that size.
-
-        Long names use smaller sets, which keeps the number of keys linear in the length.
-        """
-        losses = {}
-        for other in range(1, 2 * length):
-            common = math.ceil(self.threshold * (length + other) / 200 - 1e-9)
-            if common <= min(length, other):
-                shared = 3 * common + 1 - length - other
-                lost = length + 1 - shared
-                if self.max_lost_pairs is None:
-                    size = min(shared, 3) if shared <= 16 else 2 if shared <= 40 else 1
-                else:
-                    size, lost = min(shared, 3), min(lost, self.max_lost_pairs)
-                losses[size] = max(lost, losses.get(size, 0))
-        return losses
+        rarest_first = sorted(range(len(text)), key=lambda at: (self.letter_counts.get(text[at], 0), text[at]))
+        skeletons = set()
+        for size, extra in _key_shapes(len(text), ratio, self.budget, self.max_extra).items():
+            letters = [text[index] for index in sorted(rarest_first[: size + extra])]
+            skeletons.update(tag + "".join(kept) for kept in combinations(letters, size))
+        return skeletons
 
     def _rare_words(self, words: list[str]) -> Iterator[str]:
         """Enough words that a partner holding nearly all of this name's words must hold one of them."""
-        distinct = sorted(set(words), key=lambda word: (self._frequency_bound(f" {word} "), word))
+        distinct = sorted(set(words), key=lambda word: (self.word_counts.get(word, 0), -len(word), word))
         spare = len(" ".join(distinct)) * (1 - self.threshold / (2 * REORDERED_SCORE - self.threshold))
         for word in distinct:
             yield word
@@ -127,12 +115,25 @@ class MatchKeys:
                 return
 
     def _rare_window(self, name: str) -> str:
-        """A stretch of this name, which any name that contains it contains too."""
-        starts = range(max(len(name) - _WINDOW, 0) + 1)
-        return "~" + min((name[start : start + _WINDOW] for start in starts), key=self._frequency_bound)
+        """The stretch of this name that overlaps common words least. Any name that contains it has that stretch."""
+        commonness = [self.word_counts.get(word, 0) for word in name.split(" ") for _ in f"{word} "]
+        start = min(range(max(len(name) - _WINDOW, 0) + 1), key=lambda at: sum(commonness[at : at + _WINDOW]))
+        return "~" + name[start : start + _WINDOW]
 
-    def _frequency_bound(self, text: str) -> list[int]:
-        return sorted(self.pair_counts.get(pair, 0) for pair in _letter_pairs(text))
+
+def _key_shapes(length: int, ratio: float, budget: int, max_extra: float) -> dict[int, int]:
+    """Per key size, the most letters that a text of this length can have outside the common subsequence.
+
+    The size depends only on the length of that subsequence, so both texts of a pair choose the same.
+    """
+    shapes = {}
+    for common in range(length, math.ceil(length * ratio / (2 - ratio) - 1e-9) - 1, -1):
+        most_extra = min(int(common * (2 / ratio - 2) + 1e-9), max_extra)
+        size = 1
+        while size < common and math.comb(size + 1 + most_extra, most_extra) <= budget:
+            size += 1
+        shapes[size] = min(length - common, max_extra)
+    return shapes
 
 
 def _windows(name: str) -> Iterator[str]:
@@ -144,14 +145,5 @@ def _windows(name: str) -> Iterator[str]:
             yield "~" + name[start : start + width]
 
 
-def _letter_pairs(text: str) -> list[str]:
-    return [text[index : index + 2] for index in range(len(text) - 1)]
-
-
-def _numbered(items: str | list[str]) -> list[str]:
-    """Tell repeats apart, so that a multiset can be treated as a set."""
-    return [f"{item}{n}" for item, count in Counter(items).items() for n in range(count)]
-
-
-def _hash(text: str) -> int:
-    return int.from_bytes(blake2b(text.encode(), digest_size=7).digest(), "big")
+def _hashes(keys: Iterable[str], side: object) -> list[int]:
+    return [int.from_bytes(blake2b(f"{side}{key}".encode(), digest_size=7).digest(), "big") for key in keys]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import re
 from collections.abc import Iterable, Mapping, Sequence
@@ -31,6 +32,11 @@ def array_of(items: Iterable[str]) -> str:
     return f"array({', '.join(items)})"
 
 
+def constant(value: list | dict, data_type: str) -> str:
+    """SQL for a lookup table of nested lists and dicts, which Spark parses once, when it plans the query."""
+    return f"from_json({literal(json.dumps(value))}, '{data_type}')"
+
+
 def named(**expressions: str) -> list[Column]:
     """Columns from ``name="sql"`` pairs, for ``select`` and ``agg``."""
     return [F.expr(f"{sql} AS {ident(name)}") for name, sql in expressions.items()]

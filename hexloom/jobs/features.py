@@ -11,7 +11,7 @@ from hexloom.errors import InputError
 from hexloom.functions.sql import named
 from hexloom.operators.addresses import address_hierarchy, normalize_addresses, unknown_codes
 from hexloom.operators.anchors import cell_distances, find_anchors
-from hexloom.operators.census import match_census, paired_shares
+from hexloom.operators.census import PLACE_KEY, match_census, paired_shares
 from hexloom.operators.deliveries import latest_addresses, parse_records
 from hexloom.operators.features import assemble_features, listed_cells
 from hexloom.operators.joins import require_unique
@@ -43,7 +43,7 @@ def quarantine_prices(prices: DataFrame, quarantine_path: str, strict: bool = Fa
 
 def _set_aside(rows: DataFrame, path: str, problem: str, strict: bool) -> None:
     written = Observation()
-    rows.observe(written, *named(rows="count(*)")).write.parquet(path, mode="overwrite")
+    write_parquet(rows.observe(written, *named(rows="count(*)")), path)
     if count := written.get["rows"]:
         if strict:
             raise InputError(f"{count} {problem}; see {path}")
@@ -51,10 +51,14 @@ def _set_aside(rows: DataFrame, path: str, problem: str, strict: bool) -> None:
 
 
 def census_places(tables: Tables, addresses: DataFrame | None = None) -> DataFrame:
-    """Each addressed cell with its corrected place names and census features."""
+    """Each addressed cell with its corrected place names and census features. Fails if the census repeats a key."""
     codes, census = tables.open("province_codes", "census")
     hierarchy = address_hierarchy(tables["addresses"] if addresses is None else addresses, codes)
-    return match_census(normalize_addresses(hierarchy, census), paired_shares(census))
+    places, _ = concurrently(
+        tables.spark,
+        [lambda: normalize_addresses(hierarchy, census), lambda: require_unique(census, PLACE_KEY, "census")],
+    )
+    return match_census(places, paired_shares(census))
 
 
 def compute_features(tables: Tables, cells: DataFrame | None = None) -> DataFrame:

@@ -11,23 +11,26 @@ from pyspark.sql import functions as F
 
 from hexloom.functions.sql import named
 from hexloom.functions.validity import is_timed, utc_date
-from hexloom.operators.mobility import cell_devices, dwell_histogram
-from hexloom.operators.pings import in_cells, index_pings, with_cells, with_epoch_seconds
+from hexloom.operators.mobility import cell_devices, dwell_histogram, summarise_cells
+from hexloom.operators.pings import in_cells, tracked, with_cells
 from hexloom.operators.trajectories import visits
-from hexloom.runtime import lookup_table
+from hexloom.runtime import concurrently, lookup_table
 from hexloom.sources.stored import AppendTable, SnapshotTable
 
 
 class ProfileStore:
     """A mobility profile that always equals a full run over all pings delivered so far.
 
-    A late ping can split a visit and so change cells that it doesn't lie in, but only through its own device.
-    A delivery therefore re-reads the trajectories of its devices only, and books the difference in a ledger of signed
-    counts per device, cell and duration. The cells with a booking are then recomputed from the ledger.
+    A late ping can split a visit and so change cells that it doesn't lie in, but only through its own device, and
+    not before that device's previous change of cell. So a delivery replays just the ends of its devices'
+    trajectories, with and without the new pings, and books the difference in a ledger of signed visit counts per cell
+    and duration. The cells with a booking are then recomputed from the ledger.
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self.pings = AppendTable(spark, f"{path}/indexed_pings")
+        self.moves = AppendTable(spark, f"{path}/moves")
         self.ledger = AppendTable(spark, f"{path}/ledger")
         self.profile = SnapshotTable(spark, f"{path}/profile")
 
@@ -36,45 +39,62 @@ class ProfileStore:
         self.catch_up()
 
     def append(self, delivery: str, pings: DataFrame) -> None:
-        self.pings.append(delivery, index_pings(pings))
+        self.pings.append(delivery, with_cells(pings))
 
     def catch_up(self) -> None:
         """Bring the profile up to date with every appended delivery."""
         deliveries = self.pings.deliveries()
-        for count in range(len(self.profile.deliveries()) + 1, len(deliveries) + 1):
-            *earlier, delivery = deliveries[:count]
-            if delivery not in self.ledger.deliveries():
-                self.ledger.append(delivery, self._bookings(delivery, earlier))
-            self.profile.upsert(delivery, self._changed_cells(delivery, earlier), "hex_id")
-
-    def _bookings(self, delivery: str, earlier: list[str]) -> DataFrame:
-        pings = with_epoch_seconds(self.pings.read(*earlier, delivery))
-        if not earlier:
-            return _tallies(pings)
-        devices = lookup_table(self.pings.read(delivery).selectExpr("device_id AS delivered").distinct())
-        is_delivered = F.expr("device_id <=> delivered")
-        current = _tallies(pings.join(devices, is_delivered, "left_semi"))
-        booked = self.ledger.read(*earlier).join(devices, is_delivered, "left_semi")
-        entries = current.unionByName(booked.withColumn("change", -F.col("change")))
-        return entries.groupBy("device_id", "hex_id", "duration_s").agg(*named(change="sum(change)")).where("change != 0")
-
-    def _changed_cells(self, delivery: str, earlier: list[str]) -> DataFrame:
+        for done in range(len(self.profile.deliveries()), len(deliveries)):
+            self._take_in(deliveries[done], earlier=deliveries[:done])
+
+    def _take_in(self, delivery: str, earlier: list[str]) -> None:
+        delivered = self.pings.read(delivery)
+        concurrently(
+            self.spark,
+            [
+                lambda: self.moves.append(delivery, _spans_with_a_move(delivered)),
+                lambda: self.ledger.append(delivery, self._bookings(delivered, earlier)),
+            ],
+        )
         ledger = self.ledger.read(*earlier, delivery)
         if earlier:
             ledger = in_cells(ledger, self.ledger.read(delivery).select("hex_id").distinct())
-        histogram = ledger.groupBy("hex_id", "duration_s").agg(*named(total="sum(change)"))
-        return histogram.groupBy("hex_id").agg(
-            *named(
-                devices_count="sum(IF(duration_s IS NULL, total, 0))",
-                duration_s="percentile(duration_s, 0.5D, total)",
-            )
+        self.profile.upsert(delivery, _profile_of(ledger), "hex_id")
+
+    def _bookings(self, delivered: DataFrame, earlier: list[str]) -> DataFrame:
+        """The ``change`` in visits per cell and duration, and a row for each device that was seen in a cell."""
+        replayed = delivered.selectExpr("*", "1 AS change")
+        if earlier:
+            ends = self._trajectory_ends(delivered, earlier)
+            replayed = replayed.unionByName(ends.selectExpr("*", "explode(array(1, -1)) AS change"))
+        changes = visits(replayed, scope=["change"]).groupBy("hex_id", "duration_s").agg(*named(change="sum(change)"))
+        return changes.where("change != 0").unionByName(cell_devices(delivered), allowMissingColumns=True)
+
+    def _trajectory_ends(self, delivered: DataFrame, earlier: list[str]) -> DataFrame:
+        """The stored pings of each delivered device, from before the last move that precedes all its new pings."""
+        news = lookup_table(tracked(delivered).groupBy("device_id").agg(*named(first_new="min(timestamp_s)")))
+        settled = self.moves.read(*earlier).join(news, "device_id").where("until < first_new")
+        starts = settled.select("device_id", "since").union(news.selectExpr("device_id", "0L"))
+        latest_starts = lookup_table(starts.groupBy("device_id").agg(*named(since="max(since)")))
+        return self.pings.read(*earlier).join(latest_starts, "device_id").where("timestamp_s >= since").drop("since")
+
+
+def _spans_with_a_move(pings: DataFrame) -> DataFrame:
+    """Per device and day with pings in several cells: a span that holds a change of cell, whatever comes later.
+
+    A replay must not begin in a device's last second, where every ping counts, so spans of one second are left out.
+    """
+    days = tracked(pings).groupBy("device_id", utc_date()).agg(
+        *named(
+            since="min(timestamp_s)", until="max(timestamp_s)", moved="min(xxhash64(hex_id)) < max(xxhash64(hex_id))"
         )
+    )
+    return days.where("moved AND since < until").select("device_id", "since", "until")
 
 
-def _tallies(pings: DataFrame) -> DataFrame:
-    """Visits per device, cell and duration, and a row without a duration for each cell a device was seen in."""
-    stays = dwell_histogram(visits(pings), ["device_id"]).withColumnRenamed("visits", "change")
-    return stays.unionByName(cell_devices(pings).selectExpr("*", "1L AS change"), allowMissingColumns=True)
+def _profile_of(ledger: DataFrame) -> DataFrame:
+    stays = ledger.where("change IS NOT NULL")
+    return summarise_cells(cell_devices(ledger.where("change IS NULL")), dwell_histogram(stays, weight="change"))
 
 
 class DailyCounts:

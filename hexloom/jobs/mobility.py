@@ -8,13 +8,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from hexloom import presets
+from hexloom.errors import InputError
 from hexloom.operators import sketches
 from hexloom.operators.mobility import mobility_profile
 from hexloom.operators.pings import index_pings, unlocated, with_cells, with_epoch_seconds
 from hexloom.operators.slices import Slices
-from hexloom.runtime import concurrently, pin_and_measure
+from hexloom.runtime import concurrently, lookup_table, pin_and_measure
 from hexloom.sources import files
-from hexloom.sources.formats import read_csv_as, write_csv, write_parquet
+from hexloom.sources.formats import csv_writer, read_csv_as, write_csv, write_parquet
 from hexloom.sources.tables import read_table
 
 # Takes pings with a ``hex_id`` and the columns that isolate a batch; returns rows that keep those columns.
@@ -65,37 +66,41 @@ def profile_in_batches(
     aggregate: BatchAggregation = mobility_profile,
     commits: int = 2,
     resume: bool = False,
+    resolution: int = presets.RESOLUTION,
+    grid: str = "equal_area",
 ) -> DataFrame:
     """Sort the cells, cut them into batches of ``batch_size``, and aggregate each batch as if it were alone.
 
-    The batches are run and appended to the CSV output in at most ``commits`` instalments, each a single Spark job
-    over many batches. A fresh run replaces earlier output. With ``resume``, a run that was stopped keeps its
-    batches and finished instalments, and writes the others anew.
+    The batches are run and written as CSV in at most ``commits`` instalments, each a single Spark job over many
+    batches. The first replaces earlier output and the others are appended. With ``resume``, a run that was stopped
+    keeps its finished instalments; that fails if the batches have changed since.
     """
     if batch_size < 1 or commits < 1:
         raise ValueError("batch_size and commits must be at least 1")
-    pings = with_cells(read_table(spark, "pings", pings_path))
-    progress_path, batches_path = f"{output_path}/_progress.json", f"{output_path}/_plan/batches"
-    progress = files.read_json(spark, progress_path, default=None) if resume else None
-    if progress is None:
-        cells, size = pin_and_measure(pings.select("hex_id").distinct(), rows="count(*)")
-        numbered = Slices(cells, [], ["hex_id"], size["rows"]).numbered("row_no")
-        empty_table = cells.limit(0).selectExpr("*", "0 AS instalment").write.partitionBy("instalment")
-        empty_table.option("partitionOverwriteMode", "static").csv(output_path, mode="overwrite")
-        write_parquet(numbered.selectExpr("hex_id", f"row_no DIV {batch_size} AS batch_no"), batches_path)
-        count = max(math.ceil(size["rows"] / batch_size), 1)
-        progress = {"batches": count, "per_instalment": math.ceil(count / commits), "done": 0}
-        files.write_json(spark, progress_path, progress)
-
-    batches = spark.read.schema("hex_id string, batch_no bigint").parquet(batches_path)
-    instalments = math.ceil(progress["batches"] / progress["per_instalment"])
-    folders = [f"{output_path}/instalment={n}" for n in range(instalments)]
-    for n in range(progress["done"], instalments):
-        batched = pings.join(batches.where(f"batch_no DIV {progress['per_instalment']} = {n}"), "hex_id")
-        written = write_csv(aggregate(batched, ["batch_no"]), folders[n])
-        progress |= {"done": n + 1, "columns": written.dtypes}
+    files.require_replaceable(spark, output_path)
+    pings = with_cells(read_table(spark, "pings", pings_path), resolution, grid)
+    cells, size = pin_and_measure(pings.select("hex_id").distinct(), rows="count(*)", ids="bit_xor(xxhash64(hex_id))")
+    per_instalment = max(math.ceil(size["rows"] / (batch_size * commits)), 1) * batch_size
+    plan = {"cells": size["ids"], "batch_size": batch_size, "cells_per_instalment": per_instalment}
+
+    progress_path, progress = f"{output_path}/_progress.json", {"plan": plan, "done": 0}
+    if resume:
+        progress = files.read_json(spark, progress_path, default=progress)
+        if progress["plan"] != plan:
+            raise InputError(f"can't resume {output_path}: its cells or batch sizes were different")
+    files.write_json(spark, progress_path, progress)
+
+    numbered = lookup_table(Slices(cells, [], ["hex_id"], size["rows"]).numbered("row_no"))
+    for n in range(progress["done"], max(math.ceil(size["rows"] / per_instalment), 1)):
+        batches = numbered.where(f"row_no DIV {per_instalment} = {n}")
+        batched = pings.join(batches.selectExpr("hex_id", f"row_no DIV {batch_size} AS batch_no"), "hex_id")
+        result = aggregate(batched, ["batch_no"])
+        writer = csv_writer(result.selectExpr("*", f"{n} AS instalment")).partitionBy("instalment")
+        # A static overwrite replaces the whole table; a dynamic one only what a stop left of this instalment.
+        writer.option("partitionOverwriteMode", "dynamic" if n else "static").csv(output_path, mode="overwrite")
+        progress |= {"done": n + 1, "columns": result.dtypes}
         files.write_json(spark, progress_path, progress)
-    return read_csv_as(spark, folders, progress["columns"])
+    return read_csv_as(spark, [output_path], progress["columns"]).drop("instalment")
 
 
 def save_daily_summaries(spark: SparkSession, pings_path: str, output_path: str) -> DataFrame:

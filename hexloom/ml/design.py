@@ -18,6 +18,7 @@ from hexloom.operators.slices import Slices
 from hexloom.presets import LABEL
 from hexloom.runtime import concurrently, lookup_table, pin_and_measure
 from hexloom.sources import files
+from hexloom.sources.formats import write_parquet
 
 _INDICATORS = "feature string, category string, hot_index int"
 
@@ -75,7 +76,7 @@ class DesignEncoder:
 
     def save(self, path: str) -> None:
         indicators = self.vocabulary.indicators
-        indicators.write.parquet(f"{path}/indicators", mode="overwrite")
+        write_parquet(indicators, f"{path}/indicators")
         statistics = {"moments": self.scaler.moments, "widths": self.vocabulary.widths}
         files.write_json(indicators.sparkSession, f"{path}/statistics.json", statistics)
 

@@ -17,10 +17,10 @@ def contiguous_folds(cells: DataFrame, folds: int = FOLDS) -> DataFrame:
 
     Neighbouring cells mostly share a fold, so a model is scored on land that it hasn't seen.
     """
-    slices = Slices(cells, [], ["hex_id"])
-    size, larger = divmod(slices.rows, folds)
+    rows = cells.count()
+    size, larger = divmod(rows, folds)
     fold = f"IF(row_no < {larger * (size + 1)}, row_no DIV {size + 1}, (row_no - {larger}) DIV {max(size, 1)})"
-    return slices.numbered("row_no").selectExpr("*", f"int({fold}) AS fold")
+    return Slices(cells, [], ["hex_id"], rows).numbered("row_no").selectExpr("*", f"int({fold}) AS fold")
 
 
 def interleaved_folds(cells: DataFrame, folds: int = FOLDS) -> DataFrame:

@@ -69,6 +69,11 @@ class FoldedData:
         self._stages = (preprocessing or Preprocessing()).fit_per_fold(self.rows, fits) if fits else {}
         self._encoded = dict(zip(fits, concurrently(self.spark, (partial(self._encode, fold) for fold in fits))))
 
+    def require_folds(self) -> FoldedData:
+        if not self.folds:
+            raise InputError("at least two labelled cells are needed, one to fit on and one to hold out")
+        return self
+
     def fit_rows(self, fold: int) -> int:
         return sum(size for other, size in self._sizes.items() if other != fold)
 

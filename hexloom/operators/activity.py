@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import itertools
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hexloom import presets
-from hexloom.functions.grid import each_offset, ring_offsets, with_axial
-from hexloom.functions.sql import named
+from hexloom.functions.grid import each_offset, grid_cells, ring_offsets, with_axial
+from hexloom.functions.sql import constant, named
 from hexloom.functions.validity import is_located
 from hexloom.operators.anchors import Anchor, with_anchor_distances
 from hexloom.operators.census import PLACE_KEY
@@ -74,20 +76,45 @@ def ring_features(
     Every active cell sends its figures to the fixed number of cells around it, so no distances are compared.
     """
     offsets = ring_offsets(steps)
-
-    def sent_to_ring(df: DataFrame, *values: str) -> DataFrame:
-        sources = with_axial(df, resolution).select("q", "r", *values, each_offset(offsets))
-        return sources.selectExpr("q + dq AS q", "r + dr AS r", *values)
-
-    activity = sent_to_ring(profile, "devices_count", "duration_s").groupBy("q", "r").agg(
-        *named(active_cells="count(*)", devices="sum(devices_count)", mean_duration_s="avg(duration_s)")
+    activity = (
+        with_axial(profile)
+        .select("*", each_offset(offsets))
+        .groupBy(*named(q="q + dq", r="r + dr"))
+        .agg(*named(active_cells="count(*)", devices="sum(devices_count)", mean_duration_s="avg(duration_s)"))
     )
-    reach = sent_to_ring(cell_devices(pings), "device_id").distinct().groupBy("q", "r").count()
-    targets = with_axial(cells.select("hex_id").distinct(), resolution)
-    return targets.join(activity.join(reach, ["q", "r"]), ["q", "r"], "left").selectExpr(
+    around = activity.join(_devices_around(pings, offsets), ["q", "r"])
+    return grid_cells(cells.select("hex_id").distinct(), resolution).join(around, ["q", "r"], "left").selectExpr(
         "hex_id",
         "int(coalesce(active_cells, 0)) AS active_cells",
         f"coalesce(devices, 0) / {len(offsets)} AS mean_devices",
-        "coalesce(count, 0) AS ring_devices",
+        "coalesce(ring_devices, 0) AS ring_devices",
         "mean_duration_s",
     )
+
+
+def _devices_around(pings: DataFrame, offsets: list[tuple[int, int]]) -> DataFrame:
+    """The distinct devices seen at any of the ``offsets`` from each (``q``, ``r``).
+
+    The cells that a device reaches are kept as one 64-bit mask per block of eight by eight cells. A sighting then
+    makes two or three rows to shuffle, not one per offset.
+    """
+    stamps = []
+    for q, r in itertools.product(range(8), repeat=2):
+        masks = Counter()
+        for dq, dr in offsets:
+            bit = (q + dq) % 8 * 8 + (r + dr) % 8
+            masks[(q + dq) // 8, (r + dr) // 8] |= -(1 << bit) if bit == 63 else 1 << bit
+        stamps.append([{"dq": dq, "dr": dr, "mask": mask} for (dq, dr), mask in masks.items()])
+    table = constant(stamps, "ARRAY<ARRAY<STRUCT<dq: INT, dr: INT, mask: BIGINT>>>")
+    reached = (
+        with_axial(cell_devices(pings))
+        .selectExpr("*", f"inline(get({table}, int((q & 7) * 8 + (r & 7))))")
+        .groupBy("device_id", *named(block_q="shiftright(q, 3) + dq", block_r="shiftright(r, 3) + dr"))
+        .agg(*named(mask="bit_or(mask)"))
+    )
+    return (
+        reached.selectExpr("*", "explode(sequence(0, 63)) AS bit")
+        .where("getbit(mask, bit) = 1")
+        .groupBy(*named(q="block_q * 8 + bit DIV 8", r="block_r * 8 + bit % 8"))
+        .agg(*named(ring_devices="count(*)"))
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -52,10 +53,10 @@ def place_name_corrections(
     census: DataFrame,
     threshold: float = MATCH_THRESHOLD,
     levels: Sequence[str] = PLACE_KEY,
-    max_lost_pairs: int | None = None,
+    max_extra: float = math.inf,
 ) -> DataFrame:
     """The census spelling of every distinct name at these levels. See ``correct_names``."""
-    return correct_names(names_by_level(hierarchy, levels), names_by_level(census, levels), threshold, max_lost_pairs)
+    return correct_names(names_by_level(hierarchy, levels), names_by_level(census, levels), threshold, max_extra)
 
 
 def normalize_addresses(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hexloom.errors import InputError
 from hexloom.functions.sql import ident, named
-from hexloom.operators.joins import attach, require_unique
+from hexloom.operators.joins import attach
 
 PLACE_KEY = ("province", "county", "district")
 DENSITY = "pop_density_km2"
@@ -34,9 +34,8 @@ def match_census(places: DataFrame, census: DataFrame) -> DataFrame:
 
     The match is ``direct`` if province, county and district lead to a row with a density. Otherwise the district
     is replaced by the county, because a geocoder often names only one of the two when they are called alike.
-    That finds a ``fallback`` row or leaves the place ``unresolved``. Fails if the census repeats a key.
+    That finds a ``fallback`` row or leaves the place ``unresolved``. The census must not repeat a key.
     """
-    require_unique(census, PLACE_KEY, "census")
     usable = census.where(f"{DENSITY} IS NOT NULL").selectExpr(*PLACE_KEY, "'direct' AS match_kind")
     tried = attach(places, usable, PLACE_KEY)
     rekeyed = tried.withColumn("district", F.expr("IF(match_kind IS NULL, county, district)"))

@@ -5,30 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from hexloom.functions.sql import literal, named
-from hexloom.runtime import lookup_table, pin_and_measure
+from hexloom.runtime import broadcast_threshold, pin_and_measure, size_in_bytes, spread
 
 
 def flow_centrality(flows: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The ``centrality`` of each cell in ``cell_flows``. Cells that nobody leaves share their rank among all.
 
-    An iteration is one join and one aggregation. Inflow is summed in each task before it is shuffled, so a
-    popular destination is no hot spot, and the rank of the dead ends is measured while the result is pinned.
+    The flows are partitioned once and stay in place. If the ranks are small enough to broadcast, flows lie by
+    destination and an iteration needs no shuffle. Otherwise they lie by origin, the ranks are shuffled to them, and
+    inflow is summed in each task before it is sent on. The rank of the dead ends is measured as a result is pinned.
     """
-    flows = lookup_table(flows.selectExpr("from_hex_id AS hex_id", "to_hex_id", "share"))
-    ends = flows.selectExpr("stack(2, hex_id, false, to_hex_id, true) AS (hex_id, dead_end)")
-    ranks, totals = pin_and_measure(
-        ends.groupBy("hex_id").agg(*named(dead_end="bool_and(dead_end)")).selectExpr("*", "1D AS rank"),
-        cells="count(*)",
-        stranded="count_if(dead_end)",
-    )
+    ends = flows.selectExpr("stack(2, from_hex_id, false, to_hex_id, true) AS (hex_id, dead_end)")
     # Ranks are kept at a mean of 1, and scaled to a sum of 1 at the end.
-    cells = max(totals["cells"], 1)
-    for _ in range(iterations):
-        base = 1 - damping + damping * totals["stranded"] / cells
-        inflow = ranks.join(flows, "hex_id").selectExpr("to_hex_id", "false", f"{literal(damping)} * rank * share")
-        received = ranks.selectExpr("hex_id", "dead_end", f"{literal(base)} AS rank").union(inflow)
-        ranks, totals = pin_and_measure(
-            received.groupBy("hex_id").agg(*named(dead_end="bool_or(dead_end)", rank="sum(rank)")),
-            stranded="coalesce(sum(IF(dead_end, rank, 0D)), 0D)",
-        )
+    ranks = ends.groupBy("hex_id").agg(*named(dead_end="bool_and(dead_end)", rank="1D"))
+    ranks, totals = pin_and_measure(ranks, cells="count(*)", stranded="count_if(dead_end)", bytes=size_in_bytes(ranks))
+    cells, is_small = max(totals["cells"], 1), totals["bytes"] <= broadcast_threshold(flows.sparkSession)
+
+    # A loop without weight keeps a cell that nobody enters in the result, and carries its flag.
+    loops = ranks.selectExpr("hex_id AS origin", "hex_id", "0D AS share", "dead_end")
+    edges = loops.union(flows.selectExpr("from_hex_id", "to_hex_id", "share", "false"))
+    edges = spread(edges, "hex_id" if is_small else "origin").persist()
+    try:
+        for _ in range(iterations):
+            base = 1 - damping + damping * totals["stranded"] / cells
+            origins = ranks.selectExpr("hex_id AS origin", "rank").hint("broadcast" if is_small else "shuffle_hash")
+            rank = f"{literal(base)} + {literal(damping)} * sum(rank * share)"
+            ranks, totals = pin_and_measure(
+                edges.join(origins, "origin").groupBy("hex_id").agg(*named(dead_end="bool_or(dead_end)", rank=rank)),
+                stranded="coalesce(sum(IF(dead_end, rank, 0D)), 0D)",
+            )
+    finally:
+        edges.unpersist()
     return ranks.selectExpr("hex_id", f"rank / {cells} AS centrality")

@@ -17,10 +17,11 @@ def attach(left: DataFrame, right: DataFrame, on: Sequence[str], right_on: Seque
     ``right_on`` names the right side's keys if they differ; they aren't repeated in the result. A right column
     whose name is taken gets the suffix ``_right``.
     """
-    keys = dict(zip(right_on or on, on))
-    added = {name: f"{name}_right" if name in left.columns else name for name in right.columns if name not in keys}
-    renamed = right.toDF(*({**keys, **added}[name] for name in right.columns))
-    return left.join(renamed, list(on), "left").selectExpr(*map(ident, [*left.columns, *added.values()]))
+    keys = {name: f"_key_{n}" for n, name in enumerate(right_on or on)}
+    taken = set(left.columns)
+    renamed = right.toDF(*(keys.get(name, f"{name}_right" if name in taken else name) for name in right.columns))
+    matches = " AND ".join(f"{ident(name)} = {key}" for name, key in zip(on, keys.values()))
+    return left.join(renamed, F.expr(matches), "left").drop(*keys.values())
 
 
 def require_unique(df: DataFrame, key: Sequence[str], table: str) -> None:

@@ -13,10 +13,11 @@ from hexloom import presets
 from hexloom.functions import similarity
 from hexloom.functions.sql import literal, named
 from hexloom.functions.text import fold_name
-from hexloom.runtime import pin_and_measure, ship_with_tasks, shuffle_partitions
+from hexloom.runtime import lookup_table, pin_and_measure, ship_with_tasks, shuffle_partitions, spread
 
 _NAMES_PER_TASK = 1500
 _CANDIDATES_PER_PART = 256
+_COMMON_PIECES = 4096
 _KEY_SETS = pa.list_(pa.struct({"length": pa.int32(), "letters": pa.int64(), "keys": pa.list_(pa.int64())}))
 
 ship_with_tasks(__name__, similarity.__name__)
@@ -31,7 +32,7 @@ def correct_names(
     names: DataFrame,
     dictionary: DataFrame,
     threshold: float = presets.MATCH_THRESHOLD,
-    max_lost_pairs: int | None = None,
+    max_extra: float = math.inf,
 ) -> DataFrame:
     """Match each distinct (``level``, ``name``) to the most similar dictionary name of its level.
 
@@ -39,13 +40,15 @@ def correct_names(
     ties go to the smallest. Below ``threshold`` a name stays as it is and has no score.
 
     Names are paired by an equi-join on keys that any two similar enough names share, so only a tiny part of all
-    pairs is scored and the result is still exact. ``max_lost_pairs`` trades that guarantee for fewer keys.
+    pairs is scored and the result is still exact. ``max_extra`` trades that guarantee for fewer pairs.
     """
-    if not similarity.MIN_THRESHOLD <= threshold <= 100:
-        raise ValueError(f"threshold must be from {similarity.MIN_THRESHOLD} to 100, got {threshold}")
+    if not 0 < threshold <= 100:
+        raise ValueError(f"threshold must be above 0 and at most 100, got {threshold}")
     both = names.selectExpr("level", "name", "false AS listed").union(dictionary.selectExpr("level", "name", "true"))
     distinct = both.groupBy("level", "name").agg(*named(listed="bool_or(listed)", asked="NOT bool_and(listed)"))
-    vocabulary, size = pin_and_measure(distinct.withColumn("folded", fold_name(F.col("name"))), names="count(*)")
+    vocabulary, size = pin_and_measure(
+        distinct.withColumn("folded", fold_name(F.col("name"))), names="count(*)", listed="count_if(listed)"
+    )
 
     tasks = min(math.ceil(size["names"] / _NAMES_PER_TASK) or 1, shuffle_partitions(names.sparkSession))
     forms = (
@@ -55,9 +58,9 @@ def correct_names(
         .agg(*named(match="min(IF(listed, name, NULL))"))
     )
     listed = forms.where("match IS NOT NULL")
-    pair_counts = _letter_pair_counts(vocabulary.where("listed"))
+    counts, budget = _letter_and_word_counts(vocabulary.where("listed")), similarity.key_budget_for(size["listed"])
     asked_keys, listed_keys = (
-        _with_keys(side, similarity.MatchKeys(pair_counts, threshold, is_dictionary, max_lost_pairs))
+        _with_keys(side, similarity.MatchKeys(*counts, threshold, is_dictionary, budget, max_extra))
         for side, is_dictionary in ((forms.where("match IS NULL"), False), (listed, True))
     )
     matches = _best_of_pairs(asked_keys, listed_keys, threshold).union(listed.selectExpr("*", "100D"))
@@ -73,10 +76,11 @@ def correct_names(
     )
 
 
-def _letter_pair_counts(names: DataFrame) -> dict[str, int]:
-    """How often each letter pair occurs. Folded names use 37 characters, so there are at most 1,369 pairs."""
-    pairs = names.selectExpr("explode(regexp_extract_all(concat(' ', folded, ' '), '(?=(..))')) AS pair")
-    return dict(pairs.groupBy("pair").count().collect())
+def _letter_and_word_counts(names: DataFrame) -> tuple[dict[str, int], dict[str, int]]:
+    """How often the commonest letters and words occur. All others count as rare."""
+    pieces = names.selectExpr("explode(concat(split(folded, ''), split(folded, ' '))) AS piece")
+    common = pieces.groupBy("piece").count().orderBy(F.desc("count")).limit(_COMMON_PIECES).collect()
+    return {piece: count for piece, count in common if len(piece) == 1}, dict(common)
 
 
 def _with_keys(forms: DataFrame, match_keys: similarity.MatchKeys) -> DataFrame:
@@ -118,13 +122,13 @@ def closest_within(names: DataFrame, dictionary: DataFrame, block: Sequence[str]
     scan, and only the best of each array becomes a row.
     """
     key = [*block, "name"]
-    parts = dictionary.groupBy(*block).agg(*named(parts=f"ceil(count(*) / {_CANDIDATES_PER_PART})"))
-    candidates = (
+    parts = lookup_table(dictionary.groupBy(*block).agg(*named(parts=f"ceil(count(*) / {_CANDIDATES_PER_PART})")))
+    candidates = lookup_table(
         dictionary.join(parts, list(block))
         .groupBy(*block, F.expr("pmod(xxhash64(name), parts) AS part"))
         .agg(*named(candidates="collect_list(struct(name, lower(name) AS lowered))"))
     )
-    marked = names.join(dictionary.selectExpr(*key, "name AS identical"), key, "left")
+    marked = spread(names, *key).join(dictionary.selectExpr(*key, "name AS identical"), key, "left")
     asked = marked.where("identical IS NULL").join(parts, list(block))
     asked = asked.selectExpr(*key, "lower(name) AS lowered", "explode(sequence(0L, parts - 1)) AS part")
     unlike = "levenshtein(lowered, c.lowered) / greatest(length(lowered), length(c.lowered), 1)"

@@ -27,13 +27,15 @@ def cell_devices(pings: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return pings.select(*scope, "hex_id", "device_id").distinct()
 
 
-def dwell_histogram(stays: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """The number of ``visits`` per cell and ``duration_s``.
+def dwell_histogram(stays: DataFrame, scope: Sequence[str] = (), weight: str = "1") -> DataFrame:
+    """The number of ``visits`` per cell and ``duration_s``, where a row stands for ``weight`` visits.
 
     Exact percentiles are taken over this table. A cell has at most one row per second of the observed period,
     however many visits it gets.
     """
-    return stays.groupBy(*scope, "hex_id", "duration_s").agg(*named(visits="count(*)"))
+    counts = stays.groupBy(*scope, "hex_id", "duration_s").agg(*named(visits=f"sum({weight})"))
+    # Plain rows are cheaper to shuffle than the half-built percentile buffers that Spark would send instead.
+    return counts.repartition(*scope, "hex_id")
 
 
 def mobility_profile(pings: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -41,9 +43,13 @@ def mobility_profile(pings: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
     With ``scope`` columns, the pings of each of their values are profiled as if there were no others.
     """
+    return summarise_cells(cell_devices(pings, scope), dwell_histogram(visits(pings, scope), scope), scope)
+
+
+def summarise_cells(seen: DataFrame, histogram: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The profile that follows from ``cell_devices`` and a ``dwell_histogram``."""
     keys = [*scope, "hex_id"]
-    devices = cell_devices(pings, scope).groupBy(*keys).agg(*named(devices_count="count(*)"))
-    histogram = dwell_histogram(visits(pings, scope), scope)
+    devices = seen.groupBy(*keys).agg(*named(devices_count="count(*)"))
     medians = histogram.groupBy(*keys).agg(*named(duration_s="percentile(duration_s, 0.5D, visits)"))
     return devices.join(medians, keys, "left")
 

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from hexloom import presets
 from hexloom.functions.geodesic import CHORD_SLACK, with_distance_km, with_position_km
-from hexloom.functions.grid import each_offset, edge_km, ring_offsets, with_axial
+from hexloom.functions.grid import each_offset, edge_km, grid_cells, ring_offsets
 from hexloom.functions.sql import array_of, literal, named
 from hexloom.functions.validity import is_located
 from hexloom.operators.anchors import blank_unlocated
-from hexloom.runtime import lookup_table, pin_and_measure
+from hexloom.runtime import lookup_table, pin_and_measure, spread
 
 _FAN_OUT = 8
 _SITES_PER_LEAF = 64
@@ -66,7 +66,7 @@ def nearest_candidates(
     root_width = widths[-1] * _FAN_OUT
     corners = itertools.product(*({math.floor(extent[f"{end}_{a}"] / root_width) for end in ("min", "max")} for a in axes))
     roots = array_of(f"struct({', '.join(f'{n}L AS {axis}' for n, axis in zip(root, axes))})" for root in corners)
-    frontier = probes.selectExpr(*key, *axes, f"explode({roots}) AS parent")
+    frontier = spread(probes, *key).selectExpr(*key, *axes, f"explode({roots}) AS parent")
     for level in range(len(widths) - 1, leaf - 1, -1):
         children = frontier.join(blocks.where(f"level = {level}"), "parent")
         frontier = _promising(children, key, axes, count, probe_radius, slack).selectExpr(*key, *axes, "block AS parent")
@@ -122,8 +122,8 @@ def nearest_labelled(
     Ties go to the smaller id. Most cells find their neighbours among the cells within three steps, which are
     nearer than all others; only the rest need the search.
     """
-    targets = with_axial(cells.select("hex_id"), resolution)
-    sites = with_axial(labelled, resolution).selectExpr(
+    targets = spread(grid_cells(cells.select("hex_id"), resolution), "hex_id")
+    sites = grid_cells(labelled, resolution).selectExpr(
         "hex_id AS neighbour", f"{presets.LABEL} AS cost", "q AS site_q", "r AS site_r"
     )
 

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from hexloom.functions.sql import array_of, ident, literal, named
-from hexloom.runtime import shuffle_partitions
+from hexloom.functions.sql import constant, ident, literal, named, with_formula
+from hexloom.runtime import pin_and_measure, shuffle_partitions
 
 SLICE = "_slice"
 COPIES = "copies"
@@ -31,21 +31,23 @@ _COMBINE = {"sum": "{own} + coalesce({earlier}, 0)", "max": "greatest({own}, {ea
 class Slices:
     """Cut points for ordering ``df`` by ``order`` within each ``group``; without a group, as a whole.
 
-    The key columns are numbers, booleans or text, and sort ascending with nulls first. Creating the object
-    counts ``df`` (unless ``rows`` is given) and samples it, so ``df`` must be deterministic, and should be
-    pinned if it is costly. At most ``2 * MAX_SLICES * SAMPLES_PER_SLICE`` keys are fetched.
+    The key columns are numbers, booleans or text, and sort ascending with nulls first. Groups of up to about
+    ``min_rows`` rows are never split. Creating the object counts ``df`` (unless ``rows`` is given) and samples it,
+    so ``df`` must be deterministic, and should be pinned if it is costly. At most
+    ``2 * MAX_SLICES * SAMPLES_PER_SLICE`` keys are fetched.
     """
 
-    def __init__(self, df: DataFrame, group: Sequence[str], order: Sequence[str], rows: int | None = None):
+    def __init__(
+        self, df: DataFrame, group: Sequence[str], order: Sequence[str], rows: int | None = None, min_rows: int = 1
+    ):
         self.df = df
         self.group, self.order = list(group), list(order)
-        self.rows = df.count() if rows is None else rows
         self.has_hot_copies = False
         # One entry per slice. A group's first slice opens with a key whose order fields are null,
         # and every other slice with the key of its own first row.
         self._openings: list[str] = []
         self._fingerprints: list[int] = []
-        for (fingerprint, group_key), sampled in groupby(self._sample(), key=lambda row: row[:2]):
+        for (fingerprint, group_key), sampled in groupby(self._sample(rows, min_rows), key=lambda row: row[:2]):
             keys = [row.key for row in sampled]
             cuts = keys[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE]
             if cuts:
@@ -70,7 +72,7 @@ class Slices:
     @property
     def siblings(self) -> WindowSpec:
         """For a table of one row per slice: the window of the slices of the same group."""
-        return Window.partitionBy(F.expr(f"get(from_json('{self._fingerprints}', 'ARRAY<BIGINT>'), {SLICE})"))
+        return Window.partitionBy(F.expr(f"get({constant(self._fingerprints, 'ARRAY<BIGINT>')}, {SLICE})"))
 
     def sliced(self) -> DataFrame:
         """The rows with the number of their slice, which is null in groups that aren't split."""
@@ -91,11 +93,11 @@ class Slices:
 
     def opening(self, column: str) -> str:
         """SQL for an order column's value in the first row of the slice; null in a group's first slice."""
-        return f"get({self._openings_sql()}, {SLICE}).{ident(column)}"
+        return f"get({self._keys_sql(self._openings)}, {SLICE}).{ident(column)}"
 
     def lead(self, column: str) -> Column:
         """An order column's value in the group's next row, which at the end of a slice opens the next slice."""
-        across = F.expr(f"get({self._openings_sql()}, {SLICE} + 1).{ident(column)}")
+        across = F.expr(f"get({self._keys_sql(self._openings)}, {SLICE} + 1).{ident(column)}")
         return F.coalesce(F.lead(column).over(self.window), across)
 
     def attach(self, sliced: DataFrame, per_slice: DataFrame) -> DataFrame:
@@ -123,10 +125,17 @@ class Slices:
         counted = self.running(self.sliced(), **{name: ("sum", "1L")})
         return counted.withColumn(name, F.expr(f"{name} - 1")).drop(SLICE)
 
-    def _sample(self) -> list:
+    def _sample(self, rows: int | None, min_rows: int) -> list:
         wanted = min(max(MIN_SLICES, 2 * shuffle_partitions(self.df.sparkSession)), MAX_SLICES) * SAMPLES_PER_SLICE
-        keys = self.df.select(*self.group, *self.order)
-        sample = keys.sample(min(1.0, wanted / max(self.rows, 1)), seed=0).orderBy(*keys.columns).limit(2 * wanted)
+        keys = self.df.selectExpr(*map(ident, self.group + self.order))
+        fraction = min(SAMPLES_PER_SLICE / min_rows, 1.0)
+        if rows is None and fraction < 1:
+            # The densest sample that could be needed stands in for the table, which is then read only once.
+            keys, size = pin_and_measure(keys.sample(fraction, seed=1), rows="count(*)")
+            rows, fraction = size["rows"], 1.0
+        elif rows is None:
+            rows = keys.count()
+        sample = keys.sample(min(fraction, wanted / max(rows, 1)), seed=0).orderBy(*keys.columns).limit(2 * wanted)
         return sample.selectExpr(
             f"{self._fingerprint()} AS fingerprint",
             f"to_json({_struct(self.group)}) AS group_key",
@@ -134,17 +143,18 @@ class Slices:
         ).collect()
 
     def _with_slice(self, df: DataFrame) -> DataFrame:
-        """Binary search for the last opening at or before the row's key."""
+        """Find the last opening at or before each row's key, by a binary search with one projection per level."""
         if not self.splits_any:
             return df.selectExpr("*", f"CAST(NULL AS INT) AS {SLICE}")
-        openings = self._openings_sql()
-        strides = array_of(str(1 << bit) for bit in reversed(range(len(self._openings).bit_length())))
-        same_group = " AND ".join(["true", *(f"get({openings}, _at).{ident(c)} <=> {ident(c)}" for c in self.group)])
-        search = f"""aggregate(
-            {strides}, 0,
-            (_at, _stride) -> _at + IF({_struct(self.group + self.order)} >= get({openings}, _at + _stride), _stride, 0),
-            _at -> IF({same_group}, _at, NULL))"""
-        return df.selectExpr("*", f"IF({self._may_be_split()}, {search}, NULL) AS {SLICE}")
+        steps = [{"_key": f"IF({self._may_be_split()}, {_struct(self.group + self.order)}, NULL)"}]
+        node = "0"
+        for height in reversed(range((len(self._openings) - 1).bit_length())):
+            pivots = self._keys_sql(self._openings[1 << height :: 2 << height])
+            steps.append({f"_node{height}": f"shiftleft({node}, 1) | IF(_key >= get({pivots}, {node}), 1, 0)"})
+            node = f"_node{height}"
+        opening = f"get({self._keys_sql(self._openings)}, {node})"
+        is_split = " AND ".join(["_key IS NOT NULL", *(f"{opening}.{ident(c)} <=> {ident(c)}" for c in self.group)])
+        return with_formula(df, steps, **{SLICE: f"IF({is_split}, {node}, NULL)"})
 
     def _may_be_split(self) -> str:
         """A hash lookup that spares the rows of ordinary groups the search."""
@@ -153,10 +163,10 @@ class Slices:
     def _fingerprint(self) -> str:
         return f"xxhash64({', '.join(map(ident, self.group))})" if self.group else "0L"
 
-    def _openings_sql(self) -> str:
+    def _keys_sql(self, keys: Sequence[str]) -> str:
+        """An array constant of keys, which Spark itself wrote as JSON and so reads back exactly."""
         fields = [StructField(name, self.df.schema[name].dataType) for name in self.group + self.order]
-        text = f"[{','.join(self._openings)}]"
-        return f"from_json({literal(text)}, '{ArrayType(StructType(fields)).simpleString()}')"
+        return f"from_json({literal('[' + ','.join(keys) + ']')}, '{ArrayType(StructType(fields)).simpleString()}')"
 
 
 def _struct(columns: Sequence[str]) -> str:

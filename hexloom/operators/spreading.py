@@ -13,9 +13,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from hexloom import presets
-from hexloom.functions.grid import ring_offsets, with_axial
+from hexloom.functions.grid import grid_cells, ring_offsets
 from hexloom.functions.sql import named
-from hexloom.runtime import pin_and_measure, ship_with_tasks
+from hexloom.runtime import pin, pin_and_measure, ship_with_tasks
 
 _NEIGHBOURS = ring_offsets(1)
 _STATE = "hex_id string, q long, r long, round_no int, cost double"
@@ -35,7 +35,8 @@ def spread_labels(
         raise ValueError("margin must be positive and at most the tile width")
     known = labelled.selectExpr("hex_id", "0 AS round_no", f"{presets.LABEL} AS cost")
     listed = known.unionByName(cells.select("hex_id"), allowMissingColumns=True)
-    active = with_axial(listed.groupBy("hex_id").agg(*named(round_no="min(round_no)", cost="min(cost)")), resolution)
+    distinct = pin(listed.groupBy("hex_id").agg(*named(round_no="min(round_no)", cost="min(cost)")))
+    active = grid_cells(distinct, resolution)
     settled, rings = [], 0
     while True:
         active, progress = pin_and_measure(

@@ -16,9 +16,12 @@ from hexloom.functions.sql import named
 from hexloom.functions.validity import is_located
 from hexloom.operators.pings import tracked
 from hexloom.operators.slices import COPIES, SLICE, Slices
-from hexloom.runtime import lookup_table, pin, shuffle_partitions
+from hexloom.runtime import lookup_table, pin, spread
 
-_VISIT_COLUMNS = ("hex_id", "start_s", "duration_s", "next_hex_id")
+# A task sorts this many pings in less time than it takes to stitch slices together.
+MIN_SLICE_PINGS = 65_536
+
+_ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 _REPEATS_PER_ROW = 10_000
 
 
@@ -31,23 +34,24 @@ def visits(pings: DataFrame, scope: Sequence[str] = (), numbered: bool = False)
     ``numbered`` adds ``visit_no``, from 1.
     """
     group = [*scope, "device_id"]
-    slices = Slices(tracked(pings), group, ["timestamp_s", "hex_id"])
-    stays = _kept_pings(slices).selectExpr(
-        *group,
-        SLICE,
-        "hex_id",
-        "timestamp_s",
+    slices = _in_time_order(pings, group, "hex_id")
+    kept = _kept_pings(slices)
+    onward = ["next.timestamp_s - timestamp_s AS duration_s", "next.hex_id AS next_hex_id"]
+    onward.append("bigint(next IS NOT NULL) AS repeats")
+    if slices.has_hot_copies:
         # Merged copies of a ping in the last second are each kept, as visits of no length.
-        f"""inline(array(
-            struct(0L AS duration_s, hex_id AS next_hex_id, IF(is_final, {COPIES} - 1, 0) AS repeats),
-            struct(next.timestamp_s - timestamp_s AS duration_s, next.hex_id AS next_hex_id,
-                   bigint(next IS NOT NULL) AS repeats)))""",
-    ).where("repeats > 0")
+        in_place = f"0L AS duration_s, hex_id AS next_hex_id, IF(is_final, {COPIES} - 1, 0) AS repeats"
+        onward = [f"inline(array(struct({in_place}), struct({', '.join(onward)})))"]
+    stays = kept.selectExpr(*group, SLICE, "hex_id", "timestamp_s", *onward).where("repeats > 0")
     if numbered:
         stays = slices.running(stays, then_by=["next_hex_id"], visit_no=("sum", "repeats"))
     stays = _one_row_per_repeat(stays) if slices.has_hot_copies else stays.selectExpr("*", "1L AS repeat")
     number = ["visit_no - repeats + repeat AS visit_no"] if numbered else []
-    return stays.withColumnRenamed("timestamp_s", "start_s").selectExpr(*group, *number, *_VISIT_COLUMNS)
+    return stays.selectExpr(*group, *number, "hex_id", "timestamp_s AS start_s", "duration_s", "next_hex_id")
+
+
+def _in_time_order(pings: DataFrame, group: Sequence[str], *tie_breakers: str) -> Slices:
+    return Slices(tracked(pings), group, ["timestamp_s", *tie_breakers], min_rows=MIN_SLICE_PINGS)
 
 
 def _kept_pings(slices: Slices) -> DataFrame:
@@ -55,7 +59,7 @@ def _kept_pings(slices: Slices) -> DataFrame:
     marked = slices.sliced_keys().select(
         "*",
         F.lag("hex_id").over(slices.window).alias("previous_cell"),
-        F.max("timestamp_s").over(slices.partition).alias("last_second"),
+        F.max("timestamp_s").over(slices.window.rowsBetween(*_ALL_ROWS)).alias("last_second"),
     )
     following = F.lead(F.struct("timestamp_s", "hex_id")).over(slices.window)
     if slices.splits_any:
@@ -97,9 +101,8 @@ def _slice_context(slices: Slices) -> DataFrame:
 def _one_row_per_repeat(stays: DataFrame) -> DataFrame:
     """Expand ``repeats`` in two steps with a shuffle between them, so that no task expands a hot row alone."""
     chunks = stays.selectExpr("*", f"explode(sequence(1L, repeats, {_REPEATS_PER_ROW})) AS first_repeat")
-    spread = chunks.repartition(shuffle_partitions(stays.sparkSession), "device_id", "timestamp_s", "first_repeat")
-    last_repeat = f"least(first_repeat + {_REPEATS_PER_ROW - 1}, repeats)"
-    return spread.selectExpr("*", f"explode(sequence(first_repeat, {last_repeat})) AS repeat")
+    repeats = f"sequence(first_repeat, least(first_repeat + {_REPEATS_PER_ROW - 1}, repeats))"
+    return spread(chunks, "device_id", "timestamp_s", "first_repeat").selectExpr("*", f"explode({repeats}) AS repeat")
 
 
 def cell_flows(pings: DataFrame) -> DataFrame:
@@ -108,7 +111,7 @@ def cell_flows(pings: DataFrame) -> DataFrame:
     A move is two consecutive pings of a device in different cells. ``share`` is a flow's part of all moves
     out of its origin.
     """
-    slices = Slices(tracked(pings), ["device_id"], ["timestamp_s", "hex_id"])
+    slices = _in_time_order(pings, ["device_id"], "hex_id")
     steps = slices.sliced_keys().select("device_id", "hex_id", slices.lead("hex_id").alias("to_hex_id"))
     moves = steps.withColumnRenamed("hex_id", "from_hex_id").where("from_hex_id != to_hex_id")
     per_device = moves.groupBy("from_hex_id", "to_hex_id", "device_id").count()
@@ -119,7 +122,7 @@ def cell_flows(pings: DataFrame) -> DataFrame:
 
 def travel_distances(pings: DataFrame) -> DataFrame:
     """Per device: its pings, the seconds they span, and the length of its path and of its longest step."""
-    slices = Slices(tracked(pings.where(is_located())), ["device_id"], ["timestamp_s", "lat", "lon"])
+    slices = _in_time_order(pings.where(is_located()), ["device_id"], "lat", "lon")
     steps = slices.sliced_keys().select("*", slices.lead("lat").alias("to_lat"), slices.lead("lon").alias("to_lon"))
     return (
         with_distance_km(steps, "step_km", ("lat", "lon"), ("to_lat", "to_lon"))

@@ -33,8 +33,8 @@ def place_name_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_place_name_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Census spellings found with a few join keys per name. Names with several errors may stay uncorrected."""
-    return addresses.place_name_corrections(*_hierarchy_and_census(spark, data_dir), max_lost_pairs=3)
+    """Census spellings found through far fewer candidates. Names with over two errors may stay uncorrected."""
+    return addresses.place_name_corrections(*_hierarchy_and_census(spark, data_dir), max_extra=2)
 
 
 def normalized_addresses(spark: SparkSession, data_dir: str) -> DataFrame:

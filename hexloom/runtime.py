@@ -48,6 +48,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` over all shuffle partitions, ahead of a step that multiplies the rows.
+
+    Adaptive execution sizes tasks by their input, and would leave such a step to too few of them.
+    """
+    return df.repartition(shuffle_partitions(df.sparkSession), *keys)
+
+
 def pin(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a reliable checkpoint, which outlives any executor."""
     shared_folder(df.sparkSession)
@@ -62,16 +70,23 @@ def pin_and_measure(df: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[s
 
 
 def lookup_table(df: DataFrame) -> DataFrame:
-    """Prepare a table of flat rows for a join in which the other side may have hot keys.
+    """Prepare a table for a join in which the other side may have hot keys.
 
     The table is pinned and measured. Within the session's broadcast threshold it is broadcast, and the other
     side isn't shuffled at all. Beyond it, the join reads a plain shuffle of the pinned rows, which is the
     shape that adaptive execution needs to split a skewed partition.
     """
-    text_bytes = [f"coalesce(octet_length({ident(name)}), 0)" for name, kind in df.dtypes if kind == "string"]
-    row_bytes = " + ".join([f"{_FIELD_BYTES * len(df.columns)}L", *text_bytes])
-    pinned, size = pin_and_measure(df, total=f"coalesce(sum({row_bytes}), 0)")
-    return F.broadcast(pinned) if size["total"] <= broadcast_threshold(df.sparkSession) else pinned
+    pinned, size = pin_and_measure(df, bytes=size_in_bytes(df))
+    return F.broadcast(pinned) if size["bytes"] <= broadcast_threshold(df.sparkSession) else pinned
+
+
+def size_in_bytes(df: DataFrame) -> str:
+    """A SQL aggregate for the size of a table."""
+    parts = [f"{_FIELD_BYTES * len(df.columns)}L"]
+    for name, kind in df.dtypes:
+        if kind.startswith(("string", "binary", "array", "map", "struct")):
+            parts.append(f"coalesce(octet_length(string({ident(name)})), 0)")
+    return f"coalesce(sum({' + '.join(parts)}), 0)"
 
 
 def broadcast_threshold(spark: SparkSession) -> int:

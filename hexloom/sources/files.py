@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+from hexloom.errors import InputError
+
+# Part files, partition folders, the two folders of a saved model, and the leftovers of a write that was stopped.
+_WRITTEN_BY_SPARK = re.compile(r"\.?part-|\w+=|metadata$|stages$|_temporary$|\.spark-staging-|_progress\.json$|_draft-")
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, target = _locate(spark, path)
@@ -19,6 +25,15 @@ def holds_csv_parts(spark: SparkSession, folder: str) -> bool:
     return len(file_system.globStatus(pattern) or ()) > 0
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Fail if ``path`` is a folder with anything but an earlier output in it, so that a wrong path costs no data."""
+    file_system, target = _locate(spark, path)
+    if file_system.isDirectory(target) and not exists(spark, f"{path}/_SUCCESS"):
+        for child in file_system.listStatus(target):
+            if not _WRITTEN_BY_SPARK.match(name := child.getPath().getName()):
+                raise InputError(f"won't replace {path}: it holds {name}, which isn't part of an earlier output")
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes | None:
     """The file's content, or None if there is no such file."""
     file_system, target = _locate(spark, path)

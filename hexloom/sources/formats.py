@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from hexloom.functions.sql import ident
+from hexloom.sources.files import require_replaceable
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 # Spark reads an unquoted empty field as null whatever the null marker is. With a marker that no field holds,
 # a quoted empty field stays empty text.
-_READ_OPTIONS = {**_DIALECT, "multiLine": True, "mode": "FAILFAST", "nullValue": "﷐null﷐"}
+_READ_OPTIONS = {**_DIALECT, "multiLine": True, "mode": "FAILFAST", "nullValue": "\ufdd0null\ufdd0"}
 
 
 def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = None) -> DataFrame:
@@ -34,13 +35,19 @@ def read_csv_as(spark: SparkSession, paths: list[str], dtypes: list[tuple[str, s
     return spark.read.options(**_READ_OPTIONS).csv(paths, schema=schema, enforceSchema=False)
 
 
+def csv_writer(df: DataFrame) -> DataFrameWriter:
+    return df.write.options(**_DIALECT)
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Write a folder of CSV files with headers, and return the folder's rows. ``mode`` may be ``append``."""
-    df.write.options(**_DIALECT).csv(path, mode=mode)
+    require_replaceable(df.sparkSession, path)
+    csv_writer(df).csv(path, mode=mode)
     return read_csv_as(df.sparkSession, [path], df.dtypes)
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
-    """Write a folder of Parquet files, and return the folder's rows."""
-    df.write.parquet(path, mode=mode)
+def write_parquet(df: DataFrame, path: str) -> DataFrame:
+    """Write a folder of Parquet files in place of an earlier one, and return the folder's rows."""
+    require_replaceable(df.sparkSession, path)
+    df.write.parquet(path, mode="overwrite")
     return df.sparkSession.read.schema(df.schema).parquet(path)
