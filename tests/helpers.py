@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from hexloom.plans.sql import statement_for
 
 
 def data_dir(scale: str) -> str:
@@ -25,6 +32,27 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def expected_rows(query: str, folder: str) -> list[tuple]:
+    return duckdb_over(folder).sql(statement_for(query)).fetchall()
+
+
+def failing(df: DataFrame) -> DataFrame:
+    """The same table, except that the job that computes it dies."""
+    return df.where("assert_true(spark_partition_id() < 0, 'stopped') IS NULL")
+
+
+def plan_of(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
+def table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
+    """Rows as a DataFrame that Spark can read again and again without calling Python."""
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
+
+
 def rows_of(df: DataFrame) -> list[tuple]:
     """The rows as tuples, with instants as naive UTC whatever the machine's time zone."""
     columns = [[_naive(value) for value in column.to_pylist()] for column in df.toArrow().columns]
