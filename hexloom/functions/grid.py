@@ -72,6 +72,22 @@ def grid_cells(cells: DataFrame, resolution: int) -> DataFrame:
     return with_axial(cells.where(F.col("hex_id").rlike(rf"\Ag{resolution}:-?[0-9]{{1,18}}:-?[0-9]{{1,18}}\z")))
 
 
+def with_outline(cells: DataFrame, resolution: int) -> DataFrame:
+    """Add the ``lat`` and ``lon`` of the centre of each (``q``, ``r``), and its ``outline`` as a WKT polygon."""
+    edge, radius = edge_km(resolution), literal(EARTH_RADIUS_KM)
+
+    def point(dx: float, dy: float) -> tuple[str, str]:
+        sine = f"greatest(least((_y + {literal(dy)}) / {radius}, 1), -1)"
+        return f"degrees((_x + {literal(dx)}) / {radius})", f"degrees(asin({sine}))"
+
+    angles = (math.radians(30 + 60 * (n % 6)) for n in range(7))
+    corners = (" || ' ' || ".join(point(edge * math.cos(angle), edge * math.sin(angle))) for angle in angles)
+    steps = ({"_x": f"{literal(edge * math.sqrt(3))} * (q + r / 2)", "_y": f"{literal(edge * 1.5)} * r"},)
+    lon, lat = point(0.0, 0.0)
+    outline = f"'POLYGON ((' || array_join({array_of(corners)}, ', ') || '))'"
+    return with_formula(cells, steps, lat=lat, lon=lon, outline=outline)
+
+
 def ring_offsets(steps: int) -> list[tuple[int, int]]:
     """The (dq, dr) of every cell from one to ``steps`` steps away."""
     span = range(-steps, steps + 1)

@@ -64,6 +64,18 @@ BASE_SPACING = (3 - math.sqrt(5)) / 2
 # The lattices of odd resolutions are turned by this angle.
 ODD_RESOLUTION_TURN = math.asin(math.sqrt(3 / 28))
 
+# A digit has one bit for each of three axes. Half a turn inverts the bits of every digit but 0, and a third of a turn
+# rotates them, so these steps turn all 16 octal _digits at once, by _turns sixths.
+_LOW_BITS = f"{int('1' * 16, 8)}L"
+_TURN_DIGITS_STEPS = (
+    {
+        "_thirds": "2 * _turns % 3",
+        "_halved": f"_digits ^ (_turns % 2 * 7 * ((_digits | (_digits >> 1) | (_digits >> 2)) & {_LOW_BITS}))",
+    },
+    {"_staying": f"{_LOW_BITS} * (7 >> _thirds)"},
+    {"_turned": f"((_halved >> _thirds) & _staying) | ((_halved << (3 - _thirds)) & (7 * {_LOW_BITS} - _staying))"},
+)
+
 # The axial coordinates that a base cell can have, seen from a face.
 _BASE_SPAN = range(-2, 3)
 
@@ -73,23 +85,21 @@ def with_h3_cell(points: DataFrame, resolution: int) -> DataFrame:
     if resolution not in RESOLUTIONS:
         raise ValueError(f"resolution must be from 0 to {RESOLUTIONS[-1]}, got {resolution}")
     base_cells = constant(_base_cell_table(), "ARRAY<STRUCT<number: BIGINT, turns: ARRAY<INT>>>")
-    turned = " ".join(f"WHEN {n} THEN translate(_digits, '{DIGITS}', '{DIGITS[n:] + DIGITS[:n]}')" for n in range(6))
     steps = (
         *_projection_steps(resolution),
         *NEAREST_CELL_STEPS,
         {"_top": _climb_to_base_cell(resolution)},
         {
-            "_digits": f"left(_top.digits, {resolution})",
+            "_digits": "_top.digits",
             "_base": f"get({base_cells}, int((_face * 5 + _top.q + 2) * 5 + _top.r + 2))",
         },
-        {"_turns": "get(_base.turns, ascii(ltrim('0', _digits) || '0') - ascii('0'))"},
-    )
-    # From the top bit down: the mode for cells, the resolution, the base cell and 15 octal digits.
-    index = (
-        f"{(1 << 59) + (resolution << 52)} + shiftleft(_base.number, 45)"
-        f" + bigint(conv(rpad(CASE _turns {turned} END, 15, '7'), 8, 10))"
+        {"_turns": "get(_base.turns, _top.leading)"},
+        *_TURN_DIGITS_STEPS,
     )
-    return sealed(with_formula(points, steps, hex_id=f"translate(hex({index}), 'ABCDEF', 'abcdef')"), "hex_id")
+    # From the top bit down: the mode for cells, the resolution, the base cell, and 15 octal digits padded with sevens.
+    frame = (1 << 59) + (resolution << 52) + 8 ** (15 - resolution) - 1
+    index = f"{frame} | shiftleft(_base.number, 45) | shiftright(_turned, 3)"
+    return sealed(with_formula(points, steps, hex_id=f"lower(hex({index}))"), "hex_id")
 
 
 def _projection_steps(resolution: int) -> tuple[dict[str, str], ...]:
@@ -116,7 +126,8 @@ def _projection_steps(resolution: int) -> tuple[dict[str, str], ...]:
 
 
 def _climb_to_base_cell(resolution: int) -> str:
-    """SQL for the ``q`` and ``r`` of a cell's base cell, and the ``digits`` on the way down from there.
+    """SQL for the ``q`` and ``r`` of a cell's base cell, the 16 octal ``digits`` on the way down from there, and the
+    ``leading`` one that isn't 0.
 
     Two resolutions scale the lattice by exactly seven, so a cell's coordinates modulo seven tell both of its last
     digits and its offset from its grandparent. A cell of odd resolution starts from its central child.
@@ -128,14 +139,17 @@ def _climb_to_base_cell(resolution: int) -> str:
     descendants = {}
     for (first, outer), (second, inner) in itertools.product([("0", (0, 0)), *zip(DIGITS, DIRECTIONS)], repeat=2):
         q, r = map(sum, zip(central_child(*outer), inner))
-        descendants[q % 7 * 7 + r % 7] = {"q": q, "r": r, "digits": first + second}
-    table = constant([descendants[n] for n in range(49)], "ARRAY<STRUCT<q: BIGINT, r: BIGINT, digits: STRING>>")
+        digits, leading = int(first + second, 8) << 42, int(first) or int(second) or None
+        descendants[q % 7 * 7 + r % 7] = {"q": q, "r": r, "digits": digits, "leading": leading}
+    fields = "q: BIGINT, r: BIGINT, digits: BIGINT, leading: INT"
+    table = constant([descendants[n] for n in range(49)], f"ARRAY<STRUCT<{fields}>>")
     found = f"get({table}, int(pmod(_c.q, 7) * 7 + pmod(_c.r, 7)))"
     start = "2 * _cell_q - _cell_r AS q, _cell_q + 3 * _cell_r AS r" if resolution % 2 else "_cell_q AS q, _cell_r AS r"
     return f"""aggregate(
-        array_repeat(0, {math.ceil(resolution / 2)}), struct({start}, '' AS digits),
+        array_repeat(0, {math.ceil(resolution / 2)}), struct({start}, 0L AS digits, 0 AS leading),
         (_c, _) -> struct(
-            (_c.q - {found}.q) DIV 7 AS q, (_c.r - {found}.r) DIV 7 AS r, {found}.digits || _c.digits AS digits))"""
+            (_c.q - {found}.q) DIV 7 AS q, (_c.r - {found}.r) DIV 7 AS r,
+            {found}.digits | shiftright(_c.digits, 6) AS digits, coalesce({found}.leading, _c.leading) AS leading))"""
 
 
 @cache

@@ -58,8 +58,13 @@ def common_subsequence_length(a: str, b: str) -> int:
     return len(a) - row.bit_count()
 
 
-def key_budget_for(dictionary_names: int) -> int:
-    """How many keys to spend per name. Longer keys make chance meetings much rarer, and pay off in large joins."""
+def key_budget_for(dictionary_names: int, max_extra: float = math.inf) -> int:
+    """How many keys to spend per name. Longer keys make chance meetings much rarer, and pay off in large joins.
+
+    With a limit on the extra letters, a few keys of a fixed length are enough for any dictionary.
+    """
+    if max_extra < math.inf:
+        return math.comb(_WINDOW + max_extra, max_extra)
     return min(max(round(3 * math.sqrt(dictionary_names)), 64), 20_000)
 
 
@@ -70,7 +75,7 @@ class MatchKeys:
 
     Both sides must use the same counts and ``budget``, which is roughly the number of keys per name. Neither affects
     which matches are found. ``max_extra`` limits how many characters of a name may be missing from its match. That
-    makes keys longer, and gives up the guarantee for names that differ by more.
+    takes fewer keys, and gives up the guarantee for names that differ by more.
     """
 
     letter_counts: Mapping[str, int]

@@ -10,6 +10,9 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Quotes and escapes, variables that Spark substitutes, and the placeholder of ``SQLTransformer``.
+_SPECIAL = re.compile(r"['\\$]|__THIS__")
+
 
 def ident(name: str) -> str:
     """Quote a column name, so that dots, dashes and spaces in it are taken literally."""
@@ -21,7 +24,7 @@ def literal(value: str | float | bool | None) -> str:
     if value is None:
         return "NULL"
     if isinstance(value, str):
-        plain = re.fullmatch(r"[\w .:-]*", value) and "__" not in value
+        plain = value.isprintable() and not _SPECIAL.search(value)
         return f"'{value}'" if plain else f"CAST(X'{value.encode().hex()}' AS STRING)"
     if isinstance(value, float):
         return f"{float(value)!r}D" if math.isfinite(value) else f"CAST('{value}' AS DOUBLE)"

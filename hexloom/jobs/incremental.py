@@ -56,9 +56,9 @@ class ProfileStore:
                 lambda: self.ledger.append(delivery, self._bookings(delivered, earlier)),
             ],
         )
-        ledger = self.ledger.read(*earlier, delivery)
+        ledger = self.ledger.read(delivery)
         if earlier:
-            ledger = in_cells(ledger, self.ledger.read(delivery).select("hex_id").distinct())
+            ledger = ledger.unionByName(in_cells(self.ledger.read(*earlier), ledger.select("hex_id").distinct()))
         self.profile.upsert(delivery, _profile_of(ledger), "hex_id")
 
     def _bookings(self, delivered: DataFrame, earlier: list[str]) -> DataFrame:
@@ -72,11 +72,11 @@ class ProfileStore:
 
     def _trajectory_ends(self, delivered: DataFrame, earlier: list[str]) -> DataFrame:
         """The stored pings of each delivered device, from before the last move that precedes all its new pings."""
-        news = lookup_table(tracked(delivered).groupBy("device_id").agg(*named(first_new="min(timestamp_s)")))
-        settled = self.moves.read(*earlier).join(news, "device_id").where("until < first_new")
-        starts = settled.select("device_id", "since").union(news.selectExpr("device_id", "0L"))
-        latest_starts = lookup_table(starts.groupBy("device_id").agg(*named(since="max(since)")))
-        return self.pings.read(*earlier).join(latest_starts, "device_id").where("timestamp_s >= since").drop("since")
+        news = tracked(delivered).groupBy("device_id").agg(*named(first_new="min(timestamp_s)"))
+        settled = self.moves.read(*earlier).join(news, "device_id", "right")
+        starts = settled.groupBy("device_id").agg(*named(since="max(IF(until < first_new, since, 0))"))
+        stored = self.pings.read(*earlier).join(lookup_table(starts), "device_id")
+        return stored.where("timestamp_s >= since").drop("since")
 
 
 def _spans_with_a_move(pings: DataFrame) -> DataFrame:

@@ -46,10 +46,11 @@ def explain_predictions(rows: DataFrame, model_path: str) -> DataFrame:
     """One row per cell and feature. A cell's ``contribution`` values and ``base_value`` sum to its ``prediction``."""
     model = PipelineModel.load(model_path)
     names, owners = FeatureColumns.of(rows).names, slot_owners(model)
-    members = [stage for stage in model.stages if isinstance(stage, GBTRegressionModel)]
+    members = {n: stage for n, stage in enumerate(model.stages) if isinstance(stage, GBTRegressionModel)}
     leaves = []
-    for member in members:
-        saved = rows.sparkSession.read.parquet(f"{model_path}/stages/*_{member.uid}/data")
+    for n, member in members.items():
+        folder = f"{str(n).zfill(len(str(len(model.stages))))}_{member.uid}"
+        saved = rows.sparkSession.read.parquet(f"{model_path}/stages/{folder}/data")
         nodes = {(row.treeID, row.nodeData.id): row.nodeData for row in saved.collect()}
         for tree, weight in enumerate(member.treeWeights):
             leaves += _leaves(nodes, tree, weight / len(members))

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hexloom.functions.sql import named
 from hexloom.ml.folds import FOLDS, NO_FOLD
 from hexloom.ml.validation import NEG_MAE, NEG_RMSE
 from hexloom.presets import LABEL
-from hexloom.runtime import lookup_table, pin
+from hexloom.runtime import pin
 
 
 def mean_predictor_scores(rows: DataFrame, folds: int = FOLDS) -> DataFrame:
@@ -20,11 +21,11 @@ def mean_predictor_scores(rows: DataFrame, folds: int = FOLDS) -> DataFrame:
     rows = pin(rows.selectExpr("fold", "closest_city", f"{LABEL} AS label"))
     sums = rows.groupBy("fold", "closest_city").agg(*named(total="sum(label)", labels="count(*)"))
     others = sums.selectExpr("* EXCEPT (fold)", f"explode(array_remove(sequence(0, {folds - 1}), fold)) AS fold")
-    means = lookup_table(
-        others.groupingSets([("fold", "closest_city"), ("fold",)], "fold", "closest_city").agg(
-            *named(is_global="grouping(closest_city) = 1", mean="sum(total) / sum(labels)")
-        )
+    means = others.groupingSets([("fold", "closest_city"), ("fold",)], "fold", "closest_city").agg(
+        *named(is_global="grouping(closest_city) = 1", mean="sum(total) / sum(labels)")
     )
+    # A few rows per fold and anchor city.
+    means = F.broadcast(pin(means))
     predictions = (
         rows.join(means.where("is_global").selectExpr("fold", "mean AS overall"), "fold")
         .join(means.where("NOT is_global"), ["fold", "closest_city"], "left")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import time
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
@@ -18,7 +17,7 @@ from hexloom.functions.sql import literal, literal_rows, named
 from hexloom.ml.folds import NO_FOLD
 from hexloom.ml.preprocessing import FEATURES, Preprocessing
 from hexloom.presets import LABEL
-from hexloom.runtime import concurrently, pin, shuffle_partitions
+from hexloom.runtime import concurrently, pin, tasks_for
 
 # A metric is a SQL aggregate of ``label`` and ``prediction``, or a Spark ML evaluator. Higher is better.
 Metric = str | Evaluator
@@ -120,7 +119,7 @@ class FoldedData:
 
     def _encode(self, fold: int) -> DataFrame:
         """Rows are placed and ordered by id, so that a seed always draws the same samples."""
-        tasks = min(math.ceil(self.fit_rows(fold) / _ROWS_PER_TASK), shuffle_partitions(self.spark))
+        tasks = tasks_for(self.spark, self.fit_rows(fold), _ROWS_PER_TASK)
         fitting = self.rows.where(f"fold != {fold}").repartition(tasks, "hex_id").sortWithinPartitions("hex_id")
         return pin(PipelineModel(self._stages[fold]).transform(fitting).selectExpr(FEATURES, f"{LABEL} AS label"))
 

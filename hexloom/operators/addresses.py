@@ -33,13 +33,13 @@ def address_hierarchy(
     regular expression. An unknown code gives a null province. ``keep`` names columns to carry along.
     """
     levels = [F.coalesce(*sources).alias(level) for level, sources in fields.items()]
-    picked = addresses.select("hex_id", *keep, CODE, *levels)
+    picked = addresses.select("hex_id", *keep, CODE, *levels).distinct()
     placed = attach(picked, province_codes.select("code", "province"), [CODE], right_on=["code"])
     names = [
         reduce(lambda name, rule: replace_first(name, *rule), rewrites.get(level, ()), F.col(level)).alias(level)
         for level in ("province", *fields)
     ]
-    return placed.select("hex_id", *keep, *names).distinct()
+    return placed.select("hex_id", *keep, *names)
 
 
 def unknown_codes(addresses: DataFrame, province_codes: DataFrame) -> DataFrame:
@@ -69,7 +69,8 @@ def normalize_addresses(
     for level in levels:
         at_level = changes.where(f"level = '{level}'").selectExpr(f"raw_name AS {level}", f"corrected_name AS _{level}")
         corrected = corrected.join(at_level, level, "left")
-    return corrected.selectExpr(*(f"coalesce(_{c}, {c}) AS {c}" if c in levels else ident(c) for c in hierarchy.columns))
+    spellings = {level: f"coalesce(_{level}, {level}) AS {level}" for level in levels}
+    return corrected.selectExpr(*(spellings.get(name, ident(name)) for name in hierarchy.columns))
 
 
 def district_corrections(hierarchy: DataFrame, census: DataFrame, threshold: float = MATCH_THRESHOLD) -> DataFrame:

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from hexloom.functions.sql import literal, named
-from hexloom.runtime import broadcast_threshold, pin_and_measure, size_in_bytes, spread
+from hexloom.runtime import broadcast_threshold, pin_and_measure, size_in_bytes, tasks_for
+
+_FLOWS_PER_TASK = 40_000
 
 
 def flow_centrality(flows: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -17,14 +19,21 @@ def flow_centrality(flows: DataFrame, iterations: int = 20, damping: float = 0.8
     """
     ends = flows.selectExpr("stack(2, from_hex_id, false, to_hex_id, true) AS (hex_id, dead_end)")
     # Ranks are kept at a mean of 1, and scaled to a sum of 1 at the end.
-    ranks = ends.groupBy("hex_id").agg(*named(dead_end="bool_and(dead_end)", rank="1D"))
-    ranks, totals = pin_and_measure(ranks, cells="count(*)", stranded="count_if(dead_end)", bytes=size_in_bytes(ranks))
+    ranks = ends.groupBy("hex_id").agg(*named(dead_end="bool_and(dead_end)", rank="1D", ends="count(*)"))
+    ranks, totals = pin_and_measure(
+        ranks,
+        cells="count(*)",
+        stranded="count_if(dead_end)",
+        flows="sum(ends) DIV 2",
+        bytes=size_in_bytes(ranks.select("hex_id", "rank")),
+    )
     cells, is_small = max(totals["cells"], 1), totals["bytes"] <= broadcast_threshold(flows.sparkSession)
 
     # A loop without weight keeps a cell that nobody enters in the result, and carries its flag.
     loops = ranks.selectExpr("hex_id AS origin", "hex_id", "0D AS share", "dead_end")
     edges = loops.union(flows.selectExpr("from_hex_id", "to_hex_id", "share", "false"))
-    edges = spread(edges, "hex_id" if is_small else "origin").persist()
+    tasks = tasks_for(flows.sparkSession, totals["flows"] or 0, _FLOWS_PER_TASK)
+    edges = edges.repartition(tasks, "hex_id" if is_small else "origin").persist()
     try:
         for _ in range(iterations):
             base = 1 - damping + damping * totals["stranded"] / cells

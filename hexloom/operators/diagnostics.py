@@ -1,15 +1,16 @@
-"""Exact rank statistics of the numeric features. Ranks come from running counts over distinct values."""
+"""Exact statistics of the features and the label. Ranks come from running counts over distinct values."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hexloom.functions.grid import each_offset, grid_cells, ring_offsets
 from hexloom.functions.sql import literal_rows, named
 from hexloom.operators.features import FeatureColumns, numeric_values
 from hexloom.operators.slices import Slices
-from hexloom.presets import LABEL
-from hexloom.runtime import lookup_table, pin_and_measure
+from hexloom.presets import LABEL, RESOLUTION
+from hexloom.runtime import lookup_table, pin_and_measure, spread
 
 # Values that agree to this many decimals are ties, so that floating-point noise doesn't order them.
 RANK_DECIMALS = 6
@@ -66,6 +67,21 @@ def train_test_shift(features: DataFrame) -> DataFrame:
     )
 
 
+def label_autocorrelation(labelled: DataFrame, max_steps: int = 4, resolution: int = RESOLUTION) -> DataFrame:
+    """How alike the labels of two cells are, by the ``steps`` between them: correlation and root mean squared gap.
+
+    Each cell is looked up at a fixed number of offsets, and every pair is counted once.
+    """
+    cells = grid_cells(labelled, resolution).selectExpr("q", "r", f"{LABEL} AS label")
+    forward = [offset for offset in ring_offsets(max_steps) if offset > (0, 0)]
+    reaching = spread(cells, "q", "r").select("*", each_offset(forward)).selectExpr(
+        "q + dq AS q", "r + dr AS r", "greatest(abs(dq), abs(dr), abs(dq + dr)) AS steps", "label AS other"
+    )
+    return reaching.join(cells, ["q", "r"]).groupBy("steps").agg(
+        *named(pairs="count(*)", correlation=_correlation("label", "other"), rms_gap="sqrt(avg(pow(label - other, 2)))")
+    )
+
+
 def _running_counts(ties: DataFrame, group: list[str], value: str, **counts: str) -> DataFrame:
     ties, size = pin_and_measure(ties, rows="count(*)")
     slices = Slices(ties, group, [value], size["rows"])

@@ -13,9 +13,9 @@ from hexloom import presets
 from hexloom.functions import similarity
 from hexloom.functions.sql import literal, named
 from hexloom.functions.text import fold_name
-from hexloom.runtime import lookup_table, pin_and_measure, ship_with_tasks, shuffle_partitions, spread
+from hexloom.runtime import lookup_table, pin_and_measure, ship_with_tasks, spread, tasks_for
 
-_NAMES_PER_TASK = 1500
+_NAMES_PER_TASK = 1000
 _CANDIDATES_PER_PART = 256
 _COMMON_PIECES = 4096
 _KEY_SETS = pa.list_(pa.struct({"length": pa.int32(), "letters": pa.int64(), "keys": pa.list_(pa.int64())}))
@@ -40,7 +40,7 @@ def correct_names(
     ties go to the smallest. Below ``threshold`` a name stays as it is and has no score.
 
     Names are paired by an equi-join on keys that any two similar enough names share, so only a tiny part of all
-    pairs is scored and the result is still exact. ``max_extra`` trades that guarantee for fewer pairs.
+    pairs is scored and the result is still exact. ``max_extra`` trades that guarantee for fewer keys.
     """
     if not 0 < threshold <= 100:
         raise ValueError(f"threshold must be above 0 and at most 100, got {threshold}")
@@ -50,15 +50,15 @@ def correct_names(
         distinct.withColumn("folded", fold_name(F.col("name"))), names="count(*)", listed="count_if(listed)"
     )
 
-    tasks = min(math.ceil(size["names"] / _NAMES_PER_TASK) or 1, shuffle_partitions(names.sparkSession))
     forms = (
         vocabulary.where("folded != ''")
-        .repartition(tasks, "level", "folded")
+        .repartition(tasks_for(names.sparkSession, size["names"], _NAMES_PER_TASK), "level", "folded")
         .groupBy("level", "folded")
         .agg(*named(match="min(IF(listed, name, NULL))"))
     )
     listed = forms.where("match IS NOT NULL")
-    counts, budget = _letter_and_word_counts(vocabulary.where("listed")), similarity.key_budget_for(size["listed"])
+    counts = _letter_and_word_counts(vocabulary.where("listed"))
+    budget = similarity.key_budget_for(size["listed"], max_extra)
     asked_keys, listed_keys = (
         _with_keys(side, similarity.MatchKeys(*counts, threshold, is_dictionary, budget, max_extra))
         for side, is_dictionary in ((forms.where("match IS NULL"), False), (listed, True))
@@ -98,7 +98,7 @@ def _best_of_pairs(asked: DataFrame, listed: DataFrame, threshold: float) -> Dat
 
     # Each character that only one name has flips at most one letter bit, which rules most pairs out in the join.
     spare = f"(a.length + b.length) * {literal(1 - threshold / 100)} + 1e-9D"
-    meet = f"""a.level = b.level AND a.key = b.key
+    meet = f"""a.key = b.key AND a.level = b.level
                AND greatest(bit_count(a.letters ^ b.letters), abs(a.length - b.length)) <= {spare}"""
     # The keys outnumber the names a hundredfold, which Spark's size estimates miss: never broadcast them.
     pairs = asked.alias("a").join(listed.alias("b").hint("merge"), F.expr(meet))

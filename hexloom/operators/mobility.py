@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hexloom import presets
-from hexloom.functions.sql import named
+from hexloom.functions.sql import ident, literal, named
 from hexloom.functions.validity import DAY_S, HOUR_S
 from hexloom.operators.pings import tracked
 from hexloom.operators.trajectories import visits
@@ -30,12 +30,23 @@ def cell_devices(pings: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 def dwell_histogram(stays: DataFrame, scope: Sequence[str] = (), weight: str = "1") -> DataFrame:
     """The number of ``visits`` per cell and ``duration_s``, where a row stands for ``weight`` visits.
 
-    Exact percentiles are taken over this table. A cell has at most one row per second of the observed period,
-    however many visits it gets.
+    ``visits_up_to`` and ``cell_visits`` are the cell's running and total counts, from which ``percentile`` reads exact
+    percentiles. A cell has at most one row per second of the observed period, however many visits it gets.
     """
-    counts = stays.groupBy(*scope, "hex_id", "duration_s").agg(*named(visits=f"sum({weight})"))
-    # Plain rows are cheaper to shuffle than the half-built percentile buffers that Spark would send instead.
-    return counts.repartition(*scope, "hex_id")
+    counts = stays.groupBy(*scope, "hex_id", "duration_s").agg(*named(visits=f"sum({weight})")).where("visits > 0")
+    by_duration = f"PARTITION BY {', '.join([*map(ident, scope), 'hex_id'])} ORDER BY duration_s"
+    return counts.selectExpr(
+        "*",
+        f"sum(visits) OVER ({by_duration} ROWS UNBOUNDED PRECEDING) AS visits_up_to",
+        f"sum(visits) OVER ({by_duration} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS cell_visits",
+    )
+
+
+def percentile(share: float) -> str:
+    """A SQL aggregate over one cell's ``dwell_histogram``, interpolating between the two nearest visits."""
+    position = f"({literal(share)} * (cell_visits - 1))"
+    below, above = (f"min(IF(visits_up_to > {to_rank}({position}), duration_s, NULL))" for to_rank in ("floor", "ceil"))
+    return f"{below} + ({above} - {below}) * max({position} - floor({position}))"
 
 
 def mobility_profile(pings: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -50,22 +61,16 @@ def summarise_cells(seen: DataFrame, histogram: DataFrame, scope: Sequence[str]
     """The profile that follows from ``cell_devices`` and a ``dwell_histogram``."""
     keys = [*scope, "hex_id"]
     devices = seen.groupBy(*keys).agg(*named(devices_count="count(*)"))
-    medians = histogram.groupBy(*keys).agg(*named(duration_s="percentile(duration_s, 0.5D, visits)"))
+    medians = histogram.groupBy(*keys).agg(*named(duration_s=percentile(0.5)))
     return devices.join(medians, keys, "left")
 
 
 def dwell_percentiles(histogram: DataFrame) -> DataFrame:
     """Count, total, maximum, quartiles and 95th percentile of each cell's visits."""
-    summary = histogram.groupBy("hex_id").agg(
-        *named(
-            all_visits="sum(visits)",
-            total_s="sum(visits * duration_s)",
-            max_s="max(duration_s)",
-            p="percentile(duration_s, array(0.25D, 0.5D, 0.75D, 0.95D), visits)",
-        )
+    return histogram.groupBy("hex_id").agg(
+        *named(visits="sum(visits)", total_s="sum(visits * duration_s)", max_s="max(duration_s)"),
+        *named(**{f"p{percent}_s": percentile(percent / 100) for percent in (25, 50, 75, 95)}),
     )
-    percentiles = [f"p[{index}] AS p{percent}_s" for index, percent in enumerate((25, 50, 75, 95))]
-    return summary.selectExpr("hex_id", "all_visits AS visits", "total_s", "max_s", *percentiles)
 
 
 def dwell_summary(pings: DataFrame, aggregate: Callable[[DataFrame], DataFrame] = dwell_percentiles) -> DataFrame:

@@ -6,8 +6,7 @@ import itertools
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from hexloom import presets
 from hexloom.functions.geodesic import CHORD_SLACK, with_distance_km, with_position_km
@@ -23,72 +22,66 @@ _TILE_KM = 8.0
 _ROUNDING_MARGIN = 1 + 1e-9
 
 
-def nearest_candidates(
-    probes: DataFrame,
-    sites: DataFrame,
-    key: Sequence[str],
-    axes: Sequence[str],
-    count: int,
-    finest: float,
-    probe_radius: float = 0.0,
-    slack: float = 1.0,
-) -> DataFrame:
-    """Pair each probe with a few sites that are sure to include its ``count`` nearest.
-
-    Both tables have Euclidean coordinates in ``axes``. The result has the probe's ``key`` and the site's columns.
-
-    Sites are counted in nested blocks, the smallest ``finest`` wide. A probe starts at the largest blocks and
-    descends one level per join. At each level the nearest blocks that together hold ``count`` sites limit how
-    far it must look, and blocks wholly beyond that limit are dropped. So a probe keeps few blocks even if
-    it lies far from every site.
-
-    With ``probe_radius`` the guarantee covers every point that close to the probe. With ``slack`` it covers all
-    sites within that multiple of the distance.
-    """
-    bounds = {f"{end}_{axis}": f"{end}({axis})" for axis in axes for end in ("min", "max")}
-    sites, extent = pin_and_measure(sites, **{name: f"coalesce({sql}, 0D)" for name, sql in bounds.items()})
-    widths = [finest]
-    while widths[-1] * _FAN_OUT / 2 < max(extent[f"max_{axis}"] - extent[f"min_{axis}"] for axis in axes):
-        widths.append(widths[-1] * _FAN_OUT)
-
-    def block_at(width: float) -> str:
-        return f"struct({', '.join(f'floor({axis} / {literal(width)}) AS {axis}' for axis in axes)})"
-
-    nesting = array_of(f"struct({block_at(w)} AS block, {block_at(w * _FAN_OUT)} AS parent)" for w in widths)
-    blocks, fullest = pin_and_measure(
-        sites.selectExpr(*axes, f"posexplode({nesting}) AS (level, nest)")
-        .groupBy("level", "nest.block", "nest.parent")
-        .agg(*named(sites="count(*)", **bounds)),
-        by_level=array_of(f"coalesce(max(IF(level = {level}, sites, 0)), 0)" for level in range(len(widths))),
-    )
-    leaf = max((level for level, most in enumerate(fullest["by_level"]) if most <= _SITES_PER_LEAF), default=0)
-
-    root_width = widths[-1] * _FAN_OUT
-    corners = itertools.product(*({math.floor(extent[f"{end}_{a}"] / root_width) for end in ("min", "max")} for a in axes))
-    roots = array_of(f"struct({', '.join(f'{n}L AS {axis}' for n, axis in zip(root, axes))})" for root in corners)
-    frontier = spread(probes, *key).selectExpr(*key, *axes, f"explode({roots}) AS parent")
-    for level in range(len(widths) - 1, leaf - 1, -1):
-        children = frontier.join(blocks.where(f"level = {level}"), "parent")
-        frontier = _promising(children, key, axes, count, probe_radius, slack).selectExpr(*key, *axes, "block AS parent")
-    leaves = sites.selectExpr("*", f"{block_at(widths[leaf])} AS parent")
-    return frontier.drop(*axes).join(leaves, "parent").drop("parent")
-
-
-def _promising(
-    blocks: DataFrame, key: Sequence[str], axes: Sequence[str], count: int, radius: float, slack: float
-) -> DataFrame:
-    def length(side: str) -> str:
-        return f"sqrt({' + '.join(f'pow({side.format(axis=axis)}, 2)' for axis in axes)})"
-
-    measured = blocks.selectExpr(
-        "*",
-        f"{length('greatest(min_{axis} - {axis}, {axis} - max_{axis}, 0D)')} - {literal(radius)} AS near",
-        f"{length('greatest({axis} - min_{axis}, max_{axis} - {axis})')} + {literal(radius)} AS far",
-    )
-    probe = Window.partitionBy(*key)
-    counted = measured.withColumn("within_far", F.sum("sites").over(probe.orderBy("far")))
-    limited = counted.withColumn("reach", F.expr(f"min(IF(within_far >= {count}, far, NULL))").over(probe))
-    return limited.where(f"reach IS NULL OR near <= reach * {literal(slack * _ROUNDING_MARGIN)}")
+class SiteIndex:
+    """Sites with Euclidean coordinates in ``axes``, counted in nested blocks, the smallest ``finest`` wide."""
+
+    def __init__(self, sites: DataFrame, axes: Sequence[str], finest: float):
+        self.axes = axes
+        bounds = {f"{end}_{axis}": f"coalesce({end}({axis}), 0D)" for axis in axes for end in ("min", "max")}
+        self.sites, extent = pin_and_measure(sites, **bounds)
+        ranges = [(extent[f"min_{axis}"], extent[f"max_{axis}"]) for axis in axes]
+        # The last width is that of the roots, of which there are at most two per axis.
+        self.widths = [finest, finest * _FAN_OUT]
+        while self.widths[-1] < max(high - low for low, high in ranges):
+            self.widths.append(self.widths[-1] * _FAN_OUT)
+        self.roots = list(itertools.product(*({math.floor(end / self.widths[-1]) for end in ends} for ends in ranges)))
+
+        nests = [
+            f"struct({self._block(width)} AS block, {self._block(outer)} AS parent)"
+            for width, outer in itertools.pairwise(self.widths)
+        ]
+        self.blocks, fullest = pin_and_measure(
+            self.sites.selectExpr(*axes, f"posexplode({array_of(nests)}) AS (level, nest)")
+            .groupBy("level", "nest.block", "nest.parent")
+            .agg(*named(sites="count(*)", **bounds)),
+            by_level=array_of(f"coalesce(max(IF(level = {level}, sites, 0)), 0)" for level in range(len(nests))),
+        )
+        self.leaf_level = max((n for n, most in enumerate(fullest["by_level"]) if most <= _SITES_PER_LEAF), default=0)
+
+    def candidates(
+        self, probes: DataFrame, key: Sequence[str], count: int, radius: float = 0.0, slack: float = 1.0
+    ) -> DataFrame:
+        """Pair each probe's ``key`` with a few sites that are sure to include its ``count`` nearest.
+
+        A probe starts at the largest blocks and descends one level per join. At each level the nearest blocks that
+        together hold ``count`` sites limit how far it must look, and blocks wholly beyond that limit are dropped.
+        So a probe keeps few blocks even if it lies far from every site.
+
+        With ``radius`` the guarantee covers every point that close to the probe. With ``slack`` it covers all sites
+        within that multiple of the distance.
+        """
+        roots = (f"struct({', '.join(f'{n}L AS {axis}' for n, axis in zip(root, self.axes))})" for root in self.roots)
+        frontier = spread(probes, *key).selectExpr(*key, *self.axes, f"explode({array_of(roots)}) AS parent")
+        near = self._length("greatest(min_{axis} - {axis}, {axis} - max_{axis}, 0D)")
+        far = self._length("greatest({axis} - min_{axis}, max_{axis} - {axis})")
+        probe = f"PARTITION BY {', '.join(key)}"
+        for level in reversed(range(self.leaf_level, len(self.widths) - 1)):
+            frontier = (
+                frontier.join(self.blocks.where(f"level = {level}"), "parent")
+                .selectExpr("*", f"{near} - {literal(radius)} AS near", f"{far} + {literal(radius)} AS far")
+                .selectExpr("*", f"sum(sites) OVER ({probe} ORDER BY far) >= {count} AS is_enough")
+                .selectExpr("*", f"min(IF(is_enough, far, NULL)) OVER ({probe}) AS reach")
+                .where(f"reach IS NULL OR near <= reach * {literal(slack * _ROUNDING_MARGIN)}")
+                .selectExpr(*key, *self.axes, "block AS parent")
+            )
+        leaves = self.sites.selectExpr("*", f"{self._block(self.widths[self.leaf_level])} AS parent").drop(*self.axes)
+        return frontier.drop(*self.axes).join(leaves, "parent").drop("parent")
+
+    def _block(self, width: float) -> str:
+        return f"struct({', '.join(f'floor({axis} / {literal(width)}) AS {axis}' for axis in self.axes)})"
+
+    def _length(self, side: str) -> str:
+        return f"sqrt({' + '.join(f'pow({side.format(axis=axis)}, 2)' for axis in self.axes)})"
 
 
 def nearest_places(addresses: DataFrame, gazetteer: DataFrame) -> DataFrame:
@@ -97,18 +90,18 @@ def nearest_places(addresses: DataFrame, gazetteer: DataFrame) -> DataFrame:
     Addresses in the same small cube of space share one search, and only its shortlist is measured exactly.
     """
     axes = ("x", "y", "z")
-    tile = [f"tile_{axis}" for axis in axes]
-    points = with_position_km(blank_unlocated(addresses.select("hex_id", "lat", "lon").distinct())).selectExpr(
-        "hex_id", "lat", "lon", *(f"floor({axis} / {literal(_TILE_KM)}) AS tile_{axis}" for axis in axes)
+    corner = ", ".join(f"floor({axis} / {literal(_TILE_KM)}) AS {axis}" for axis in axes)
+    positions = with_position_km(blank_unlocated(addresses.select("hex_id", "lat", "lon").distinct()))
+    points = positions.selectExpr("hex_id", "lat", "lon", f"struct({corner}) AS tile")
+    centres = points.select("tile.*").dropna().distinct().selectExpr(
+        "struct(*) AS tile", *(f"({axis} + 0.5D) * {literal(_TILE_KM)} AS {axis}" for axis in axes)
     )
-    tiles = points.select(*tile).dropna().distinct()
-    centres = tiles.selectExpr("*", *(f"(tile_{axis} + 0.5D) * {literal(_TILE_KM)} AS {axis}" for axis in axes))
     places = gazetteer.where(is_located()).groupBy("lat", "lon").agg(*named(best="min(struct(priority, name))"))
     sites = with_position_km(places).selectExpr("best.*", "lat AS place_lat", "lon AS place_lon", *axes)
-    shortlist = nearest_candidates(
-        centres, sites, tile, axes, count=1, finest=1.0, probe_radius=_TILE_KM * math.sqrt(3) / 2, slack=CHORD_SLACK
+    shortlist = SiteIndex(sites, axes, finest=1.0).candidates(
+        centres, ["tile"], count=1, radius=_TILE_KM * math.sqrt(3) / 2, slack=CHORD_SLACK
     )
-    paired = points.join(lookup_table(shortlist.drop(*axes)), tile, "left")
+    paired = points.join(lookup_table(shortlist), "tile", "left")
     measured = with_distance_km(paired, "distance_km", ("lat", "lon"), ("place_lat", "place_lon"))
     best = measured.groupBy("hex_id").agg(*named(best="min(struct(distance_km, priority, name))"))
     return best.selectExpr("hex_id", "best.name AS place", "best.distance_km")
@@ -122,6 +115,7 @@ def nearest_labelled(
     Ties go to the smaller id. Most cells find their neighbours among the cells within three steps, which are
     nearer than all others; only the rest need the search.
     """
+    cell = ("hex_id", "q", "r")
     targets = spread(grid_cells(cells.select("hex_id"), resolution), "hex_id")
     sites = grid_cells(labelled, resolution).selectExpr(
         "hex_id AS neighbour", f"{presets.LABEL} AS cost", "q AS site_q", "r AS site_r"
@@ -131,7 +125,7 @@ def nearest_labelled(
         """Sort each cell's shortlist. ``norm`` is the squared distance in units of the cell spacing."""
         norm = "pow(site_q - q, 2) + double(site_q - q) * (site_r - r) + pow(site_r - r, 2)"
         found = f"collect_list(IF(neighbour != hex_id, struct({norm} AS norm, neighbour, cost), NULL))"
-        return pairs.groupBy("hex_id", "q", "r").agg(*named(found=f"slice(sort_array({found}), 1, {count})"))
+        return pairs.groupBy(*cell).agg(*named(found=f"slice(sort_array({found}), 1, {count})"))
 
     around = targets.select("*", each_offset(ring_offsets(3))).selectExpr("*", "q + dq AS site_q", "r + dr AS site_r")
     result, first_pass = pin_and_measure(
@@ -140,7 +134,7 @@ def nearest_labelled(
     if first_pass["short"]:
         probes = result.where(f"size(found) < {count}").selectExpr("*", "q + r / 2 AS x", "r * sqrt(0.75D) AS y")
         placed = sites.selectExpr("*", "site_q + site_r / 2 AS x", "site_r * sqrt(0.75D) AS y")
-        searched = closest(nearest_candidates(probes, placed, ("hex_id", "q", "r"), ("x", "y"), count + 1, finest=4.0))
+        searched = closest(SiteIndex(placed, ("x", "y"), finest=4.0).candidates(probes, cell, count + 1))
         result = result.join(searched.selectExpr("hex_id", "found AS searched"), "hex_id", "left")
         result = result.selectExpr("hex_id", "coalesce(searched, found) AS found")
     return result.selectExpr(

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hexloom import presets
 from hexloom.functions.grid import with_grid_cell
 from hexloom.functions.h3 import with_h3_cell
-from hexloom.functions.sql import ident
-from hexloom.functions.validity import MAX_EPOCH_S, fails, is_located, is_timed
+from hexloom.functions.sql import ident, named
+from hexloom.functions.validity import MAX_EPOCH_S, fails, is_located, is_timed, utc_date
 from hexloom.runtime import lookup_table
 
 GRIDS = {"equal_area": with_grid_cell, "h3": with_h3_cell}
@@ -47,5 +48,14 @@ def in_cells(pings: DataFrame, cells: DataFrame) -> DataFrame:
     return pings.join(lookup_table(cells.select("hex_id")), "hex_id", "left_semi")
 
 
+def delivery_delays(pings: DataFrame) -> DataFrame:
+    """Distinct timed ``reports`` by the days from their UTC date to their first delivery, with their ``repeats``."""
+    reports = pings.where(is_timed()).groupBy("device_id", "lat", "lon", "timestamp_s").agg(
+        *named(first_delivery="min(delivered_on)", deliveries="count(*)")
+    )
+    delay = F.datediff("first_delivery", utc_date()).alias("delay_days")
+    return reports.groupBy(delay).agg(*named(reports="count(*)", repeats="sum(deliveries - 1)"))
+
+
 def _swap_column(df: DataFrame, old: str, new_sql: str) -> DataFrame:
     return df.selectExpr(*(new_sql if name == old else ident(name) for name in df.columns))

@@ -126,12 +126,13 @@ class Slices:
         return counted.withColumn(name, F.expr(f"{name} - 1")).drop(SLICE)
 
     def _sample(self, rows: int | None, min_rows: int) -> list:
-        wanted = min(max(MIN_SLICES, 2 * shuffle_partitions(self.df.sparkSession)), MAX_SLICES) * SAMPLES_PER_SLICE
+        partitions = shuffle_partitions(self.df.sparkSession)
+        wanted = min(max(MIN_SLICES, 2 * partitions), MAX_SLICES) * SAMPLES_PER_SLICE
         keys = self.df.selectExpr(*map(ident, self.group + self.order))
         fraction = min(SAMPLES_PER_SLICE / min_rows, 1.0)
         if rows is None and fraction < 1:
             # The densest sample that could be needed stands in for the table, which is then read only once.
-            keys, size = pin_and_measure(keys.sample(fraction, seed=1), rows="count(*)")
+            keys, size = pin_and_measure(keys.sample(fraction, seed=1).coalesce(partitions), rows="count(*)")
             rows, fraction = size["rows"], 1.0
         elif rows is None:
             rows = keys.count()

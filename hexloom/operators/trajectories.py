@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hexloom.functions.geodesic import with_distance_km
-from hexloom.functions.sql import named
-from hexloom.functions.validity import is_located
+from hexloom.functions.sql import literal, named
+from hexloom.functions.validity import HOUR_S, is_located
 from hexloom.operators.pings import tracked
 from hexloom.operators.slices import COPIES, SLICE, Slices
 from hexloom.runtime import lookup_table, pin, spread
@@ -115,24 +115,39 @@ def cell_flows(pings: DataFrame) -> DataFrame:
     steps = slices.sliced_keys().select("device_id", "hex_id", slices.lead("hex_id").alias("to_hex_id"))
     moves = steps.withColumnRenamed("hex_id", "from_hex_id").where("from_hex_id != to_hex_id")
     per_device = moves.groupBy("from_hex_id", "to_hex_id", "device_id").count()
-    flows = pin(per_device.groupBy("from_hex_id", "to_hex_id").agg(*named(moves="sum(count)", devices_count="count(*)")))
+    totals = named(moves="sum(count)", devices_count="count(*)")
+    flows = pin(per_device.groupBy("from_hex_id", "to_hex_id").agg(*totals))
     departures = lookup_table(flows.groupBy("from_hex_id").agg(*named(departures="sum(moves)")))
     return flows.join(departures, "from_hex_id").selectExpr(*flows.columns, "moves / departures AS share")
 
 
+def measured_steps(pings: DataFrame) -> DataFrame:
+    """Each tracked ping with the ``step_km`` and ``step_s`` to its device's next ping; both are null for the last."""
+    slices = _in_time_order(pings.where(is_located()), ["device_id"], "lat", "lon")
+    following = (slices.lead(name).alias(f"next_{name}") for name in slices.order)
+    steps = slices.sliced_keys().select("*", *following).selectExpr("*", "next_timestamp_s - timestamp_s AS step_s")
+    return with_distance_km(steps, "step_km", ("lat", "lon"), ("next_lat", "next_lon"))
+
+
 def travel_distances(pings: DataFrame) -> DataFrame:
     """Per device: its pings, the seconds they span, and the length of its path and of its longest step."""
-    slices = _in_time_order(pings.where(is_located()), ["device_id"], "lat", "lon")
-    steps = slices.sliced_keys().select("*", slices.lead("lat").alias("to_lat"), slices.lead("lon").alias("to_lon"))
-    return (
-        with_distance_km(steps, "step_km", ("lat", "lon"), ("to_lat", "to_lon"))
-        .groupBy("device_id")
-        .agg(
-            *named(
-                ping_count=f"sum({COPIES})",
-                span_s="max(timestamp_s) - min(timestamp_s)",
-                path_km="coalesce(sum(step_km), 0)",
-                longest_step_km="coalesce(max(step_km), 0)",
-            )
+    return measured_steps(pings).groupBy("device_id").agg(
+        *named(
+            ping_count=f"sum({COPIES})",
+            span_s="max(timestamp_s) - min(timestamp_s)",
+            path_km="coalesce(sum(step_km), 0)",
+            longest_step_km="coalesce(max(step_km), 0)",
         )
     )
+
+
+def impossible_jumps(pings: DataFrame, max_speed_kmh: float = 1000.0, position_error_km: float = 1.0) -> DataFrame:
+    """The devices with ``jumps``: steps that are too long for their time, even allowing for ``position_error_km``.
+
+    An id that many handsets share has a ``jump_share`` near 1 of its ``moves``, and its visits mean little.
+    """
+    reach_km = f"{literal(float(position_error_km))} + {literal(float(max_speed_kmh))} * step_s / {HOUR_S}"
+    devices = measured_steps(pings).groupBy("device_id").agg(
+        *named(moves="count_if(step_km > 0)", jumps=f"count_if(step_km > {reach_km})")
+    )
+    return devices.where("jumps > 0").selectExpr("*", "jumps / moves AS jump_share")

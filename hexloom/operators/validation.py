@@ -27,9 +27,10 @@ def input_report(
     addressed = addresses.select("hex_id").distinct().selectExpr("hex_id", "true AS addressed")
     coded = _counted(addresses).join(province_codes.selectExpr(f"code AS {CODE}", "true AS known"), CODE, "left")
     targets = test_cells.join(train_cells.selectExpr("hex_id", "true AS labelled"), "hex_id", "left")
-    unlocated, no_address, labelled = fails(is_located()), F.isnull("addressed"), F.col("labelled")
+    unlocated, untimed = fails(is_located()), fails(is_timed())
+    no_address, labelled = F.isnull("addressed"), F.col("labelled")
     reports = (
-        _check("pings", _counted(pings), unlocated=unlocated, untimed=fails(is_timed()), no_device=F.isnull("device_id")),
+        _check("pings", _counted(pings), unlocated=unlocated, untimed=untimed, no_device=F.isnull("device_id")),
         _check("addresses", coded, unlocated=unlocated, unknown_code=F.expr(f"{CODE} IS NOT NULL AND known IS NULL")),
         _check("census", census, no_density=F.isnull(DENSITY)),
         _check("prices", prices, bad_number=has_unreadable_price(prices)),

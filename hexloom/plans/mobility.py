@@ -16,7 +16,7 @@ from hexloom.operators import mobility, sketches, trajectories
 from hexloom.operators.centrality import flow_centrality
 from hexloom.operators.features import listed_cells
 from hexloom.operators.joins import with_outcome
-from hexloom.operators.pings import in_cells, index_pings, with_cells
+from hexloom.operators.pings import delivery_delays, in_cells, index_pings, with_cells
 from hexloom.runtime import new_workspace
 from hexloom.sources.tables import Tables
 
@@ -44,6 +44,11 @@ def pings_in_target_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return inside.select("hex_id", "device_id", "lat", "lon", "timestamp_s")
 
 
+def ping_delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late and how often reports are delivered, for deciding how long a streaming job must wait."""
+    return delivery_delays(_pings(spark, data_dir))
+
+
 def mobility_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the pings, then save each cell's distinct devices and median dwell time."""
     return jobs.profile_pings(spark, Tables(spark, data_dir).path("pings"), new_workspace(spark, "profile"))
@@ -107,6 +112,11 @@ def device_travel_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     return trajectories.travel_distances(_pings(spark, data_dir))
 
 
+def device_jump_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The devices that move faster than anyone can, which reveals bad positions and ids shared by many handsets."""
+    return trajectories.impossible_jumps(_pings(spark, data_dir))
+
+
 def device_home_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cell where each device spends its nights."""
     return mobility.home_cells(with_cells(_pings(spark, data_dir)))

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hexloom.functions.grid import grid_cells, with_outline
 from hexloom.jobs.addresses import save_city_distances
 from hexloom.jobs.features import census_places
 from hexloom.operators import activity, nearest, zones
 from hexloom.operators.anchors import cell_distances, find_anchors
+from hexloom.operators.diagnostics import label_autocorrelation
 from hexloom.operators.features import listed_cells
 from hexloom.operators.mobility import mobility_profile
 from hexloom.operators.pings import with_cells
 from hexloom.operators.spreading import spread_labels
+from hexloom.presets import RESOLUTION
 from hexloom.runtime import concurrently, new_workspace, pin
 from hexloom.sources.tables import Tables
 
@@ -39,6 +42,17 @@ def cost_spread_to_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_labels(with_cells(pings).select("hex_id").union(unlabelled.select("hex_id")), labelled)
 
 
+def cost_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How alike the labels of nearby cells are, which tells how much shuffled folds would flatter a model."""
+    return label_autocorrelation(Tables(spark, data_dir)["train_cells"])
+
+
+def cell_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each labelled or unlabelled cell with its centre and its hexagon as WKT, for drawing maps."""
+    cells = grid_cells(listed_cells(*Tables(spark, data_dir).open("train_cells", "test_cells")), RESOLUTION)
+    return with_outline(cells, RESOLUTION).drop("q", "r")
+
+
 def busy_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Touching busy cells joined into zones, which outline the built-up areas."""
     return zones.busy_zones(with_cells(Tables(spark, data_dir)["pings"]))

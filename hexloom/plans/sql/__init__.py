@@ -13,6 +13,7 @@ from importlib import resources
 STATEMENTS = {
     "index_pings_job": "indexed_pings",
     "pings_in_target_cells": "pings_in_target_cells",
+    "ping_delivery_delays": "delivery_delays",
     "mobility_profile_job": "mobility_profile",
     "mobility_profile_batched_job": "batched_profile",
     "multi_resolution_profile": "multi_resolution_profile",
@@ -20,6 +21,7 @@ STATEMENTS = {
     "daily_cell_counts_backfill": "daily_cell_counts",
     "device_visits": "device_visits",
     "device_travel_distances": "device_travel_distances",
+    "device_jump_report": "device_jumps",
     "device_home_cells": "device_home_cells",
     "visitor_home_cost": "visitor_home_cost",
     "cell_hourly_presence": "cell_hourly_presence",
@@ -28,6 +30,7 @@ STATEMENTS = {
     "city_distances_job": "city_distances",
     "nearest_place": "nearest_place",
     "nearest_labelled_cost": "nearest_labelled_cost",
+    "cost_autocorrelation": "cost_autocorrelation",
     "neighbour_ring_features": "neighbour_ring_features",
     "admin_mobility_rollup": "admin_mobility_rollup",
     "city_distance_band_activity": "distance_band_activity",
@@ -56,6 +59,7 @@ STATEMENTS = {
     "baseline_cv_scores": "baseline_cv_scores",
     "best_trials": "best_trials",
     "study_progress": "study_progress",
+    "trial_parameter_effects": "parameter_effects",
     "stream_index_pings": "distinct_reports",
     "stream_hourly_cell_devices": "hourly_cell_devices",
     "stream_mobility_profile": "mobility_profile",

@@ -1,9 +1,4 @@
-WITH pairs AS (
-    SELECT device_id, timestamp_s, lat AS lat1, lon AS lon1, lead(lat) OVER path AS lat2, lead(lon) OVER path AS lon2
-    FROM ${tracked_pings}
-    WINDOW path AS (PARTITION BY device_id ORDER BY timestamp_s, lat, lon)
-)
 SELECT device_id, count(*) AS ping_count, max(timestamp_s) - min(timestamp_s) AS span_s,
        coalesce(sum(km), 0) AS path_km, coalesce(max(km), 0) AS longest_step_km
-FROM ${geodesic_km}
+FROM ${measured_steps}
 GROUP BY device_id

@@ -10,5 +10,6 @@ ranked AS (
     FROM (SELECT DISTINCT feature FROM numbers) LEFT JOIN ranked USING (feature)
     GROUP BY feature
 )
-SELECT feature, pairs, if(varies, by_value, NULL) AS pearson, if(varies AND isfinite(by_rank), by_rank, NULL) AS spearman
+SELECT feature, pairs, if(varies, by_value, NULL) AS pearson,
+       if(varies AND isfinite(by_rank), by_rank, NULL) AS spearman
 FROM summary

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 import sys
 import tempfile
@@ -48,6 +49,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """How many tasks these rows are worth, up to the session's number of shuffle partitions."""
+    return min(max(math.ceil(rows / rows_per_task), 1), shuffle_partitions(spark))
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` over all shuffle partitions, ahead of a step that multiplies the rows.
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from hexloom.errors import InputError
 from hexloom.functions.sql import array_of, literal
 
 
@@ -46,7 +47,10 @@ class StreamJob(ABC):
         ]
 
     def catch_up(self, files_per_batch: int | None = None) -> None:
-        """Process the files that have arrived since the last run, and stop."""
+        """Process the files that have arrived since the last run, and stop.
+
+        Fails afterwards if files came so far out of order that a watermark dropped rows.
+        """
         queries = self.start(interval=None, files_per_batch=files_per_batch)
         try:
             for query in queries:
@@ -54,6 +58,9 @@ class StreamJob(ABC):
         finally:
             for query in queries:
                 query.stop()
+        states = (state for query in queries for progress in query.recentProgress for state in progress.stateOperators)
+        if any(state.numRowsDroppedByWatermark for state in states):
+            raise InputError(f"files in {self.landing_path} arrived out of order, and some rows weren't counted")
 
     def replay(self, history: DataFrame, arrival: str, deliveries: int = 2) -> DataFrame:
         """Start the job off from a stored table, and return its result.

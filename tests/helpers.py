@@ -25,7 +25,7 @@ def data_dir(scale: str) -> str:
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of every table in the folder."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"memory_limit": "6GB", "temp_directory": ""})
     for path in Path(folder).glob("*.parquet"):
         source = path / "*.parquet" if path.is_dir() else path
         connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{source}'")

@@ -1,5 +1,6 @@
 import math
 from collections import defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ from hexloom.functions import h3
 from hexloom.functions.geodesic import FLATTENING, POLAR_RADIUS_KM, with_distance_km
 from hexloom.functions.grid import edge_km, ring_offsets, with_grid_cell
 from hexloom.operators.anchors import Anchor, closest_anchor, find_anchors
+from hexloom.plans.spatial import cell_outlines
 from tests import brute_force
 from tests.helpers import assert_same_rows, table
 from tests.world import centre
@@ -88,6 +90,17 @@ def test_a_point_belongs_to_the_nearest_cell_centre(spark):
         assert min(gaps, key=gaps.get) == hex_id
 
 
+def test_an_outline_encloses_its_cell_and_nothing_else(spark, world):
+    probes = []
+    for row in cell_outlines(spark, world).collect():
+        corners = [tuple(map(float, corner.split())) for corner in row.outline[len("POLYGON ((") : -2].split(",")]
+        assert len(set(corners)) == 6 and corners[0] == corners[-1]
+        for (lon, lat), reach in product(corners, (0.999, 1.001)):
+            probes.append((row.hex_id, reach < 1, row.lat + reach * (lat - row.lat), row.lon + reach * (lon - row.lon)))
+    placed = with_grid_cell(table(spark, probes, "cell string, inside boolean, lat double, lon double"), 8)
+    assert len(probes) > 1000 and placed.where("inside != (hex_id = cell)").isEmpty()
+
+
 def test_grid_sizes():
     assert [len(ring_offsets(steps)) for steps in (1, 2, 3)] == [6, 18, 36]
     assert edge_km(6) == pytest.approx(7 * edge_km(8))

@@ -64,9 +64,9 @@ def test_a_stopped_batched_profile_resumes_without_repeating_a_batch(spark, worl
 
 def test_the_stored_profile_equals_a_full_run_however_late_pings_come(spark, tmp_path):
     """Thousands of short trajectories over few seconds and cells, so that late pings land in every kind of place."""
-    rng = random.Random(6)
+    rng, seconds = random.Random(6), [*range(86_396, 86_402), None]
     pings = [
-        (rng.choice([device] * 30 + [None]), rng.choice([*range(86_396, 86_402), None]), (2 * device + rng.randrange(2), 0))
+        (rng.choice([device] * 30 + [None]), rng.choice(seconds), (2 * device + rng.randrange(2), 0))
         for device in range(2500)
         for _ in range(rng.randint(1, 12))
     ]

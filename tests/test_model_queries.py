@@ -92,7 +92,8 @@ def test_the_validation_report_agrees_with_out_of_fold_predictions(spark, world)
     expected = []
     for fold, own in predicted.groupby("fold"):
         fitted = predicted.drop(own.index).label
-        expected.append((fold, len(fitted), len(own), -rmse(own.label, own.prediction), -rmse(own.label, fitted.mean())))
+        scores = (-rmse(own.label, guess) for guess in (own.prediction, fitted.mean()))
+        expected.append((fold, len(fitted), len(own), *scores))
     expected.append((-1, None, None, *np.mean([row[3:] for row in expected], axis=0).tolist()))
     assert_same_rows(models.ensemble_cv_report(spark, world), expected)
 
@@ -113,7 +114,8 @@ def test_streamed_predictions_equal_batch_predictions(spark, world, odd):
 def test_contributions_add_up_to_the_prediction(spark, world, odd):
     cells = models.prediction_attributions(spark, world).toPandas().groupby("hex_id")
     assert list(cells.size().items()) == [(hex_id, 28) for hex_id in odd[~odd.train].hex_id]
-    np.testing.assert_allclose(cells.contribution.sum() + cells.base_value.first(), cells.prediction.first(), atol=1e-12)
+    totals = cells.contribution.sum() + cells.base_value.first()
+    np.testing.assert_allclose(totals, cells.prediction.first(), rtol=1e-12)
 
 
 def test_all_stages_resume_after_a_half_written_one(spark, world, odd, tmp_path, monkeypatch):

@@ -115,7 +115,8 @@ def test_shapley_values_equal_the_mean_over_all_orders():
 
     def worth(known):
         def passing(turn):
-            return (inputs[:, turn.slot] <= turn.threshold) == turn.goes_left if owners[turn.slot] in known else turn.share
+            takes_it = (inputs[:, turn.slot] <= turn.threshold) == turn.goes_left
+            return takes_it if owners[turn.slot] in known else turn.share
 
         return sum(leaf.value * math.prod(map(passing, leaf.path)) for leaf in leaves)
 

@@ -5,9 +5,11 @@ from hexloom.operators import sketches
 from hexloom.plans import mobility, sql
 from tests.helpers import assert_same_rows, duckdb_over
 
+INDEXED = sql.statement_for("index_pings_job")
+
 
 def test_device_counts_of_ordinary_cells_are_exact(spark, world):
-    exact = f"SELECT hex_id, count(*), count(DISTINCT [device_id]) FROM ({sql.statement_for('index_pings_job')}) GROUP BY 1"
+    exact = f"SELECT hex_id, count(*), count(DISTINCT [device_id]) FROM ({INDEXED}) GROUP BY 1"
     assert_same_rows(mobility.approx_device_counts(spark, world), duckdb_over(world).sql(exact).fetchall())
 
 
@@ -21,7 +23,7 @@ def test_a_crowded_cell_is_estimated_closely_whatever_the_order_and_repeats(spar
 
 def test_weekly_reach_counts_a_device_once_over_seven_days(spark, world):
     exact = f"""
-        WITH dated AS (SELECT *, ping_time::DATE AS day FROM ({sql.statement_for("index_pings_job")}))
+        WITH dated AS (SELECT *, ping_time::DATE AS day FROM ({INDEXED}))
         SELECT ends.hex_id, ends.day, count(*), count(DISTINCT [device_id])
         FROM (SELECT DISTINCT hex_id, day FROM dated) AS ends
         JOIN dated ON dated.hex_id = ends.hex_id AND ends.day - dated.day BETWEEN 0 AND 6

@@ -61,7 +61,7 @@ def test_inputs_are_checked_by_table_and_column(spark, tmp_path):
 
 
 def test_aliases_narrow_numbers_and_default_province_codes(spark, tmp_path):
-    pings = spark.range(1).selectExpr("7 AS device_id", "float(1) AS lat", "2 AS lon", "id AS timestamp", "'x' AS extra")
+    pings = spark.sql("SELECT 7 AS device_id, float(1) AS lat, 2 AS lon, 0L AS timestamp, 'x' AS extra")
     pings.write.parquet(f"{tmp_path}/pings.parquet")
     tables = Tables(spark, str(tmp_path))
     assert tables["pings"].first().asDict() == {"device_id": 7, "lat": 1.0, "lon": 2.0, "timestamp_s": 0, "extra": "x"}

@@ -6,7 +6,7 @@ from statistics import fmean
 import pytest
 
 from hexloom.operators.centrality import flow_centrality
-from hexloom.operators.nearest import nearest_candidates, nearest_labelled, nearest_places
+from hexloom.operators.nearest import SiteIndex, nearest_labelled, nearest_places
 from hexloom.operators.spreading import spread_labels
 from hexloom.operators.zones import connected_zones
 from hexloom.plans import mobility, spatial, sql
@@ -82,7 +82,8 @@ def test_nearest_labelled_cells_at_any_distance(spark, labelled_cells):
     targets = {*rng.sample(land, 60), *list(labels)[:3], (-30_000, 7000), (1500, -450), (0, 60), (10**6, 10**6)}
     expected = []
     for q, r in targets:
-        ranked = sorted(((a - q) ** 2 + (a - q) * (b - r) + (b - r) ** 2, cell(a, b), c) for (a, b), c in labels.items())
+        gaps = ((a - q, b - r, cell(a, b), cost) for (a, b), cost in labels.items())
+        ranked = sorted((dq * dq + dq * dr + dr * dr, name, cost) for dq, dr, name, cost in gaps)
         norms, names, costs = list(zip(*[entry for entry in ranked if entry[0]][:5])) or ((), (), ())
         summary = (fmean(costs), 0.533 * math.sqrt(3 * norms[-1])) if names else (None, None)
         expected.append((cell(q, r), list(names), *summary))
@@ -93,7 +94,7 @@ def test_nearest_labelled_cells_at_any_distance(spark, labelled_cells):
 def test_a_far_probe_is_paired_with_few_sites(spark):
     sites = spark.range(40_000).selectExpr("double(id % 200) AS x", "double(id DIV 200) AS y")
     probes = table(spark, [(1, 9000.0, 7000.0)], "probe int, x double, y double")
-    assert 5 <= nearest_candidates(probes, sites, ["probe"], ["x", "y"], count=5, finest=4.0).count() < 200
+    assert 5 <= SiteIndex(sites, ["x", "y"], finest=4.0).candidates(probes, ["probe"], count=5).count() < 200
 
 
 def test_nearest_place_is_judged_on_the_ellipsoid_and_across_the_date_line(spark):

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from hexloom.errors import InputError
 from hexloom.operators.anchors import find_anchors
 from hexloom.sources.tables import Tables
 from hexloom.streaming.addresses import AddressEnricher
@@ -51,6 +52,11 @@ def test_hourly_counts_survive_a_restart_and_every_ping_is_counted_or_set_aside(
     assert job.set_aside.read().count() == pings.count() - sum(row[2] for row in expected)
 
 
+def test_hourly_counts_refuse_to_lose_rows_silently(spark, world, folders):
+    with pytest.raises(InputError, match="out of order"):
+        HourlyCounter(spark, *folders).replay(Tables(spark, world)["pings"], "-unix_date(delivered_on)")
+
+
 def test_the_profile_is_exact_even_if_the_past_arrives_last(spark, world, folders, small_slices):
     pings, late = Tables(spark, world)["pings"], "delivered_on > DATE '2023-03-18'"
     job = run_with_a_stop(lambda: ProfileKeeper(spark, *folders), pings, late, lambda j: j.store.ledger)
@@ -59,8 +65,8 @@ def test_the_profile_is_exact_even_if_the_past_arrives_last(spark, world, folder
 
 def test_an_older_address_never_replaces_a_newer_one(spark, world, folders):
     records, codes, gazetteer = Tables(spark, world).open("address_csv", "province_codes", "gazetteer")
-    anchors = find_anchors(gazetteer)
-    job = run_with_a_stop(lambda: AddressEnricher(spark, *folders, codes, anchors), records, "line_no > 18", lambda j: j.table)
+    arguments = (spark, *folders, codes, find_anchors(gazetteer))
+    job = run_with_a_stop(lambda: AddressEnricher(*arguments), records, "line_no > 18", lambda j: j.table)
     assert_same_rows(job.read(), expected_rows("stream_address_enrichment", world))
 
 

@@ -29,7 +29,7 @@ def busy_devices(seed: int, copies: int) -> list[tuple]:
     pings += [(3, second, "A") for second in range(300)]
     pings += [(4, min(second, 20), f"cell {second // 2}") for second in range(400)]
     pings += [(5, second, "AB"[second // 70 % 2]) for second in range(400)] + [(5, 399, "B")] * 2
-    pings += [(device, rng.randrange(4), rng.choice("AB")) for device in range(10, 90) for _ in range(rng.randint(1, 5))]
+    pings += [(n, rng.randrange(4), rng.choice("AB")) for n in range(10, 90) for _ in range(rng.randint(1, 5))]
     pings += [(1, 399, "B"), (3, 150, "A"), (6, 7, "A")] * copies
     return pings + [(1, None, "A"), (1, -1, "A"), (1, 4_000_000_000, "A"), (None, 5, "A")]
 

@@ -19,7 +19,7 @@ NAN, INF = math.nan, math.inf
 AWKWARD_TEXTS = [
     "", " ", " padded ", 'say "hi"', '"', '""', "a,b", "back\\slash", "ends\\", 'mix\\"ed', "two\nlines", "cr\r\nlf",
     "lone\rcr", "tab\t", "#hash", "null", "NaN", "it's", "${var}", "__THIS__", "Ñandú", "\U0001f3d4 peak", "\uffee",
-    "long " * 500,
+    "nul\x00", "\ufeffbom", "next\x85line\u2028", "long " * 500,
 ]
 
 QUICK_PARAMETERS = {
@@ -98,7 +98,8 @@ def _pings(rng: random.Random, cells: list[tuple[int, int]]) -> list[tuple]:
             second += rng.choice([0, 0, 1, 600, 3600, 40_000])
             delay = rng.choice([0] * 8 + [-1, 1, 2, 3, 7])
             delivered = date(1970, 1, 1) + timedelta(second // 86_400 + delay)
-            pings += [(device, *centre(*rng.choice(haunts[: rng.randint(1, 4)])), second, delivered)] * rng.choice([1, 1, 2])
+            point = centre(*rng.choice(haunts[: rng.randint(1, 4)]))
+            pings += [(device, *point, second, delivered)] * rng.choice([1, 1, 2])
     pings += [(*ping[:4], ping[4] + timedelta(20)) for ping in rng.sample(pings, 20)]
     day = date(2023, 4, 5)
     points = [(None, -79.0), (-2.9, None), (NAN, -79.0), (NAN, -79.0), (-2.9, INF), (90.1, 0.0), (0.0, -180.1)]
