@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
+import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
 from hexloom import presets
 from hexloom.errors import InputError
+from hexloom.functions.grid import RESOLUTIONS
 from hexloom.jobs.addresses import save_city_distances
 from hexloom.jobs.end_to_end import run_all_stages
 from hexloom.jobs.features import save_feature_table
@@ -18,26 +21,40 @@ from hexloom.jobs.training import train_and_predict
 from hexloom.jobs.tuning import tune
 from hexloom.ml.regressors import MODELS
 from hexloom.operators.pings import GRIDS
-from hexloom.plans.features import input_validation_report
+from hexloom.plans import features, mobility, models, places, spatial, streams, tuning
 from hexloom.session import build_session
+from hexloom.sources.formats import write_parquet
 from hexloom.sources.tables import Tables
+from hexloom.streaming.pings import HourlyCounter, PingIndexer, ProfileKeeper
+from hexloom.streaming.trials import BestTrialKeeper
+
+QUERIES = {
+    name: query
+    for module in (mobility, spatial, places, features, models, tuning, streams)
+    for name, query in inspect.getmembers(module, inspect.isfunction)
+    if not name.startswith("_") and "data_dir" in inspect.signature(query).parameters
+}
+STREAMS = {"index": PingIndexer, "hourly": HourlyCounter, "profile": ProfileKeeper, "trials": BestTrialKeeper}
 
 _OPTIONS = {
-    "resolution": {"type": int, "default": presets.RESOLUTION, "help": "cell size, from 0 (largest) to 15"},
+    "resolution": {"type": int, "choices": RESOLUTIONS, "default": presets.RESOLUTION, "help": "0 is the coarsest"},
     "grid": {"choices": list(GRIDS), "default": "equal_area", "help": "must match the ids in the cell tables"},
     "seed": {"type": int, "default": presets.SEED},
     "batch-size": {"type": int, "default": 50, "help": "cells per batch"},
     "resume": {"action": "store_true", "help": "go on with a run that was stopped"},
     "anchor-names": {"nargs": "+", "default": presets.ANCHOR_CITIES, "help": "gazetteer names; earlier ones win ties"},
     "strict": {"action": "store_true", "help": "fail on an unknown province code or an unreadable price"},
-    "models": {"nargs": "+", "choices": MODELS, "required": True},
+    "name": {"choices": list(QUERIES), "metavar": "NAME", "required": True, "help": "one of %(choices)s"},
+    "kind": {"choices": list(STREAMS), "required": True},
+    "interval": {"help": "keep looking for files this often, such as '1 minute'; by default catch up and stop"},
+    "models": {"nargs": "+", "choices": MODELS, "required": True, "dest": "tuned"},
     "trials": {"type": int, "help": "the number of trials that each study should reach; by default until Ctrl-C"},
 }
 
 
 def _validate(spark: SparkSession, input_folder: str) -> None:
     """Count the input rows that a run would reject, drop or leave unmatched."""
-    input_validation_report(spark, input_folder).show(truncate=False)
+    features.input_validation_report(spark, input_folder).show(truncate=False)
 
 
 def _features(spark: SparkSession, input_folder: str, **arguments) -> None:
@@ -45,9 +62,24 @@ def _features(spark: SparkSession, input_folder: str, **arguments) -> None:
     save_feature_table(Tables(spark, input_folder), **arguments)
 
 
-def _tune(spark: SparkSession, models: Sequence[str], trials: int | None, **arguments) -> None:
+def _tune(spark: SparkSession, tuned: Sequence[str], trials: int | None, **arguments) -> None:
     """Start or resume parameter searches, and save the best parameters."""
-    tune(spark, trials=dict.fromkeys(models, trials), **arguments)
+    tune(spark, trials=dict.fromkeys(tuned, trials), **arguments)
+
+
+def _query(spark: SparkSession, name: str, input_folder: str, output_path: str) -> None:
+    """Run a ready-made query and save its result as Parquet."""
+    write_parquet(QUERIES[name](spark, input_folder), output_path)
+
+
+def _stream(spark: SparkSession, kind: str, landing_path: str, output_path: str, interval: str | None) -> None:
+    """Follow the ping or journal files that arrive in a folder."""
+    job = STREAMS[kind](spark, landing_path, output_path)
+    if interval:
+        job.start(interval)
+        spark.streams.awaitAnyTermination()
+    else:
+        job.catch_up()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -72,6 +104,8 @@ def _parser() -> argparse.ArgumentParser:
     add("tune", _tune, "features_path journal_path params_path", "models trials seed")
     add("train", train_and_predict, "features_path params_path output_folder", "seed")
     add("all", run_all_stages, "input_folder output_folder", "resolution grid seed")
+    add("query", _query, "input_folder output_path", "name")
+    add("stream", _stream, "landing_path output_path", "kind interval")
     return parser
 
 
@@ -83,3 +117,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         arguments.pop("job")(spark or build_session(), **arguments)
     except InputError as error:
         raise SystemExit(f"hexloom: {error}") from error
+    except KeyboardInterrupt:
+        print("hexloom: interrupted", file=sys.stderr)
+        raise SystemExit(130) from None

@@ -89,10 +89,7 @@ def with_h3_cell(points: DataFrame, resolution: int) -> DataFrame:
         *_projection_steps(resolution),
         *NEAREST_CELL_STEPS,
         {"_top": _climb_to_base_cell(resolution)},
-        {
-            "_digits": "_top.digits",
-            "_base": f"get({base_cells}, int((_face * 5 + _top.q + 2) * 5 + _top.r + 2))",
-        },
+        {"_digits": "_top.digits", "_base": f"get({base_cells}, int((_face * 5 + _top.q + 2) * 5 + _top.r + 2))"},
         {"_turns": "get(_base.turns, _top.leading)"},
         *_TURN_DIGITS_STEPS,
     )

@@ -30,11 +30,11 @@ def run_all_stages(
     grid: str = "equal_area",
     seed: int = presets.SEED,
 ) -> DataFrame:
-    """Run every stage that hasn't finished in ``output_folder``, and return the unlabelled cells' features with
-    their predicted label.
+    """Run every stage that hasn't yet finished in the output folder with the same arguments.
 
-    Each model takes the parameters of its study's best trial, if the inputs have a journal with a usable one,
-    and otherwise those of ``params.json``. No trials are run.
+    Returns the unlabelled cells' features with their predicted label. Each model takes the parameters of its study's
+    best trial, if the inputs have a journal with a usable one, and otherwise those of ``params.json``. No trials
+    are run. Changes to the input files aren't noticed; give new inputs a new output folder.
     """
     tables = Tables(spark, input_folder)
     tables.open("pings", "gazetteer", *SIDE_TABLES, *(["tuning_trials"] if "tuning_trials" in tables else []))
@@ -59,7 +59,8 @@ def run_all_stages(
         model: lambda: train_ensemble(spark, features, params, model, seed=seed),
         predictions: lambda: save_predictions(spark, PipelineModel.load(model), features, predictions),
     }
-    _run_unfinished(spark, stages, f"{output_folder}/_finished.json")
+    settings = {"input_folder": tables.folder, "resolution": resolution, "grid": grid, "seed": seed}
+    _run_unfinished(spark, stages, settings, f"{output_folder}/_progress.json")
     unlabelled = read_table(spark, "feature_table", features).where("NOT train").drop(presets.LABEL, "train")
     return unlabelled.join(read_table(spark, "predictions", predictions), "hex_id")
 
@@ -71,17 +72,16 @@ def _tuned_parameters(tables: Tables) -> dict[str, dict]:
     return {model: entry for model, entry in best.items() if not missing_parameters(model, entry["params"])}
 
 
-def _run_unfinished(spark: SparkSession, stages: Mapping[str, Callable[[], object]], progress_path: str) -> None:
+def _run_unfinished(spark: SparkSession, stages: Mapping[str, Callable], settings: dict, progress_path: str) -> None:
     """Run the stages, keyed by their output, from the first that isn't recorded as finished or has lost its output."""
-    finished = files.read_json(spark, progress_path, default=[])
+    progress = files.read_json(spark, progress_path, default={})
+    finished = progress["finished"] if progress.get("settings") == settings else 0
     for position, (output, run) in enumerate(stages.items()):
-        name = output.rpartition("/")[2]
-        if name in finished and files.exists(spark, output):
+        if position < finished and files.exists(spark, output):
             logger.info("keeping %s", output)
             continue
-        finished = finished[:position]
-        files.write_json(spark, progress_path, finished)
+        files.write_json(spark, progress_path, {"settings": settings, "finished": position})
         logger.info("writing %s", output)
         run()
-        finished.append(name)
-        files.write_json(spark, progress_path, finished)
+        finished = position + 1
+        files.write_json(spark, progress_path, {"settings": settings, "finished": finished})

@@ -11,7 +11,7 @@ from hexloom import presets
 from hexloom.errors import InputError
 from hexloom.operators import sketches
 from hexloom.operators.mobility import mobility_profile
-from hexloom.operators.pings import index_pings, unlocated, with_cells, with_epoch_seconds
+from hexloom.operators.pings import index_pings, join_cells, unlocated, with_cells, with_epoch_seconds
 from hexloom.operators.slices import Slices
 from hexloom.runtime import concurrently, lookup_table, pin_and_measure
 from hexloom.sources import files
@@ -77,8 +77,8 @@ def profile_in_batches(
     """
     if batch_size < 1 or commits < 1:
         raise ValueError("batch_size and commits must be at least 1")
-    files.require_replaceable(spark, output_path)
     pings = with_cells(read_table(spark, "pings", pings_path), resolution, grid)
+    files.require_replaceable(spark, output_path, pings)
     cells, size = pin_and_measure(pings.select("hex_id").distinct(), rows="count(*)", ids="bit_xor(xxhash64(hex_id))")
     per_instalment = max(math.ceil(size["rows"] / (batch_size * commits)), 1) * batch_size
     plan = {"cells": size["ids"], "batch_size": batch_size, "cells_per_instalment": per_instalment}
@@ -93,7 +93,7 @@ def profile_in_batches(
     numbered = lookup_table(Slices(cells, [], ["hex_id"], size["rows"]).numbered("row_no"))
     for n in range(progress["done"], max(math.ceil(size["rows"] / per_instalment), 1)):
         batches = numbered.where(f"row_no DIV {per_instalment} = {n}")
-        batched = pings.join(batches.selectExpr("hex_id", f"row_no DIV {batch_size} AS batch_no"), "hex_id")
+        batched = join_cells(pings, batches.selectExpr("hex_id", f"row_no DIV {batch_size} AS batch_no"))
         result = aggregate(batched, ["batch_no"])
         writer = csv_writer(result.selectExpr("*", f"{n} AS instalment")).partitionBy("instalment")
         # A static overwrite replaces the whole table; a dynamic one only what a stop left of this instalment.

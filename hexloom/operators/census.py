@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hexloom.errors import InputError
 from hexloom.functions.sql import ident, named
 from hexloom.operators.joins import attach
+from hexloom.runtime import lookup_table
 
 PLACE_KEY = ("province", "county", "district")
 DENSITY = "pop_density_km2"
@@ -47,8 +48,9 @@ def unmatched_places(places: DataFrame, census: DataFrame) -> DataFrame:
     """The name triples without a direct match, with their number of cells and the level at which they fail."""
     triples = places.groupBy(*PLACE_KEY).agg(*named(cells="count(*)"))
     districts = census.selectExpr(*PLACE_KEY, f"{DENSITY} IS NOT NULL AS has_density")
-    counties = census.groupBy("province", "county").agg(*named(has_namesake="bool_or(district = county)"))
-    provinces = census.groupBy("province").agg(*named(districts="count(*)"))
+    areas = lookup_table(census.rollup("province", "county").agg(*named(has_namesake="bool_or(district = county)")))
+    counties = areas.where("county IS NOT NULL")
+    provinces = areas.where("county IS NULL").selectExpr("province", "true AS has_province")
     missed = triples.join(districts, list(PLACE_KEY), "left").where("has_density IS NOT TRUE")
     return (
         missed.join(counties, ["province", "county"], "left")
@@ -56,7 +58,7 @@ def unmatched_places(places: DataFrame, census: DataFrame) -> DataFrame:
         .selectExpr(
             *PLACE_KEY,
             "cells",
-            """CASE WHEN districts IS NULL THEN 'province' WHEN has_namesake IS NULL THEN 'county'
+            """CASE WHEN has_province IS NULL THEN 'province' WHEN has_namesake IS NULL THEN 'county'
                     WHEN has_density IS NULL THEN 'district' ELSE 'density' END AS reason""",
             "coalesce(has_namesake, false) AS fallback_found",
         )

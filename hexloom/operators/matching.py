@@ -47,11 +47,15 @@ def correct_names(
     both = names.selectExpr("level", "name", "false AS listed").union(dictionary.selectExpr("level", "name", "true"))
     distinct = both.groupBy("level", "name").agg(*named(listed="bool_or(listed)", asked="NOT bool_and(listed)"))
     vocabulary, size = pin_and_measure(
-        distinct.withColumn("folded", fold_name(F.col("name"))), names="count(*)", listed="count_if(listed)"
+        distinct.withColumn("folded", fold_name(F.col("name"))),
+        names="count(*)",
+        listed="count_if(listed)",
+        longest_on_both_sides="least(max(IF(listed, length(folded), 0)), max(IF(asked, length(folded), 0)))",
     )
-
+    # Longer names, like empty ones, score 0 against everything on the other side.
+    longest = similarity.MAX_LENGTH_RATIO * (size["longest_on_both_sides"] or 0)
     forms = (
-        vocabulary.where("folded != ''")
+        vocabulary.where(f"length(folded) BETWEEN 1 AND {longest}")
         .repartition(tasks_for(names.sparkSession, size["names"], _NAMES_PER_TASK), "level", "folded")
         .groupBy("level", "folded")
         .agg(*named(match="min(IF(listed, name, NULL))"))

@@ -45,7 +45,17 @@ def with_epoch_seconds(indexed: DataFrame) -> DataFrame:
 
 def in_cells(pings: DataFrame, cells: DataFrame) -> DataFrame:
     """The pings whose ``hex_id`` is in ``cells``. A cell that is listed twice doesn't double its pings."""
-    return pings.join(lookup_table(cells.select("hex_id")), "hex_id", "left_semi")
+    return join_cells(pings, lookup_table(cells.select("hex_id")), "left_semi")
+
+
+def join_cells(pings: DataFrame, cells: DataFrame, how: str = "inner") -> DataFrame:
+    """Join on ``hex_id`` such that a crowded cell can be split over tasks.
+
+    Adaptive execution won't split a join whose partitioning a later aggregation by cell relies on. The wrapped key
+    keeps any aggregation from relying on it.
+    """
+    keyed = cells.selectExpr("struct(hex_id) AS _cell", "*").drop("hex_id")
+    return pings.join(keyed, F.expr("struct(hex_id) = _cell"), how).drop("_cell")
 
 
 def delivery_delays(pings: DataFrame) -> DataFrame:

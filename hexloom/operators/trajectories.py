@@ -36,8 +36,11 @@ def visits(pings: DataFrame, scope: Sequence[str] = (), numbered: bool = False)
     group = [*scope, "device_id"]
     slices = _in_time_order(pings, group, "hex_id")
     kept = _kept_pings(slices)
-    onward = ["next.timestamp_s - timestamp_s AS duration_s", "next.hex_id AS next_hex_id"]
-    onward.append("bigint(next IS NOT NULL) AS repeats")
+    onward = [
+        "next.timestamp_s - timestamp_s AS duration_s",
+        "next.hex_id AS next_hex_id",
+        "bigint(next IS NOT NULL) AS repeats",
+    ]
     if slices.has_hot_copies:
         # Merged copies of a ping in the last second are each kept, as visits of no length.
         in_place = f"0L AS duration_s, hex_id AS next_hex_id, IF(is_final, {COPIES} - 1, 0) AS repeats"

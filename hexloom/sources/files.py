@@ -6,8 +6,9 @@ import json
 import re
 import uuid
 from typing import Any
+from urllib.parse import urlsplit
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from hexloom.errors import InputError
 
@@ -25,13 +26,24 @@ def holds_csv_parts(spark: SparkSession, folder: str) -> bool:
     return len(file_system.globStatus(pattern) or ()) > 0
 
 
-def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Fail if ``path`` is a folder with anything but an earlier output in it, so that a wrong path costs no data."""
+def require_replaceable(spark: SparkSession, path: str, source: DataFrame | None = None) -> None:
+    """Fail unless ``path`` is free or holds only an earlier output, so that a mistyped path costs no data.
+
+    An earlier output is refused too if ``source``, the table about to be written, is read from it.
+    """
     file_system, target = _locate(spark, path)
-    if file_system.isDirectory(target) and not exists(spark, f"{path}/_SUCCESS"):
+    if not file_system.exists(target):
+        return
+    if not file_system.isDirectory(target):
+        raise InputError(f"won't replace {path}: it is a file, and outputs are folders")
+    if not exists(spark, f"{path}/_SUCCESS"):
         for child in file_system.listStatus(target):
             if not _WRITTEN_BY_SPARK.match(name := child.getPath().getName()):
                 raise InputError(f"won't replace {path}: it holds {name}, which isn't part of an earlier output")
+    folder = urlsplit(f"{target.toUri().toString().rstrip('/')}/")
+    for file in map(urlsplit, [] if source is None else source.inputFiles()):
+        if file[:2] == folder[:2] and file.path.startswith(folder.path):
+            raise InputError(f"won't replace {path}: the job reads from it")
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes | None:

@@ -41,13 +41,13 @@ def csv_writer(df: DataFrame) -> DataFrameWriter:
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Write a folder of CSV files with headers, and return the folder's rows. ``mode`` may be ``append``."""
-    require_replaceable(df.sparkSession, path)
+    require_replaceable(df.sparkSession, path, df)
     csv_writer(df).csv(path, mode=mode)
     return read_csv_as(df.sparkSession, [path], df.dtypes)
 
 
 def write_parquet(df: DataFrame, path: str) -> DataFrame:
     """Write a folder of Parquet files in place of an earlier one, and return the folder's rows."""
-    require_replaceable(df.sparkSession, path)
+    require_replaceable(df.sparkSession, path, df)
     df.write.parquet(path, mode="overwrite")
     return df.sparkSession.read.schema(df.schema).parquet(path)

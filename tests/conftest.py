@@ -16,6 +16,9 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.driver.memory": "6g",
+            "spark.buffer.pageSize": "1m",
+            "spark.broadcast.blockSize": "256k",
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
         },
     )

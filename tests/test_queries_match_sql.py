@@ -2,13 +2,13 @@
 
 import pytest
 
-from hexloom.plans import features, mobility, models, places, spatial, sql, streams, tuning
+from hexloom.cli import QUERIES
+from hexloom.plans import sql
 from tests.helpers import assert_same_rows, data_dir, duckdb_over
 
 
 def check(spark, name, folder):
-    modules = (mobility, spatial, places, features, models, tuning, streams)
-    result = next(getattr(module, name) for module in modules if hasattr(module, name))(spark, folder)
+    result = QUERIES[name](spark, folder)
     expected = duckdb_over(folder).sql(sql.statement_for(name))
     assert result.columns == expected.columns
     assert_same_rows(result, expected.fetchall())

@@ -33,11 +33,13 @@ def test_csv_is_replaced_or_appended_to_under_one_header(spark, tmp_path):
     assert_same_rows(write_csv(spark.range(3, 5), path, mode="append"), [(n,) for n in range(5)])
 
 
-def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
+def test_only_an_earlier_output_is_ever_replaced(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
-    with pytest.raises(InputError, match="notes.txt"):
-        write_csv(spark.range(3), str(tmp_path))
-    assert (tmp_path / "notes.txt").read_text() == "keep"
+    source = write_csv(spark.range(3), f"{tmp_path}/año 1")
+    for target, reason in [("", "it holds"), ("notes.txt", "is a file"), ("año 1", "reads from")]:
+        with pytest.raises(InputError, match=reason):
+            write_csv(source, f"{tmp_path}/{target}")
+    assert (tmp_path / "notes.txt").read_text() == "keep" and source.count() == 3
 
 
 def test_csv_types_are_inferred_from_the_last_row_too(spark, tmp_path):
