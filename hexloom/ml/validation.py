@@ -31,7 +31,7 @@ REPORT_SCHEMA = (
 )
 
 # Boosting runs a job per level of every tree, so tasks with fewer rows than this cost more than they save.
-_ROWS_PER_TASK = 10_000
+_ROWS_PER_TASK = 6_000
 
 
 @dataclass(frozen=True)

@@ -17,32 +17,36 @@ def flow_centrality(flows: DataFrame, iterations: int = 20, damping: float = 0.8
     destination and an iteration needs no shuffle. Otherwise they lie by origin, the ranks are shuffled to them, and
     inflow is summed in each task before it is sent on. The rank of the dead ends is measured as a result is pinned.
     """
+    spark = flows.sparkSession
     ends = flows.selectExpr("stack(2, from_hex_id, false, to_hex_id, true) AS (hex_id, dead_end)")
-    # Ranks are kept at a mean of 1, and scaled to a sum of 1 at the end.
-    ranks = ends.groupBy("hex_id").agg(*named(dead_end="bool_and(dead_end)", rank="1D", ends="count(*)"))
-    ranks, totals = pin_and_measure(
-        ranks,
-        cells="count(*)",
-        stranded="count_if(dead_end)",
-        flows="sum(ends) DIV 2",
-        bytes=size_in_bytes(ranks.select("hex_id", "rank")),
+    cells = ends.groupBy("hex_id").agg(*named(dead_end="bool_and(dead_end)", inflow="0D", ends="count(*)"))
+    cells, network = pin_and_measure(
+        cells,
+        cells="greatest(count(*), 1)",
+        dead_ends="count_if(dead_end)",
+        flows="coalesce(sum(ends) DIV 2, 0)",
+        bytes=size_in_bytes(cells.select("hex_id", "inflow")),
     )
-    cells, is_small = max(totals["cells"], 1), totals["bytes"] <= broadcast_threshold(flows.sparkSession)
+    is_small = network["bytes"] <= broadcast_threshold(spark)
 
     # A loop without weight keeps a cell that nobody enters in the result, and carries its flag.
-    loops = ranks.selectExpr("hex_id AS origin", "hex_id", "0D AS share", "dead_end")
-    edges = loops.union(flows.selectExpr("from_hex_id", "to_hex_id", "share", "false"))
-    tasks = tasks_for(flows.sparkSession, totals["flows"] or 0, _FLOWS_PER_TASK)
+    loops = cells.selectExpr("hex_id AS origin", "hex_id", "0D AS share", "dead_end")
+    edges = loops.union(flows.selectExpr("from_hex_id", "to_hex_id", f"{literal(damping)} * share", "false"))
+    tasks = tasks_for(spark, network["flows"], _FLOWS_PER_TASK)
     edges = edges.repartition(tasks, "hex_id" if is_small else "origin").persist()
+
+    # A cell's rank is its inflow plus a base that all cells share. Ranks have a mean of 1 until the end.
+    base, stranded = 1.0, network["dead_ends"]
+    received = named(dead_end="bool_or(dead_end)", inflow="sum(rank * share)")
     try:
         for _ in range(iterations):
-            base = 1 - damping + damping * totals["stranded"] / cells
-            origins = ranks.selectExpr("hex_id AS origin", "rank").hint("broadcast" if is_small else "shuffle_hash")
-            rank = f"{literal(base)} + {literal(damping)} * sum(rank * share)"
-            ranks, totals = pin_and_measure(
-                edges.join(origins, "origin").groupBy("hex_id").agg(*named(dead_end="bool_or(dead_end)", rank=rank)),
-                stranded="coalesce(sum(IF(dead_end, rank, 0D)), 0D)",
+            ranks = cells.selectExpr("hex_id AS origin", f"{literal(base)} + inflow AS rank")
+            joined = edges.join(ranks.hint("broadcast" if is_small else "shuffle_hash"), "origin")
+            cells, at_dead_ends = pin_and_measure(
+                joined.groupBy("hex_id").agg(*received), inflow="coalesce(sum(IF(dead_end, inflow, 0D)), 0D)"
             )
+            base = 1 - damping + damping * stranded / network["cells"]
+            stranded = base * network["dead_ends"] + at_dead_ends["inflow"]
     finally:
         edges.unpersist()
-    return ranks.selectExpr("hex_id", f"rank / {cells} AS centrality")
+    return cells.selectExpr("hex_id", f"({literal(base)} + inflow) / {network['cells']} AS centrality")

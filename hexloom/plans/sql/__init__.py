@@ -69,10 +69,10 @@ STATEMENTS = {
 
 
 def statement_for(query: str) -> str:
-    """One self-contained statement over views that are named like the input tables."""
-    return _expand(STATEMENTS[query])
+    return load(STATEMENTS[query])
 
 
-def _expand(name: str) -> str:
+def load(name: str) -> str:
+    """``name.sql`` as one self-contained statement over views that are named like the input tables."""
     text = resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
-    return re.sub(r"\$\{(\w+)\}", lambda include: f"(\n{_expand(include[1])})", text)
+    return re.sub(r"\$\{(\w+)\}", lambda include: f"(\n{load(include[1])})", text)

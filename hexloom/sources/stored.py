@@ -69,7 +69,8 @@ class SnapshotTable(_StoredTable):
 
     def upsert(self, delivery: str, rows: DataFrame, key: str) -> None:
         """Put ``rows`` in place of the stored rows with the same ``key``, which is never null."""
-        if self.deliveries():
+        committed = self.deliveries()
+        if committed and delivery not in committed:
             rows = pin(rows)
             rows = self.read().join(rows.select(key), key, "left_anti").unionByName(rows)
         self._commit(delivery, rows)

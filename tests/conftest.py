@@ -40,8 +40,20 @@ def small_slices(monkeypatch):
 
 
 @pytest.fixture
-def no_broadcasts(spark):
+def settings(spark):
+    """A function that changes session settings for one test."""
+    before = {}
+
+    def change(values: dict[str, str]) -> None:
+        for key, value in values.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    change(dict(before))
+
+
+@pytest.fixture
+def no_broadcasts(settings):
     """Take the paths for tables that are too large to broadcast."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})

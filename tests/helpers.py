@@ -41,9 +41,9 @@ def failing(df: DataFrame) -> DataFrame:
     return df.where("assert_true(spark_partition_id() < 0, 'stopped') IS NULL")
 
 
-def plan_of(df: DataFrame) -> str:
+def plan_of(df: DataFrame, mode: str = "formatted") -> str:
     with redirect_stdout(io.StringIO()) as text:
-        df.explain("formatted")
+        df.explain(mode)
     return text.getvalue()
 
 

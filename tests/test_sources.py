@@ -114,7 +114,7 @@ def test_pinned_tables_lie_in_the_shared_folder(spark):
     assert own.is_relative_to(folder) and set(own.iterdir()) - before and pinned.count() == 5
 
 
-def test_a_lookup_table_is_broadcast_only_within_the_threshold(spark, no_broadcasts):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10KB")
+def test_a_lookup_table_is_broadcast_only_within_the_threshold(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "10KB"})
     plans = [plan_of(spark.range(10**6).join(runtime.lookup_table(spark.range(n)), "id")) for n in (100, 10_000)]
     assert ["Broadcast" in plan for plan in plans] == [True, False]
