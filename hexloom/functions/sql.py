@@ -63,10 +63,10 @@ def with_formula(df: DataFrame, steps: Sequence[Mapping[str, str]], **results: s
 
 
 def sealed(df: DataFrame, name: str) -> DataFrame:
-    """Keep later filters on a column from being pushed into the formula that computes it.
+    """Keep the optimizer from tracing later filters and join keys into the formula that computes a column.
 
-    Spark pushes a filter down by inlining every intermediate, which grows exponentially with the number of
-    steps. It stops at a generator, so the column is passed through one that yields a single row.
+    It does so by inlining every intermediate, which grows exponentially with the number of steps. It stops at a
+    generator, so the column is passed through one that yields a single row.
     """
     others = [ident(other) for other in df.columns if other != name]
     return df.selectExpr(*others, f"explode(array({ident(name)})) AS {ident(name)}")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from hexloom.functions.sql import constant, ident, literal, named, with_formula
+from hexloom.functions.sql import constant, ident, literal, named, sealed, with_formula
 from hexloom.runtime import pin_and_measure, shuffle_partitions
 
 SLICE = "_slice"
@@ -155,7 +155,7 @@ class Slices:
             node = f"_node{height}"
         opening = f"get({self._keys_sql(self._openings)}, {node})"
         is_split = " AND ".join(["_key IS NOT NULL", *(f"{opening}.{ident(c)} <=> {ident(c)}" for c in self.group)])
-        return with_formula(df, steps, **{SLICE: f"IF({is_split}, {node}, NULL)"})
+        return sealed(with_formula(df, steps, **{SLICE: f"IF({is_split}, {node}, NULL)"}), SLICE)
 
     def _may_be_split(self) -> str:
         """A hash lookup that spares the rows of ordinary groups the search."""

@@ -1,11 +1,13 @@
 """Properties of the physical plans that results alone don't show, but that large inputs depend on."""
 
 import re
+import time
 
 import pytest
 
 from hexloom.operators.mobility import cell_devices
 from hexloom.operators.pings import join_cells
+from hexloom.operators.slices import Slices
 from hexloom.plans import mobility, places, spatial
 from hexloom.runtime import lookup_table
 from tests.helpers import plan_of
@@ -29,6 +31,14 @@ def test_work_per_ping_is_compiled_and_never_calls_python(spark, world, small_sl
     assert "Python" not in plan_of(result)
 
 
+def test_thousands_of_slices_are_planned_quickly(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "4000"})
+    numbered = Slices(spark.range(200_000), [], ["id"]).numbered("position")
+    started = time.monotonic()
+    plan_of(numbered)
+    assert time.monotonic() - started < 20
+
+
 def test_names_are_matched_by_an_equi_join(spark, world):
     plan = plan_of(places.place_name_corrections(spark, world))
     assert "SortMergeJoin" in plan and not re.search("Cartesian|NestedLoop", plan)
