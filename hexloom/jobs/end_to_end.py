@@ -13,7 +13,7 @@ from hexloom.jobs.addresses import save_city_distances
 from hexloom.jobs.features import SIDE_TABLES, save_feature_table
 from hexloom.jobs.mobility import save_indexed_pings, save_profile
 from hexloom.jobs.training import save_predictions, train_ensemble
-from hexloom.jobs.tuning import Journal
+from hexloom.jobs.tuning import best_entries
 from hexloom.ml.regressors import MODELS, missing_parameters
 from hexloom.sources import files
 from hexloom.sources.parameters import parameters_in_use
@@ -68,7 +68,7 @@ def run_all_stages(
 def _tuned_parameters(tables: Tables) -> dict[str, dict]:
     if "tuning_trials" not in tables:
         return {}
-    best = Journal(tables.spark, tables.path("tuning_trials")).best_entries(MODELS)
+    best = best_entries(tables["tuning_trials"], MODELS)
     return {model: entry for model, entry in best.items() if not missing_parameters(model, entry["params"])}
 
 

@@ -33,7 +33,7 @@ def visits(pings: DataFrame, scope: Sequence[str] = (), numbered: bool = False)
     kept one, however long the gap. With ``scope`` columns, each of their values has its own trajectories.
     ``numbered`` adds ``visit_no``, from 1.
     """
-    group = [*scope, "device_id"]
+    group = ["device_id", *scope]
     slices = _in_time_order(pings, group, "hex_id")
     kept = _kept_pings(slices)
     onward = [

@@ -79,8 +79,8 @@ def lookup_table(df: DataFrame) -> DataFrame:
     """Prepare a table for a join in which the other side may have hot keys.
 
     The table is pinned and measured. Within the session's broadcast threshold it is broadcast, and the other
-    side isn't shuffled at all. Beyond it, the join reads a plain shuffle of the pinned rows, which is the
-    shape that adaptive execution needs to split a skewed partition.
+    side isn't shuffled at all. Beyond it there is no hint, and a shuffled join reads a plain shuffle of the pinned
+    rows, which is the shape that adaptive execution needs to split a skewed partition.
     """
     pinned, size = pin_and_measure(df, bytes=size_in_bytes(df))
     return F.broadcast(pinned) if size["bytes"] <= broadcast_threshold(df.sparkSession) else pinned

@@ -8,6 +8,7 @@ import uuid
 from typing import Any
 from urllib.parse import urlsplit
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import DataFrame, SparkSession
 
 from hexloom.errors import InputError
@@ -67,11 +68,12 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
-    rename = _hadoop(spark, "Options$Rename")
-    replace = spark.sparkContext._gateway.new_array(rename, 1)
-    replace[0] = rename.OVERWRITE
-    context = _hadoop(spark, "FileContext").getFileContext(file_system.getUri(), file_system.getConf())
-    context.rename(draft, target, replace)
+    # A plain rename replaces the target on POSIX file systems. HDFS and object stores must be told to.
+    if not file_system.rename(draft, target):
+        option = _hadoop(spark, "Options$Rename")
+        overwrite = spark.sparkContext._gateway.new_array(option, 1)
+        overwrite[0] = option.OVERWRITE
+        _hadoop(spark, "FileUtil").rename(file_system, draft, target, overwrite)
 
 
 def read_json(spark: SparkSession, path: str, default: Any) -> Any:
@@ -90,7 +92,7 @@ def _hadoop(spark: SparkSession, class_name: str):
 def _locate(spark: SparkSession, path: str):
     target = _hadoop(spark, "Path")(path)
     file_system = target.getFileSystem(spark._jsc.hadoopConfiguration())
-    if file_system.getUri().getScheme() == "file":
+    if is_instance_of(spark.sparkContext._gateway, file_system, "org.apache.hadoop.fs.ChecksumFileSystem"):
         # Checksum side files would make a file unreadable once someone edits it by hand.
         file_system = file_system.getRawFileSystem()
     return file_system, file_system.makeQualified(target)

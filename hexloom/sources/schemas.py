@@ -16,8 +16,10 @@ _ACCEPTED_AS = {"bigint": _INTEGERS, "int": _INTEGERS, "double": {"float", "doub
 
 @dataclass(frozen=True)
 class TableSchema:
-    """``required`` columns must be there with their type. ``optional`` ones only tell how to read them from
-    CSV. ``aliases`` maps the names that some suppliers use to ours."""
+    """A table's columns and their types. ``aliases`` maps the names that some suppliers use to ours.
+
+    ``required`` columns must be there. An ``optional`` column may be absent, and if it is text may have any type.
+    """
 
     required: Mapping[str, str]
     optional: Mapping[str, str] = field(default_factory=dict)
@@ -32,12 +34,12 @@ class TableSchema:
         return ", ".join(f"{ident(name)} {kind}" for name, kind in self.types.items())
 
     def conform(self, df: DataFrame, table: str) -> DataFrame:
-        """Apply the aliases and widen numbers. Fail, naming table and column, if a required one doesn't fit."""
+        """Apply the aliases and widen numbers. Fail, naming table and column, if a column doesn't fit."""
         columns = {}
         for found, kind in df.dtypes:
             name = self.aliases.get(found, found)
             name = found if name in df.columns else name
-            wanted = self.required.get(name, kind)
+            wanted = kind if self.optional.get(name) == "string" else self.types.get(name, kind)
             if kind not in _ACCEPTED_AS.get(wanted, {wanted}):
                 raise InputError(f"table {table}: column {name} is {kind}, expected {wanted}")
             columns[name] = ident(found) if kind == wanted else f"CAST({ident(found)} AS {wanted})"

@@ -1,8 +1,7 @@
 """The misspelt place names here are made up for the tests."""
 
 import random
-from collections import Counter
-from itertools import permutations
+from collections import Counter, defaultdict
 
 import pytest
 from hypothesis import given, settings
@@ -89,7 +88,11 @@ def test_a_word_that_all_names_share_pairs_ever_fewer_of_them_as_the_dictionary_
         [{key for *_, keys in MatchKeys(*counts, 87.5, side, budget)(name) for key in keys} for name in names]
         for side in (False, True)
     )
-    meetings = sum(not asked[i].isdisjoint(listed[j]) for i, j in permutations(range(len(names)), 2))
+    holders = defaultdict(list)
+    for n, keys in enumerate(listed):
+        for key in keys:
+            holders[key].append(n)
+    meetings = sum(len({other for key in keys for other in holders[key]} - {n}) for n, keys in enumerate(asked))
     assert meetings < most_pairs * len(names) * (len(names) - 1)
 
 

@@ -52,8 +52,10 @@ def test_csv_types_are_inferred_from_the_last_row_too(spark, tmp_path):
 def test_inputs_are_checked_by_table_and_column(spark, tmp_path):
     spark.range(1).selectExpr("id AS hex_id", "1D AS cost_of_living").write.parquet(f"{tmp_path}/train_cells.parquet")
     (tmp_path / "gazetteer.csv").write_text("name,lat,lon\nQuito,0,0\n")
+    spark.sql("SELECT 'Quito' AS city, 'high' AS safety_index").write.parquet(f"{tmp_path}/quality_of_life.parquet")
     tables = Tables(spark, str(tmp_path))
     for name, message in [
+        ("quality_of_life", "quality_of_life: column safety_index is string"),
         ("train_cells", "train_cells: column hex_id is bigint"),
         ("gazetteer", "gazetteer: required column priority"),
         ("census", "census: neither"),
