@@ -59,6 +59,7 @@ class AddressStore:
         self.quarantine = AppendTable(spark, f"{path}/quarantine")
 
     def create(self, addresses: DataFrame) -> None:
+        """Store the distinct address rows, unless the table is already there."""
         self.table.replace(FIRST_LOAD, addresses.select(*ADDRESS_COLUMNS).distinct())
 
     def merge(self, delivery: str, csv_records: DataFrame) -> None:

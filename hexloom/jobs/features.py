@@ -133,6 +133,7 @@ class FeatureStore:
         self.table = SnapshotTable(tables.spark, path)
 
     def create(self) -> None:
+        """Store the feature table, unless it is already there."""
         self.table.replace(FIRST_LOAD, compute_features(self.tables))
 
     def refresh(self, delivery: str, csv_records: DataFrame) -> None:

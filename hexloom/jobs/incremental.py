@@ -39,6 +39,7 @@ class ProfileStore:
         self.catch_up()
 
     def append(self, delivery: str, pings: DataFrame) -> None:
+        """Store a delivery's located pings, once, without updating the profile."""
         self.pings.append(delivery, with_cells(pings))
 
     def catch_up(self) -> None:

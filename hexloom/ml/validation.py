@@ -80,6 +80,7 @@ class FoldedData:
         return self._sizes.get(fold, 0)
 
     def mean_fit_label(self, fold: int) -> float:
+        """What the mean predictor would predict for this fold."""
         return sum(total for other, total in self._label_sums.items() if other != fold) / self.fit_rows(fold)
 
     def fit(self, regressor: Estimator) -> dict[int, FoldFit]:
@@ -113,6 +114,7 @@ class FoldedData:
         return {name: scores[name] for name in metrics}
 
     def fold_scores(self, regressor: Estimator, metrics: Mapping[str, Metric]) -> dict[int, dict[str, float]]:
+        """Fit without each fold, and score the fit on that fold."""
         fits = self.fit(regressor)
         scores = concurrently(self.spark, (partial(self.score, fits[fold], metrics) for fold in self.folds))
         return dict(zip(self.folds, scores))

@@ -28,10 +28,12 @@ def parse_records(delivery: DataFrame) -> DataFrame:
 
 
 def good_records(records: DataFrame) -> DataFrame:
+    """The ``ok`` records of ``parse_records``, as typed addresses with their ``line_no``."""
     return records.where("status = 'ok'").select("line_no", *ADDRESS_COLUMNS)
 
 
 def broken_records(records: DataFrame) -> DataFrame:
+    """The other records of ``parse_records``, with the reason and the original text."""
     return records.where("status != 'ok'").select("line_no", "status", "csv_text")
 
 

@@ -69,6 +69,7 @@ STATEMENTS = {
 
 
 def statement_for(query: str) -> str:
+    """The statement that the named query must agree with."""
     return load(STATEMENTS[query])
 
 

@@ -36,6 +36,7 @@ def read_csv_as(spark: SparkSession, paths: list[str], dtypes: list[tuple[str, s
 
 
 def csv_writer(df: DataFrame) -> DataFrameWriter:
+    """A writer for the dialect that ``read_csv`` reads back unchanged."""
     return df.write.options(**_DIALECT)
 
 

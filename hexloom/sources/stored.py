@@ -54,6 +54,7 @@ class AppendTable(_StoredTable):
     """A table that is the union of its deliveries."""
 
     def append(self, delivery: str, rows: DataFrame) -> None:
+        """Add ``rows``, unless this delivery has already been committed."""
         self._commit(delivery, rows)
 
     def read(self, *deliveries: str) -> DataFrame:
@@ -65,6 +66,7 @@ class SnapshotTable(_StoredTable):
     """A table of which each delivery makes a new version."""
 
     def replace(self, delivery: str, rows: DataFrame) -> None:
+        """Make ``rows`` the current version, unless this delivery has already been committed."""
         self._commit(delivery, rows)
 
     def upsert(self, delivery: str, rows: DataFrame, key: str) -> None:
