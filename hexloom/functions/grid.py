@@ -11,6 +11,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hexloom.errors import InputError
 from hexloom.functions.sql import array_of, literal, with_formula
 
 EARTH_RADIUS_KM = 6371.0088
@@ -67,9 +68,22 @@ def with_axial(cells: DataFrame) -> DataFrame:
     )
 
 
+def is_cell(resolution: int, grid: str = "equal_area") -> Column:
+    """Whether ``hex_id`` has the form of a cell of this grid and resolution."""
+    number = "-?[0-9]{1,18}"
+    form = f"8{resolution:x}[0-9a-f]{{13}}" if grid == "h3" else f"g{resolution}:{number}:{number}"
+    return F.col("hex_id").rlike(rf"\A{form}\z")
+
+
+def require_grid(cells: DataFrame, resolution: int, grid: str = "equal_area") -> None:
+    """Fail if there are cells and none is of this grid and resolution. The search ends at the first one that is."""
+    if cells.where(is_cell(resolution, grid)).isEmpty() and (stranger := cells.select("hex_id").first()):
+        raise InputError(f"no cell is of the {grid} grid at resolution {resolution}; one id is {stranger.hex_id!r}")
+
+
 def grid_cells(cells: DataFrame, resolution: int) -> DataFrame:
     """The rows whose ``hex_id`` is a grid cell of this resolution, with its ``q`` and ``r``."""
-    return with_axial(cells.where(F.col("hex_id").rlike(rf"\Ag{resolution}:-?[0-9]{{1,18}}:-?[0-9]{{1,18}}\z")))
+    return with_axial(cells.where(is_cell(resolution)))
 
 
 def with_outline(cells: DataFrame, resolution: int) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The similarity of two folded names, and join keys that any two similar names are sure to share.
+"""The similarity of two folded names.
 
 Names of like length (the longer under 1.5 times the shorter) score the best of
 
@@ -11,20 +11,11 @@ Other names score 90 if the longer contains the shorter and is at most eight tim
 
 from __future__ import annotations
 
-import math
-from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
-from dataclasses import dataclass
-from hashlib import blake2b
-from itertools import combinations
-
 LIKE_LENGTH_RATIO = 1.5
 MAX_LENGTH_RATIO = 8
 REORDERED_SCORE = 95
 CONTAINED_SCORE = 90.0
 
-_WINDOW = 8
-
 
 def similarity(a: str, b: str) -> float:
     """Score two folded names from 0 to 100."""
@@ -56,99 +47,3 @@ def common_subsequence_length(a: str, b: str) -> int:
         matched = row & positions.get(character, 0)
         row = ((row + matched) | (row - matched)) & ones
     return len(a) - row.bit_count()
-
-
-def key_budget_for(dictionary_names: int, max_extra: float = math.inf) -> int:
-    """How many keys to spend per name. Longer keys make chance meetings much rarer, and pay off in large joins.
-
-    With a limit on the extra letters, a few keys of a fixed length are enough for any dictionary.
-    """
-    if max_extra < math.inf:
-        return math.comb(_WINDOW + max_extra, max_extra)
-    return min(max(round(3 * math.sqrt(dictionary_names)), 64), 20_000)
-
-
-@dataclass(frozen=True)
-class MatchKeys:
-    """Join keys for one side of a match. Every key is built from a name's rarest parts, so words that many
-    names have, such as "San", don't bring those names together.
-
-    Both sides must use the same counts and ``budget``, which is roughly the number of keys per name. Neither affects
-    which matches are found. ``max_extra`` limits how many characters of a name may be missing from its match. That
-    takes fewer keys, and gives up the guarantee for names that differ by more.
-    """
-
-    letter_counts: Mapping[str, int]
-    word_counts: Mapping[str, int]
-    threshold: float
-    is_dictionary: bool
-    budget: int = 64
-    max_extra: float = math.inf
-
-    def __call__(self, name: str) -> Iterator[tuple[int, int, list[int]]]:
-        """Yield (length, letter bits, keys). Keys for parts of names come with zeros, which rule nothing out."""
-        words = name.split()
-        for spelling in {name, " ".join(words), " ".join(dict.fromkeys(words))}:
-            keys = self._skeletons("".join(sorted(spelling)), self.threshold / REORDERED_SCORE, "*")
-            if spelling == name:
-                keys |= self._skeletons(name, self.threshold / 100, "=")
-            bits = {(ord(letter) + 26 * n) % 63 for letter, count in Counter(spelling).items() for n in range(count)}
-            yield len(spelling), sum(1 << bit for bit in bits), _hashes(keys, "")
-        sought = [*self._rare_words(words), self._rare_window(name)]
-        yield 0, 0, _hashes(sought, self.is_dictionary) + _hashes({*words, *_windows(name)}, not self.is_dictionary)
-
-    def _skeletons(self, text: str, ratio: float, tag: str) -> set[str]:
-        """Two similar texts have a long common subsequence, and the key is its k rarest letters, in order.
-
-        If a text has at most n letters outside that subsequence, those k are among its own n + k rarest.
-        """
-        rarest_first = sorted(range(len(text)), key=lambda at: (self.letter_counts.get(text[at], 0), text[at]))
-        skeletons = set()
-        for size, extra in _key_shapes(len(text), ratio, self.budget, self.max_extra).items():
-            letters = [text[index] for index in sorted(rarest_first[: size + extra])]
-            skeletons.update(tag + "".join(kept) for kept in combinations(letters, size))
-        return skeletons
-
-    def _rare_words(self, words: list[str]) -> Iterator[str]:
-        """Enough words that a partner holding nearly all of this name's words must hold one of them."""
-        distinct = sorted(set(words), key=lambda word: (self.word_counts.get(word, 0), -len(word), word))
-        spare = len(" ".join(distinct)) * (1 - self.threshold / (2 * REORDERED_SCORE - self.threshold))
-        for word in distinct:
-            yield word
-            spare -= len(word) + 1
-            if spare < -1e-9:
-                return
-
-    def _rare_window(self, name: str) -> str:
-        """The stretch of this name that overlaps common words least. Any name that contains it has that stretch."""
-        commonness = [self.word_counts.get(word, 0) for word in name.split(" ") for _ in f"{word} "]
-        start = min(range(max(len(name) - _WINDOW, 0) + 1), key=lambda at: sum(commonness[at : at + _WINDOW]))
-        return "~" + name[start : start + _WINDOW]
-
-
-def _key_shapes(length: int, ratio: float, budget: int, max_extra: float) -> dict[int, int]:
-    """Per key size, the most letters that a text of this length can have outside the common subsequence.
-
-    The size depends only on the length of that subsequence, so both texts of a pair choose the same.
-    """
-    shapes = {}
-    for common in range(length, math.ceil(length * ratio / (2 - ratio) - 1e-9) - 1, -1):
-        most_extra = min(int(common * (2 / ratio - 2) + 1e-9), max_extra)
-        size = 1
-        while size < common and math.comb(size + 1 + most_extra, most_extra) <= budget:
-            size += 1
-        shapes[size] = min(length - common, max_extra)
-    return shapes
-
-
-def _windows(name: str) -> Iterator[str]:
-    """Every stretch that a name short enough to be contained in this one may ask for."""
-    shortest = min(math.ceil(len(name) / MAX_LENGTH_RATIO), _WINDOW)
-    longest = min(int(len(name) / LIKE_LENGTH_RATIO), _WINDOW)
-    for width in range(shortest, longest + 1):
-        for start in range(len(name) - width + 1):
-            yield "~" + name[start : start + width]
-
-
-def _hashes(keys: Iterable[str], side: object) -> list[int]:
-    return [int.from_bytes(blake2b(f"{side}{key}".encode(), digest_size=7).digest(), "big") for key in keys]

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -13,9 +12,10 @@ from hexloom.functions.sql import ident, literal, named
 from hexloom.functions.text import replace_first
 from hexloom.operators.census import PLACE_KEY
 from hexloom.operators.joins import attach
+from hexloom.operators.lookup import Lookup
 from hexloom.operators.matching import closest_within, correct_names, names_by_level
 from hexloom.presets import ADDRESS_FIELDS, MATCH_THRESHOLD, NAME_REWRITES
-from hexloom.runtime import lookup_table, pin
+from hexloom.runtime import pin
 
 CODE = "iso3166_2_lvl4"
 
@@ -53,10 +53,10 @@ def place_name_corrections(
     census: DataFrame,
     threshold: float = MATCH_THRESHOLD,
     levels: Sequence[str] = PLACE_KEY,
-    max_extra: float = math.inf,
+    approximate: bool = False,
 ) -> DataFrame:
     """The census spelling of every distinct name at these levels. See ``correct_names``."""
-    return correct_names(names_by_level(hierarchy, levels), names_by_level(census, levels), threshold, max_extra)
+    return correct_names(names_by_level(hierarchy, levels), names_by_level(census, levels), threshold, approximate)
 
 
 def normalize_addresses(
@@ -65,10 +65,10 @@ def normalize_addresses(
     """Correct the names at these levels, each level on its own, to census spelling."""
     corrected = pin(hierarchy)
     corrections = place_name_corrections(corrected, census, threshold, levels)
-    changes = lookup_table(corrections.where("raw_name != corrected_name").drop("score"))
-    for level in levels:
-        at_level = changes.where(f"level = '{level}'").selectExpr(f"raw_name AS {level}", f"corrected_name AS _{level}")
-        corrected = corrected.join(at_level, level, "left")
+    changes = corrections.where("raw_name != corrected_name")
+    lookup = Lookup(changes.selectExpr("struct(level, raw_name) AS key", "corrected_name AS value"))
+    keys = {f"_{level}": f"struct('{level}' AS level, {level} AS raw_name)" for level in levels}
+    corrected = lookup.add_to(corrected, **keys)
     spellings = {level: f"coalesce(_{level}, {level}) AS {level}" for level in levels}
     return corrected.selectExpr(*(spellings.get(name, ident(name)) for name in hierarchy.columns))
 

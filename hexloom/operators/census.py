@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hexloom.errors import InputError
 from hexloom.functions.sql import ident, named
-from hexloom.operators.joins import attach
+from hexloom.operators.lookup import Lookup
 from hexloom.runtime import lookup_table
 
 PLACE_KEY = ("province", "county", "district")
@@ -37,11 +37,19 @@ def match_census(places: DataFrame, census: DataFrame) -> DataFrame:
     is replaced by the county, because a geocoder often names only one of the two when they are called alike.
     That finds a ``fallback`` row or leaves the place ``unresolved``. The census must not repeat a key.
     """
-    usable = census.where(f"{DENSITY} IS NOT NULL").selectExpr(*PLACE_KEY, "'direct' AS match_kind")
-    tried = attach(places, usable, PLACE_KEY)
-    rekeyed = tried.withColumn("district", F.expr("IF(match_kind IS NULL, county, district)"))
-    matched = attach(rekeyed, census.selectExpr("*", "'fallback' AS _found"), PLACE_KEY)
-    return matched.withColumn("match_kind", F.expr("coalesce(match_kind, _found, 'unresolved')")).drop("_found")
+    values = [name for name in census.columns if name not in PLACE_KEY]
+    key = "struct(province, county, {} AS district)"
+    entries = named(key=key.format("district"), value=f"struct({', '.join(map(ident, values))})")
+    lookup = Lookup(census.dropna(subset=PLACE_KEY).select(*entries))
+    found = lookup.add_to(places, _direct=key.format("district"), _fallback=key.format("county"))
+    is_direct = f"_direct.{DENSITY} IS NOT NULL"
+    attached = {
+        f"{name}_right" if name in places.columns else name: f"IF({is_direct}, _direct, _fallback).{ident(name)}"
+        for name in values
+    }
+    kind = f"CASE WHEN {is_direct} THEN 'direct' WHEN _fallback IS NOT NULL THEN 'fallback' ELSE 'unresolved' END"
+    rekeyed = found.withColumn("district", F.expr(f"IF({is_direct}, district, county)"))
+    return rekeyed.select(*map(ident, places.columns), *named(match_kind=kind, **attached))
 
 
 def unmatched_places(places: DataFrame, census: DataFrame) -> DataFrame:

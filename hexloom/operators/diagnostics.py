@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hexloom.functions.grid import each_offset, grid_cells, ring_offsets
+from hexloom.functions.grid import each_offset, grid_cells, require_grid, ring_offsets
 from hexloom.functions.sql import literal_rows, named
 from hexloom.operators.features import FeatureColumns, numeric_values
+from hexloom.operators.lookup import Lookup
 from hexloom.operators.slices import Slices
 from hexloom.presets import LABEL, RESOLUTION
-from hexloom.runtime import lookup_table, pin_and_measure, spread
+from hexloom.runtime import pin_and_measure, spread
 
 # Values that agree to this many decimals are ties, so that floating-point noise doesn't order them.
 RANK_DECIMALS = 6
@@ -19,17 +20,14 @@ _MIN_DEVIATION = "1e-9D"
 
 def label_correlations(features: DataFrame) -> DataFrame:
     """Pearson and Spearman correlation of each numeric feature with the label, over the train rows that have it."""
-    pairs = (
-        numeric_values(features.where("train"), keep=[f"{LABEL} AS label", f"round({LABEL}, {RANK_DECIMALS}) AS y"])
-        .where("value IS NOT NULL")
-        .selectExpr("*", f"round(value, {RANK_DECIMALS}) AS x")
-    )
+    kept = ["hex_id", f"{LABEL} AS label", f"round({LABEL}, {RANK_DECIMALS}) AS y"]
+    pairs = numeric_values(features.where("train"), kept).where("value IS NOT NULL")
+    pairs = pairs.selectExpr("*", f"round(value, {RANK_DECIMALS}) AS x")
     ties = pairs.unpivot("feature", ["x", "y"], "side", "tied").groupBy("feature", "side", "tied").count()
     counted = _running_counts(ties, ["feature", "side"], "tied", up_to="count")
-    ranks = lookup_table(counted.selectExpr("feature", "side", "tied", "up_to - (count - 1) / 2 AS rank"))
-    for side in "xy":
-        side_ranks = ranks.where(f"side = '{side}'").selectExpr("feature", f"tied AS {side}", f"rank AS {side}_rank")
-        pairs = pairs.join(side_ranks, ["feature", side])
+    ranks = Lookup(counted.selectExpr("struct(feature, side, tied) AS key", "up_to - (count - 1) / 2 AS value"))
+    keys = {f"{side}_rank": f"struct(feature, '{side}' AS side, {side} AS tied)" for side in "xy"}
+    pairs = ranks.add_to(pairs, **keys)
     summary = pairs.groupBy("feature").agg(
         *named(pairs="count(*)", pearson=_correlation("value", "label"), by_rank=_correlation("x_rank", "y_rank"))
     )
@@ -72,6 +70,7 @@ def label_autocorrelation(labelled: DataFrame, max_steps: int = 4, resolution: i
 
     Each cell is looked up at a fixed number of offsets, and every pair is counted once.
     """
+    require_grid(labelled, resolution)
     cells = grid_cells(labelled, resolution).selectExpr("q", "r", f"{LABEL} AS label")
     forward = [offset for offset in ring_offsets(max_steps) if offset > (0, 0)]
     reaching = spread(cells, "q", "r").select("*", each_offset(forward)).selectExpr(

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -11,14 +10,14 @@ from pyspark.sql import functions as F
 
 from hexloom import presets
 from hexloom.functions import similarity
+from hexloom.functions.match_keys import MatchKeys, key_budget_for
 from hexloom.functions.sql import literal, named
 from hexloom.functions.text import fold_name
 from hexloom.runtime import lookup_table, pin_and_measure, ship_with_tasks, spread, tasks_for
 
 _NAMES_PER_TASK = 1000
 _CANDIDATES_PER_PART = 256
-_COMMON_PIECES = 4096
-_KEY_SETS = pa.list_(pa.struct({"length": pa.int32(), "letters": pa.int64(), "keys": pa.list_(pa.int64())}))
+_COMMON_PIECES = 1024
 
 ship_with_tasks(__name__, similarity.__name__)
 
@@ -32,7 +31,7 @@ def correct_names(
     names: DataFrame,
     dictionary: DataFrame,
     threshold: float = presets.MATCH_THRESHOLD,
-    max_extra: float = math.inf,
+    approximate: bool = False,
 ) -> DataFrame:
     """Match each distinct (``level``, ``name``) to the most similar dictionary name of its level.
 
@@ -40,7 +39,7 @@ def correct_names(
     ties go to the smallest. Below ``threshold`` a name stays as it is and has no score.
 
     Names are paired by an equi-join on keys that any two similar enough names share, so only a tiny part of all
-    pairs is scored and the result is still exact. ``max_extra`` trades that guarantee for fewer keys.
+    pairs is scored and the result is still exact. ``approximate`` trades that guarantee for fewer keys.
     """
     if not 0 < threshold <= 100:
         raise ValueError(f"threshold must be above 0 and at most 100, got {threshold}")
@@ -62,11 +61,8 @@ def correct_names(
     )
     listed = forms.where("match IS NOT NULL")
     counts = _letter_and_word_counts(vocabulary.where("listed"))
-    budget = similarity.key_budget_for(size["listed"], max_extra)
-    asked_keys, listed_keys = (
-        _with_keys(side, similarity.MatchKeys(*counts, threshold, is_dictionary, budget, max_extra))
-        for side, is_dictionary in ((forms.where("match IS NULL"), False), (listed, True))
-    )
+    keys = MatchKeys(*counts, threshold, key_budget_for(size["listed"]), approximate)
+    asked_keys, listed_keys = keys.of(forms.where("match IS NULL"), False), keys.of(listed, True)
     matches = _best_of_pairs(asked_keys, listed_keys, threshold).union(listed.selectExpr("*", "100D"))
     return (
         vocabulary.where("asked")
@@ -87,14 +83,6 @@ def _letter_and_word_counts(names: DataFrame) -> tuple[dict[str, int], dict[str,
     return {piece: count for piece, count in common if len(piece) == 1}, dict(common)
 
 
-def _with_keys(forms: DataFrame, match_keys: similarity.MatchKeys) -> DataFrame:
-    @F.arrow_udf("array<struct<length: int, letters: bigint, keys: array<bigint>>>")
-    def key_sets(folded: pa.Array) -> pa.Array:
-        return pa.array([list(match_keys(name)) for name in folded.to_pylist()], _KEY_SETS)
-
-    return forms.select("*", F.inline(key_sets("folded"))).selectExpr("* EXCEPT (keys)", "explode(keys) AS key")
-
-
 def _best_of_pairs(asked: DataFrame, listed: DataFrame, threshold: float) -> DataFrame:
     @F.arrow_udf("double")
     def score(left: pa.Array, right: pa.Array) -> pa.Array:

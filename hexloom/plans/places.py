@@ -34,7 +34,7 @@ def place_name_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_place_name_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Census spellings found with a few join keys per name. Names with over two errors may stay uncorrected."""
-    return addresses.place_name_corrections(*_hierarchy_and_census(spark, data_dir), max_extra=2)
+    return addresses.place_name_corrections(*_hierarchy_and_census(spark, data_dir), approximate=True)
 
 
 def normalized_addresses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,6 +75,19 @@ def pin_and_measure(df: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[s
     return pinned, observation.get
 
 
+def store(df: DataFrame) -> DataFrame:
+    """Like ``pin`` for large tables: Parquet takes a fraction of a checkpoint's space, and is read by column."""
+    path = new_workspace(df.sparkSession, "stage")
+    df.write.parquet(path, compression="zstd")
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def store_and_measure(df: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Store ``df`` and evaluate SQL aggregates over all its rows in the same pass."""
+    observation = Observation()
+    return store(df.observe(observation, *named(**aggregates))), observation.get
+
+
 def lookup_table(df: DataFrame) -> DataFrame:
     """Prepare a table for a join in which the other side may have hot keys.
 
@@ -110,9 +123,9 @@ def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
-def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
+def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], T]], at_once: int = MAX_CONCURRENT_JOBS) -> list[T]:
     """Run independent chains of Spark jobs side by side, under the caller's job group and tags."""
-    pool = ThreadPoolExecutor(MAX_CONCURRENT_JOBS)
+    pool = ThreadPoolExecutor(at_once)
     try:
         futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
         return [future.result() for future in futures]

@@ -7,11 +7,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hexloom.functions.similarity import MatchKeys, common_subsequence_length, key_budget_for, similarity
+from hexloom.functions.match_keys import MatchKeys, key_budget_for
+from hexloom.functions.similarity import common_subsequence_length, similarity
 from hexloom.operators import matching
 from hexloom.plans import places
 from tests import brute_force
-from tests.helpers import assert_same_rows, data_dir, table
+from tests.helpers import assert_same_rows, data_dir, plan_of, rows_of, table
 
 NAMES = "level string, name string"
 
@@ -37,6 +38,16 @@ def distort(rng: random.Random, name: str) -> str:
     return name
 
 
+def key_sets(spark, match_keys: MatchKeys, names, is_dictionary: bool) -> dict[str, list[tuple]]:
+    """Per name: the length, letter bits and keys of each of its spellings."""
+    keyed = match_keys.of(table(spark, [(name,) for name in set(names)], "folded string").repartition(8), is_dictionary)
+    assert "Python" not in plan_of(keyed)
+    found = defaultdict(list)
+    for name, *key_set in rows_of(keyed.groupBy("folded", "length", "letters").agg({"key": "collect_list"})):
+        found[name].append(key_set)
+    return found
+
+
 @given(st.text("abc ", max_size=90), st.text("abc ", max_size=90))
 @settings(deadline=None, database=None)
 def test_bit_parallel_subsequence_equals_the_table_method(a, b):
@@ -61,32 +72,36 @@ def test_scores(a, b, score):
 
 
 @pytest.mark.parametrize(("threshold", "budget"), [(60, 64), (75, 64), (87.5, 64), (87.5, 500), (92, 200)])
-def test_similar_names_always_share_a_key_that_passes_the_letter_check(threshold, budget):
-    rng, similar = random.Random(threshold), 0
+def test_similar_names_always_share_a_key_that_passes_the_letter_check(spark, threshold, budget):
+    rng, similar = random.Random(threshold), []
     text = invent_name(rng, 200)
-    asked, listed = (MatchKeys(Counter(text), Counter(text.split()), threshold, side, budget) for side in (False, True))
+    match_keys = MatchKeys(Counter(text), Counter(text.split()), threshold, budget)
     for _ in range(2500):
         original = invent_name(rng, rng.choice([1, 1, 2, 2, 3, 5, 14]))
         a, b = rng.sample([original, brute_force.fold(distort(rng, original))], 2)
         if similarity(a, b) >= threshold:
-            similar += 1
-            assert any(
-                max((bits_a ^ bits_b).bit_count(), abs(size_a - size_b)) * 100 <= (size_a + size_b) * (100 - threshold)
-                for size_a, bits_a, keys_a in asked(a)
-                for size_b, bits_b, keys_b in listed(b)
-                if not set(keys_a).isdisjoint(keys_b)
-            ), (a, b)
-    assert similar > 1000
+            similar.append((a, b))
+    asked, listed = (key_sets(spark, match_keys, names, side) for names, side in zip(zip(*similar), (False, True)))
+    for a, b in similar:
+        assert any(
+            max((bits_a ^ bits_b).bit_count(), abs(size_a - size_b)) * 100 <= (size_a + size_b) * (100 - threshold)
+            for size_a, bits_a, keys_a in asked[a]
+            for size_b, bits_b, keys_b in listed[b]
+            if not set(keys_a).isdisjoint(keys_b)
+        ), (a, b)
+    assert len(similar) > 1000
 
 
 @pytest.mark.parametrize(("dictionary_names", "most_pairs"), [(10_000, 0.12), (1_000_000, 0.012)])
-def test_a_word_that_all_names_share_pairs_ever_fewer_of_them_as_the_dictionary_grows(dictionary_names, most_pairs):
+def test_a_word_that_all_names_share_pairs_ever_fewer_of_them_as_the_dictionary_grows(
+    spark, dictionary_names, most_pairs
+):
     rng = random.Random(4)
     names = sorted({f"puerto {invent_name(rng, 2)}" for _ in range(600)})
     counts, budget = (Counter("".join(names)), Counter(" ".join(names).split())), key_budget_for(dictionary_names)
     asked, listed = (
-        [{key for *_, keys in MatchKeys(*counts, 87.5, side, budget)(name) for key in keys} for name in names]
-        for side in (False, True)
+        [{key for *_, keys in found[name] for key in keys} for name in names]
+        for found in (key_sets(spark, MatchKeys(*counts, 87.5, budget), names, side) for side in (False, True))
     )
     holders = defaultdict(list)
     for n, keys in enumerate(listed):
@@ -113,6 +128,13 @@ def test_a_threshold_that_accepts_everything_is_refused(spark):
         matching.correct_names(table(spark, [], NAMES), table(spark, [], NAMES), threshold=0)
 
 
+def test_approximate_keys_are_under_half_of_the_fewest_exact_ones(spark):
+    rng = random.Random(5)
+    names = table(spark, [(invent_name(rng, rng.randint(1, 4)),) for _ in range(300)], "folded string")
+    exact, approximate = (MatchKeys({}, {}, 87.5, approximate=quick).of(names, False) for quick in (False, True))
+    assert approximate.count() < exact.count() / 2
+
+
 def test_fewer_keys_lose_few_corrections_and_accept_no_weak_match(spark):
     exact, approximate = (
         {row[:2]: row for row in query(spark, data_dir("sf0.1")).collect()}
