@@ -15,15 +15,20 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from hexloom.errors import InputError
 from hexloom.functions.sql import array_of, literal
 from hexloom.ml.preprocessing import FEATURES, slot_owners
 from hexloom.operators.features import FeatureColumns
 from hexloom.runtime import ship_with_tasks
+from hexloom.sources import files
+
+_NODE_FIELDS = "treeID nodeData prediction impurityStats leftChild rightChild leftCategoriesOrThreshold numCategories"
 
 ship_with_tasks(__name__)
 
@@ -46,23 +51,27 @@ def explain_predictions(rows: DataFrame, model_path: str) -> DataFrame:
     """One row per cell and feature. A cell's ``contribution`` values and ``base_value`` sum to its ``prediction``."""
     model = PipelineModel.load(model_path)
     names, owners = FeatureColumns.of(rows).names, slot_owners(model)
-    members = {n: stage for n, stage in enumerate(model.stages) if isinstance(stage, GBTRegressionModel)}
+    members = [stage for stage in model.stages if isinstance(stage, GBTRegressionModel)]
     leaves = []
-    for n, member in members.items():
-        folder = f"{str(n).zfill(len(str(len(model.stages))))}_{member.uid}"
-        saved = rows.sparkSession.read.parquet(f"{model_path}/stages/{folder}/data")
-        nodes = {(row.treeID, row.nodeData.id): row.nodeData for row in saved.collect()}
+    for member in members:
+        nodes = _saved_nodes(rows.sparkSession, model_path, member)
         for tree, weight in enumerate(member.treeWeights):
             leaves += _leaves(nodes, tree, weight / len(members))
     base_value = sum(leaf.value * math.prod(turn.share for turn in leaf.path) for leaf in leaves)
 
+    # Of a row's many indicators, only those that some tree tests are made dense.
+    slots = sorted({0, *(turn.slot for leaf in leaves for turn in leaf.path)})
+    column, owners = {slot: n for n, slot in enumerate(slots)}, [owners[slot] for slot in slots]
+    leaves = [Leaf(value, tuple(turn._replace(slot=column[turn.slot]) for turn in path)) for value, path in leaves]
+    scored = VectorSlicer(inputCol=FEATURES, outputCol="_tested", indices=slots).transform(model.transform(rows))
+
     @F.arrow_udf("array<double>")
     def contributions(vectors: pa.Array) -> pa.Array:
         inputs = vectors.flatten().to_numpy().reshape(len(vectors), len(owners))
         return pa.array(list(shapley_values(inputs, leaves, owners, len(names))), pa.list_(pa.float64()))
 
-    by_feature = F.posexplode(contributions(vector_to_array(F.col(FEATURES)))).alias("n", "contribution")
-    return model.transform(rows).select("hex_id", "prediction", by_feature).selectExpr(
+    by_feature = F.posexplode(contributions(vector_to_array(F.col("_tested")))).alias("n", "contribution")
+    return scored.select("hex_id", "prediction", by_feature).selectExpr(
         "hex_id",
         f"get({array_of(map(literal, names))}, n) AS feature",
         "contribution",
@@ -89,6 +98,18 @@ def shapley_values(inputs: np.ndarray, leaves: Sequence[Leaf], owners: Sequence[
     return values.T
 
 
+def _saved_nodes(spark: SparkSession, model_path: str, member: GBTRegressionModel) -> dict[tuple[int, int], Row]:
+    """A booster's nodes by tree and id. PySpark doesn't expose them, so they are read from Spark's saved files."""
+    folders = files.names_matching(spark, f"{model_path}/stages/*_{member.uid}")
+    if len(folders) == 1 and files.exists(spark, path := f"{model_path}/stages/{folders[0]}/data"):
+        saved = spark.read.parquet(path)
+        if all(f"{field}:" in saved.schema.simpleString() for field in _NODE_FIELDS.split()):
+            nodes = {(row.treeID, row.nodeData.id): row.nodeData for row in saved.collect()}
+            if len(nodes) == member.totalNumNodes:
+                return nodes
+    raise InputError(f"can't explain {model_path}: its trees aren't saved in the layout of Spark 4.1")
+
+
 def _leaves(
     nodes: Mapping[tuple[int, int], Row], tree: int, weight: float, node_id: int = 0, path: tuple[Turn, ...] = ()
 ) -> Iterator[Leaf]:
@@ -96,7 +117,11 @@ def _leaves(
     if node.leftChild < 0:
         yield Leaf(weight * node.prediction, path)
         return
-    for child, goes_left in ((node.leftChild, True), (node.rightChild, False)):
+    threshold, low, high = node.split.leftCategoriesOrThreshold[0], node.leftChild, node.rightChild
+    if node.split.numCategories > 0:
+        # An indicator's split names the value that goes left.
+        threshold, low, high = (0.5, high, low) if threshold else (0.5, low, high)
+    for child, goes_left in ((low, True), (high, False)):
         share = nodes[tree, child].impurityStats[0] / node.impurityStats[0]
-        turn = Turn(node.split.featureIndex, node.split.leftCategoriesOrThreshold[0], goes_left, share)
+        turn = Turn(node.split.featureIndex, threshold, goes_left, share)
         yield from _leaves(nodes, tree, weight, child, (*path, turn))

@@ -1,68 +1,24 @@
-"""The full one-hot encoding, and the sparse design matrix built from it.
-
-Districts and neighbourhoods multiply as the map grows, so categories stay in a table and are applied by joins.
-"""
+"""The sparse design matrix: the model input as plain columns, for learners outside Spark ML."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from hexloom.functions.sql import array_of, ident, literal
+from hexloom.functions.sql import array_of, ident
+from hexloom.ml.categories import Vocabulary, category_key
 from hexloom.ml.statistics import Scaler
-from hexloom.operators.features import FeatureColumns, text_values
-from hexloom.operators.slices import Slices
+from hexloom.operators.features import FeatureColumns
 from hexloom.presets import LABEL
-from hexloom.runtime import concurrently, lookup_table, pin_and_measure
+from hexloom.runtime import concurrently
 from hexloom.sources import files
 from hexloom.sources.formats import write_parquet
 
 _INDICATORS = "feature string, category string, hot_index int"
 
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """``indicators`` gives each (``feature``, ``category``) its ``hot_index``; ``widths`` counts them per feature.
-
-    Categories sort by code point, with null as a category of its own at the end. Of exactly two categories
-    the first has no indicator.
-    """
-
-    indicators: DataFrame
-    widths: Mapping[str, int]
-
-    @classmethod
-    def fit(cls, rows: DataFrame) -> Vocabulary:
-        text = FeatureColumns.of(rows).text
-        categories, measured = pin_and_measure(
-            text_values(rows).distinct().selectExpr("*", "category IS NULL AS is_null"),
-            rows="count(*)",
-            **{f"in_{name}": f"count_if(feature = {literal(name)})" for name in text},
-        )
-        counts = {name: measured[f"in_{name}"] for name in text}
-        binary = array_of(["''", *(literal(name) for name, count in counts.items() if count == 2)])
-        numbered = Slices(categories, ["feature"], ["is_null", "category"], measured["rows"]).numbered("position")
-        indicators = numbered.selectExpr(
-            "feature", "category", f"int(position - int(array_contains({binary}, feature))) AS hot_index"
-        )
-        return cls(indicators.where("hot_index >= 0"), {name: count - (count == 2) for name, count in counts.items()})
-
-    def encode(self, rows: DataFrame) -> DataFrame:
-        """One row per cell and text feature. ``hot_index`` is null where no indicator is set."""
-        key = "struct(feature, category) AS key"
-        indicators = lookup_table(self.indicators).selectExpr(key, "hot_index")
-        widths = ", ".join(f"{literal(name)}, {width}" for name, width in self.widths.items())
-        return (
-            text_values(rows, ["hex_id", "train"])
-            .selectExpr("*", key)
-            .join(indicators, "key", "left")
-            .selectExpr("hex_id", "train", "feature", "category", f"int(map({widths})[feature]) AS width", "hot_index")
-        )
-
-
 @dataclass(frozen=True)
 class DesignEncoder:
     """Turns feature rows into model inputs: scaled numbers, their missing flags, then one-hot blocks."""
@@ -88,27 +44,23 @@ class DesignEncoder:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """``scaled`` holds the leading positions, with 0 for missing. ``ones`` lists the later positions set to 1."""
-        numeric = FeatureColumns.of(rows).numeric
-        encoded = rows.selectExpr(
+        numeric, widths = FeatureColumns.of(rows).numeric, self.vocabulary.widths
+        scored = rows.selectExpr(
             "hex_id",
             "train",
             f"IF(train, {LABEL}, NULL) AS _label",
             f"CAST({array_of(map(self.scaler.scaled, numeric))} AS ARRAY<DOUBLE>) AS _scores",
-            *map(ident, self.vocabulary.widths),
+            *map(ident, widths),
         )
-        width, hot_positions = 2 * len(numeric), []
-        for name, block_width in self.vocabulary.widths.items():
-            hot_positions.append(f"_hot_{len(hot_positions)}")
-            block = self.vocabulary.indicators.where(f"feature = {literal(name)}")
-            block = block.selectExpr("category AS _category", f"hot_index + {width} AS {hot_positions[-1]}")
-            encoded = encoded.join(block, F.expr(f"string({ident(name)}) <=> _category"), "left").drop("_category")
-            width += block_width
+        keys = {f"_hot_{n}": category_key(name) for n, name in enumerate(widths)}
+        *starts, width = accumulate(widths.values(), initial=2 * len(numeric))
+        hot = array_of(f"{index} + {start}" for index, start in zip(keys, starts))
         missing = f"transform(_scores, (score, n) -> IF(score IS NULL, n + {len(numeric)}, NULL))"
-        return encoded.selectExpr(
+        return self.vocabulary.lookup().add_to(scored, **keys).selectExpr(
             "hex_id",
             "train",
             "_label AS label",
             "transform(_scores, score -> coalesce(score, 0D)) AS scaled",
-            f"array_compact(concat({missing}, {array_of(hot_positions)})) AS ones",
+            f"array_compact(concat({missing}, {hot})) AS ones",
             f"{width} AS width",
         )

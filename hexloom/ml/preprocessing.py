@@ -1,79 +1,123 @@
-"""Preprocessing as stock Spark ML stages, so that a fitted model saves, loads and streams like any other."""
+"""Preprocessing as Spark ML stages, so that a fitted model saves, loads and streams like any other."""
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, OneHotEncoderModel, SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from hexloom.functions.sql import finite, ident, literal
-from hexloom.ml.statistics import Scaler, fold_categories
+from hexloom.functions.sql import finite
+from hexloom.ml.categories import SMOOTHING, CategoryMeans, Vocabulary, category_key
+from hexloom.ml.folds import FOLDS, NO_FOLD
+from hexloom.ml.lookup_stage import LookupStage
+from hexloom.ml.statistics import Scaler
 from hexloom.operators.features import FeatureColumns
 from hexloom.runtime import concurrently
 
 FEATURES = "features"
+TEXT_ENCODINGS = ("one_hot", "category_means")
 
-# The least share of the fitting rows that a tree's leaf may hold. The indicator of a rarer category could only
-# split off a smaller leaf, so no tree could use it. Leaving it out keeps the input of Spark's tree learner, which
-# stores every row densely, at a bounded width however many districts the map has.
-MIN_LEAF_SHARE = 0.005
+_INNER_FOLD = f"int(pmod(xxhash64(hex_id), {FOLDS}))"
+
+
+class Stages(NamedTuple):
+    """Stages that add ``features``: to the rows that a model is fitted on, and to all others."""
+
+    fitting: list[Transformer]
+    scoring: list[Transformer]
 
 
 @dataclass(frozen=True)
 class Preprocessing:
     """Scales the numeric features, with the mean for a missing value, and optionally flags gaps and encodes text.
 
-    A text feature gets an indicator for each category that holds ``min_category_share`` of the fitting rows.
+    ``one_hot`` gives every category of the fitting rows its indicator, as in the design matrix. Spark's trees store
+    each row densely, so their cost grows with rows times categories. For very large maps choose ``category_means``,
+    which gives a feature one number. A fitting row's number comes from other rows' labels only. None leaves text out.
     """
 
     missing_flags: bool = True
-    one_hot: bool = True
-    min_category_share: float = MIN_LEAF_SHARE
+    text_encoding: str | None = "one_hot"
+    smoothing: float = SMOOTHING
 
     def __post_init__(self):
-        if self.min_category_share <= 0:
-            raise ValueError("min_category_share must be positive; it limits the number of indicators")
-
-    def fit_per_fold(self, rows: DataFrame, fit_rows: Mapping[int, int]) -> dict[int, list[Transformer]]:
-        """Stages that add ``features``, for each held-out fold. ``fit_rows`` counts the rows outside each."""
-        scalers, categories = concurrently(
-            rows.sparkSession,
-            [lambda: Scaler.fit_per_fold(rows, list(fit_rows)), lambda: self._common_categories(rows, fit_rows)],
+        if self.text_encoding not in (*TEXT_ENCODINGS, None):
+            raise ValueError(f"text_encoding must be one of {', '.join(TEXT_ENCODINGS)}, got {self.text_encoding}")
+
+    def fit_per_fold(self, rows: DataFrame, held_out: Sequence[int]) -> dict[int, Stages]:
+        """What is fitted without each of these folds."""
+        spark, encoding = rows.sparkSession, self.text_encoding if FeatureColumns.of(rows).text else None
+        scalers, vocabularies = concurrently(
+            spark,
+            [
+                lambda: Scaler.fit_per_fold(rows, held_out),
+                lambda: Vocabulary.fit_per_fold(rows, held_out) if encoding == "one_hot" else {},
+            ],
         )
-        return {fold: self._stages(FeatureColumns.of(rows), scalers[fold], categories[fold]) for fold in fit_rows}
-
-    def _common_categories(self, rows: DataFrame, fit_rows: Mapping[int, int]) -> dict[int, dict[str, list]]:
-        """At most ``1 / min_category_share`` categories per fold and feature, sorted with null last."""
-        chosen: dict[int, dict[str, list]] = {fold: {} for fold in fit_rows}
-        if not self.one_hot:
-            return chosen
-        floors = " ".join(f"WHEN {fold} THEN {literal(self.min_category_share * n)}" for fold, n in fit_rows.items())
-        counts = defaultdict(dict)
-        for row in fold_categories(rows, list(fit_rows)).where(f"fit_rows >= CASE fold {floors} END").collect():
-            counts[row.fold, row.feature][row.category] = row.fit_rows
-        for (fold, feature), common in counts.items():
-            is_binary = len(common) == 2 and sum(common.values()) == fit_rows[fold]
-            ordered = sorted(common, key=lambda category: (category is None, category))
-            chosen[fold][feature] = ordered[1:] if is_binary else ordered
-        return chosen
-
-    def _stages(self, columns: FeatureColumns, scaler: Scaler, categories: Mapping[str, list]) -> list[Transformer]:
-        slots = [(name, f"coalesce({scaler.scaled(name)}, 0D)") for name in columns.numeric if scaler.varies(name)]
+
+        def fit_without(fold: int) -> Stages:
+            numbers = self._numbers(FeatureColumns.of(rows), scalers[fold].rounded())
+            if encoding == "category_means":
+                fitting = rows.where(f"fold != {fold}").withColumn("fold", F.expr(_INNER_FOLD))
+                means = CategoryMeans(fitting, self.smoothing)
+                return Stages(*(_with_means(rows, numbers, means, inner) for inner in (_INNER_FOLD, str(NO_FOLD))))
+            stages = _with_indicators(rows, numbers, vocabularies[fold]) if encoding else _assembled(numbers)
+            return Stages(stages, stages)
+
+        return dict(zip(held_out, concurrently(spark, (partial(fit_without, fold) for fold in held_out))))
+
+    def _numbers(self, columns: FeatureColumns, scaler: Scaler) -> dict[str, str]:
+        """SQL by column name. Every input of the assembler ends in its feature's index in ``FeatureColumns.names``."""
+        numeric = list(enumerate(columns.numeric))
+        inputs = {f"_scaled_{n}": f"coalesce({scaler.scaled(name)}, 0D)" for n, name in numeric if scaler.varies(name)}
         if self.missing_flags:
-            slots += [(name, f"double({finite(name)} IS NULL)") for name in columns.numeric]
-        for name in columns.text:
-            slots += [(name, f"double(string({ident(name)}) <=> {literal(c)})") for c in categories.get(name, ())]
-        slots = slots or [(columns.names[0], "0D")]
-        outputs = {f"_slot_{n}_of_{columns.names.index(name)}": sql for n, (name, sql) in enumerate(slots)}
-        statement = f"SELECT *, {', '.join(f'{sql} AS {output}' for output, sql in outputs.items())} FROM __THIS__"
-        return [SQLTransformer(statement=statement), VectorAssembler(inputCols=list(outputs), outputCol=FEATURES)]
+            inputs |= {f"_missing_{n}": f"double({finite(name)} IS NULL)" for n, name in numeric}
+        return inputs or {"_constant_0": "0D"}
 
 
 def slot_owners(model: PipelineModel) -> list[int]:
     """For each position of a fitted model's ``features``, its feature's index in ``FeatureColumns.names``."""
-    assembler = next(stage for stage in model.stages if isinstance(stage, VectorAssembler))
-    return [int(name.rpartition("_")[2]) for name in assembler.getInputCols()]
+    widths = {}
+    for stage in model.stages:
+        if isinstance(stage, OneHotEncoderModel):
+            widths = {name: size - 1 for name, size in zip(stage.getOutputCols(), stage.categorySizes)}
+    inputs = next(stage for stage in model.stages if isinstance(stage, VectorAssembler)).getInputCols()
+    return [int(name.rpartition("_")[2]) for name in inputs for _ in range(widths.get(name, 1))]
+
+
+def _text_features(rows: DataFrame) -> dict[int, str]:
+    columns = FeatureColumns.of(rows)
+    return dict(enumerate(columns.text, len(columns.numeric)))
+
+
+def _with_indicators(rows: DataFrame, numbers: Mapping[str, str], vocabulary: Vocabulary) -> list[Transformer]:
+    """A category without an indicator takes the index after the last, which the encoder drops."""
+    text, widths = _text_features(rows), vocabulary.widths
+    lookup = LookupStage(vocabulary.lookup(), {f"_found_{n}": category_key(name) for n, name in text.items()})
+    indices = {f"_index_{n}": f"coalesce(_found_{n}, {widths[name]})" for n, name in text.items()}
+    encoder = OneHotEncoder(inputCols=list(indices), outputCols=[f"_hot_{n}" for n in text])
+    largest = rows.sparkSession.sql(f"SELECT {', '.join(f'{widths[name]} AS _index_{n}' for n, name in text.items())}")
+    assembler = VectorAssembler(inputCols=[*numbers, *encoder.getOutputCols()], outputCol=FEATURES)
+    return [lookup, _computing({**numbers, **indices}), encoder.fit(largest), assembler]
+
+
+def _with_means(rows: DataFrame, numbers: Mapping[str, str], means: CategoryMeans, fold: str) -> list[Transformer]:
+    text = _text_features(rows)
+    lookup = LookupStage(means.lookup, {f"_found_{n}": category_key(name, fold) for n, name in text.items()})
+    encoded = {f"_mean_{n}": f"coalesce(_found_{n}.mean, {means.prior(fold)}, 0D)" for n in text}
+    return [lookup, *_assembled({**numbers, **encoded})]
+
+
+def _assembled(inputs: Mapping[str, str]) -> list[Transformer]:
+    return [_computing(inputs), VectorAssembler(inputCols=list(inputs), outputCol=FEATURES)]
+
+
+def _computing(columns: Mapping[str, str]) -> SQLTransformer:
+    added = ", ".join(f"{sql} AS {name}" for name, sql in columns.items())
+    return SQLTransformer(statement=f"SELECT *, {added} FROM __THIS__")

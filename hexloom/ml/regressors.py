@@ -15,7 +15,6 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, LinearRegres
 from pyspark.sql import DataFrame
 
 from hexloom.errors import InputError
-from hexloom.ml.preprocessing import MIN_LEAF_SHARE
 from hexloom.presets import SEED
 from hexloom.runtime import concurrently
 
@@ -102,7 +101,6 @@ class Booster(Estimator):
             # The parameter is a total drop in squared error. Spark's is per row, and of the doubled residual.
             minInfoGain=4 * settings.get("min_gain", 0) / rows,
             minInstancesPerNode=int(settings.get("min_leaf_rows", 1)),
-            minWeightFractionPerNode=MIN_LEAF_SHARE,
             # Members that share a seed must not also share their samples.
             seed=self.seed + zlib.crc32(self.model.encode()),
         )

@@ -29,14 +29,20 @@ def fold_moments(rows: DataFrame, held_out: Sequence[int]) -> DataFrame:
     return moments.selectExpr("feature", "inline(fits)")
 
 
-def fold_categories(rows: DataFrame, held_out: Sequence[int]) -> DataFrame:
-    """Per held-out ``fold``, text feature and category: its ``fit_rows`` and ``held_out_rows``."""
-    counts = array_of(
-        f"struct({fold} AS fold, count_if(fold != {fold}) AS fit_rows, count_if(fold = {fold}) AS held_out_rows)"
-        for fold in held_out
-    )
-    categories = text_values(rows, ["fold"]).groupBy("feature", "category").agg(*named(fits=counts))
-    return categories.selectExpr("feature", "category", "inline(fits)")
+def fold_categories(rows: DataFrame, held_out: Sequence[int], total_of: str | None = None) -> DataFrame:
+    """Per held-out ``fold``, text feature and category: its ``fit_rows`` and ``held_out_rows``.
+
+    With ``total_of``, also that column's sum over the fitting rows, as ``fit_total``.
+    """
+
+    def without(fold: int) -> str:
+        total = f", sum(IF(fold != {fold}, {total_of}, NULL)) AS fit_total" if total_of else ""
+        counts = f"count_if(fold != {fold}) AS fit_rows, count_if(fold = {fold}) AS held_out_rows"
+        return f"struct({fold} AS fold, {counts}{total})"
+
+    categories = text_values(rows, ["fold", total_of] if total_of else ["fold"]).groupBy("feature", "category")
+    fitted = categories.agg(*named(fits=array_of(map(without, held_out))))
+    return fitted.selectExpr("feature", "category", "inline(fits)")
 
 
 def preprocessing_report(rows: DataFrame, folds: int = FOLDS) -> DataFrame:
@@ -82,6 +88,10 @@ class Scaler:
             moments[row.fold][row.feature] = (row.mean_value, row.deviation)
         return {fold: cls(fitted) for fold, fitted in moments.items()}
 
+    def rounded(self) -> Scaler:
+        """Without the last digits, which depend on the order of summation and could tip a tree's comparison."""
+        return Scaler({name: [float(f"{value:.10g}") for value in pair] for name, pair in self.moments.items()})
+
     def varies(self, name: str) -> bool:
         return name in self.moments and self.moments[name][1] >= MIN_DEVIATION
 

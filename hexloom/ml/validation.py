@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import time
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
@@ -14,10 +15,10 @@ from pyspark.sql import DataFrame
 
 from hexloom.errors import InputError
 from hexloom.functions.sql import literal, literal_rows, named
-from hexloom.ml.folds import NO_FOLD
+from hexloom.ml.folds import FOLDS, NO_FOLD
 from hexloom.ml.preprocessing import FEATURES, Preprocessing
 from hexloom.presets import LABEL
-from hexloom.runtime import concurrently, pin, tasks_for
+from hexloom.runtime import concurrently, pin
 
 # A metric is a SQL aggregate of ``label`` and ``prediction``, or a Spark ML evaluator. Higher is better.
 Metric = str | Evaluator
@@ -31,7 +32,7 @@ REPORT_SCHEMA = (
 )
 
 # Boosting runs a job per level of every tree, so tasks with fewer rows than this cost more than they save.
-_ROWS_PER_TASK = 6_000
+_ROWS_PER_TASK = 4_000
 
 
 @dataclass(frozen=True)
@@ -47,6 +48,7 @@ class FoldedData:
     """Labelled feature rows with a ``fold``, encoded once for each held-out fold and reused by every fit.
 
     ``held_out`` defaults to every fold that has rows and leaves rows to fit on. ``refit`` adds a fit on all rows.
+    Each running fit caches its input, so lower ``parallel_folds`` if the executors can't hold that many copies.
     """
 
     def __init__(
@@ -55,8 +57,10 @@ class FoldedData:
         preprocessing: Preprocessing | None = None,
         held_out: Iterable[int] | None = None,
         refit: bool = False,
+        parallel_folds: int = FOLDS + 1,
     ):
         self.spark = rows.sparkSession
+        self.parallel_folds = parallel_folds
         self.rows = pin(rows)
         totals = self.rows.groupBy("fold").agg(*named(rows="count(*)", labels=f"sum({LABEL})")).collect()
         self._sizes = {row.fold: row.rows for row in totals}
@@ -64,7 +68,7 @@ class FoldedData:
         self.folds = [fold for fold in sorted(self._sizes if held_out is None else held_out) if self.fit_rows(fold)]
         if refit and not self._sizes:
             raise InputError("there are no labelled cells to fit on")
-        fits = {fold: self.fit_rows(fold) for fold in [*self.folds, *([NO_FOLD] if refit else [])]}
+        fits = [*self.folds, *([NO_FOLD] if refit else [])]
         self._stages = (preprocessing or Preprocessing()).fit_per_fold(self.rows, fits) if fits else {}
         self._encoded = dict(zip(fits, concurrently(self.spark, (partial(self._encode, fold) for fold in fits))))
 
@@ -84,15 +88,15 @@ class FoldedData:
         return sum(total for other, total in self._label_sums.items() if other != fold) / self.fit_rows(fold)
 
     def fit(self, regressor: Estimator) -> dict[int, FoldFit]:
-        """Fit all folds side by side. The regressor finds the columns ``features`` and ``label``."""
+        """Fit the folds side by side. The regressor finds the columns ``features`` and ``label``."""
 
         def fit_without(fold: int) -> FoldFit:
             started = time.monotonic()
             fitted = regressor.copy().fit(self._encoded[fold])
             stages = fitted.stages if isinstance(fitted, PipelineModel) else [fitted]
-            return FoldFit(fold, PipelineModel([*self._stages[fold], *stages]), time.monotonic() - started)
+            return FoldFit(fold, PipelineModel([*self._stages[fold].scoring, *stages]), time.monotonic() - started)
 
-        fits = concurrently(self.spark, (partial(fit_without, fold) for fold in self._encoded))
+        fits = concurrently(self.spark, (partial(fit_without, fold) for fold in self._encoded), self.parallel_folds)
         return {fit.fold: fit for fit in fits}
 
     def held_out(self, fold: int) -> DataFrame:
@@ -120,10 +124,11 @@ class FoldedData:
         return dict(zip(self.folds, scores))
 
     def _encode(self, fold: int) -> DataFrame:
-        """Rows are placed and ordered by id, so that a seed always draws the same samples."""
-        tasks = tasks_for(self.spark, self.fit_rows(fold), _ROWS_PER_TASK)
-        fitting = self.rows.where(f"fold != {fold}").repartition(tasks, "hex_id").sortWithinPartitions("hex_id")
-        return pin(PipelineModel(self._stages[fold]).transform(fitting).selectExpr(FEATURES, f"{LABEL} AS label"))
+        """Trees sample per task. Tasks follow from the rows alone, so a seed draws the same samples in any session."""
+        encoded = PipelineModel(self._stages[fold].fitting).transform(self.rows.where(f"fold != {fold}"))
+        tasks = math.ceil(self.fit_rows(fold) / _ROWS_PER_TASK)
+        placed = encoded.select("hex_id", FEATURES, LABEL).repartition(tasks, "hex_id").sortWithinPartitions("hex_id")
+        return pin(placed.selectExpr(FEATURES, f"{LABEL} AS label"))
 
 
 def fit_model(labelled: DataFrame, regressor: Estimator, preprocessing: Preprocessing | None = None) -> PipelineModel:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from hexloom.functions.grid import with_grid_cell
 from hexloom.functions.h3 import with_h3_cell
 from hexloom.functions.sql import ident, named
 from hexloom.functions.validity import MAX_EPOCH_S, fails, is_located, is_timed, utc_date
-from hexloom.runtime import lookup_table
+from hexloom.runtime import lookup_table, store
 
 GRIDS = {"equal_area": with_grid_cell, "h3": with_h3_cell}
 
@@ -22,6 +24,13 @@ def with_cells(pings: DataFrame, resolution: int = presets.RESOLUTION, grid: str
     return GRIDS[grid](pings.where(is_located()), resolution)
 
 
+def cell_sightings(
+    pings: DataFrame, resolution: int = presets.RESOLUTION, grid: str = "equal_area", keep: Sequence[str] = ()
+) -> DataFrame:
+    """Device, time and cell of the located pings, stored, so that several passes read them and find cells only once."""
+    return store(with_cells(pings, resolution, grid).select("device_id", "timestamp_s", "hex_id", *map(ident, keep)))
+
+
 def unlocated(pings: DataFrame) -> DataFrame:
     """Exactly the pings that ``with_cells`` leaves out."""
     return pings.where(fails(is_located()))

@@ -6,18 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hexloom.jobs.addresses import save_city_distances
 from hexloom.jobs.features import FeatureStore, compute_features, save_feature_table
-from hexloom.jobs.mobility import save_profile
-from hexloom.ml.design import DesignEncoder, Vocabulary
-from hexloom.ml.folds import contiguous_folds
+from hexloom.ml.categories import SMOOTHING, CategoryMeans, Vocabulary
+from hexloom.ml.design import DesignEncoder
+from hexloom.ml.folds import NO_FOLD, contiguous_folds
 from hexloom.ml.statistics import Scaler, preprocessing_report
 from hexloom.operators.census import PLACE_KEY
 from hexloom.operators.diagnostics import label_correlations, train_test_shift
 from hexloom.operators.features import FeatureColumns
 from hexloom.operators.joins import with_outcome
-from hexloom.operators.pings import index_pings
+from hexloom.operators.mobility import mobility_profile
+from hexloom.operators.pings import cell_sightings
 from hexloom.operators.validation import input_report
 from hexloom.presets import LABEL
 from hexloom.runtime import concurrently, new_workspace, pin
+from hexloom.sources.formats import write_csv
 from hexloom.sources.stored import FIRST_LOAD
 from hexloom.sources.tables import Tables
 
@@ -43,7 +45,7 @@ def feature_table_job(spark: SparkSession, data_dir: str, strict: bool = False)
         spark,
         [
             lambda: raw.export_csv(folder, *_CSV_INPUTS),
-            lambda: save_profile(index_pings(raw["pings"]), profile),
+            lambda: write_csv(mobility_profile(cell_sightings(raw["pings"])), profile),
             lambda: save_city_distances(spark, raw.path("addresses"), raw.path("gazetteer"), distances),
         ],
     )
@@ -83,6 +85,14 @@ def one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return Vocabulary.fit(features.where("train")).encode(features)
 
 
+def out_of_fold_category_means(spark: SparkSession, data_dir: str, smoothing: float = SMOOTHING) -> DataFrame:
+    """Every text feature as its category's mean label: outside a labelled cell's fold, or over all labelled cells."""
+    features = _features(spark, data_dir)
+    labelled = pin(contiguous_folds(features.where("train")).drop("row_no"))
+    unlabelled = features.where("NOT train").selectExpr("*", f"{NO_FOLD} AS fold")
+    return CategoryMeans(labelled, smoothing).encode(labelled.union(unlabelled))
+
+
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """One sparse model input per cell, encoded from a saved copy of what was fitted on the labelled cells."""
     features, path = _features(spark, data_dir), new_workspace(spark, "encoder")

@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
+def names_matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The last part of every path that a glob pattern matches."""
+    file_system, target = _locate(spark, pattern)
+    return [status.getPath().getName() for status in file_system.globStatus(target) or ()]
+
+
 def holds_csv_parts(spark: SparkSession, folder: str) -> bool:
     file_system, pattern = _locate(spark, f"{folder}/*.csv")
     return len(file_system.globStatus(pattern) or ()) > 0

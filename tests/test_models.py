@@ -66,13 +66,50 @@ def test_held_out_rows_affect_nothing_fitted(spark):
     assert_same_rows(*predictions, tolerance=1e-12)
 
 
-def test_leaving_out_rare_indicators_does_not_change_the_trees(spark):
-    """One street of two cells holds the two outliers, so a tree would split it off if it were allowed to."""
-    rows = table(spark, feature_rows(), FEATURES).drop("fold")
-    models = [fit_model(rows, Booster("xgb", SMALL), steps) for steps in (None, Preprocessing(min_category_share=1e-9))]
-    narrow, wide = (model.transform(rows) for model in models)
-    assert len(wide.first().features) == len(narrow.first().features) + 300
-    assert_same_rows(narrow.select("hex_id", "prediction"), wide.select("hex_id", "prediction"), tolerance=1e-12)
+def test_a_model_gets_exactly_the_design_matrix(spark):
+    rows = table(spark, feature_rows(), FEATURES).selectExpr("* EXCEPT (fold)", "fold > 0 AS train")
+    design = DesignEncoder.fit(rows.where("train")).transform(rows).collect()
+    inputs = fit_model(rows.where("train"), Booster("xgb", SMALL)).transform(rows).select("hex_id", "features")
+    expected = [(row.hex_id, [*row.scaled, *(int(n in row.ones) for n in range(1, row.width))]) for row in design]
+    assert design[0].width > 300
+    assert_same_rows([(hex_id, features.toArray().tolist()) for hex_id, features in inputs.collect()], expected)
+
+
+@pytest.fixture(scope="module")
+def large_map(spark):
+    """13,000 cells, of which the 13 of one street stand out."""
+    street = "IF(id % 1000 = 0, 'rare', string(id % 30)) AS street"
+    label = "sin(id % 97) / 50 + hash(id) / 1e11 + int(id % 1000 = 0) AS cost_of_living"
+    return spark.range(13_000).selectExpr("string(id) AS hex_id", label, "id % 97 AS x", street)
+
+
+def test_a_category_of_one_row_in_a_thousand_is_learned_if_the_caller_allows_leaves_that_small(large_map):
+    def predicted_for_the_rare_street(leaf_rows):
+        model = fit_model(large_map, Booster("lgbm", SMALL | {"min_child_samples": leaf_rows}))
+        return model.transform(large_map.where("street = 'rare'")).selectExpr("avg(prediction)").first()[0]
+
+    assert predicted_for_the_rare_street(5) > 0.9 and predicted_for_the_rare_street(30) < 0.1
+
+
+def test_a_seed_gives_the_same_model_however_the_session_partitions_its_work(large_map, settings):
+    predictions, booster = [], Booster("xgb", SMALL | {"subsample": 0.7, "colsample_bytree": 0.7})
+    for partitions in (2, 11):
+        settings({"spark.sql.shuffle.partitions": str(partitions)})
+        model = fit_model(large_map.repartition(partitions), booster)
+        predictions.append(model.transform(large_map).select("hex_id", "prediction"))
+    assert_same_rows(*predictions, tolerance=1e-12)
+
+
+def test_category_means_are_a_narrow_input_that_hides_a_row_s_own_label(spark, tmp_path):
+    rows = table(spark, feature_rows(), FEATURES).selectExpr("* EXCEPT (street)", "hex_id AS street")
+    means = Preprocessing(text_encoding="category_means")
+    fitting = PipelineModel(means.fit_per_fold(rows, [0])[0].fitting).transform(rows.where("fold != 0"))
+    assert len({row.features[-1] for row in fitting.collect()}) == 5
+
+    fit_model(rows.where("fold != 0").drop("fold"), Booster("xgb", SMALL), means).save(f"{tmp_path}/model")
+    scored = PipelineModel.load(f"{tmp_path}/model").transform(rows.where("fold = 0 AND cost_of_living < 3")).collect()
+    assert {len(row.features) for row in scored} == {4}
+    assert np.median([abs(row.prediction - row.cost_of_living) for row in scored if row.kind == "it's"]) < 0.4
 
 
 def test_any_regressor_and_evaluator_can_be_cross_validated(spark):
