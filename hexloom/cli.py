@@ -16,16 +16,19 @@ from hexloom.functions.grid import RESOLUTIONS
 from hexloom.jobs.addresses import save_city_distances
 from hexloom.jobs.end_to_end import run_all_stages
 from hexloom.jobs.features import save_feature_table
-from hexloom.jobs.mobility import profile_in_batches, profile_pings, save_indexed_pings
+from hexloom.jobs.mobility import profile_feed, profile_in_batches, profile_pings, save_indexed_pings
 from hexloom.jobs.training import train_and_predict
-from hexloom.jobs.tuning import tune
+from hexloom.jobs.tuning import save_best_parameters, tune
+from hexloom.ml.folds import FOLDS
+from hexloom.ml.preprocessing import TEXT_ENCODINGS
 from hexloom.ml.regressors import MODELS
 from hexloom.operators.pings import GRIDS
 from hexloom.plans import features, mobility, models, places, spatial, streams, tuning
 from hexloom.session import build_session
+from hexloom.sources.feeds import PingFeed
 from hexloom.sources.formats import write_parquet
 from hexloom.sources.tables import Tables
-from hexloom.streaming.pings import HourlyCounter, PingIndexer, ProfileKeeper
+from hexloom.streaming.pings import HourlyCounter, PingIndexer, PingJob, ProfileKeeper
 from hexloom.streaming.trials import BestTrialKeeper
 
 QUERIES = {
@@ -41,6 +44,15 @@ _OPTIONS = {
     "grid": {"choices": list(GRIDS), "default": "equal_area", "help": "must match the ids in the cell tables"},
     "seed": {"type": int, "default": presets.SEED},
     "batch-size": {"type": int, "default": 50, "help": "cells per batch"},
+    "instalments": {"type": int, "default": 2, "help": "how often to commit; a stop loses at most one instalment"},
+    "columns": {"nargs": 4, "required": True, "metavar": ("DEVICE", "LAT", "LON", "TIME"), "help": "the feed's names"},
+    "text-ids": {"action": "store_true", "help": "device ids are text"},
+    "batch-column": {"required": True, "help": "a text column whose values are profiled apart"},
+    "values-per-batch": {"type": int, "default": 1, "dest": "batch_size"},
+    "cell-prefix": {"default": "", "help": "comes before the names train_cells, test_cells and addresses"},
+    "text-encoding": {"choices": TEXT_ENCODINGS, "default": "one_hot", "help": "category_means suits very large maps"},
+    "parallel-folds": {"type": int, "default": FOLDS + 1, "help": "how many folds to fit, and so to cache, at once"},
+    "model": {"choices": MODELS, "required": True},
     "resume": {"action": "store_true", "help": "go on with a run that was stopped"},
     "anchor-names": {"nargs": "+", "default": presets.ANCHOR_CITIES, "help": "gazetteer names; earlier ones win ties"},
     "strict": {"action": "store_true", "help": "fail on an unknown province code or an unreadable price"},
@@ -62,6 +74,16 @@ def _features(spark: SparkSession, input_folder: str, **arguments) -> None:
     save_feature_table(Tables(spark, input_folder), **arguments)
 
 
+def _profile_feed(spark: SparkSession, columns: Sequence[str], text_ids: bool, **arguments) -> None:
+    """Profile a ping feed that has its own column names, separately for the values of one column."""
+    profile_feed(spark, feed=PingFeed(*columns, text_ids), **arguments)
+
+
+def _save_best(spark: SparkSession, model: str, journal_path: str, params_path: str) -> None:
+    """Put the best trial of a model's study in a parameter file, keeping the other models' entries."""
+    save_best_parameters(spark, model, journal_path, params_path)
+
+
 def _tune(spark: SparkSession, tuned: Sequence[str], trials: int | None, **arguments) -> None:
     """Start or resume parameter searches, and save the best parameters."""
     tune(spark, trials=dict.fromkeys(tuned, trials), **arguments)
@@ -72,9 +94,9 @@ def _query(spark: SparkSession, name: str, input_folder: str, output_path: str)
     write_parquet(QUERIES[name](spark, input_folder), output_path)
 
 
-def _stream(spark: SparkSession, kind: str, landing_path: str, output_path: str, interval: str | None) -> None:
+def _stream(spark: SparkSession, kind: str, landing_path: str, output_path: str, interval: str | None, **cells) -> None:
     """Follow the ping or journal files that arrive in a folder."""
-    job = STREAMS[kind](spark, landing_path, output_path)
+    job = STREAMS[kind](spark, landing_path, output_path, **(cells if issubclass(STREAMS[kind], PingJob) else {}))
     if interval:
         job.start(interval)
         spark.streams.awaitAnyTermination()
@@ -95,17 +117,22 @@ def _parser() -> argparse.ArgumentParser:
         for option in options.split():
             command.add_argument(f"--{option}", **_OPTIONS[option])
 
+    cells, fitting = "resolution grid", "seed text-encoding"
     add("validate", _validate, "input_folder")
-    add("index", save_indexed_pings, "pings_path output_path quarantine_path", "resolution grid")
-    add("profile", profile_pings, "pings_path output_folder", "resolution grid")
-    add("profile-batches", profile_in_batches, "pings_path output_path", "batch-size resume resolution grid")
+    add("index", save_indexed_pings, "pings_path output_path quarantine_path", cells)
+    add("profile", profile_pings, "pings_path output_folder", cells)
+    add("profile-batches", profile_in_batches, "pings_path output_path", f"batch-size instalments resume {cells}")
+    feed = "columns text-ids batch-column values-per-batch"
+    add("profile-feed", _profile_feed, "feed_path output_path quarantine_path", f"{feed} {cells}")
     add("distances", save_city_distances, "addresses_path gazetteer_path output_path", "anchor-names")
-    add("features", _features, "input_folder profile_path distances_path output_path rejects_folder", "strict")
-    add("tune", _tune, "features_path journal_path params_path", "models trials seed")
-    add("train", train_and_predict, "features_path params_path output_folder", "seed")
-    add("all", run_all_stages, "input_folder output_folder", "resolution grid seed")
+    saved = "profile_path distances_path"
+    add("features", _features, f"input_folder {saved} output_path rejects_folder", f"strict {cells}")
+    add("tune", _tune, "features_path journal_path params_path", f"models trials {fitting} parallel-folds")
+    add("save-best", _save_best, "journal_path params_path", "model")
+    add("train", train_and_predict, "features_path params_path output_folder", f"{fitting} parallel-folds")
+    add("all", run_all_stages, "input_folder output_folder", f"{cells} cell-prefix {fitting}")
     add("query", _query, "input_folder output_path", "name")
-    add("stream", _stream, "landing_path output_path", "kind interval")
+    add("stream", _stream, "landing_path output_path", f"kind interval {cells}")
     return parser
 
 

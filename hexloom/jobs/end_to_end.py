@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hexloom import presets
 from hexloom.jobs.addresses import save_city_distances
-from hexloom.jobs.features import SIDE_TABLES, save_feature_table
+from hexloom.jobs.features import SIDE_TABLES, checked_cells, save_feature_table
 from hexloom.jobs.mobility import save_indexed_pings, save_profile
 from hexloom.jobs.training import save_predictions, train_ensemble
 from hexloom.jobs.tuning import best_entries
 from hexloom.ml.regressors import MODELS, missing_parameters
 from hexloom.sources import files
-from hexloom.sources.parameters import parameters_in_use
+from hexloom.sources.parameters import parameters_in_use, save_parameters
 from hexloom.sources.tables import Tables, read_table
 
 logger = logging.getLogger(__name__)
@@ -29,15 +29,21 @@ def run_all_stages(
     resolution: int = presets.RESOLUTION,
     grid: str = "equal_area",
     seed: int = presets.SEED,
+    text_encoding: str = "one_hot",
+    cell_prefix: str = "",
 ) -> DataFrame:
     """Run every stage that hasn't yet finished in the output folder with the same arguments.
 
     Returns the unlabelled cells' features with their predicted label. Each model takes the parameters of its study's
     best trial, if the inputs have a journal with a usable one, and otherwise those of ``params.json``. No trials
     are run. Changes to the input files aren't noticed; give new inputs a new output folder.
+
+    ``cell_prefix`` comes before the names of the three tables that are keyed by cell. If none of their cells is of the
+    chosen grid and resolution, no stage runs.
     """
-    tables = Tables(spark, input_folder)
+    tables = Tables(spark, input_folder).with_cell_prefix(cell_prefix)
     tables.open("pings", "gazetteer", *SIDE_TABLES, *(["tuning_trials"] if "tuning_trials" in tables else []))
+    checked_cells(tables, resolution, grid)
     stored_parameters = parameters_in_use(tables)
 
     indexed = f"{output_folder}/indexed_pings.parquet"
@@ -54,12 +60,13 @@ def run_all_stages(
         ),
         profile: lambda: save_profile(read_table(spark, "indexed_pings", indexed), profile),
         distances: lambda: save_city_distances(spark, tables.path("addresses"), tables.path("gazetteer"), distances),
-        features: lambda: save_feature_table(tables, profile, distances, features, rejects),
-        params: lambda: files.write_json(spark, params, {**stored_parameters, **_tuned_parameters(tables)}),
-        model: lambda: train_ensemble(spark, features, params, model, seed=seed),
+        features: lambda: save_feature_table(tables, profile, distances, features, rejects, False, resolution, grid),
+        params: lambda: save_parameters(spark, params, {**stored_parameters, **_tuned_parameters(tables)}),
+        model: lambda: train_ensemble(spark, features, params, model, seed=seed, text_encoding=text_encoding),
         predictions: lambda: save_predictions(spark, PipelineModel.load(model), features, predictions),
     }
     settings = {"input_folder": tables.folder, "resolution": resolution, "grid": grid, "seed": seed}
+    settings |= {"text_encoding": text_encoding, "cell_prefix": cell_prefix}
     _run_unfinished(spark, stages, settings, f"{output_folder}/_progress.json")
     unlabelled = read_table(spark, "feature_table", features).where("NOT train").drop(presets.LABEL, "train")
     return unlabelled.join(read_table(spark, "predictions", predictions), "hex_id")

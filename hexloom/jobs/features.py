@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Observation
 
 from hexloom.errors import InputError
+from hexloom.functions.grid import require_grid
 from hexloom.functions.sql import named
 from hexloom.operators.addresses import address_hierarchy, normalize_addresses, unknown_codes
 from hexloom.operators.anchors import cell_distances, find_anchors
@@ -16,9 +17,9 @@ from hexloom.operators.deliveries import latest_addresses, parse_records
 from hexloom.operators.features import assemble_features, listed_cells
 from hexloom.operators.joins import require_unique
 from hexloom.operators.mobility import mobility_profile
-from hexloom.operators.pings import with_cells
+from hexloom.operators.pings import cell_sightings
 from hexloom.operators.prices import city_prices, has_unreadable_price
-from hexloom.presets import LABEL
+from hexloom.presets import LABEL, RESOLUTION
 from hexloom.runtime import concurrently, pin
 from hexloom.sources.formats import write_csv, write_parquet
 from hexloom.sources.stored import FIRST_LOAD, SnapshotTable
@@ -61,36 +62,64 @@ def census_places(tables: Tables, addresses: DataFrame | None = None) -> DataFra
     return match_census(places, paired_shares(census))
 
 
-def compute_features(tables: Tables, cells: DataFrame | None = None) -> DataFrame:
-    """The features of ``cells``, by default the labelled and unlabelled ones, straight from the raw tables."""
-    return _gather_features(
-        tables,
-        cells=lambda: listed_cells(*tables.open("train_cells", "test_cells")) if cells is None else cells,
-        addresses=tables["addresses"],
-        profile=lambda: pin(mobility_profile(with_cells(tables["pings"]))),
-    )
+def checked_cells(tables: Tables, resolution: int, grid: str) -> DataFrame:
+    """The labelled and unlabelled cells. Fails if none is of the grid, since no ping could then be matched to them."""
+    cells = listed_cells(*tables.open("train_cells", "test_cells"))
+    require_grid(cells, resolution, grid)
+    return cells
+
+
+def compute_features(
+    tables: Tables,
+    cells: DataFrame | None = None,
+    resolution: int = RESOLUTION,
+    grid: str = "equal_area",
+    profile: DataFrame | None = None,
+) -> DataFrame:
+    """The features of ``cells``, by default the labelled and unlabelled ones, straight from the raw tables.
+
+    If a mobility ``profile`` is given, no pings are read.
+    """
+
+    def chosen_cells() -> DataFrame:
+        listed = checked_cells(tables, resolution, grid)
+        return listed if cells is None else cells
+
+    def mobility() -> DataFrame:
+        return pin(mobility_profile(cell_sightings(tables["pings"], resolution, grid))) if profile is None else profile
+
+    return _gather_features(tables, chosen_cells, tables["addresses"], mobility)
 
 
 def save_feature_table(
-    tables: Tables, profile_path: str, distances_path: str, output_path: str, rejects_folder: str, strict: bool = False
+    tables: Tables,
+    profile_path: str,
+    distances_path: str,
+    output_path: str,
+    rejects_folder: str,
+    strict: bool = False,
+    resolution: int = RESOLUTION,
+    grid: str = "equal_area",
 ) -> DataFrame:
     """Join the input tables to the saved profile and distances, and save the result as CSV.
 
     Unknown province codes and unreadable prices go to ``rejects_folder``. With ``strict``, either fails the job
-    before earlier output is replaced.
+    before earlier output is replaced. So does, always, a profile or a list of cells that isn't of the given grid.
     """
     spark = tables.spark
     tables.open(*SIDE_TABLES)
+    profile = read_table(spark, "mobility_profile", profile_path)
     features, *_ = concurrently(
         spark,
         [
             lambda: _gather_features(
                 tables,
-                cells=lambda: listed_cells(tables["train_cells"], tables["test_cells"]),
+                cells=lambda: checked_cells(tables, resolution, grid),
                 addresses=tables["addresses"],
-                profile=lambda: read_table(spark, "mobility_profile", profile_path),
+                profile=lambda: profile,
                 distances=lambda: read_table(spark, "city_distances", distances_path),
             ),
+            lambda: require_grid(profile, resolution, grid),
             lambda: report_unknown_codes(tables, f"{rejects_folder}/unknown_codes", strict),
             lambda: quarantine_prices(tables["prices"], f"{rejects_folder}/unreadable_prices", strict),
         ],
@@ -132,9 +161,9 @@ class FeatureStore:
         self.tables = tables
         self.table = SnapshotTable(tables.spark, path)
 
-    def create(self) -> None:
+    def create(self, resolution: int = RESOLUTION, grid: str = "equal_area") -> None:
         """Store the feature table, unless it is already there."""
-        self.table.replace(FIRST_LOAD, compute_features(self.tables))
+        self.table.replace(FIRST_LOAD, compute_features(self.tables, resolution=resolution, grid=grid))
 
     def refresh(self, delivery: str, csv_records: DataFrame) -> None:
         """Recompute the rows of the delivered cells. Labels and mobility are carried over, so no pings are read."""

@@ -9,13 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hexloom import presets
 from hexloom.functions.sql import named
-from hexloom.functions.validity import is_timed, utc_date
+from hexloom.functions.validity import DAY_S, MAX_EPOCH_S, is_timed, utc_date
 from hexloom.operators.mobility import cell_devices, dwell_histogram, summarise_cells
 from hexloom.operators.pings import in_cells, tracked, with_cells
 from hexloom.operators.trajectories import visits
-from hexloom.runtime import concurrently, lookup_table
-from hexloom.sources.stored import AppendTable, SnapshotTable
+from hexloom.runtime import lookup_table
+from hexloom.sources.stored import AppendTable, SnapshotTable, fix_settings
+
+BUCKETS = 8
+DAYS_PER_PART = 7
 
 
 class ProfileStore:
@@ -25,14 +29,28 @@ class ProfileStore:
     not before that device's previous change of cell. So a delivery replays just the ends of its devices'
     trajectories, with and without the new pings, and books the difference in a ledger of signed visit counts per cell
     and duration. The cells with a booking are then recomputed from the ledger.
+
+    Pings are stored in parts by period and by one of ``buckets`` device buckets, and ledger and profile by cell bucket.
+    An update opens only the parts that hold the ends of its trajectories and the cells that it books.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.pings = AppendTable(spark, f"{path}/indexed_pings")
-        self.moves = AppendTable(spark, f"{path}/moves")
-        self.ledger = AppendTable(spark, f"{path}/ledger")
-        self.profile = SnapshotTable(spark, f"{path}/profile")
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        resolution: int = presets.RESOLUTION,
+        grid: str = "equal_area",
+        buckets: int = BUCKETS,
+        days_per_part: int = DAYS_PER_PART,
+    ):
+        fix_settings(spark, path, resolution=resolution, grid=grid, buckets=buckets, days_per_part=days_per_part)
+        self.spark, self.resolution, self.grid = spark, resolution, grid
+        by_device, by_cell = (f"pmod(xxhash64({key}), {buckets})" for key in ("device_id", "hex_id"))
+        period = f"least(greatest(timestamp_s, 0), {MAX_EPOCH_S}) DIV {days_per_part * DAY_S}"
+        self.pings = AppendTable(spark, f"{path}/indexed_pings", f"{period} * {buckets} + {by_device}")
+        self.days = AppendTable(spark, f"{path}/device_days", by_device)
+        self.ledger = AppendTable(spark, f"{path}/ledger", by_cell)
+        self.profile = SnapshotTable(spark, f"{path}/profile", by_cell)
 
     def apply(self, delivery: str, pings: DataFrame) -> None:
         self.append(delivery, pings)
@@ -40,7 +58,7 @@ class ProfileStore:
 
     def append(self, delivery: str, pings: DataFrame) -> None:
         """Store a delivery's located pings, once, without updating the profile."""
-        self.pings.append(delivery, with_cells(pings))
+        self.pings.append(delivery, with_cells(pings, self.resolution, self.grid))
 
     def catch_up(self) -> None:
         """Bring the profile up to date with every appended delivery."""
@@ -49,48 +67,44 @@ class ProfileStore:
             self._take_in(deliveries[done], earlier=deliveries[:done])
 
     def _take_in(self, delivery: str, earlier: list[str]) -> None:
-        delivered = self.pings.read(delivery)
-        concurrently(
-            self.spark,
-            [
-                lambda: self.moves.append(delivery, _spans_with_a_move(delivered)),
-                lambda: self.ledger.append(delivery, self._bookings(delivered, earlier)),
-            ],
-        )
+        self.days.append(delivery, _device_days(self.pings.read(delivery)))
+        self.ledger.append(delivery, self._bookings(delivery, earlier))
         ledger = self.ledger.read(delivery)
         if earlier:
-            ledger = ledger.unionByName(in_cells(self.ledger.read(*earlier), ledger.select("hex_id").distinct()))
+            booked = self.ledger.read(*earlier, parts=self.ledger.parts(delivery))
+            ledger = ledger.unionByName(in_cells(booked, ledger.select("hex_id").distinct()))
         self.profile.upsert(delivery, _profile_of(ledger), "hex_id")
 
-    def _bookings(self, delivered: DataFrame, earlier: list[str]) -> DataFrame:
+    def _bookings(self, delivery: str, earlier: list[str]) -> DataFrame:
         """The ``change`` in visits per cell and duration, and a row for each device that was seen in a cell."""
+        delivered = self.pings.read(delivery)
         replayed = delivered.selectExpr("*", "1 AS change")
         if earlier:
-            ends = self._trajectory_ends(delivered, earlier)
+            ends = self._trajectory_ends(delivery, earlier)
             replayed = replayed.unionByName(ends.selectExpr("*", "explode(array(1, -1)) AS change"))
         changes = visits(replayed, scope=["change"]).groupBy("hex_id", "duration_s").agg(*named(change="sum(change)"))
         return changes.where("change != 0").unionByName(cell_devices(delivered), allowMissingColumns=True)
 
-    def _trajectory_ends(self, delivered: DataFrame, earlier: list[str]) -> DataFrame:
+    def _trajectory_ends(self, delivery: str, earlier: list[str]) -> DataFrame:
         """The stored pings of each delivered device, from before the last move that precedes all its new pings."""
-        news = tracked(delivered).groupBy("device_id").agg(*named(first_new="min(timestamp_s)"))
-        settled = self.moves.read(*earlier).join(news, "device_id", "right")
-        starts = settled.groupBy("device_id").agg(*named(since="max(IF(until < first_new, since, 0))"))
-        stored = self.pings.read(*earlier).join(lookup_table(starts), "device_id")
-        return stored.where("timestamp_s >= since").drop("since")
+        news = self.days.read(delivery).groupBy("device_id").agg(*named(first_new="min(since)"))
+        known = self.days.read(*earlier, parts=self.days.parts(delivery))
+        start = named(start="max(IF(moved AND until < first_new, since, 0))")
+        starts = lookup_table(known.join(news, "device_id").groupBy("device_id").agg(*start))
+        needed = known.join(starts, "device_id").where("until >= start").withColumnRenamed("until", "timestamp_s")
+        parts = {part for (part,) in needed.selectExpr(self.pings.part_by).distinct().collect()}
+        stored = self.pings.read(*earlier, parts=parts).join(starts, "device_id")
+        return stored.where("timestamp_s >= start").drop("start")
 
 
-def _spans_with_a_move(pings: DataFrame) -> DataFrame:
-    """Per device and day with pings in several cells: a span that holds a change of cell, whatever comes later.
+def _device_days(pings: DataFrame) -> DataFrame:
+    """Per device and day: the span of its pings, and whether that holds a change of cell, whatever comes later.
 
-    A replay must not begin in a device's last second, where every ping counts, so spans of one second are left out.
+    A replay must not begin in a device's last second, where every ping counts, so a span of one second has no move.
     """
-    days = tracked(pings).groupBy("device_id", utc_date()).agg(
-        *named(
-            since="min(timestamp_s)", until="max(timestamp_s)", moved="min(xxhash64(hex_id)) < max(xxhash64(hex_id))"
-        )
-    )
-    return days.where("moved AND since < until").select("device_id", "since", "until")
+    moved = "min(xxhash64(hex_id)) < max(xxhash64(hex_id)) AND min(timestamp_s) < max(timestamp_s)"
+    days = tracked(pings).groupBy("device_id", utc_date().alias("day"))
+    return days.agg(*named(since="min(timestamp_s)", until="max(timestamp_s)", moved=moved)).drop("day")
 
 
 def _profile_of(ledger: DataFrame) -> DataFrame:
@@ -114,15 +128,17 @@ class DailyCounts:
         "last_delivery": "date",
     }
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, path: str, resolution: int = presets.RESOLUTION, grid: str = "equal_area"):
+        fix_settings(spark, path, resolution=resolution, grid=grid)
+        self.spark, self.resolution, self.grid = spark, resolution, grid
         self.table_path = f"{path}/counts"
         self.per_device = AppendTable(spark, f"{path}/per_device")
 
     def apply(self, delivery: str, pings: DataFrame) -> None:
         keys = ("ping_date", "hex_id")
         totals = named(ping_count="sum(ping_count)", late_pings="sum(late_pings)", last_delivery="max(last_delivery)")
-        each_ping = with_cells(pings.where(is_timed())).withColumn("ping_date", utc_date()).selectExpr(
+        placed = with_cells(pings.where(is_timed()), self.resolution, self.grid)
+        each_ping = placed.withColumn("ping_date", utc_date()).selectExpr(
             *keys,
             "device_id",
             "1L AS ping_count",

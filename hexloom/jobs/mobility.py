@@ -9,13 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hexloom import presets
 from hexloom.errors import InputError
+from hexloom.functions.sql import ident, named
+from hexloom.functions.validity import fails, is_located
 from hexloom.operators import sketches
+from hexloom.operators.lookup import Lookup
 from hexloom.operators.mobility import mobility_profile
-from hexloom.operators.pings import index_pings, join_cells, unlocated, with_cells, with_epoch_seconds
+from hexloom.operators.pings import cell_sightings, index_pings, join_cells, unlocated, with_cells, with_epoch_seconds
 from hexloom.operators.slices import Slices
-from hexloom.runtime import concurrently, lookup_table, pin_and_measure
+from hexloom.runtime import concurrently, lookup_table, new_workspace, pin, pin_and_measure
 from hexloom.sources import files
+from hexloom.sources.feeds import PingFeed
 from hexloom.sources.formats import csv_writer, read_csv_as, write_csv, write_parquet
+from hexloom.sources.stored import FIRST_LOAD, AppendTable
 from hexloom.sources.tables import read_table
 
 # Takes pings with a ``hex_id`` and the columns that isolate a batch; returns rows that keep those columns.
@@ -64,23 +69,27 @@ def profile_in_batches(
     output_path: str,
     batch_size: int = 50,
     aggregate: BatchAggregation = mobility_profile,
-    commits: int = 2,
+    instalments: int = 2,
     resume: bool = False,
     resolution: int = presets.RESOLUTION,
     grid: str = "equal_area",
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Sort the cells, cut them into batches of ``batch_size``, and aggregate each batch as if it were alone.
 
-    The batches are run and written as CSV in at most ``commits`` instalments, each a single Spark job over many
+    The batches are run and written as CSV in at most that many ``instalments``, each a single Spark job over many
     batches. The first replaces earlier output and the others are appended. With ``resume``, a run that was stopped
     keeps its finished instalments; that fails if the batches have changed since.
+
+    The raw pings are read once. Device, time, cell and the columns in ``keep`` are stored with a folder per instalment.
     """
-    if batch_size < 1 or commits < 1:
-        raise ValueError("batch_size and commits must be at least 1")
-    pings = with_cells(read_table(spark, "pings", pings_path), resolution, grid)
-    files.require_replaceable(spark, output_path, pings)
+    if batch_size < 1 or instalments < 1:
+        raise ValueError("batch_size and instalments must be at least 1")
+    raw = read_table(spark, "pings", pings_path)
+    files.require_replaceable(spark, output_path, raw)
+    pings = cell_sightings(raw, resolution, grid, keep)
     cells, size = pin_and_measure(pings.select("hex_id").distinct(), rows="count(*)", ids="bit_xor(xxhash64(hex_id))")
-    per_instalment = max(math.ceil(size["rows"] / (batch_size * commits)), 1) * batch_size
+    per_instalment = max(math.ceil(size["rows"] / (batch_size * instalments)), 1) * batch_size
     plan = {"cells": size["ids"], "batch_size": batch_size, "cells_per_instalment": per_instalment}
 
     progress_path, progress = f"{output_path}/_progress.json", {"plan": plan, "done": 0}
@@ -90,11 +99,13 @@ def profile_in_batches(
             raise InputError(f"can't resume {output_path}: its cells or batch sizes were different")
     files.write_json(spark, progress_path, progress)
 
-    numbered = lookup_table(Slices(cells, [], ["hex_id"], size["rows"]).numbered("row_no"))
+    numbered = Slices(cells, [], ["hex_id"], size["rows"]).numbered("row_no")
+    places = named(batch_no=f"row_no DIV {batch_size}", instalment=f"row_no DIV {per_instalment}")
+    batches = lookup_table(numbered.select("hex_id", *places).where(f"instalment >= {progress['done']}"))
+    waiting = AppendTable(spark, new_workspace(spark, "instalments"), part_by="instalment")
+    waiting.append(FIRST_LOAD, join_cells(pings, batches))
     for n in range(progress["done"], max(math.ceil(size["rows"] / per_instalment), 1)):
-        batches = numbered.where(f"row_no DIV {per_instalment} = {n}")
-        batched = join_cells(pings, batches.selectExpr("hex_id", f"row_no DIV {batch_size} AS batch_no"))
-        result = aggregate(batched, ["batch_no"])
+        result = aggregate(waiting.read(parts=[n]).drop("instalment"), ["batch_no"])
         writer = csv_writer(result.selectExpr("*", f"{n} AS instalment")).partitionBy("instalment")
         # A static overwrite replaces the whole table; a dynamic one only what a stop left of this instalment.
         writer.option("partitionOverwriteMode", "dynamic" if n else "static").csv(output_path, mode="overwrite")
@@ -103,6 +114,43 @@ def profile_in_batches(
     return read_csv_as(spark, [output_path], progress["columns"]).drop("instalment")
 
 
+def profile_feed(
+    spark: SparkSession,
+    feed_path: str,
+    output_path: str,
+    quarantine_path: str,
+    feed: PingFeed,
+    batch_column: str,
+    batch_size: int = 1,
+    batch_type: str = "string",
+    resolution: int = presets.RESOLUTION,
+    grid: str = "equal_area",
+) -> DataFrame:
+    """Profile a feed separately for each batch of values of ``batch_column``, and save the profiles as CSV.
+
+    The values are sorted and cut into batches of ``batch_size``, and a batch goes by its first value. Rows that aren't
+    located or have no value go to the quarantine as they are. Both outputs replace earlier ones.
+    """
+    if batch_size < 1:
+        raise ValueError("batch_size must be at least 1")
+    raw = feed.read(spark, feed_path, **{batch_column: batch_type})
+    pings = feed.as_pings(raw, batch=ident(batch_column), raw="struct(*)")
+    usable = is_located() & pings["batch"].isNotNull()
+    sightings, _ = concurrently(
+        spark,
+        [
+            lambda: cell_sightings(pings.where(usable), resolution, grid, keep=["batch"]),
+            lambda: write_parquet(pings.where(fails(usable)).select("raw.*"), quarantine_path),
+        ],
+    )
+    if batch_size > 1:
+        numbered = Slices(pin(sightings.select("batch").distinct()), [], ["batch"]).numbered("row_no")
+        first = f"min(batch) OVER (PARTITION BY row_no DIV {batch_size})"
+        sightings = Lookup(numbered.select(*named(key="batch", value=first))).add_to(sightings, first="batch")
+        sightings = sightings.drop("batch").withColumnRenamed("first", "batch")
+    return write_csv(mobility_profile(sightings, ["batch"]).withColumnRenamed("batch", batch_column), output_path)
+
+
 def save_daily_summaries(spark: SparkSession, pings_path: str, output_path: str) -> DataFrame:
     """Save one mergeable device summary per cell and day, from which reach over any period can be estimated."""
     return write_parquet(sketches.daily_summaries(with_cells(read_table(spark, "pings", pings_path))), output_path)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hexloom import presets
-from hexloom.functions.grid import each_offset, grid_cells, ring_offsets, with_axial
+from hexloom.functions.grid import each_offset, grid_cells, require_grid, ring_offsets, with_axial
 from hexloom.functions.sql import constant, named
 from hexloom.functions.validity import is_located
 from hexloom.operators.anchors import Anchor, with_anchor_distances
@@ -75,6 +75,7 @@ def ring_features(
 
     Every active cell sends its figures to the fixed number of cells around it, so no distances are compared.
     """
+    require_grid(cells, resolution)
     offsets = ring_offsets(steps)
     activity = (
         with_axial(profile)

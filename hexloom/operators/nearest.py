@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from hexloom import presets
 from hexloom.functions.geodesic import CHORD_SLACK, with_distance_km, with_position_km
-from hexloom.functions.grid import each_offset, edge_km, grid_cells, ring_offsets
+from hexloom.functions.grid import each_offset, edge_km, grid_cells, require_grid, ring_offsets
 from hexloom.functions.sql import array_of, literal, named
 from hexloom.functions.validity import is_located
 from hexloom.operators.anchors import blank_unlocated
@@ -115,6 +115,7 @@ def nearest_labelled(
     Ties go to the smaller id. Most cells find their neighbours among the cells within three steps, which are
     nearer than all others; only the rest need the search.
     """
+    require_grid(cells, resolution)
     cell = ("hex_id", "q", "r")
     targets = spread(grid_cells(cells.select("hex_id"), resolution), "hex_id")
     sites = grid_cells(labelled, resolution).selectExpr(

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from hexloom import presets
-from hexloom.functions.grid import grid_cells, ring_offsets
+from hexloom.functions.grid import grid_cells, require_grid, ring_offsets
 from hexloom.functions.sql import named
 from hexloom.runtime import pin, pin_and_measure, ship_with_tasks
 
@@ -36,6 +36,7 @@ def spread_labels(
     known = labelled.selectExpr("hex_id", "0 AS round_no", f"{presets.LABEL} AS cost")
     listed = known.unionByName(cells.select("hex_id"), allowMissingColumns=True)
     distinct = pin(listed.groupBy("hex_id").agg(*named(round_no="min(round_no)", cost="min(cost)")))
+    require_grid(distinct, resolution)
     active = grid_cells(distinct, resolution)
     settled, rings = [], 0
     while True:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hexloom import presets
-from hexloom.functions.grid import each_offset, grid_cells
+from hexloom.functions.grid import each_offset, grid_cells, require_grid
 from hexloom.functions.sql import named
 from hexloom.operators.mobility import cell_devices
 from hexloom.runtime import lookup_table, pin, pin_and_measure, ship_with_tasks
@@ -38,9 +38,9 @@ def busy_zones(pings: DataFrame, min_devices: int = 3, resolution: int = presets
 
 def connected_zones(cells: DataFrame, resolution: int = presets.RESOLUTION, tile: int = _FIRST_TILE) -> DataFrame:
     """Give each distinct grid cell a ``zone_id``: the smallest ``hex_id`` that a chain of touching cells leads to."""
-    cells, corner = pin_and_measure(
-        grid_cells(cells.select("hex_id"), resolution), q="coalesce(min(q), 0)", r="coalesce(min(r), 0)"
-    )
+    cells = pin(cells.select("hex_id"))
+    require_grid(cells, resolution)
+    cells, corner = pin_and_measure(grid_cells(cells, resolution), q="coalesce(min(q), 0)", r="coalesce(min(r), 0)")
     # With no negative coordinates, a large enough tile holds everything.
     cells = cells.selectExpr("hex_id", f"q - ({corner['q']}) AS q", f"r - ({corner['r']}) AS r")
     reaching = cells.select("*", each_offset(_FORWARD_NEIGHBOURS))

@@ -18,6 +18,7 @@ from hexloom.operators.features import listed_cells
 from hexloom.operators.joins import with_outcome
 from hexloom.operators.pings import delivery_delays, in_cells, index_pings, with_cells
 from hexloom.runtime import new_workspace
+from hexloom.sources.feeds import PingFeed
 from hexloom.sources.tables import Tables
 
 
@@ -66,6 +67,13 @@ def mobility_profile_batched_job(spark: SparkSession, data_dir: str) -> DataFram
     return profile.select("hex_id", "batch_no", "devices_count", "duration_s")
 
 
+def ping_feed_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile the worldwide feed, which has its own column names and text device ids, separately for each app."""
+    source, folder = Tables(spark, data_dir).path("world_pings"), new_workspace(spark, "feed-profile")
+    feed = PingFeed(device="ad_id", lat="latitude", lon="longitude", time="epoch_s", text_ids=True)
+    return jobs.profile_feed(spark, source, f"{folder}/profiles.csv", f"{folder}/quarantine", feed, "app")
+
+
 def multi_resolution_profile(
     spark: SparkSession, data_dir: str, resolutions: tuple[int, ...] = (6, 7, 8, 9)
 ) -> DataFrame:

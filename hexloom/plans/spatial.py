@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hexloom.functions.grid import grid_cells, with_outline
 from hexloom.jobs.addresses import save_city_distances
-from hexloom.jobs.features import census_places
+from hexloom.jobs.features import census_places, checked_cells
 from hexloom.operators import activity, nearest, zones
 from hexloom.operators.anchors import cell_distances, find_anchors
 from hexloom.operators.diagnostics import label_autocorrelation
@@ -49,7 +49,7 @@ def cost_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cell_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled or unlabelled cell with its centre and its hexagon as WKT, for drawing maps."""
-    cells = grid_cells(listed_cells(*Tables(spark, data_dir).open("train_cells", "test_cells")), RESOLUTION)
+    cells = grid_cells(checked_cells(Tables(spark, data_dir), RESOLUTION, "equal_area"), RESOLUTION)
     return with_outline(cells, RESOLUTION).drop("q", "r")
 
 

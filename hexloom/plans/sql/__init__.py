@@ -16,6 +16,7 @@ STATEMENTS = {
     "ping_delivery_delays": "delivery_delays",
     "mobility_profile_job": "mobility_profile",
     "mobility_profile_batched_job": "batched_profile",
+    "ping_feed_profile_job": "app_profiles",
     "multi_resolution_profile": "multi_resolution_profile",
     "mobility_profile_incremental": "profile_changes",
     "daily_cell_counts_backfill": "daily_cell_counts",
@@ -53,6 +54,7 @@ STATEMENTS = {
     "train_test_feature_shift": "train_test_feature_shift",
     "standardized_features": "standardized_features",
     "one_hot_features": "one_hot_features",
+    "out_of_fold_category_means": "category_means",
     "design_matrix": "design_matrix",
     "fold_assignment": "fold_assignment",
     "fold_preprocessing_stats": "fold_preprocessing_stats",

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hexloom.jobs.training import predict_cells
 from hexloom.operators.anchors import find_anchors
-from hexloom.plans.models import fit_and_save_ensemble
-from hexloom.presets import LABEL
+from hexloom.plans.models import fit_and_save_ensemble, tuned_ensemble
+from hexloom.presets import LABEL, RESOLUTION
 from hexloom.runtime import new_workspace
+from hexloom.sources.stored import FIRST_LOAD
 from hexloom.sources.tables import Tables
 from hexloom.streaming.addresses import AddressEnricher
 from hexloom.streaming.pings import HourlyCounter, PingIndexer, ProfileKeeper
+from hexloom.streaming.predictions import PredictionKeeper
 from hexloom.streaming.scoring import CellScorer
 from hexloom.streaming.trials import BestTrialKeeper
 
@@ -56,3 +61,23 @@ def stream_cell_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     scorer = CellScorer(spark, *_folders(spark), model_path, unlabelled.schema)
     at_once = predict_cells(scorer.model, unlabelled).withColumnRenamed(LABEL, "batch_cost")
     return scorer.replay(unlabelled, "hash(hex_id)").join(at_once, "hex_id", "left")
+
+
+def stream_prediction_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    stream_from: date = date(2023, 3, 27),
+    resolution: int = RESOLUTION,
+    grid: str = "h3",
+    cell_prefix: str = "h3_",
+) -> DataFrame:
+    """Fit on the pings delivered before ``stream_from``, stream the others, and compare first and final predictions."""
+    tables, is_first = Tables(spark, data_dir).with_cell_prefix(cell_prefix), F.col("delivered_on") < stream_from
+    keeper = PredictionKeeper(spark, *_folders(spark), resolution, grid)
+    keeper.create(tables, tables["pings"].where(is_first), tuned_ensemble(tables))
+    final, first = keeper.replay(tables["pings"].where(~is_first), _DELIVERY_DAY), keeper.read(as_of=FIRST_LOAD)
+    mobility = "struct(devices_count, duration_s)"
+    first = first.selectExpr("hex_id", f"{mobility} AS first", f"{LABEL} AS first_cost")
+    return final.join(first, "hex_id").selectExpr(
+        "hex_id", "devices_count", "duration_s", f"{mobility} != first AS changed", "first_cost", LABEL
+    )

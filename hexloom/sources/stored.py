@@ -4,47 +4,80 @@ Both kinds write a delivery's files to a new folder first and then name that fol
 replaced in one rename. A stop at any moment leaves the table as it was before or after the delivery, and a
 delivery that is already in the manifest is skipped. Nothing is deleted: folders that the manifest doesn't
 name can be expired by the storage's own retention rules. A table has one writer at a time.
+
+A table may be divided into parts by a SQL expression with few whole-number values, such as a hash bucket. Each part
+has its own subfolder, so a reader or a writer opens only the parts that it needs.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Collection, Mapping
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hexloom.errors import InputError
-from hexloom.runtime import pin
+from hexloom.functions.sql import named
+from hexloom.runtime import pin_and_measure
 from hexloom.sources import files
 
 # The name of the delivery that creates a table.
 FIRST_LOAD = "first-load"
 
+_PART = "part_no"
+
+
+def fix_settings(spark: SparkSession, path: str, **settings: Any) -> None:
+    """Record the settings that the tables under ``path`` are built with, and refuse to go on with different ones."""
+    recorded = files.read_json(spark, f"{path}/_settings.json", default=None)
+    if recorded is None:
+        files.write_json(spark, f"{path}/_settings.json", settings)
+    elif recorded != settings:
+        raise InputError(f"the tables in {path} were built with {recorded}, not with {settings}")
+
 
 class _StoredTable:
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, part_by: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.part_by = part_by
 
     def deliveries(self) -> list[str]:
         """The names of the committed deliveries, oldest first."""
         return list(self._manifest()["folders"])
 
-    def _commit(self, delivery: str, rows: DataFrame) -> None:
+    def parts(self, delivery: str) -> dict[int, str]:
+        """The folder of each part that a delivery has. An undivided table has the single part 0."""
+        folders = self._manifest()["folders"][delivery]
+        return {0: folders} if isinstance(folders, str) else {int(part): folder for part, folder in folders.items()}
+
+    def _commit(self, delivery: str, rows: DataFrame, carried: Mapping[int, str] | None = None) -> None:
         folders = self._manifest()["folders"]
         if delivery in folders:
             return
-        folders[delivery] = f"{len(folders):06d}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.path}/{folders[delivery]}")
+        folder = folders[delivery] = f"{len(folders):06d}-{uuid.uuid4().hex[:12]}"
+        if self.part_by:
+            divided = rows.select("*", *named(**{_PART: self.part_by})).hint("rebalance", _PART)
+            divided.write.partitionBy(_PART).parquet(f"{self.path}/{folder}")
+            written = files.names_matching(self.spark, f"{self.path}/{folder}/{_PART}=*")
+            folders[delivery] = {**(carried or {}), **{name.partition("=")[2]: f"{folder}/{name}" for name in written}}
+        else:
+            rows.write.parquet(f"{self.path}/{folder}")
         manifest = {"schema": rows.schema.jsonValue(), "folders": folders}
         files.write_json(self.spark, f"{self.path}/_manifest.json", manifest)
 
-    def _read(self, deliveries: list[str]) -> DataFrame:
+    def _read(self, deliveries: list[str], parts: Collection[int] | None) -> DataFrame:
         if not deliveries:
             raise InputError(f"no table has been stored at {self.path}")
-        manifest = self._manifest()
-        folders = [f"{self.path}/{manifest['folders'][delivery]}" for delivery in deliveries]
-        return self.spark.read.schema(StructType.fromJson(manifest["schema"])).parquet(*folders)
+        folders = [
+            f"{self.path}/{folder}"
+            for delivery in deliveries
+            for part, folder in self.parts(delivery).items()
+            if parts is None or part in parts
+        ]
+        return self.spark.read.schema(StructType.fromJson(self._manifest()["schema"])).parquet(*folders)
 
     def _manifest(self) -> dict:
         return files.read_json(self.spark, f"{self.path}/_manifest.json", default={"folders": {}})
@@ -57,9 +90,9 @@ class AppendTable(_StoredTable):
         """Add ``rows``, unless this delivery has already been committed."""
         self._commit(delivery, rows)
 
-    def read(self, *deliveries: str) -> DataFrame:
-        """The rows of these deliveries, or of all."""
-        return self._read(list(deliveries) or self.deliveries())
+    def read(self, *deliveries: str, parts: Collection[int] | None = None) -> DataFrame:
+        """The rows of these deliveries, or of all; with ``parts``, only of those parts."""
+        return self._read(list(deliveries) or self.deliveries(), parts)
 
 
 class SnapshotTable(_StoredTable):
@@ -70,13 +103,18 @@ class SnapshotTable(_StoredTable):
         self._commit(delivery, rows)
 
     def upsert(self, delivery: str, rows: DataFrame, key: str) -> None:
-        """Put ``rows`` in place of the stored rows with the same ``key``, which is never null."""
-        committed = self.deliveries()
-        if committed and delivery not in committed:
-            rows = pin(rows)
-            rows = self.read().join(rows.select(key), key, "left_anti").unionByName(rows)
-        self._commit(delivery, rows)
+        """Put ``rows`` in place of the stored rows with the same ``key``, which is never null and decides the part.
 
-    def read(self, as_of: str | None = None) -> DataFrame:
-        """The current version, or the one that the delivery ``as_of`` made."""
-        return self._read([as_of] if as_of else self.deliveries()[-1:])
+        Parts that get no row are neither read nor written; the new version shares their files with the old.
+        """
+        committed, untouched = self.deliveries(), {}
+        if committed and delivery not in committed:
+            rows, found = pin_and_measure(rows, parts=f"collect_set({self.part_by or 0})")
+            touched = found["parts"] if self.part_by else [0]
+            untouched = {part: folder for part, folder in self.parts(committed[-1]).items() if part not in touched}
+            rows = self.read(parts=touched).join(rows.select(key), key, "left_anti").unionByName(rows)
+        self._commit(delivery, rows, untouched)
+
+    def read(self, as_of: str | None = None, parts: Collection[int] | None = None) -> DataFrame:
+        """The current version, or the one that the delivery ``as_of`` made; with ``parts``, only those parts."""
+        return self._read([as_of] if as_of else self.deliveries()[-1:], parts)

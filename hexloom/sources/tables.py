@@ -12,12 +12,12 @@ from hexloom.functions.sql import literal_rows
 from hexloom.runtime import concurrently
 from hexloom.sources import files
 from hexloom.sources.formats import read_csv, write_csv
-from hexloom.sources.schemas import SCHEMAS
+from hexloom.sources.schemas import SCHEMAS, TableSchema
 
 
-def read_table(spark: SparkSession, table: str, path: str) -> DataFrame:
+def read_table(spark: SparkSession, table: str, path: str, schema: TableSchema | None = None) -> DataFrame:
     """Open the file or folder at ``path`` as the named table. It is CSV if it, or its parts, end in ``.csv``."""
-    schema = SCHEMAS[table]
+    schema = schema or SCHEMAS[table]
     if not files.exists(spark, path):
         raise InputError(f"table {table}: nothing found at {path}")
     if path.endswith(".csv") or (not path.endswith(".parquet") and files.holds_csv_parts(spark, path)):
@@ -60,6 +60,11 @@ class Tables:
         """Open and check several tables at once."""
         return concurrently(self.spark, (partial(self.__getitem__, table) for table in tables))
 
+    def with_cell_prefix(self, prefix: str) -> Tables:
+        """Inputs whose tables that are keyed by cell have a prefix, as when a folder holds them for several grids."""
+        keyed = {table: self.path(prefix + table) for table in ("train_cells", "test_cells", "addresses")}
+        return Tables(self.spark, self.folder, **{**self._paths, **keyed})
+
     def export_csv(self, folder: str, *tables: str) -> Tables:
         """Write CSV copies of some tables, and return inputs that read the copies in their place."""
         copies = {table: f"{folder}/{table}.csv" for table in tables}

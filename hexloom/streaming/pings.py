@@ -2,37 +2,66 @@
 
 from __future__ import annotations
 
+from abc import abstractmethod
+from collections.abc import Sequence
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from hexloom import presets
 from hexloom.functions.sql import named
-from hexloom.functions.validity import HOUR_S, fails, is_located, is_timed, utc_date
-from hexloom.jobs.incremental import ProfileStore, on_dates_of
+from hexloom.functions.validity import DAY_S, HOUR_S, fails, is_located, is_timed, utc_date
+from hexloom.jobs.incremental import BUCKETS, ProfileStore, on_dates_of
 from hexloom.operators.pings import index_pings, with_cells
 from hexloom.runtime import concurrently
 from hexloom.sources.schemas import SCHEMAS
-from hexloom.sources.stored import AppendTable
+from hexloom.sources.stored import AppendTable, fix_settings
 from hexloom.streaming.base import StreamJob, each_batch
 
 
-class PingIndexer(StreamJob):
+class PingJob(StreamJob):
+    """A job that places the arriving pings on a grid and hands each batch to ``apply``. Files may land in any order."""
+
+    schema = SCHEMAS["pings"].ddl
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        landing_path: str,
+        output_path: str,
+        resolution: int = presets.RESOLUTION,
+        grid: str = "equal_area",
+    ):
+        super().__init__(spark, landing_path, output_path)
+        fix_settings(spark, output_path, resolution=resolution, grid=grid)
+        self.resolution, self.grid = resolution, grid
+
+    @abstractmethod
+    def apply(self, delivery: str, pings: DataFrame) -> None:
+        """Take in one batch. Doing so again under the same name changes nothing."""
+
+    def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
+        return {"pings": each_batch(arrivals, self.apply)}
+
+
+class PingIndexer(PingJob):
     """Stores each report once, with its cell, however often and however late it is delivered.
 
     A watermark would forget old reports, and state without one would grow forever. So the stored table is the
     memory: each batch is checked against the stored reports of its own dates.
     """
 
-    schema = SCHEMAS["pings"].ddl
     REPORT = ("device_id", "lat", "lon", "ping_time")
 
-    def __init__(self, spark: SparkSession, landing_path: str, output_path: str):
-        super().__init__(spark, landing_path, output_path)
-        self.reports = AppendTable(spark, f"{output_path}/reports")
-        self.quarantine = AppendTable(spark, f"{output_path}/quarantine")
+    @cached_property
+    def reports(self) -> AppendTable:
+        return AppendTable(self.spark, f"{self.output_path}/reports")
 
-    def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"reports": each_batch(arrivals, self.apply)}
+    @cached_property
+    def quarantine(self) -> AppendTable:
+        return AppendTable(self.spark, f"{self.output_path}/quarantine")
 
     def apply(self, delivery: str, pings: DataFrame) -> None:
         usable = is_located() & is_timed()
@@ -46,78 +75,87 @@ class PingIndexer(StreamJob):
 
     def _new_reports(self, pings: DataFrame) -> DataFrame:
         dated = pings.select("device_id", "lat", "lon", "timestamp_s", utc_date().alias("ping_date"))
-        reports = index_pings(dated.distinct())
+        reports = index_pings(dated.distinct(), self.resolution, self.grid)
         if self.reports.deliveries():
-            known = on_dates_of(self.reports.read(), dated).alias("known")
-            same = F.expr(" AND ".join(f"new.{name} <=> known.{name}" for name in self.REPORT))
-            reports = reports.alias("new").join(known, same, "left_anti")
+            reports = _not_among(reports, on_dates_of(self.reports.read(), dated), self.REPORT)
         return reports.sortWithinPartitions("ping_date")
 
     def read(self) -> DataFrame:
         return self.reports.read().select(*self.REPORT, "hex_id")
 
 
-class HourlyCounter(StreamJob):
-    """Counts pings and exact distinct devices per clock hour and cell. Files must arrive in order of delivery day.
+class HourlyCounter(PingJob):
+    """Counts pings and exact distinct devices per clock hour and cell.
 
-    A ping is on time if it is delivered on its own UTC date or up to ``MAX_DELAY_DAYS`` later. All other pings go to
-    ``set_aside``. No on-time ping can then fall behind the watermark, so state for older hours is released without
-    losing any. Counts are emitted as they change, so the latest hours can be read at once.
+    A ping is on time if it is delivered on its own UTC date or up to ``MAX_DELAY_DAYS`` later, and is then counted
+    whenever its file lands. All other pings go to ``set_aside``. A watermark would drop the rows of a file that lands
+    late, so the stored ``sightings`` are the memory: a device is new to an hour and cell unless they already have it.
     """
 
-    schema = SCHEMAS["pings"].ddl
     MAX_DELAY_DAYS = 2
+    KEY = ("hour_start", "hex_id")
 
-    def __init__(self, spark: SparkSession, landing_path: str, output_path: str):
-        super().__init__(spark, landing_path, output_path)
-        self.updates = AppendTable(spark, f"{output_path}/updates")
-        self.set_aside = AppendTable(spark, f"{output_path}/set_aside")
+    @cached_property
+    def sightings(self) -> AppendTable:
+        return AppendTable(self.spark, f"{self.output_path}/sightings", f"unix_seconds(hour_start) DIV {DAY_S}")
 
-    def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
+    @cached_property
+    def updates(self) -> AppendTable:
+        return AppendTable(self.spark, f"{self.output_path}/updates")
+
+    @cached_property
+    def set_aside(self) -> AppendTable:
+        return AppendTable(self.spark, f"{self.output_path}/set_aside")
+
+    def apply(self, delivery: str, pings: DataFrame) -> None:
         on_time = is_located() & is_timed() & F.datediff("delivered_on", utc_date()).between(0, self.MAX_DELAY_DAYS)
-        pings = (
-            with_cells(arrivals.where(on_time))
-            .selectExpr(f"timestamp_seconds(timestamp_s - timestamp_s % {HOUR_S}) AS hour_start", "hex_id", "device_id")
-            .withWatermark("hour_start", f"{self.MAX_DELAY_DAYS + 1} days")
-        )
-        first_sightings = pings.dropDuplicates().selectExpr("*", "0L AS pings", "1L AS devices")
-        counts = (
-            first_sightings.union(pings.selectExpr("*", "1L", "0L"))
-            .groupBy("hour_start", "hex_id")
-            .agg(*named(ping_count="sum(pings)", devices_count="sum(devices)"))
+        concurrently(
+            self.spark,
+            [
+                lambda: self._count(delivery, pings.where(on_time)),
+                lambda: self.set_aside.append(delivery, pings.where(fails(on_time))),
+            ],
         )
-        return {
-            "counts": each_batch(counts, self._store_updates).outputMode("update"),
-            "set_aside": each_batch(arrivals.where(fails(on_time)), self.set_aside.append),
-        }
 
-    def _store_updates(self, delivery: str, counts: DataFrame) -> None:
-        if delivery in self.updates.deliveries():
-            # Spark commits a batch's state only as its rows are read, so a repeated batch must be read too.
-            counts.write.format("noop").mode("append").save()
-        self.updates.append(delivery, counts)
+    def _count(self, delivery: str, pings: DataFrame) -> None:
+        hour = named(hour_start=f"timestamp_seconds(timestamp_s - timestamp_s % {HOUR_S})")
+        per_device = with_cells(pings, self.resolution, self.grid).groupBy(*hour, "hex_id", "device_id")
+        self.sightings.append(delivery, per_device.agg(*named(pings="count(*)")))
+        seen = newcomers = self.sightings.read(delivery)
+        if earlier := [other for other in self.updates.deliveries() if other != delivery]:
+            known = self.sightings.read(*earlier, parts=self.sightings.parts(delivery))
+            newcomers = _not_among(seen, known, [*self.KEY, "device_id"])
+        added = seen.selectExpr(*self.KEY, "pings AS ping_count", "0L AS devices_count")
+        self.updates.append(delivery, self._totals(added.union(newcomers.selectExpr(*self.KEY, "0L", "1L"))))
+
+    def _totals(self, counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*self.KEY).agg(*named(ping_count="sum(ping_count)", devices_count="sum(devices_count)"))
 
     def read(self) -> DataFrame:
-        """Counts only grow, so the latest update of an hour and cell is its greatest."""
-        latest = named(ping_count="max(ping_count)", devices_count="max(devices_count)")
-        return self.updates.read().groupBy("hour_start", "hex_id").agg(*latest)
+        return self._totals(self.updates.read())
 
 
-class ProfileKeeper(StreamJob):
+class ProfileKeeper(PingJob):
     """Keeps the mobility profile equal to a full run over all pings so far.
 
     Visits span batches, and a ping of any age can split one, so trajectories are kept in a ``ProfileStore`` and not
     in per-device state, which a single busy device would outgrow.
     """
 
-    schema = SCHEMAS["pings"].ddl
+    buckets = BUCKETS
 
-    def __init__(self, spark: SparkSession, landing_path: str, output_path: str):
-        super().__init__(spark, landing_path, output_path)
-        self.store = ProfileStore(spark, output_path)
+    @cached_property
+    def store(self) -> ProfileStore:
+        return ProfileStore(self.spark, f"{self.output_path}/mobility", self.resolution, self.grid, self.buckets)
 
-    def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"profile": each_batch(arrivals, self.store.apply)}
+    def apply(self, delivery: str, pings: DataFrame) -> None:
+        self.store.apply(delivery, pings)
 
     def read(self) -> DataFrame:
         return self.store.profile.read()
+
+
+def _not_among(rows: DataFrame, known: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows that equal no known row in these columns, where null equals null."""
+    same = F.expr(" AND ".join(f"new.{name} <=> known.{name}" for name in columns))
+    return rows.alias("new").join(known.alias("known"), same, "left_anti")

@@ -1,10 +1,12 @@
 """What the batch jobs write, what they refuse, and how they go on after a stop."""
 
 import random
+from collections import Counter
 from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from hexloom import cli
 from hexloom.errors import InputError
@@ -84,6 +86,46 @@ def test_the_stored_profile_equals_a_full_run_however_late_pings_come(spark, tmp
     assert_same_rows(store.profile.read(), brute_force.profile([(*p[:2], brute_force.cell(*p[2])) for p in pings]))
 
 
+def test_a_delivery_of_one_device_reads_and_rewrites_only_its_own_parts(spark, tmp_path, monkeypatch):
+    def deliver(name, pings):
+        store.apply(name, table(spark, [(device, *centre(*at), second) for device, second, at in pings], PINGS))
+
+    def two_moves(device, day):
+        return [(device, START_S + day * 86_400 + n * (day + 1), (device + n % 2, 0)) for n in range(3)]
+
+    store = ProfileStore(spark, str(tmp_path), days_per_part=1)
+    history = [[ping for device in range(40) for ping in two_moves(device, day)] for day in range(10)]
+    for day, pings in enumerate(history):
+        deliver(f"day {day}", pings)
+    stored, opened, read = set(tmp_path.glob("*/*/part_no=*")), set(), DataFrameReader.parquet
+
+    def recorded(reader, *paths):
+        opened.update(map(Path, paths))
+        return read(reader, *paths)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", recorded)
+    deliver("one device", two_moves(7, 10))
+
+    parts_read = Counter(table_name for table_name, _ in {(path.parts[-3], path.name) for path in opened & stored})
+    assert parts_read <= Counter(indexed_pings=1, device_days=1, ledger=2, profile=2) and len(parts_read) == 4
+    before, after = (store.profile.parts(name) for name in ("day 9", "one device"))
+    assert len(before) == 8 and 1 <= len(after.items() - before.items()) <= 2
+    everything = [(*ping[:2], brute_force.cell(*ping[2])) for pings in [*history, two_moves(7, 10)] for ping in pings]
+    assert_same_rows(store.profile.read(), brute_force.profile(everything))
+
+
+def test_each_instalment_reads_only_its_own_files_and_never_the_raw_pings(spark, world, tmp_path):
+    inputs = []
+
+    def count_pings(pings, scope):
+        inputs.append({Path(file).parent.name for file in pings.inputFiles()})
+        return pings.groupBy(*scope).count()
+
+    counts = profile_in_batches(spark, f"{world}/pings.parquet", str(tmp_path), 2, count_pings, instalments=5)
+    assert inputs == [{f"part_no={n}"} for n in range(5)]
+    assert counts.selectExpr("sum(count)").first()[0] == len(expected_rows("index_pings_job", world))
+
+
 def test_a_backfill_rewrites_only_its_own_dates_and_can_be_repeated(spark, tmp_path):
     def load(*pings):
         rows = [(device, 0.0, 0.0, START_S + day * 86_400, date(2023, 3, on)) for device, day, on in pings]

@@ -5,10 +5,15 @@ import json
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
 from hexloom.errors import InputError
 from hexloom.jobs import end_to_end
-from hexloom.plans import models, sql, streams
+from hexloom.jobs.features import compute_features
+from hexloom.ml.regressors import Booster
+from hexloom.plans import models, sql, streams, tuning
+from hexloom.sources.tables import Tables
 from tests.helpers import assert_same_rows, data_dir, duckdb_over, expected_rows
 from tests.world import QUICK_PARAMETERS, build_world, write_tables
 
@@ -22,6 +27,36 @@ def rmse(a, b) -> float:
     return float(np.sqrt(np.mean((a - b) ** 2)))
 
 
+def assert_follows_districts(predicted: pd.DataFrame, features: pd.DataFrame) -> None:
+    """One prediction per unlabelled cell, near its district's mean label, beside that cell's own features."""
+    labelled, unlabelled = features[features.train], features[~features.train].sort_values("hex_id")
+    for column in set(predicted) & set(features) - {"cost_of_living"}:
+        assert list(predicted.sort_values("hex_id")[column].fillna(-1)) == list(unlabelled[column].fillna(-1))
+    place, labels = ["province", "county", "district"], labelled.cost_of_living
+    district_means = labelled.groupby(place).cost_of_living.mean().rename("typical").reset_index()
+    compared = predicted[["hex_id", "cost_of_living"]].merge(unlabelled[["hex_id", *place]]).merge(district_means)
+    assert predicted.cost_of_living.between(labels.min() - 0.2, labels.max() + 0.2).all()
+    assert compared.cost_of_living.corr(compared.typical) > 0.8
+    assert rmse(compared.cost_of_living, compared.typical) < 0.6 * labels.std(ddof=0)
+
+
+@pytest.fixture(scope="module", autouse=True)
+def fit_each_booster_once():
+    """Several queries fit the same booster to the same rows, so the tests share those fits."""
+    fit, fitted = Booster._fit, {}
+
+    def fit_or_reuse(booster, rows):
+        inputs = rows.select(F.xxhash64(vector_to_array("features", "float32"), "label").alias("row"))
+        key = (booster.model, booster.seed, *booster.settings.items(), inputs.selectExpr("bit_xor(row)").first())
+        if key not in fitted:
+            fitted[key] = fit(booster, rows)
+        return fitted[key].copy().setPredictionCol(booster.prediction_col)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Booster, "_fit", fit_or_reuse)
+        yield
+
+
 @pytest.fixture(scope="module")
 def shared():
     return feature_table(data_dir("sf0.01"))
@@ -44,9 +79,9 @@ def test_a_booster_beats_the_mean_on_every_fifth_cell(spark, shared, label_devia
 
 
 def test_errors_fall_as_trees_are_added(spark, label_deviation):
-    curve = models.booster_learning_curve(spark, data_dir("sf0.01"), trees=20).toPandas()
-    assert list(curve.trees) == list(range(1, 21))
-    assert curve.fit_rmse.is_monotonic_decreasing
+    curve = models.booster_learning_curve(spark, data_dir("sf0.01")).toPandas()
+    assert list(curve.trees) == list(range(1, 101))
+    assert curve.fit_rmse.is_monotonic_decreasing and curve.fit_rmse[99] < curve.fit_rmse[9] < curve.fit_rmse[0]
     assert curve.held_out_rmse.iloc[-1] < min(curve.held_out_rmse.iloc[0], 0.75 * label_deviation)
 
 
@@ -58,14 +93,38 @@ def test_the_model_leans_on_census_and_mobility(spark):
     np.testing.assert_allclose(report.shuffled_rmse - report.base_rmse, report.importance)
 
 
-def test_predictions_follow_the_labels_of_their_district(spark, shared, label_deviation):
-    predicted = models.train_predict_job(spark, data_dir("sf0.01")).toPandas()
-    place = ["province", "county", "district"]
-    assert sorted(predicted.hex_id) == list(shared[~shared.train].hex_id)
-    district_means = shared[shared.train].groupby(place).cost_of_living.mean().rename("typical").reset_index()
-    compared = predicted.merge(shared[~shared.train][["hex_id", *place]]).merge(district_means)
-    assert compared.cost_of_living.corr(compared.typical) > 0.8
-    assert rmse(compared.cost_of_living, compared.typical) < 0.6 * label_deviation
+@pytest.mark.parametrize("query", [models.train_predict_job, models.raw_to_submission_job, streams.stream_cell_scoring])
+def test_predictions_follow_the_labels_of_their_district(spark, shared, query):
+    assert_follows_districts(query(spark, data_dir("sf0.01")).toPandas(), shared)
+
+
+def test_refreshed_h3_predictions_move_only_with_their_features(spark):
+    refreshed = streams.stream_prediction_refresh(spark, data_dir("sf0.01")).toPandas()
+    features = compute_features(Tables(spark, data_dir("sf0.01")).with_cell_prefix("h3_"), grid="h3").toPandas()
+    assert_follows_districts(refreshed, features)
+    assert_follows_districts(refreshed.assign(cost_of_living=refreshed.first_cost), features)
+    assert set(refreshed[refreshed.first_cost != refreshed.cost_of_living].changed) == {True}
+
+
+def test_the_ensemble_and_each_member_beat_the_mean_on_unseen_land(spark, label_deviation):
+    predicted = models.ensemble_out_of_fold_predictions(spark, data_dir("sf0.01")).toPandas()
+    members = predicted[["xgb_prediction", "lgbm_prediction", "cat_prediction"]]
+    assert rmse(predicted.label, predicted.prediction) <= 0.85 * label_deviation
+    assert all(rmse(predicted.label, member) <= 0.9 * label_deviation for _, member in members.items())
+    assert len(members.T.drop_duplicates()) == 3
+    means = models.ensemble_cv_report(spark, data_dir("sf0.01")).where("fold = -1").first()
+    assert means.score > means.baseline_score and means.score >= -0.85 * label_deviation
+
+
+def test_the_saved_ensemble_fits_the_labelled_cells(spark, label_deviation):
+    scored = models.saved_model_scoring(spark, data_dir("sf0.01")).toPandas().dropna()
+    assert rmse(scored.label, scored.prediction) <= 0.75 * label_deviation
+
+
+def test_the_best_trial_of_a_new_study_beats_the_mean(spark, label_deviation):
+    trials = tuning.tune_model_job(spark, data_dir("sf0.01")).toPandas()
+    assert sorted(trials.trial) == [0, 1, 2] and trials.params.is_unique
+    assert -0.95 * label_deviation < trials[trials.is_best].score.item() == trials.score.max() <= 0
 
 
 def test_ridge_scores_equal_the_normal_equations(spark, world, odd):

@@ -3,13 +3,20 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from hexloom.errors import InputError
+from hexloom.jobs.training import predict_cells
+from hexloom.ml.regressors import Booster, Ridge
+from hexloom.ml.validation import fit_model
 from hexloom.operators.anchors import find_anchors
+from hexloom.plans.sql import statement_for
 from hexloom.sources.tables import Tables
+from hexloom.streaming import scoring
 from hexloom.streaming.addresses import AddressEnricher
 from hexloom.streaming.pings import HourlyCounter, PingIndexer, ProfileKeeper
+from hexloom.streaming.predictions import PredictionKeeper
+from hexloom.streaming.scoring import CellScorer
 from hexloom.streaming.trials import BestTrialKeeper
-from tests.helpers import assert_same_rows, expected_rows
+from tests.helpers import assert_same_rows, duckdb_over, expected_rows
+from tests.world import QUICK_PARAMETERS
 
 
 @pytest.fixture
@@ -52,9 +59,42 @@ def test_hourly_counts_survive_a_restart_and_every_ping_is_counted_or_set_aside(
     assert job.set_aside.read().count() == pings.count() - sum(row[2] for row in expected)
 
 
-def test_hourly_counts_refuse_to_lose_rows_silently(spark, world, folders):
-    with pytest.raises(InputError, match="out of order"):
-        HourlyCounter(spark, *folders).replay(Tables(spark, world)["pings"], "-unix_date(delivered_on)")
+def test_a_live_hourly_count_takes_in_a_file_that_lands_weeks_late(spark, world, folders):
+    pings, job = Tables(spark, world)["pings"], HourlyCounter(spark, *folders)
+    pings.where("delivered_on >= DATE '2023-03-16'").write.parquet(job.landing_path)
+    (query,) = job.start(interval="1 second")
+    try:
+        query.processAllAvailable()
+        pings.where("delivered_on < DATE '2023-03-16'").write.parquet(job.landing_path, mode="append")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    expected = expected_rows("stream_hourly_cell_devices", world)
+    assert_same_rows(job.read(), expected)
+    assert job.set_aside.read().count() + sum(row[2] for row in expected) == pings.count()
+
+
+def test_scoring_stopped_within_a_batch_neither_loses_nor_repeats_a_cell(spark, folders, tmp_path, monkeypatch):
+    cells = spark.range(0, 60, 1, 4).selectExpr("string(id) hex_id", "id % 7 / 7 cost_of_living", "string(id % 7) kind")
+    fit_model(cells, Booster("xgb", QUICK_PARAMETERS["xgb"]["params"])).save(f"{tmp_path}/model")
+    job = CellScorer(spark, *folders, f"{tmp_path}/model", cells.schema)
+    cells.write.parquet(job.landing_path)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        stop = "assert_true(hex_id != '59', 'stopped') IS NULL"
+        patch.setattr(scoring, "predict_cells", lambda model, rows: predict_cells(model, rows).where(stop))
+        job.catch_up(files_per_batch=2)
+    job.catch_up(files_per_batch=2)
+    assert_same_rows(job.read(), predict_cells(job.model, cells))
+
+
+def test_a_stop_between_predictions_and_features_leaves_no_prediction_stale(spark, world, folders):
+    tables, early = Tables(spark, world), "delivered_on < DATE '2023-03-14'"
+    PredictionKeeper(spark, *folders).create(tables, tables["pings"].where(early), Ridge())
+    later, first = tables["pings"].where(f"NOT {early}"), "delivered_on > DATE '2023-03-22'"
+    job = run_with_a_stop(lambda: PredictionKeeper(spark, *folders), later, first, lambda j: j.predictions)
+    expected = duckdb_over(world).sql(statement_for("feature_table_job"))
+    assert_same_rows(job.features.read().select(expected.columns), expected.fetchall())
+    assert_same_rows(job.predictions.read(), predict_cells(job.model, job.features.read().where("NOT train")))
 
 
 def test_the_profile_is_exact_even_if_the_past_arrives_last(spark, world, folders, small_slices):

@@ -31,6 +31,11 @@ QUICK_PARAMETERS = {
 _CENSUS_COLUMNS = """province county district county_seat population pop_density_km2
     internet_y internet_n computer_y fridge_y fridge_n computer_n poor_n poor_y""".split()
 
+_FEED_TYPES = dict(
+    device_no="bigint", ad_id="string", app="string", latitude="double", longitude="double", epoch_s="bigint",
+    delivered_on="date",
+)
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "double": pa.float64(),
@@ -44,7 +49,7 @@ _ARROW_TYPES = {
 def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
     folder.mkdir(exist_ok=True)
     for name, rows in tables.items():
-        types = SCHEMAS[name].types
+        types = _FEED_TYPES if name == "world_pings" else SCHEMAS[name.removeprefix("h3_")].types
         schema = pa.schema({c: _ARROW_TYPES[types[c]] for c in (_CENSUS_COLUMNS if name == "census" else types)})
         table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
         pq.write_table(table, folder / f"{name}.parquet")
@@ -71,8 +76,10 @@ def build_world(seed: int = 7) -> dict[str, list[tuple]]:
     gazetteer += [("Twin b", -2.9, -79.0, 1), ("Twin a", -2.9, -79.0, 1), ("Nowhere", 95.0, 0.0, 0)]
     gazetteer += [(f"Place {n}", rng.uniform(-4, 1), rng.uniform(-81, -77), n % 3) for n in range(150)]
     prices = ["1.5", "2", "-0.25", "300.10", "7", "-", None]
+    pings = _pings(rng, cells)
     return {
-        "pings": _pings(rng, cells),
+        "pings": pings,
+        "world_pings": _feed(random.Random(seed), pings),
         "train_cells": labelled,
         "test_cells": [(hex_id, rng.choice([None, None, "", "0.25", "1e3", "0.5\n"])) for hex_id in unlabelled],
         "addresses": addresses + addresses[:5] + [_address(rng, "g8:5:5", 0.03, 0.06)],
@@ -108,6 +115,12 @@ def _pings(rng: random.Random, cells: list[tuple[int, int]]) -> list[tuple]:
     return pings + [(3, -2.9, -79.0, second, day) for second in (None, -1, 0, 4_000_000_000, 2**63 - 1, -(2**63))]
 
 
+def _feed(rng: random.Random, pings: list[tuple]) -> list[tuple]:
+    ids = ["7", "007", "A", "a", *AWKWARD_TEXTS]
+    apps = [None, *["maps"] * 40, "Maps", *AWKWARD_TEXTS]
+    return [(0, device and ids[device % len(ids)], rng.choice(apps), *rest) for device, *rest in pings]
+
+
 _COUNTIES = ["Cuenca", "Mejía", "Rumiñahui", "Santa Rosa"]
 _DISTRICTS = ["Baños", "Eloy Alfaro", "San Miguel De Ibarra", "Riobamba", "Puerto Viejo Alto", "Guayaquil", "Quito", ""]
 
