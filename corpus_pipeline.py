@@ -14,9 +14,10 @@ from hexloom.llm.line_dedup import without_repeated_lines
 from hexloom.llm.packing import pack_documents
 from hexloom.llm.quality_rules import drop_low_quality, learn_quality_rules
 from hexloom.llm.queries import BYTE_TOKENIZER, read
-from hexloom.llm.staging import release_shuffles, store
+from hexloom.llm.staging import release_shuffles
 from hexloom.llm.tokenizing import WordTokenizer, tokenizer_file
 from hexloom.llm.toxicity import drop_toxic, learn_toxicity
+from hexloom.runtime import store
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,9 +18,10 @@ from tokenizers.decoders import ByteLevel
 from hexloom.functions.sql import ident, named
 from hexloom.llm.batches import SLICE_BYTES, batch_slices, chained, lengths, offsets_of, owners, raw_bytes
 from hexloom.llm.documents import KEY_TYPE, keyed_texts
-from hexloom.llm.staging import release_shuffles, share, store
+from hexloom.llm.staging import release_shuffles, share
 from hexloom.llm.tokenizing import WordTokenizer
 from hexloom.llm.word_table import FREQUENT_BYTES, Splitter, WordTable, distinct_words, ranks
+from hexloom.runtime import store
 
 
 def encode(docs: DataFrame, tokenizer: WordTokenizer, frequent_bytes: int = FREQUENT_BYTES) -> DataFrame:
@@ -89,7 +90,8 @@ def _fill(frequent: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
     """Expand outlines to ids: by rank for frequent words, and by position for rare ones."""
     decompressor, frequent_ids = zstandard.ZstdDecompressor(), frequent.value["ids"]
     for batch in batch_slices(batches, "outline", SLICE_BYTES // 4):
-        planes = [np.frombuffer(decompressor.decompress(o), np.uint8).reshape(4, -1) for o in batch["outline"].to_pylist()]
+        outlines = map(decompressor.decompress, batch["outline"].to_pylist())
+        planes = [np.frombuffer(outline, np.uint8).reshape(4, -1) for outline in outlines]
         offsets = offsets_of([plane.shape[1] for plane in planes])
         rows = np.hstack(planes).T.flatten().view(np.int32)
         rare = batch["rare"].flatten()

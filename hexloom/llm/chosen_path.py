@@ -20,8 +20,8 @@ from hexloom.functions.sql import literal, named
 from hexloom.llm.batches import matrix, offsets_of, owners, scrambled
 from hexloom.llm.components import EDGES, local_roots
 from hexloom.llm.salting import with_group_totals
-from hexloom.llm.staging import store_and_measure
 from hexloom.llm.tiles import Tile, map_tiles, tiled
+from hexloom.runtime import store_and_measure
 
 TOKENS = 128
 
@@ -39,7 +39,7 @@ _MEAN_SIMILARITY = "({}) / {}".format(
     _PROBE_PAIRS * TOKENS,
 )
 
-_FACTORS, _SHIFTS = scrambled(np.arange(2 * TOKENS, dtype=np.uint64)).astype(np.uint32).reshape(2, TOKENS) | np.uint32(1)
+_FACTORS, _SHIFTS = scrambled(np.arange(2 * TOKENS, dtype=np.uint64)).astype(np.uint32).reshape(2, TOKENS) | 1
 _ELEMENTS_AT_ONCE = 512
 
 
@@ -87,7 +87,7 @@ class ChosenPaths:
         return reduce(DataFrame.union, edges)
 
     def recall_after(self, depths: Sequence[int]) -> float:
-        """The chance that runs of these depths find a pair at the threshold, even if it lies in their deepest buckets."""
+        """The chance that runs of these depths find a pair at the threshold, even in their deepest buckets."""
         agreement = np.arange(TOKENS + 1) / TOKENS
         extra, children = math.modf(1 / self.threshold)
         together = [np.ones(TOKENS + 1)]
@@ -107,10 +107,9 @@ class ChosenPaths:
             depths.update({run: depths[run] + LEVELS_PER_SHUFFLE for run in splitting})
             children = frontier.mapInArrow(partial(_descend, 1 / self.threshold), "node bigint, run int, path bigint")
             # Many paths lead to the same few sets. Naming a bucket after its members lets it be compared only once.
-            members, sizes = store_and_measure(
-                with_group_totals(children, "path", "node", "size > 1", size="count(*)", bucket="bit_xor(xxhash64(node))"),
-                largest="coalesce(max(size), 0)",
-            )
+            totals = {"size": "count(*)", "bucket": "bit_xor(xxhash64(node))"}
+            members = with_group_totals(children, "path", "node", "size > 1", **totals)
+            members, sizes = store_and_measure(members, largest="coalesce(max(size), 0)")
             small.append(members.where(f"size <= {self.bucket_limit}").select("node", "bucket"))
             if sizes["largest"] <= self.bucket_limit:
                 break

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from hexloom.functions.sql import named
 from hexloom.llm.salting import SALTS_SEEN, join_salted, salted
-from hexloom.llm.staging import store_and_measure
+from hexloom.runtime import store_and_measure
 
 EDGES = "node bigint, root bigint"
 EDGES_PER_TASK = 250_000
@@ -28,7 +28,7 @@ def components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFr
     while True:
         forest, size = store_and_measure(contracted, edges="count(*)")
         forest = salted(forest, "node")
-        ends = forest.selectExpr("inline(array(struct(node, root, int(NULL) AS salt), struct(root AS node, root, salt)))")
+        ends = forest.selectExpr("inline(array(struct(node, root, NULL AS salt), struct(root AS node, root, salt)))")
         offers = ends.groupBy("node").agg(*named(least="min(root)", greatest="max(root)", salts=SALTS_SEEN))
         unsettled, found = store_and_measure(
             offers.where("least < greatest").selectExpr("node AS root", "least", "salts"), nodes="count(*)"

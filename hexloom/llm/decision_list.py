@@ -40,8 +40,8 @@ class DecisionList:
     def learn(cls, features: pd.DataFrame, target: pd.Series, min_support: int = 2, seed: int = 0) -> DecisionList:
         """Rules for the rows where ``target`` is true.
 
-        Each rule is grown on two thirds of the rows that no earlier rule covers, and pruned on the other third. The list
-        ends with the first rule that covers fewer than ``min_support`` targets, or is mostly wrong on that third.
+        Each rule is grown on two thirds of the rows that no earlier rule covers, and pruned on the other third. The
+        list ends with the first rule that covers fewer than ``min_support`` targets, or is mostly wrong on that third.
         """
         random, rules = np.random.default_rng(seed), []
         while target.sum() >= min_support:

@@ -21,14 +21,14 @@ from hexloom.llm.binary_codes import MIN_BITS, BinaryCoder
 from hexloom.llm.documents import KEY_TYPE, key_of
 from hexloom.llm.linking import LINKS, classify, distinct_nodes, summarize_links
 from hexloom.llm.salting import with_group_totals
-from hexloom.llm.staging import store, store_and_measure
 from hexloom.llm.tiles import TILE, Tile, map_tiles, tiled
+from hexloom.runtime import store, store_and_measure
 
 BUCKET_VECTORS = 512
 BLOCK_VECTORS = 1024
 
 _CODED = pa.schema(
-    {"fingerprint": pa.binary(), "vector": pa.list_(pa.float64()), "code": pa.binary(), "factors": pa.list_(pa.float32())}
+    dict(fingerprint=pa.binary(), vector=pa.list_(pa.float64()), code=pa.binary(), factors=pa.list_(pa.float32()))
 )
 _BAND_BYTES = 2 * MIN_BITS // 8
 _COMPONENTS_AT_ONCE = 256 << 10

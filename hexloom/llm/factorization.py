@@ -34,7 +34,7 @@ class SparseRows(NamedTuple):
 
 @dataclass(frozen=True)
 class Training:
-    """Settings of the mini-batch gradient descent. Penalties are those of the summed loss, so they fade as rows grow."""
+    """Settings of the gradient descent. Penalties are those of the summed loss, so they fade as rows grow."""
 
     factors: int = 8
     steps: int = 1500
@@ -53,7 +53,7 @@ class FactorizationMachine:
 
     @classmethod
     def fit(
-        cls, rows: SparseRows, labels: np.ndarray, prior: np.ndarray, spread: np.ndarray, training: Training = Training()
+        cls, rows: SparseRows, labels: np.ndarray, prior: np.ndarray, spread: np.ndarray, training: Training
     ) -> FactorizationMachine:
         """Minimize the logistic loss with Adam. A weight is expected within about ``spread`` of its ``prior``."""
         random, width = np.random.default_rng(training.seed), len(prior)
@@ -72,7 +72,8 @@ class FactorizationMachine:
                 x.T @ (errors[:, None] * sums)
                 + (training.factor_penalty / len(labels) - errors @ squares)[:, None] * factors,
             )
-            rate = training.learning_rate * (1 - (step - 1) / training.steps) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
+            rate = training.learning_rate * (1 - (step - 1) / training.steps)
+            rate *= (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
             for values, gradient, (mean, square) in zip(parameters, gradients, moments):
                 mean += 0.1 * (gradient - mean)
                 square += 0.001 * (gradient * gradient - square)
@@ -80,7 +81,8 @@ class FactorizationMachine:
         return cls(bias.item(), weights, factors)
 
     def probabilities(self, rows: SparseRows) -> np.ndarray:
-        own = rows.values * self.weights[rows.columns] - rows.values**2 * (self.factors**2).sum(axis=1)[rows.columns] / 2
+        self_pairs = rows.values**2 * (self.factors**2).sum(axis=1)[rows.columns] / 2
+        own = rows.values * self.weights[rows.columns] - self_pairs
         logits = self.bias + segment_sums(own, rows.offsets)
         for factor in self.factors.T:
             logits += segment_sums(rows.values * factor[rows.columns], rows.offsets) ** 2 / 2

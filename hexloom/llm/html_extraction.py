@@ -93,7 +93,7 @@ def content_of(html: str, weights: Weights = Weights()) -> str:
 
 
 def _smoothness(page: Page, weights: Weights) -> Iterator[tuple[int, int, float]]:
-    """Edges to the previous block, weaker the further it is in the tree, and to the previous sibling of the same kind."""
+    """Edges to the previous block, weaker the further it is in the tree, and to the previous sibling of its kind."""
     latest: dict[Element, int] = {}
     for number, block in enumerate(page.blocks):
         if number:

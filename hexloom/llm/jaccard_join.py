@@ -19,8 +19,9 @@ from hexloom.llm.components import components
 from hexloom.llm.documents import DOCUMENT_KEY, KEY_TYPE, keyed_texts
 from hexloom.llm.linking import LINKS, classify, distinct_nodes, summarize_links
 from hexloom.llm.salting import with_group_totals
-from hexloom.llm.staging import release_shuffles, store
+from hexloom.llm.staging import release_shuffles
 from hexloom.llm.tiles import Tile, map_tiles, tiled
+from hexloom.runtime import store
 
 SHINGLE_WORDS = 5
 

@@ -43,6 +43,7 @@ def _deduplicate(docs: DataFrame, window: int) -> DataFrame:
     if window < 1:
         raise ValueError("window must be at least 1")
     rows = docs.select(*named(key=DOCUMENT_KEY, text=TEXT, rest="struct(* EXCEPT (text))"))
+    span = f"struct(filled[a] AS first, filled[b + {window - 1}] AS last)"
     steps = [
         *_LINES,
         {"repeats": f"array_except({_window_numbers(window)}, coalesce(firsts, array()))"},
@@ -50,7 +51,7 @@ def _deduplicate(docs: DataFrame, window: int) -> DataFrame:
             "opening": f"filter(repeats, (w, n) -> n = 0 OR w - get(repeats, n - 1) > {window})",
             "closing": f"filter(repeats, (w, n) -> coalesce(get(repeats, n + 1) - w > {window}, true))",
         },
-        {"spans": f"zip_with(opening, closing, (a, b) -> struct(filled[a] AS first, filled[b + {window - 1}] AS last))"},
+        {"spans": f"zip_with(opening, closing, (a, b) -> {span})"},
         {
             "remaining": """flatten(zip_with(
                 array_prepend(transform(spans, span -> span.last + 1), 0),

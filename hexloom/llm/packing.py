@@ -15,15 +15,15 @@ from pyspark.sql import functions as F
 
 from hexloom.functions.sql import named
 from hexloom.llm.documents import TEXT
-from hexloom.llm.staging import store_and_measure
 from hexloom.llm.tokenizing import WordTokenizer, token_length
-from hexloom.runtime import spread
+from hexloom.runtime import spread, store_and_measure
 
 CAPACITY = 2048
 SHARD_CHUNKS = 2048
 
 _CHUNKS = "doc_id bigint, chunk int, token_start bigint, n_tokens int, source string, cluster string"
-_LONGEST_FIRST = [("n_tokens", "descending"), *((name, "ascending") for name in ("doc_id", "chunk", "source", "cluster"))]
+_TIE_BREAKERS = ("doc_id", "chunk", "source", "cluster")
+_LONGEST_FIRST = [("n_tokens", "descending"), *((name, "ascending") for name in _TIE_BREAKERS)]
 
 
 def pack_documents(
@@ -43,14 +43,14 @@ def pack(
     """Place documents, given as ``doc_id``, ``n_tokens``, ``source`` and ``cluster``, in bins of ``capacity`` tokens.
 
     Only a document longer than a bin is cut, into full chunks and a remainder. The result has a row per ``chunk``, with
-    its ``token_start`` in the document, its ``n_tokens``, its ``bin_id`` and its ``bin_offset``. No bin holds two chunks
-    of one duplicate cluster, or more than ``per_source`` of one source; None lifts that limit.
+    its ``token_start`` in the document, its ``n_tokens``, its ``bin_id`` and its ``bin_offset``. No bin holds two
+    chunks of one duplicate cluster, or more than ``per_source`` of one source; None lifts that limit.
 
-    Chunks are dealt by hash into shards of about ``shard_chunks``, which spreads even the largest source or cluster, and
-    each shard is packed longest first, with ties by id. The result doesn't depend on the input's partitioning.
+    Chunks are dealt by hash into shards of about ``shard_chunks``, which spreads even the largest source or cluster,
+    and each shard is packed longest first, with ties by id. The result doesn't depend on the input's partitioning.
 
-    A null source or cluster conflicts with nothing. A null or negative length is 0, and such a document is still placed.
-    Repeated rows are each placed.
+    A null source or cluster conflicts with nothing. A null or negative length is 0, and such a document is still
+    placed. Repeated rows are each placed.
     """
     if capacity < 1 or shard_chunks < 1 or (per_source is not None and per_source < 1):
         raise ValueError("capacity, per_source and shard_chunks must be positive")
@@ -106,7 +106,7 @@ class _Bin:
 def best_fit(
     chunks: Iterable[tuple[int, int | None, int | None]], capacity: int, per_source: int | None
 ) -> Iterator[tuple[int, int]]:
-    """For each (size, source number, cluster number): the number of the tightest compatible bin, and the offset in it."""
+    """For each (size, source number, cluster number): the tightest compatible bin, and the offset in it."""
     bins: list[_Bin] = []
     by_room: list[tuple[int, int]] = []
     taken: Counter[tuple[int, int | None]] = Counter()

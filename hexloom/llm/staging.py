@@ -1,4 +1,4 @@
-"""Handing results on: tables through the shared folder, and small objects through a broadcast."""
+"""Between the steps of a job: freeing shuffle files, and handing objects to the executors."""
 
 from __future__ import annotations
 
@@ -6,23 +6,7 @@ import pickle
 from typing import Any
 
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import DataFrame, Observation, SparkSession
-
-from hexloom.functions.sql import named
-from hexloom.runtime import new_workspace
-
-
-def store(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into a Parquet table, which is a fraction of a checkpoint's size and is read by column."""
-    path = new_workspace(df.sparkSession, "stage")
-    df.write.parquet(path, compression="zstd")
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def store_and_measure(df: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Store ``df`` and evaluate SQL aggregates over all its rows in the same pass."""
-    observation = Observation()
-    return store(df.observe(observation, *named(**aggregates))), observation.get
+from pyspark.sql import SparkSession
 
 
 def release_shuffles(spark: SparkSession) -> None:

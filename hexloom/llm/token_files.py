@@ -28,9 +28,9 @@ from pyspark.sql import functions as F
 from hexloom.errors import InputError
 from hexloom.llm.batches import SLICE_BYTES, batch_slices, lengths, lists, offsets_of, spans
 from hexloom.llm.documents import keyed_texts
-from hexloom.llm.staging import share, store
+from hexloom.llm.staging import share
 from hexloom.llm.tokenizing import WordTokenizer
-from hexloom.runtime import shuffle_partitions
+from hexloom.runtime import shuffle_partitions, store
 from hexloom.sources import files
 
 _SHARDS = "shard int, name string, dtype string, n_documents bigint, n_tokens bigint"
@@ -52,9 +52,10 @@ def write_token_files(
     if files.exists(spark, f"{folder}/manifest"):
         raise InputError(f"won't replace the token files in {folder}")
     dtype = "<u2" if max(end_id, *tokenizer.library.get_vocab().values()) < 2**16 else "<u4"
-    ordered = keyed_texts(docs).repartitionByRange(shards or shuffle_partitions(spark), "key").sortWithinPartitions("key")
+    ordered = keyed_texts(docs).repartitionByRange(shards or shuffle_partitions(spark), "key")
+    ordered = ordered.sortWithinPartitions("key").selectExpr("key.id AS doc_id", "text")
     write = partial(_write_shard, folder, share(spark, tokenizer), end_id, dtype)
-    written = store(ordered.selectExpr("key.id AS doc_id", "text").mapInArrow(write, _SHARDS))
+    written = store(ordered.mapInArrow(write, _SHARDS))
     # The only global step: a prefix sum over one row per shard.
     written.withColumn("base", F.expr(_BASE)).write.parquet(f"{folder}/manifest")
 

@@ -23,7 +23,7 @@ from hexloom.functions.sql import literal, named
 from hexloom.llm.batches import batch_slices, hashed, lengths, lists, offsets_of, owners, split_on_space, text_slices
 from hexloom.llm.documents import labelled_sample
 from hexloom.llm.factorization import FactorizationMachine, SparseRows, Training
-from hexloom.llm.staging import store, store_and_measure
+from hexloom.runtime import store, store_and_measure
 
 THRESHOLD = 0.7
 MAX_TRAINING_ROWS = 30_000

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from hexloom.functions.sql import named
 from hexloom.llm.batches import Words, batch_slices, owners
 from hexloom.llm.documents import KEY_TYPE
-from hexloom.llm.staging import release_shuffles, store
+from hexloom.llm.staging import release_shuffles
+from hexloom.runtime import store
 
 Splitter = Callable[[pa.Array], Words]
 
@@ -45,7 +46,8 @@ def distinct_words(texts: DataFrame, split: Splitter) -> DataFrame:
 class WordTable:
     """Stores a table of ``distinct_words`` with results for each, and divides it into ``frequent`` and ``rare``.
 
-    ``frequent`` is a broadcast Arrow batch of repeated words that take up ``frequent_bytes`` at most, plus their results.
+    ``frequent`` is a broadcast Arrow batch of repeated words that take up ``frequent_bytes`` at most, plus their
+    results.
     """
 
     def __init__(self, words: DataFrame, frequent_bytes: int = FREQUENT_BYTES):

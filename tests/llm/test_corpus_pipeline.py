@@ -8,8 +8,8 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 
 def write_corpus(spark, folder: Path, rows: list[tuple], labels: list[tuple]) -> str:
-    docs = documents(spark, rows).selectExpr("*", "string(NULL) AS lang", "string(doc_id % 9) AS source", "0L AS n_chars")
-    docs.write.parquet(str(folder / "documents.parquet"))
+    others = ("string(NULL) AS lang", "string(doc_id % 9) AS source", "0L AS n_chars")
+    documents(spark, rows).selectExpr("*", *others).write.parquet(str(folder / "documents.parquet"))
     table(spark, labels, "doc_id bigint, quality int, toxic int").write.parquet(str(folder / "labels.parquet"))
     return str(folder)
 

@@ -30,14 +30,15 @@ LAYOUTS = {
         <div class="page sidebar-left"><div class=post-content>{HEADING}{BODY}</div><div class=sidebar>{CHATTER}</div>
         </div><div role=contentinfo>{CHATTER}</div>""",
     "no hints": f"""<div>{LINKS}</div><div><div>{HEADING}{BODY}</div><div><h3>More</h3>{LINKS}</div>
-        <div>{f"<div><a href=/u>reader</a>{CHATTER}</div>" * 4}</div></div><div>© 2020 Example. All rights reserved.""",
+        <div>{f"<div><a href=/u>reader</a>{CHATTER}</div>" * 4}</div></div><div>© Example. All rights reserved.""",
     "layout table": f"<table><tr><td colspan=2>{LINKS}<tr><td>{LINKS}<td>{HEADING}{BODY}<tr><td>Contact us</table>",
     "line breaks": f"<div>{LINKS}</div><div>{HEADING}{'<br><br>'.join(PARAGRAPHS)}</div><div>Imprint</div>",
     "divs as paragraphs": f"{LINKS}<div>{HEADING}{BODY.replace('p>', 'div>')}</div><div>{LINKS}</div>",
     "page inside a form": f"<form><div class=menu>{LINKS}</div><div>{HEADING}{BODY}</div></form>",
     "heading beside the body": f"<div>{LINKS}</div><div>{HEADING}</div><div class=entry>{BODY}</div>",
     "furniture inside the article": f"""<article><header>{HEADING}<p>By Nobody</p></header>
-        {BODY.replace("</p>", f"</p><div class='ad-slot'>{CHATTER}</div>", 1)}<p hidden>no<p style="display: none">no</p>
+        {BODY.replace("</p>", f"</p><div class='ad-slot'>{CHATTER}</div>", 1)}
+        <p hidden>no<p style="display: none">no</p>
         <p><span class=share>Tell a friend.</span></p>{LINKS}<h2>3 comments</h2>{CHATTER}</article>""",
     "no end tags": f"<title>x</title><nav>{LINKS}</nav>{HEADING}{BODY.replace('</p>', '<b>')}<script>'</p>x'</script>",
 }
@@ -68,7 +69,7 @@ def test_neighbours_overrule_a_doubtful_block():
 
 
 def test_references_inline_markup_and_white_space():
-    page = "<article><p>\n A&amp;B  &lt;p&gt;&#233;&#x1F642;&nbsp; un<b>bro</b>ken<!-- <p>no --> &amp;lt; 1 < 2 </article>"
+    page = "<article><p>\n A&amp;B  &lt;p&gt;&#233;&#x1F642;&nbsp; un<b>bro</b>ken<!-- <p>no --> &amp;lt; 1 < 2 </p>"
     assert content_of(page) == "A&B <p>é🙂 unbroken &lt; 1 < 2"
 
 

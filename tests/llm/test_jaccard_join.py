@@ -59,7 +59,8 @@ def test_deeper_runs_count_for_less():
 
 def test_one_row_stays_of_repeated_rows_and_of_ids_that_are_null_or_shared(spark):
     one, two, three = (prose(seed, 200) for seed in range(3))
-    rows = [(None, one, "a"), (4, one, "b"), (4, one, "a"), (9, edited(one, 0, 1), "a"), (4, two, None), (None, three, "c")]
+    rows = [(None, one, "a"), (4, one, "b"), (4, one, "a"), (9, edited(one, 0, 1), "a")]
+    rows += [(4, two, None), (None, three, "c")]
     docs = documents(spark, rows * 2, "doc_id bigint, text string, source string")
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes

@@ -22,7 +22,8 @@ def checked_bins(rows: list, capacity: int, per_source: int = 1) -> dict[int, li
         *offsets, used = accumulate((chunk.n_tokens for chunk in chunks), initial=0)
         assert [chunk.bin_offset for chunk in chunks] == offsets and used <= capacity
         for column, limit in (("source", per_source), ("cluster", 1)):
-            assert all(n <= limit for value, n in Counter(chunk[column] for chunk in chunks).items() if value is not None)
+            uses = Counter(chunk[column] for chunk in chunks if chunk[column] is not None)
+            assert max(uses.values(), default=0) <= limit
     return bins
 
 

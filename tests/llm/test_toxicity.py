@@ -20,7 +20,7 @@ def test_the_linear_time_formula_equals_the_sum_over_all_pairs():
     random = np.random.default_rng(0)
     machine = FactorizationMachine(0.3, random.normal(size=6), random.normal(size=(6, 3)))
     columns, values = np.array([0, 2, 3, 5]), random.random(4)
-    pairs = sum(x * y * machine.factors[i] @ machine.factors[j] for (i, x), (j, y) in combinations(zip(columns, values), 2))
+    pairs = sum(a @ b for a, b in combinations(values[:, None] * machine.factors[columns], 2))
     logits = np.array([0.3, 0.3 + values @ machine.weights[columns] + pairs, 0.3])
     assert machine.probabilities(SparseRows(columns, values, np.array([0, 0, 4, 4]))) == pytest.approx(
         1 / (1 + np.exp(-logits))
@@ -69,7 +69,8 @@ def test_the_query_is_accurate_on_the_held_out_third_and_blind_to_its_labels(spa
     scored, toxic = queries.toxicity_scores(spark, data_dir("sf0.1")).collect(), dict(rows_of(labels.drop("quality")))
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in scored)
     assert len(scored) == docs.count() and all(row.predicted == (row.score >= 0.7) for row in scored)
-    flagged = [np.mean([row.predicted for row in scored if row.held_out and toxic.get(row.doc_id) == n]) for n in (0, 1)]
+    held_out = [row for row in scored if row.held_out]
+    flagged = [np.mean([row.predicted for row in held_out if toxic.get(row.doc_id) == label]) for label in (0, 1)]
     assert flagged[0] < 0.01 and flagged[1] > 0.9
 
     docs.write.parquet(str(tmp_path / "documents.parquet"))
