@@ -48,10 +48,11 @@ class Block(NamedTuple):
 
 
 class Page(HTMLParser):
-    """The ``elements`` and ``blocks`` of any markup, in page order. Element 0 is the page itself."""
+    """The ``title``, ``elements`` and ``blocks`` of any markup, in page order. Element 0 is the page itself."""
 
     def __init__(self, html: str):
         super().__init__()
+        self.title = ""
         self.elements = [Element("", 0, "")]
         self.blocks: list[Block] = []
         self._open = [0]
@@ -100,6 +101,8 @@ class Page(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if self._unread_from:
+            if self._depths["title"] and not self.title:
+                self.title = " ".join(data.split())
             return
         self._pieces.append(data)
         if not (size := len(data.strip())):

@@ -18,31 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hexloom.llm.batches import text_slices
-from hexloom.llm.html_blocks import BLOCK_TAGS, HEADINGS, Block, Element, Page
+from hexloom.llm.html_blocks import Element, Page
+from hexloom.llm.html_layout import Layout
 from hexloom.llm.min_cut import cheapest_labels
 
-# Tags, and words in class names, ids and roles, that announce the furniture around an article or the article itself.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
-_FURNITURE_NAMES = frozenset(
-    """ad ads adsense advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies copyright dialog discussion disqus foot footer gdpr header
-    legal login masthead menu menubar modal nav navbar navigation newsletter notice pager pagination popup promo
-    promoted recommended related replies reply respond responses search share sharing sidebar signup social sponsor
-    sponsored subscribe teaser toolbar topbar trending widget widgets""".split()
-)
-_HEADER_NAMES = frozenset("banner header masthead topbar".split())
-_ARTICLE_TAGS = frozenset(["article", "main"])
-_ARTICLE_NAMES = frozenset("article content entry main post story".split())
-_STATE_PREFIXES = ("has-", "no-", "with-", "is-", "tag-", "category-")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _LEGAL_PHRASE = re.compile(r"©|rights reserved|use cookies|uses cookies|privacy policy")
-_APPENDIX_HEADING = re.compile(
-    r"(\d+ |reader )?(comments?|responses?|replies)( \(\d+\))?|leave a (reply|comment)|share this.*"
-    r"|related( articles| posts| stories)?|you (may|might) also like|advertisement|sponsored"
-)
-
-_PAGE_TAGS = frozenset(["", "html", "body"])
-_CONTAINER_TAGS = _PAGE_TAGS | frozenset("article center div form main section td".split())
 _CAPACITY_UNITS = 10
 
 
@@ -105,7 +85,7 @@ def _smoothness(page: Page, weights: Weights) -> Iterator[tuple[int, int, float]
 
 
 def _log_odds(page: Page, weights: Weights) -> Iterator[float]:
-    layout = _Layout(page)
+    layout = Layout(page)
     for number, (text, element, link_share, _) in enumerate(page.blocks):
         is_headline = number == layout.headline
         yield (
@@ -119,102 +99,3 @@ def _log_odds(page: Page, weights: Weights) -> Iterator[float]:
             + weights.sentence_end * (text[-1] in ".!?。")
             + weights.legal_phrase * (len(text) < 300 and bool(_LEGAL_PHRASE.search(text.lower())))
         )
-
-
-class _Layout:
-    """Per element, the regions of the page that it lies in; and the number of the ``headline`` block, if any."""
-
-    def __init__(self, page: Page):
-        self.elements, self.blocks = page.elements, page.blocks
-        self.paragraph = self._nearest(BLOCK_TAGS)
-        self.prose = [len(block.text) * (1 - block.link_share) for block in self.blocks]
-        words = [_name_words(element.names) if element.names else () for element in self.elements]
-        self.in_furniture = self._inherited(self._furniture(words))
-        self.in_article_markup = self._inherited(self._marked(words, _ARTICLE_TAGS, _ARTICLE_NAMES))
-        core = self._core()
-        self.in_core = self._inherited([number == core for number in range(len(self.elements))])
-        self.headline = self._headline()
-
-    def _marked(self, words: list, tags: frozenset[str], names: frozenset[str]) -> list[bool]:
-        return [element.tag in tags or not names.isdisjoint(own) for element, own in zip(self.elements, words)]
-
-    def _furniture(self, words: list) -> list[bool]:
-        """Marked elements, and all that follows a heading such as "Comments" within its parent.
-
-        A mark doesn't count on a wrapper, which holds the main heading or landmark and most of the unmarked prose.
-        """
-        marks = self._marked(words, _FURNITURE_TAGS, _FURNITURE_NAMES)
-        prose, appendices = [0.0] * len(marks), {}
-        for block, amount in zip(self.blocks, self.prose):
-            prose[block.element] += amount
-            tag, parent, _ = self._paragraph_of(block)
-            if tag in HEADINGS and tag != "h1" and _APPENDIX_HEADING.fullmatch(block.text.lower()):
-                appendices.setdefault(parent, self.paragraph[block.element])
-        titled = [element.tag in ("h1", "main") for element in self.elements]
-        for number in range(len(marks) - 1, 0, -1):
-            tag, parent, _ = self.elements[number]
-            marks[number] = tag not in _PAGE_TAGS and (marks[number] or number >= appendices.get(parent, len(marks)))
-            if titled[number] or not marks[number]:
-                prose[parent] += prose[number]
-                titled[parent] |= titled[number]
-        for number in compress(range(len(marks)), titled):
-            if prose[number] > 0.6 * prose[0] and _HEADER_NAMES.isdisjoint([self.elements[number].tag, *words[number]]):
-                marks[number] = False
-        return marks
-
-    def _core(self) -> int | None:
-        """The container with the most prose close beneath it, or the article around that.
-
-        Article markup and a main heading count for more than length, so long comments don't outdo a short article.
-        """
-        container = self._nearest(_CONTAINER_TAGS)
-        scores: dict[int, float] = {}
-        titled = set()
-        for block, amount in zip(self.blocks, self.prose):
-            if self.in_furniture[block.element]:
-                continue
-            holder, tag = container[block.element], self._paragraph_of(block).tag
-            if tag == "h1" and self.elements[holder].tag not in _PAGE_TAGS:
-                titled.add(holder)
-            for share in (1, 0.6, 0.3):
-                scores[holder] = scores.get(holder, 0) + share * (1 if tag in HEADINGS else amount)
-                if not holder:
-                    break
-                holder = container[self.elements[holder].parent]
-        for holder in scores:
-            scores[holder] *= (5 if self.in_article_markup[holder] else 1) * (5 if holder in titled else 1)
-        best = max(scores, key=scores.get, default=None)
-        return best and (self._nearest({"article"})[best] or best)
-
-    def _headline(self) -> int | None:
-        """The core's first main heading, even within the article's header; else the first plain one elsewhere."""
-        elsewhere = None
-        for number, block in enumerate(self.blocks):
-            if self._paragraph_of(block).tag == "h1":
-                plain = not self.in_furniture[block.element]
-                if self.in_core[block.element] and (plain or self.in_article_markup[block.element]):
-                    return number
-                if elsewhere is None and plain and not block.link_share:
-                    elsewhere = number
-        return elsewhere
-
-    def _paragraph_of(self, block: Block) -> Element:
-        return self.elements[self.paragraph[block.element]]
-
-    def _inherited(self, marks: list[bool]) -> list[bool]:
-        for number, element in enumerate(self.elements):
-            marks[number] |= marks[element.parent]
-        return marks
-
-    def _nearest(self, tags: frozenset[str] | set[str]) -> list[int]:
-        """Per element, the closest one with such a tag among itself and its ancestors, or else 0."""
-        found = [0] * len(self.elements)
-        for number, element in enumerate(self.elements):
-            found[number] = number if element.tag in tags else found[element.parent]
-        return found
-
-
-def _name_words(names: str) -> list[str]:
-    """The words of class names and ids, without names such as ``has-sidebar`` that describe something else."""
-    own = (name for name in names.split() if not name.startswith(_STATE_PREFIXES))
-    return [word.lower() for name in own for word in _NAME_WORD.findall(name)]

@@ -40,6 +40,12 @@ LAYOUTS = {
         {BODY.replace("</p>", f"</p><div class='ad-slot'>{CHATTER}</div>", 1)}
         <p hidden>no<p style="display: none">no</p>
         <p><span class=share>Tell a friend.</span></p>{LINKS}<h2>3 comments</h2>{CHATTER}</article>""",
+    "article in parts": f"""<div>{LINKS}</div><div class=x1>{HEADING}<p>{"</div><div class=x1><p>".join(PARAGRAPHS)}
+        </div><div class=x2>{CHATTER}</div><div class=x3>{f"<div class=x4>{CHATTER}</div>" * 5}</div>""",
+    "title in a lower heading": f"""<title>{TITLE} | Site</title><div><h1><a href=/>Site</a></h1>{CHATTER}</div>
+        <div><h2>{TITLE}</h2><div class=k>By Nobody</div><div>{BODY}</div><div>{CHATTER * 4}</div></div>""",
+    "headline in the post's header": f"""<div class=post><div class=post-header>{HEADING}<p>1 May</p></div>
+        <div class=post-body>{BODY}</div></div>""",
     "no end tags": f"<title>x</title><nav>{LINKS}</nav>{HEADING}{BODY.replace('</p>', '<b>')}<script>'</p>x'</script>",
 }
 
