@@ -56,7 +56,7 @@ def drop_near_duplicates(
 
     Of rows equal in id and text, the one whose other columns come first as JSON stays.
     """
-    dropped = _classify(docs, search, shingle_words).where("key != leader").select("key")
+    dropped = _classify(docs, search, shingle_words).where("key != leader").select("key").distinct()
     rows = docs.select(*named(key=DOCUMENT_KEY, row="struct(*)", rest="to_json(struct(* EXCEPT (text)))"))
     distinct = rows.groupBy("key").agg(*named(row="min_by(row, rest)"))
     return distinct.join(dropped, "key", "left_anti").select("row.*")
