@@ -17,7 +17,9 @@ from hexloom.llm.queries import BYTE_TOKENIZER, read
 from hexloom.llm.staging import release_shuffles
 from hexloom.llm.tokenizing import WordTokenizer, tokenizer_file
 from hexloom.llm.toxicity import drop_toxic, learn_toxicity
-from hexloom.runtime import store
+from hexloom.runtime import new_workspace
+from hexloom.sources import files
+from hexloom.sources.formats import write_parquet
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,10 +56,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet in the shared folder and read again."""
-    docs = read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-        release_shuffles(spark)
+def run(spark: SparkSession, sf_dir: str, output_folder: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, and return where each kept document's tokens go.
+
+    Each result is written as Parquet to a subfolder named after its stage, by default in the shared folder, and read
+    again. Running again with the same ``output_folder`` keeps the finished stages, so give new inputs a new one.
+    """
+    folder, docs = output_folder or new_workspace(spark, "corpus"), read(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        if not files.exists(spark, f"{folder}/{name}/_SUCCESS"):
+            write_parquet(stage(spark, docs, sf_dir), f"{folder}/{name}")
+            release_shuffles(spark)
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs

@@ -6,7 +6,6 @@ Tokenizer files are looked for in ``tokenizer_dir``, which defaults to the envir
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hexloom.functions.sql import named
 from hexloom.llm import bpe

@@ -37,5 +37,8 @@ def test_the_decisions_of_every_stage_take_effect(spark, byte_tokenizer, tmp_pat
     assert dict(packed) == {doc_id: len(byte_tokenizer.library.encode(text)) for doc_id, text in final.items()}
 
 
-def test_empty_tables(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect() == []
+def test_empty_tables_pass_through_and_finished_stages_do_not_run_again(spark, tmp_path, monkeypatch):
+    folders = write_corpus(spark, tmp_path, [], []), f"{tmp_path}/output"
+    assert corpus_pipeline.run(spark, *folders).collect() == []
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES])
+    assert "bin_id" in corpus_pipeline.run(spark, *folders).columns
