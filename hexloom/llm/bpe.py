@@ -18,10 +18,13 @@ from tokenizers.decoders import ByteLevel
 from hexloom.functions.sql import ident, named
 from hexloom.llm.batches import SLICE_BYTES, batch_slices, chained, lengths, offsets_of, owners, raw_bytes
 from hexloom.llm.documents import KEY_TYPE, keyed_texts
-from hexloom.llm.staging import release_shuffles, share
+from hexloom.llm.staging import limit_batch_bytes, release_shuffles, share
 from hexloom.llm.tokenizing import WordTokenizer
 from hexloom.llm.word_table import FREQUENT_BYTES, Splitter, WordTable, distinct_words, ranks
-from hexloom.runtime import store
+from hexloom.runtime import pin, store
+
+# Handling a row costs many times more than looking up an id, so the decoding join takes several ids to a row.
+_IDS_PER_ROW = 12
 
 
 def encode(docs: DataFrame, tokenizer: WordTokenizer, frequent_bytes: int = FREQUENT_BYTES) -> DataFrame:
@@ -31,6 +34,7 @@ def encode(docs: DataFrame, tokenizer: WordTokenizer, frequent_bytes: int = FREQ
     never shuffled. Null and empty texts give no ids, and repeated rows give a result each.
     """
     spark = docs.sparkSession
+    limit_batch_bytes(spark)
     texts, shared = keyed_texts(docs), share(spark, tokenizer)
 
     def split(texts: pa.Array):
@@ -55,11 +59,16 @@ def decode(encoded: DataFrame, tokenizer: WordTokenizer) -> DataFrame:
     Null and unknown ids spell nothing, and bytes that aren't UTF-8 become U+FFFD. An existing ``text`` is replaced.
     """
     kept = [ident(name) for name in encoded.columns if name.lower() not in ("ids", "text")]
-    # Only a document's first token carries its other columns. The vocabulary is broadcast, so tokens stay in order.
-    tokens = encoded.select(*named(id="coalesce(ids, array())", opens=f"array(struct({', '.join(kept)}))"))
-    tokens = tokens.selectExpr("inline(arrays_zip(id, opens))")
-    spelt = tokens.join(F.broadcast(pieces(encoded.sparkSession, tokenizer)), "id", "left")
-    spelt = spelt.selectExpr("opens", "coalesce(piece, X'') AS piece")
+    starts = f"sequence(1, greatest(size(ids), 1), {_IDS_PER_ROW})"
+    runs = f"transform({starts}, start -> slice(ids, start, {_IDS_PER_ROW}))"
+    # Only a document's first row carries its other columns. The vocabulary is broadcast, so rows stay in order.
+    spelt = encoded.select(*named(run=runs, opens=f"array(struct({', '.join(kept)}))"))
+    spelt = spelt.selectExpr("inline(arrays_zip(run, opens))")
+    vocabulary = pin(pieces(encoded.sparkSession, tokenizer).coalesce(1))
+    for n in range(_IDS_PER_ROW):
+        spelt = spelt.join(F.broadcast(vocabulary.alias(f"at{n}")), F.expr(f"get(run, {n}) = at{n}.id"), "left")
+    joined = ", ".join(f"coalesce(at{n}.piece, X'')" for n in range(_IDS_PER_ROW))
+    spelt = spelt.selectExpr("opens", f"concat({joined}) AS piece")
     schema = StructType([spelt.schema["opens"]]).add("text", StringType())
     return spelt.mapInArrow(_concatenate, schema).select("opens.*", "text")
 

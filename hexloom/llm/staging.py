@@ -1,4 +1,4 @@
-"""Between the steps of a job: freeing shuffle files, and handing objects to the executors."""
+"""Around the steps of a job: sizing batches, freeing shuffle files, and handing objects to the executors."""
 
 from __future__ import annotations
 
@@ -8,6 +8,19 @@ from typing import Any
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
+from hexloom.llm.batches import SLICE_BYTES
+
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Have Spark send Python no more text at a time than it works on, unless the session has chosen its own limit.
+
+    Every task otherwise holds several copies of a much larger batch outside the heap. Results don't depend on it.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(SLICE_BYTES))
+
 
 def release_shuffles(spark: SparkSession) -> None:
     """Let Spark drop the shuffle files behind stored tables now, instead of at its next half-hourly clean-up."""
