@@ -1,8 +1,8 @@
 """The main text of web pages, by minimum-cut labelling of their blocks.
 
-A linear classifier gives each block its log odds of being content. They become the block's capacity from the source or
-to the sink. Blocks that follow one another, or that are siblings in the element tree, are tied by smoothness edges. The
-minimum cut thus keeps a short line amid an article, and drops a wordy one amid a menu.
+A logistic classifier gives each block its log odds of being content. They become the block's capacity from the source
+or to the sink. Blocks that follow one another, or that are siblings in the element tree, are tied by smoothness edges.
+The minimum cut thus keeps a short line amid an article, and drops a wordy one amid a menu.
 """
 
 from __future__ import annotations
@@ -10,9 +10,12 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import compress
+from operator import mul
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,21 +27,38 @@ from hexloom.llm.min_cut import cheapest_labels
 
 _LEGAL_PHRASE = re.compile(r"©|rights reserved|use cookies|uses cookies|privacy policy")
 _CAPACITY_UNITS = 10
+_FITTING_STEPS = 2000
+
+
+class Traits(NamedTuple):
+    """What the classifier sees of a block, each from 0 to 1; or the log odds that each of them adds."""
+
+    always: float
+    in_core: float
+    in_article_markup: float
+    in_furniture: float
+    headline: float
+    link_share: float
+    length: float
+    sentence_end: float
+    legal_phrase: float
 
 
 @dataclass(frozen=True)
 class Weights:
-    """The classifier's log odds for each trait of a block, followed by the costs of parting neighbours."""
-
-    bias: float = -3.0
-    in_core: float = 5.5
-    in_article_markup: float = 1.0
-    in_furniture: float = -12.0
-    headline: float = 5.0
-    link_share: float = -5.0
-    length: float = 1.5
-    sentence_end: float = 0.5
-    legal_phrase: float = -2.0
+    """The classifier, and the costs of parting neighbours. The defaults are set by hand; see ``learn_weights``."""
+
+    log_odds: Traits = Traits(
+        always=-3.0,
+        in_core=5.5,
+        in_article_markup=1.0,
+        in_furniture=-12.0,
+        headline=5.0,
+        link_share=-5.0,
+        length=1.5,
+        sentence_end=0.5,
+        legal_phrase=-2.0,
+    )
     adjacent: float = 1.5
     siblings: float = 0.7
 
@@ -67,11 +87,52 @@ def main_text(html: Column, weights: Weights = Weights()) -> Column:
 def content_of(html: str, weights: Weights = Weights()) -> str:
     """The main text of one page."""
     page = Page(html)
-    leanings = [round(_CAPACITY_UNITS * odds) for odds in _log_odds(page, weights)]
+    leanings = [round(_CAPACITY_UNITS * sum(map(mul, weights.log_odds, traits))) for traits in _traits(page)]
     edges = ((a, b, round(_CAPACITY_UNITS * cost)) for a, b, cost in _smoothness(page, weights))
     return "\n".join(block.text for block in compress(page.blocks, cheapest_labels(leanings, edges)))
 
 
+def learn_weights(labelled: DataFrame, prior: Weights = Weights()) -> Weights:
+    """Fit the classifier to pages of ``html`` whose main ``text`` is known. Little evidence leaves it near ``prior``.
+
+    Traits are rounded to tenths and counted by Spark, so any number of pages comes down to a few thousand rows.
+    """
+
+    @F.udf("array<array<double>>", useArrow=True)
+    def examples(html: str, text: str) -> list[list[float]]:
+        page, content = Page(html), set(text.split("\n"))
+        rows = ((block.text in content, *traits) for block, traits in zip(page.blocks, _traits(page)))
+        return [[round(float(value), 1) for value in row] for row in rows]
+
+    blocks = labelled.select("html", "text").dropna().select(F.explode(examples("html", "text")).alias("example"))
+    counted = sorted([count, *example] for example, count in blocks.groupBy("example").count().collect())
+    counted = np.reshape(counted, (-1, 2 + len(Traits._fields)))
+    counts, is_content, traits = counted[:, 0], counted[:, 1], counted[:, 2:]
+    # Newton steps under the greatest curvature that the logistic loss can have, so that every step is an improvement.
+    step = np.linalg.inv(traits.T * counts @ traits / 4 + np.eye(len(Traits._fields)))
+    log_odds = np.array(prior.log_odds)
+    for _ in range(_FITTING_STEPS):
+        errors = (1 + np.tanh(traits @ log_odds / 2)) / 2 - is_content
+        log_odds -= step @ (counts * errors @ traits + log_odds - prior.log_odds)
+    return replace(prior, log_odds=Traits(*log_odds.tolist()))
+
+
+def _traits(page: Page) -> Iterator[Traits]:
+    layout = Layout(page)
+    for number, (text, element, link_share, _) in enumerate(page.blocks):
+        yield Traits(
+            always=1,
+            in_core=layout.in_core[element],
+            in_article_markup=layout.in_article_markup[element],
+            in_furniture=layout.in_furniture[element] and number != layout.headline,
+            headline=number == layout.headline,
+            link_share=link_share,
+            length=min(math.log1p(len(text) / 20) / 3, 1),
+            sentence_end=text[-1] in ".!?。",
+            legal_phrase=len(text) < 300 and bool(_LEGAL_PHRASE.search(text.lower())),
+        )
+
+
 def _smoothness(page: Page, weights: Weights) -> Iterator[tuple[int, int, float]]:
     """Edges to the previous block, weaker the further it is in the tree, and to the previous sibling of its kind."""
     latest: dict[Element, int] = {}
@@ -82,20 +143,3 @@ def _smoothness(page: Page, weights: Weights) -> Iterator[tuple[int, int, float]
         if kind in latest:
             yield latest[kind], number, weights.siblings
         latest[kind] = number
-
-
-def _log_odds(page: Page, weights: Weights) -> Iterator[float]:
-    layout = Layout(page)
-    for number, (text, element, link_share, _) in enumerate(page.blocks):
-        is_headline = number == layout.headline
-        yield (
-            weights.bias
-            + weights.in_core * layout.in_core[element]
-            + weights.in_article_markup * layout.in_article_markup[element]
-            + weights.in_furniture * (layout.in_furniture[element] and not is_headline)
-            + weights.headline * is_headline
-            + weights.link_share * link_share
-            + weights.length * min(math.log1p(len(text) / 20) / 3, 1)
-            + weights.sentence_end * (text[-1] in ".!?。")
-            + weights.legal_phrase * (len(text) < 300 and bool(_LEGAL_PHRASE.search(text.lower())))
-        )

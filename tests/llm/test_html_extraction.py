@@ -9,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from hexloom.llm import queries
-from hexloom.llm.html_extraction import Weights, content_of, extract_main_text
+from hexloom.llm.html_extraction import Weights, content_of, extract_main_text, learn_weights
 from hexloom.llm.min_cut import cheapest_labels
 from tests.helpers import assert_same_rows, data_dir, rows_of
 from tests.llm.corpus import CLASHING, documents, prose
@@ -74,6 +74,18 @@ def test_neighbours_overrule_a_doubtful_block():
     assert "The source" not in content_of(page, Weights(adjacent=0, siblings=0))
 
 
+def test_labelled_pages_teach_that_a_site_s_lists_of_links_are_content(spark):
+    pages = []
+    for seed in range(40):
+        intro, *links = prose(seed, 40, 4 + seed % 5).split("\n")
+        markup = f"<nav>{LINKS}</nav><article><p>{intro}<ul>{''.join(f'<li><a>{link}</a>' for link in links)}</article>"
+        pages.append((markup, "\n".join([intro, *links])))
+    labelled = documents(spark, [*pages[:30], (None, ""), ("<p>x", None)], "html string, text string")
+    learned = learn_weights(labelled)
+    assert all(content_of(markup) != text == content_of(markup, learned) for markup, text in pages[30:])
+    assert learn_weights(labelled.limit(0)) == Weights()
+
+
 def test_references_inline_markup_and_white_space():
     page = "<article><p>\n A&amp;B  &lt;p&gt;&#233;&#x1F642;&nbsp; un<b>bro</b>ken<!-- <p>no --> &amp;lt; 1 < 2 </p>"
     assert content_of(page) == "A&B <p>é🙂 unbroken &lt; 1 < 2"
