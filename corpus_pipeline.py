@@ -14,7 +14,7 @@ from hexloom.llm.line_dedup import without_repeated_lines
 from hexloom.llm.packing import pack_documents
 from hexloom.llm.quality_rules import drop_low_quality, learn_quality_rules
 from hexloom.llm.queries import BYTE_TOKENIZER, read
-from hexloom.llm.staging import release_shuffles
+from hexloom.llm.staging import freeing_shuffles
 from hexloom.llm.tokenizing import WordTokenizer, tokenizer_file
 from hexloom.llm.toxicity import drop_toxic, learn_toxicity
 from hexloom.runtime import new_workspace
@@ -65,7 +65,7 @@ def run(spark: SparkSession, sf_dir: str, output_folder: str | None = None) -> D
     folder, docs = output_folder or new_workspace(spark, "corpus"), read(spark, sf_dir, "documents")
     for name, stage in STAGES:
         if not files.exists(spark, f"{folder}/{name}/_SUCCESS"):
-            write_parquet(stage(spark, docs, sf_dir), f"{folder}/{name}")
-            release_shuffles(spark)
+            with freeing_shuffles(spark):
+                write_parquet(stage(spark, docs, sf_dir), f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs

@@ -18,7 +18,7 @@ from tokenizers.decoders import ByteLevel
 from hexloom.functions.sql import ident, named
 from hexloom.llm.batches import SLICE_BYTES, batch_slices, chained, lengths, offsets_of, owners, raw_bytes
 from hexloom.llm.documents import KEY_TYPE, keyed_texts
-from hexloom.llm.staging import limit_batch_bytes, release_shuffles, share
+from hexloom.llm.staging import freeing_shuffles, limit_batch_bytes, share
 from hexloom.llm.tokenizing import WordTokenizer
 from hexloom.llm.word_table import FREQUENT_BYTES, Splitter, WordTable, distinct_words, ranks
 from hexloom.runtime import pin, store
@@ -46,8 +46,8 @@ def encode(docs: DataFrame, tokenizer: WordTokenizer, frequent_bytes: int = FREQ
 
     table = WordTable(distinct_words(texts, split).withColumn("ids", encode_words("word")), frequent_bytes)
     rare = table.rare_occurrences(texts, split).groupBy("key").agg(*named(rare="collect_set(struct(position, ids))"))
-    rare = store(rare)
-    release_shuffles(spark)
+    with freeing_shuffles(spark):
+        rare = store(rare)
     outlines = texts.mapInArrow(partial(_outline, split, table.frequent), f"key {KEY_TYPE}, outline binary")
     joined = outlines.join(rare, "key", "left").selectExpr("key.id AS doc_id", "outline", "rare")
     return joined.mapInArrow(partial(_fill, table.frequent), "doc_id bigint, ids array<int>")

@@ -19,7 +19,7 @@ from hexloom.llm.components import components
 from hexloom.llm.documents import DOCUMENT_KEY, KEY_TYPE, keyed_texts
 from hexloom.llm.linking import LINKS, classify, distinct_nodes, summarize_links
 from hexloom.llm.salting import with_group_totals
-from hexloom.llm.staging import release_shuffles
+from hexloom.llm.staging import freeing_shuffles
 from hexloom.llm.tiles import Tile, map_tiles, tiled
 from hexloom.runtime import store
 
@@ -79,17 +79,15 @@ def _classify(docs: DataFrame, search: ChosenPaths, shingle_words: int) -> DataF
     """Texts are shuffled only for the exact check, which takes each connected group of candidates in tiles."""
     texts = keyed_texts(docs)
     schema = f"key {KEY_TYPE}, fingerprint binary, shingles int, tokens array<smallint>"
-    sketches = store(texts.mapInArrow(partial(_sketch, shingle_words), schema))
-    sets = store(distinct_nodes(sketches, "shingles", "tokens"))
-    groups = components(search.candidate_edges(sets)).withColumnRenamed("root", "bucket")
-    release_shuffles(docs.sparkSession)
-
     blocks = f"ceil(least(count(*), greatest(count(*) / {BLOCK_DOCUMENTS}, sum(shingles) / {BLOCK_SHINGLES})))"
-    candidates = with_group_totals(groups.join(sets.drop("salts"), "node"), "bucket", "node", blocks=blocks)
-    members = candidates.select("key", "node", "copies", "bucket", "blocks").join(texts, "key")
-    members = members.dropDuplicates(["key"]).drop("key")
-    links = store(map_tiles(tiled(members), partial(_verify, search.threshold, shingle_words), LINKS))
-    release_shuffles(docs.sparkSession)
+    with freeing_shuffles(docs.sparkSession):
+        sketches = store(texts.mapInArrow(partial(_sketch, shingle_words), schema))
+        sets = store(distinct_nodes(sketches, "shingles", "tokens"))
+        groups = components(search.candidate_edges(sets)).withColumnRenamed("root", "bucket")
+        candidates = with_group_totals(groups.join(sets.drop("salts"), "node"), "bucket", "node", blocks=blocks)
+        members = candidates.select("key", "node", "copies", "bucket", "blocks").join(texts, "key")
+        members = members.dropDuplicates(["key"]).drop("key")
+        links = store(map_tiles(tiled(members), partial(_verify, search.threshold, shingle_words), LINKS))
     return classify(sketches, sets, links)
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pickle
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import Broadcast, cloudpickle
@@ -11,6 +13,7 @@ from pyspark.sql import SparkSession
 from hexloom.llm.batches import SLICE_BYTES
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def limit_batch_bytes(spark: SparkSession) -> None:
@@ -22,9 +25,15 @@ def limit_batch_bytes(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES, str(SLICE_BYTES))
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark drop the shuffle files behind stored tables now, instead of at its next half-hourly clean-up."""
-    spark._jvm.System.gc()
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files behind each table as soon as it is stored, not at its half-hourly clean-up."""
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
 
 
 def share(spark: SparkSession, value: Any) -> Broadcast:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from hexloom.functions.sql import named
 from hexloom.llm.batches import Words, batch_slices, owners
 from hexloom.llm.documents import KEY_TYPE
-from hexloom.llm.staging import release_shuffles
+from hexloom.llm.staging import freeing_shuffles
 from hexloom.runtime import store
 
 Splitter = Callable[[pa.Array], Words]
@@ -52,8 +52,8 @@ class WordTable:
 
     def __init__(self, words: DataFrame, frequent_bytes: int = FREQUENT_BYTES):
         spark = words.sparkSession
-        words = store(words)
-        release_shuffles(spark)
+        with freeing_shuffles(spark):
+            words = store(words)
         sizes = words.where("occurrences > 1").groupBy(*named(level=_FREQUENCY_CLASS))
         levels = []
         for level, size in sorted(sizes.agg(F.sum(F.octet_length("word") + _ROW_BYTES)).collect(), reverse=True):
