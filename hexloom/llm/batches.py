@@ -96,12 +96,20 @@ def batch_slices(
     batches: Iterable[pa.RecordBatch], column: str = "text", budget: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """The same rows, in batches with a bounded amount of ``column``."""
-    return (batch[span] for batch in batches for span in spans(lengths(batch[column]), budget))
+    yield from (batch[span] for batch in batches for span in spans(lengths(batch[column]), budget))
+    release_memory()
 
 
 def text_slices(texts: pa.Array, budget: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """The same texts, with empty ones for nulls, in arrays of bounded size."""
-    return (texts[span].fill_null("") for span in spans(lengths(texts), budget))
+    yield from (texts[span].fill_null("") for span in spans(lengths(texts), budget))
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. Spark keeps idle workers, and each would otherwise stay at its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def hashed(words: pa.Array) -> np.ndarray:

@@ -18,7 +18,7 @@ from tokenizers.decoders import ByteLevel
 from hexloom.functions.sql import ident, named
 from hexloom.llm.batches import SLICE_BYTES, batch_slices, chained, lengths, offsets_of, owners, raw_bytes
 from hexloom.llm.documents import KEY_TYPE, keyed_texts
-from hexloom.llm.staging import freeing_shuffles, limit_batch_bytes, share
+from hexloom.llm.staging import freeing_shuffles, share
 from hexloom.llm.tokenizing import WordTokenizer
 from hexloom.llm.word_table import FREQUENT_BYTES, Splitter, WordTable, distinct_words, ranks
 from hexloom.runtime import pin, store
@@ -34,7 +34,6 @@ def encode(docs: DataFrame, tokenizer: WordTokenizer, frequent_bytes: int = FREQ
     never shuffled. Null and empty texts give no ids, and repeated rows give a result each.
     """
     spark = docs.sparkSession
-    limit_batch_bytes(spark)
     texts, shared = keyed_texts(docs), share(spark, tokenizer)
 
     def split(texts: pa.Array):

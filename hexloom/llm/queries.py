@@ -15,6 +15,7 @@ from hexloom.llm.jaccard_join import similarity_classes
 from hexloom.llm.line_dedup import remove_repeated_lines
 from hexloom.llm.packing import pack_documents
 from hexloom.llm.quality_rules import judge_quality, learn_quality_rules
+from hexloom.llm.staging import limit_batch_bytes
 from hexloom.llm.token_counts import UnigramModel, count_tokens
 from hexloom.llm.token_files import read_token_files, write_token_files
 from hexloom.llm.tokenizing import WordTokenizer, tokenizer_file
@@ -30,6 +31,8 @@ HELD_OUT = "crc32(string(doc_id)) % 3 <=> 1"
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Open a table of the folder, and size the session's Arrow batches for long texts."""
+    limit_batch_bytes(spark)
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{table}.parquet")
 
 

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from hexloom.functions.sql import named
+from hexloom.llm.batches import release_memory
 from hexloom.runtime import spread
 
 TILE = ("bucket", "low", "high")
@@ -53,6 +54,7 @@ def map_tiles(rows: DataFrame, compare: Callable[[Tile], Mapping[str, np.ndarray
         results = map(compare, _tiles(batches))
         while some := list(islice(results, _TILES_PER_BATCH)):
             yield pa.record_batch({name: np.concatenate([columns[name] for columns in some]) for name in some[0]})
+        release_memory()
 
     return spread(rows, *TILE).sortWithinPartitions(*TILE, "block", "node").mapInArrow(compare_all, schema)
 
