@@ -38,6 +38,10 @@ def fix_settings(spark: SparkSession, path: str, **settings: Any) -> None:
         raise InputError(f"the tables in {path} were built with {recorded}, not with {settings}")
 
 
+def _by_part(folders: str | Mapping[str, str]) -> dict[int, str]:
+    return {0: folders} if isinstance(folders, str) else {int(part): folder for part, folder in folders.items()}
+
+
 class _StoredTable:
     def __init__(self, spark: SparkSession, path: str, part_by: str | None = None):
         self.spark = spark
@@ -50,8 +54,7 @@ class _StoredTable:
 
     def parts(self, delivery: str) -> dict[int, str]:
         """The folder of each part that a delivery has. An undivided table has the single part 0."""
-        folders = self._manifest()["folders"][delivery]
-        return {0: folders} if isinstance(folders, str) else {int(part): folder for part, folder in folders.items()}
+        return _by_part(self._manifest()["folders"][delivery])
 
     def _commit(self, delivery: str, rows: DataFrame, carried: Mapping[int, str] | None = None) -> None:
         folders = self._manifest()["folders"]
@@ -71,13 +74,14 @@ class _StoredTable:
     def _read(self, deliveries: list[str], parts: Collection[int] | None) -> DataFrame:
         if not deliveries:
             raise InputError(f"no table has been stored at {self.path}")
+        manifest = self._manifest()
         folders = [
             f"{self.path}/{folder}"
             for delivery in deliveries
-            for part, folder in self.parts(delivery).items()
+            for part, folder in _by_part(manifest["folders"][delivery]).items()
             if parts is None or part in parts
         ]
-        return self.spark.read.schema(StructType.fromJson(self._manifest()["schema"])).parquet(*folders)
+        return self.spark.read.schema(StructType.fromJson(manifest["schema"])).parquet(*folders)
 
     def _manifest(self) -> dict:
         return files.read_json(self.spark, f"{self.path}/_manifest.json", default={"folders": {}})
