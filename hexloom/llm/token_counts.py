@@ -120,6 +120,7 @@ def count_tokens(docs: DataFrame, model: UnigramModel, frequent_bytes: int = FRE
     texts, table = keyed_texts(docs), WordTable(word_token_counts(docs, model), frequent_bytes)
     rare = (
         table.rare_occurrences(texts, split_on_space)
+        .repartition("key")
         .dropDuplicates(["key", "position"])
         .groupBy("key")
         .agg(*named(rare_tokens="sum(n_tokens)", rare_log_probability="sum(log_probability)"))
