@@ -1,7 +1,8 @@
 """Scoring toxicity with a factorization machine over hashed terms.
 
-The terms of a text are its lower-cased words and their five-letter stems. Spark counts them over the labelled sample,
-and the model gets those most tied to the label, plus the most common ones, which may matter only in pairs.
+The terms of a text are its lower-cased words and their stems of three to nine letters. Spark counts them over the
+labelled sample, and the model gets those most tied to the label, plus the most common ones, which may matter only in
+pairs. A word counts as itself and as its one most telling stem, so unseen forms of a root of any length are caught.
 """
 
 from __future__ import annotations
@@ -10,7 +11,6 @@ import math
 import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -30,7 +30,10 @@ MAX_TRAINING_ROWS = 30_000
 TELLING_TERMS = 1024
 COMMON_TERMS = 128
 
-_STEM_LETTERS = 5
+_STEM_LETTERS = range(9, 2, -1)
+_NO_TERM = -1
+# Counting holds every stem of every word at once, so it takes less text at a time than scoring does.
+_COUNTING_BYTES = 1 << 20
 _PUNCTUATION = string.punctuation + "¡¿«»‘’“”„…"
 # The likelihood-ratio statistic that one unrelated term in a thousand reaches.
 _MIN_EVIDENCE = 10.83
@@ -39,43 +42,31 @@ _PRIOR_TRUST = 0.3
 _COMMON_TERM_SCALE = 0.25
 
 
-class _TermCounts(NamedTuple):
-    """One entry per text and distinct term, ordered by text; and the length of each text."""
-
-    text: np.ndarray
-    term: np.ndarray
-    count: np.ndarray
-    n_words: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array) -> _TermCounts:
-        words = split_on_space(texts)
-        bare = pc.utf8_lower(pc.utf8_trim(words.distinct, _PUNCTUATION))
-        # Terms are 32-bit hashes: even for words, odd for stems.
-        word, stem = ((hashed(terms) >> np.uint64(33)).astype(np.int64) * 2 for terms in (bare, _stems(bare)))
-        has_stem = (pc.utf8_length(bare).to_numpy() > _STEM_LETTERS)[words.codes]
-        text = owners(words.offsets) << 32
-        pairs = np.concatenate([text | word[words.codes], text[has_stem] | stem[words.codes[has_stem]] + 1])
-        pairs, counts = np.unique(pairs, return_counts=True)
-        return cls(pairs >> 32, pairs & 0xFFFFFFFF, counts, np.diff(words.offsets))
-
-
 @dataclass(frozen=True)
 class TermFeatures:
-    """The hashed ``terms`` that the model has a column for, each with the ``scale`` of its values."""
+    """The hashed ``terms`` that the model has a column for, each with its ``evidence`` and its values' ``scale``."""
 
     terms: np.ndarray
+    evidence: np.ndarray
     scale: np.ndarray
 
     def rows(self, texts: pa.Array) -> SparseRows:
         """Values grow with the logarithm of a count, and shrink a little in long texts, where any word may turn up."""
-        counts = _TermCounts.of(texts)
-        columns = pd.Index(self.terms).get_indexer(counts.term)
-        text, count, columns = counts.text[columns >= 0], counts.count[columns >= 0], columns[columns >= 0]
-        values = self.scale[columns] * np.log2(1 + count) * np.maximum(counts.n_words[text] / 100, 1) ** -0.25
+        words = split_on_space(texts)
+        found = self._columns(words.distinct)[words.codes]
+        pairs, count = np.unique((owners(words.offsets)[:, None] << 32 | found)[found >= 0], return_counts=True)
+        text, columns = pairs >> 32, pairs & 0xFFFFFFFF
+        values = self.scale[columns] * np.log2(1 + count) * np.maximum(np.diff(words.offsets)[text] / 100, 1) ** -0.25
         offsets = offsets_of(np.bincount(text, minlength=len(texts)))
         return SparseRows(columns.astype(np.int32), values.astype(np.float32), offsets)
 
+    def _columns(self, words: pa.Array) -> np.ndarray:
+        """Per word: its own column and that of its most telling stem, the longest among equals; -1 for none."""
+        terms = _terms(words)
+        columns = pd.Index(self.terms).get_indexer(terms.ravel()).reshape(terms.shape)
+        best = 1 + np.append(self.evidence, -np.inf)[columns[:, 1:]].argmax(axis=1)
+        return np.column_stack([columns[:, 0], columns[np.arange(len(words)), best]]).astype(np.int32)
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -112,11 +103,12 @@ def learn_toxicity(
         toxic="count_if(label)",
     )
     if not 0 < size["toxic"] < size["rows"]:
-        nothing = np.zeros(0)
-        return ToxicityModel(TermFeatures(nothing, nothing), FactorizationMachine(-np.inf, nothing, np.zeros((0, 0))))
+        none = np.zeros(0)
+        return ToxicityModel(TermFeatures(none, none, none), FactorizationMachine(-np.inf, none, np.zeros((0, 0))))
     terms = _chosen_terms(sample, size["rows"], size["toxic"], telling_terms, common_terms)
-    telling, rate = terms["evidence"].to_numpy() >= _MIN_EVIDENCE, size["toxic"] / size["rows"]
-    features = TermFeatures(terms["term"].to_numpy(), np.where(telling, 1, _COMMON_TERM_SCALE))
+    evidence, rate = terms["evidence"].to_numpy(), size["toxic"] / size["rows"]
+    telling = evidence >= _MIN_EVIDENCE
+    features = TermFeatures(terms["term"].to_numpy(), evidence, np.where(telling, 1, _COMMON_TERM_SCALE))
     share = ((terms["toxic"] + _PRIOR_ROWS * rate) / (terms["texts"] + _PRIOR_ROWS)).to_numpy()
     log_odds_ratio = telling * (np.log(share / (1 - share)) - math.log(rate / (1 - rate)))
     prior, spread = _PRIOR_TRUST * log_odds_ratio, _PRIOR_TRUST + np.abs(log_odds_ratio) / 2
@@ -134,18 +126,38 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(model.score(F.col("text")) < threshold)
 
 
-def _stems(words: pa.Array) -> pa.Array:
-    return pc.utf8_slice_codeunits(words, 0, _STEM_LETTERS)
+def _terms(words: pa.Array) -> np.ndarray:
+    """A row of 32-bit hashes per word: an even one for the word, then odd ones for its stems, longest first."""
+    bare = pc.utf8_lower(pc.utf8_trim(words, _PUNCTUATION))
+    letters = pc.utf8_length(bare).to_numpy()
+    terms = np.full((len(words), 1 + len(_STEM_LETTERS)), _NO_TERM)
+    terms[:, 0] = _even_hashes(bare)
+    for column, size in enumerate(_STEM_LETTERS, 1):
+        stems = pc.utf8_slice_codeunits(bare.filter(letters > size), 0, size).dictionary_encode()
+        terms[letters > size, column] = _even_hashes(stems.dictionary)[stems.indices.to_numpy()] + 1
+    return terms
+
+
+def _even_hashes(terms: pa.Array) -> np.ndarray:
+    return (hashed(terms) >> np.uint64(33)).astype(np.int64) * 2
+
+
+def _distinct_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A text's number and a term, once for each term that the text has."""
+    words = split_on_space(texts)
+    terms = _terms(words.distinct)[words.codes]
+    pairs = pd.unique((owners(words.offsets)[:, None] << 32 | terms)[terms != _NO_TERM])
+    return pairs >> 32, pairs & 0xFFFFFFFF
 
 
 def _chosen_terms(sample: DataFrame, rows: int, toxic: int, telling_terms: int, common_terms: int) -> pd.DataFrame:
     """Per chosen ``term``: the ``texts`` and the ``toxic`` texts that have it, and the G statistic as ``evidence``."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batch_slices(batches):
-            counts = _TermCounts.of(batch["text"])
-            place, terms = pd.factorize(counts.term)
-            in_toxic = np.bincount(place[np.asarray(batch["label"])[counts.text]], minlength=len(terms))
+        for batch in batch_slices(batches, budget=_COUNTING_BYTES):
+            text, term = _distinct_terms(batch["text"])
+            place, terms = pd.factorize(term)
+            in_toxic = np.bincount(place[np.asarray(batch["label"])[text]], minlength=len(terms))
             yield pa.record_batch({"term": terms, "texts": np.bincount(place), "toxic": in_toxic})
 
     rate = literal(toxic / rows)

@@ -3,6 +3,7 @@
 import random
 import zlib
 from itertools import combinations
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -43,6 +44,18 @@ def test_words_that_only_insult_one_group_are_learned_in_pairs_but_not_by_weight
     assert accuracy(Training()) > 0.97 and accuracy(Training(factors=0)) < 0.7
 
 
+@pytest.mark.parametrize("root, harmless", [("zog", "zoa"), ("wugglyx", "wugglyo")])
+def test_unseen_forms_of_short_and_long_roots_are_caught_but_not_their_lookalikes(spark, root, harmless):
+    generator, rows = random.Random(0), []
+    for doc_id in range(400):
+        toxic = int(doc_id % 4 == 0)
+        forms = [(harmless, root)[toxic] + "".join(generator.choices(ascii_lowercase, k=4)) for _ in range(2)]
+        rows.append((doc_id, " ".join([*forms, prose(doc_id, 60)]), toxic))
+    docs = documents(spark, rows, "doc_id bigint, text string, toxic int")
+    scored = score_toxicity(docs.where("doc_id >= 300"), learn_toxicity(docs, docs.where("doc_id < 300")))
+    assert_same_rows(scored.select("doc_id", "predicted"), [(doc_id, toxic) for doc_id, _, toxic in rows[300:]])
+
+
 def test_odd_rows_and_labels(spark):
     rows = [*odd_rows(), *((n, prose(n, 60)) for n in range(30, 100))]
     rude = [(n, f"{prose(n, 60)} Snarfy, snarfiest") for n in range(100, 130)]
