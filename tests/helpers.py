@@ -87,3 +87,11 @@ def _close(a, b, tolerance: float) -> bool:
     if isinstance(a, float) and isinstance(b, (float, int)):
         return math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance) or (math.isnan(a) and math.isnan(b))
     return a == b
+
+
+def lose_executor_data(spark: SparkSession) -> None:
+    """Forget all shuffle output and cached blocks, as if every executor had been replaced."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd in spark._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(rdd, True)

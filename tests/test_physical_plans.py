@@ -10,7 +10,7 @@ from hexloom.operators.pings import join_cells
 from hexloom.operators.slices import Slices
 from hexloom.plans import mobility, places, spatial
 from hexloom.runtime import lookup_table
-from tests.helpers import assert_same_rows, expected_rows, plan_of
+from tests.helpers import assert_same_rows, expected_rows, lose_executor_data, plan_of
 
 # The JVM doesn't compile longer methods to machine code.
 MAX_COMPILED_METHOD_BYTES = 8000
@@ -65,8 +65,5 @@ def test_a_crowded_cell_is_split_in_a_join_that_cannot_be_broadcast(spark, no_br
 
 def test_a_result_survives_losing_all_shuffle_output_and_cached_blocks(spark, world, small_slices):
     flows = mobility.cell_flows(spark, world)
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for rdd in spark._jsc.getPersistentRDDs():
-        environment.blockManager().master().removeRdd(rdd, True)
+    lose_executor_data(spark)
     assert_same_rows(flows, expected_rows("cell_flows", world))
