@@ -79,7 +79,7 @@ def correct_names(
 def _letter_and_word_counts(names: DataFrame) -> tuple[dict[str, int], dict[str, int]]:
     """How often the commonest letters and words occur. All others count as rare."""
     pieces = names.selectExpr("explode(concat(split(folded, ''), split(folded, ' '))) AS piece")
-    common = pieces.groupBy("piece").count().orderBy(F.desc("count")).limit(_COMMON_PIECES).collect()
+    common = pieces.groupBy("piece").count().orderBy(F.desc("count"), "piece").limit(_COMMON_PIECES).collect()
     return {piece: count for piece, count in common if len(piece) == 1}, dict(common)
 
 
