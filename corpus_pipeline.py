@@ -44,7 +44,7 @@ def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the tokens of every row, even of an empty one, in sequences that repeat neither a source nor a text."""
-    return pack_documents(docs, WordTokenizer(tokenizer_file(BYTE_TOKENIZER)))
+    return pack_documents(docs, WordTokenizer(tokenizer_file(BYTE_TOKENIZER)), deduplicated=True)
 
 
 STAGES = [

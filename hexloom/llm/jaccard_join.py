@@ -10,7 +10,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from hexloom.functions.sql import named
 from hexloom.llm.batches import batch_slices, hashed, lists, offsets_of, owners, scrambled, split_on_space
@@ -62,6 +63,18 @@ def drop_near_duplicates(
     return distinct.join(dropped, "key", "left_anti").select("row.*")
 
 
+def select_with_cluster(docs: DataFrame, *columns: Column | str) -> DataFrame:
+    """The ``columns`` of every row, and the ``class_id`` of its ``similarity_classes`` as the string ``cluster``.
+
+    A class without any id is named after a hash of one of its texts. Rows are matched by id and text, so those with a
+    null or repeated id get their own class and are not multiplied.
+    """
+    followers = _classify(docs, ChosenPaths(), SHINGLE_WORDS).where("key != leader").select("key", "leader").distinct()
+    rows = docs.select(*named(key=DOCUMENT_KEY), F.struct(*columns).alias("row")).join(followers, "key", "left")
+    led = rows.select("row", *named(leader="coalesce(leader, key)"))
+    return led.select("row.*", *named(cluster="coalesce(string(leader.id), concat('#', hex(leader.digest)))"))
+
+
 def shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
     """Each text's distinct shingle hashes, sorted."""
     words = split_on_space(pc.utf8_lower(texts))

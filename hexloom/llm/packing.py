@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from hexloom.functions.sql import named
 from hexloom.llm.documents import TEXT
+from hexloom.llm.jaccard_join import select_with_cluster
 from hexloom.llm.tokenizing import WordTokenizer, token_length
 from hexloom.runtime import spread, store_and_measure
 
@@ -27,14 +28,21 @@ _LONGEST_FIRST = [("n_tokens", "descending"), *((name, "ascending") for name in
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer: WordTokenizer, capacity: int = CAPACITY, per_source: int | None = 1
+    docs: DataFrame,
+    tokenizer: WordTokenizer,
+    capacity: int = CAPACITY,
+    per_source: int | None = 1,
+    deduplicated: bool = False,
 ) -> DataFrame:
-    """``pack`` documents by their token counts, with the copies of a text as a cluster. A null text is empty.
+    """``pack`` documents by their token counts, with a text's exact and near copies as a cluster. A null text is empty.
 
-    To keep near copies apart as well, call ``pack`` with the ``class_id`` of a similarity join as the cluster.
+    Pass ``deduplicated`` for a result of ``drop_near_duplicates``. Each of its texts is a class of its own, so a hash
+    of the text names the cluster, and the similarity join need not run again.
     """
-    n_tokens = token_length(docs.sparkSession, F.col("text"), tokenizer).alias("n_tokens")
-    return pack(docs.select("doc_id", "source", n_tokens, *named(cluster=f"md5({TEXT})")), capacity, per_source)
+    columns = "doc_id", "source", token_length(docs.sparkSession, F.col("text"), tokenizer).alias("n_tokens")
+    if deduplicated:
+        return pack(docs.select(*columns, *named(cluster=f"md5({TEXT})")), capacity, per_source)
+    return pack(select_with_cluster(docs, *columns), capacity, per_source)
 
 
 def pack(

@@ -52,7 +52,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """The place of every document's tokens in sequences of 2,048 that repeat neither a source nor a text."""
+    """The place of every document's tokens in sequences of 2,048 that repeat no source and no class of near copies."""
     tokenizer = WordTokenizer(tokenizer_file(BYTE_TOKENIZER, tokenizer_dir))
     return pack_documents(read(spark, data_dir, "documents"), tokenizer)
 

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from hexloom.llm import queries
 from hexloom.llm.packing import CAPACITY, best_fit, pack, pack_documents
 from tests.helpers import assert_same_rows, data_dir, rows_of
-from tests.llm.corpus import documents, odd_rows
+from tests.llm.corpus import documents, odd_rows, prose
 
 ITEMS = "doc_id bigint, n_tokens int, source string, cluster bigint"
 CODES = st.none() | st.integers(0, 3) | st.integers(60, 70)
@@ -73,6 +73,22 @@ def test_every_token_of_odd_documents_is_placed(spark, byte_tokenizer):
     assert sum(row.n_tokens for row in placed) == sum(len(byte_tokenizer.library.encode(t or "")) for _, t in rows)
 
 
+def test_near_copies_from_different_sources_never_share_a_bin(spark, byte_tokenizer, tmp_path):
+    named = [(100 + n, f"{prose(50, 120)} ending{n}", f"named{n}") for n in range(6)]
+    unnamed = [(None, f"{prose(51, 120)} ending{n}", f"unnamed{n}") for n in range(6)]
+    rows = [*named, *unnamed, *((*row, None) for row in odd_rows(2000))]
+    docs = documents(spark, rows, "doc_id bigint, text string, source string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    placed = queries.packed_sequences(spark, str(tmp_path)).collect()
+    for copies in (named, unnamed):
+        sources = {source for *_, source in copies}
+        assert len({row.bin_id for row in placed if row.source in sources}) == len(copies)
+    assert {row.cluster for row in placed if row.doc_id in range(100, 106)} == {"100"}
+    assert len(checked_bins(placed, CAPACITY)) < len(named + unnamed)
+    assert Counter(row.doc_id for row in placed if row.chunk == 0) == Counter(row[0] for row in rows)
+    assert sum(row.n_tokens for row in placed) == sum(len(byte_tokenizer.library.encode(row[1] or "")) for row in rows)
+
+
 def test_an_empty_table(spark):
     assert pack(documents(spark, [], ITEMS)).collect() == []
 
