@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from hexloom.llm.batches import offsets_of, owners, segment_sums
+from hexloom.llm.batches import offsets_of, segment_sums
 
 _BATCH_ROWS = 128
 
@@ -23,13 +23,11 @@ class SparseRows(NamedTuple):
     values: np.ndarray
     offsets: np.ndarray
 
-    def dense(self, rows: np.ndarray, width: int) -> np.ndarray:
-        local = offsets_of(self.offsets[rows + 1] - self.offsets[rows])
-        row = owners(local)
-        items = np.arange(len(row)) + (self.offsets[rows] - local[:-1])[row]
-        result = np.zeros((len(rows), width), np.float32)
-        result[row, self.columns[items]] = self.values[items]
-        return result
+    def take(self, rows: np.ndarray) -> SparseRows:
+        sizes = self.offsets[rows + 1] - self.offsets[rows]
+        offsets = offsets_of(sizes)
+        items = np.arange(offsets[-1]) + (self.offsets[rows] - offsets[:-1]).repeat(sizes)
+        return SparseRows(self.columns[items], self.values[items], offsets)
 
 
 @dataclass(frozen=True)
@@ -57,36 +55,51 @@ class FactorizationMachine:
     ) -> FactorizationMachine:
         """Minimize the logistic loss with Adam. A weight is expected within about ``spread`` of its ``prior``."""
         random, width = np.random.default_rng(training.seed), len(prior)
-        parameters = [np.zeros(1), prior.copy(), random.normal(0, 0.01, (width, training.factors))]
-        bias, weights, factors = parameters = [values.astype(np.float32) for values in parameters]
+        # A column that no row has is best left at its prior and without factors, so the descent can skip it.
+        seen = np.zeros(width, bool)
+        seen[rows.columns] = True
+        place, expected = np.cumsum(seen) - 1, prior[seen].astype(np.float32)
+        stiffness = (training.weight_penalty / len(labels) / spread[seen] ** 2).astype(np.float32)
+        bias, weights = np.zeros(1, np.float32), expected.copy()
+        factors = random.normal(0, 0.01, (len(weights), training.factors)).astype(np.float32, order="F")
+        parameters = bias, weights, *factors.T
         moments = [(np.zeros_like(values), np.zeros_like(values)) for values in parameters]
         odds = np.where(labels, training.positive_share / labels.sum(), (1 - training.positive_share) / (~labels).sum())
         for step, batch in enumerate(random.choice(len(labels), (training.steps, _BATCH_ROWS), p=odds), 1):
-            x = rows.dense(batch, width)
-            squares, sums = x * x, x @ factors
-            logits = bias + x @ weights + ((sums * sums).sum(axis=1) - squares @ (factors * factors).sum(axis=1)) / 2
-            errors = (_logistic(logits) - labels[batch]) / _BATCH_ROWS
-            gradients = (
-                errors.sum(),
-                errors @ x + training.weight_penalty / len(labels) * (weights - prior) / spread**2,
-                x.T @ (errors[:, None] * sums)
-                + (training.factor_penalty / len(labels) - errors @ squares)[:, None] * factors,
-            )
+            x = rows.take(batch)
+            x = x._replace(columns=place.take(x.columns))
+            by_bias, by_weight, by_factor = cls(bias.item(), weights, factors).slopes(x, labels[batch])
+            by_weight += stiffness * (weights - expected)
+            by_factor += training.factor_penalty / len(labels) * factors
             rate = training.learning_rate * (1 - (step - 1) / training.steps)
             rate *= (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
-            for values, gradient, (mean, square) in zip(parameters, gradients, moments):
+            for values, gradient, (mean, square) in zip(parameters, (by_bias, by_weight, *by_factor.T), moments):
                 mean += 0.1 * (gradient - mean)
                 square += 0.001 * (gradient * gradient - square)
                 values -= rate * mean / (np.sqrt(square) + 1e-3)
-        return cls(bias.item(), weights, factors)
+        machine = cls(bias.item(), prior.astype(np.float32), np.zeros((width, training.factors), np.float32, order="F"))
+        machine.weights[seen], machine.factors[seen] = weights, factors
+        return machine
 
     def probabilities(self, rows: SparseRows) -> np.ndarray:
+        return self._forward(rows)[0]
+
+    def slopes(self, rows: SparseRows, labels: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """The gradient of the rows' mean logistic loss by the bias, the weights and the factors."""
+        probabilities, sums = self._forward(rows)
+        errors, sizes, width = (probabilities - labels) / len(labels), np.diff(rows.offsets), len(self.weights)
+        shares = errors.repeat(sizes) * rows.values
+        by_factor = self.factors.T * -np.bincount(rows.columns, shares * rows.values, width).astype(self.factors.dtype)
+        for slope, total in zip(by_factor, sums):
+            slope += np.bincount(rows.columns, shares * total.repeat(sizes), width)
+        return errors.sum(), np.bincount(rows.columns, shares, width).astype(self.weights.dtype), by_factor.T
+
+    def _forward(self, rows: SparseRows) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The rows' probabilities, and per factor the rows' sums."""
         self_pairs = rows.values**2 * (self.factors**2).sum(axis=1)[rows.columns] / 2
         own = rows.values * self.weights[rows.columns] - self_pairs
-        logits = self.bias + segment_sums(own, rows.offsets)
-        for factor in self.factors.T:
-            logits += segment_sums(rows.values * factor[rows.columns], rows.offsets) ** 2 / 2
-        return _logistic(logits)
+        sums = [segment_sums(rows.values * factor.take(rows.columns), rows.offsets) for factor in self.factors.T]
+        return _logistic(self.bias + segment_sums(own, rows.offsets) + sum(total**2 for total in sums) / 2), sums
 
 
 def _logistic(logits: np.ndarray) -> np.ndarray:

@@ -1,8 +1,9 @@
 """Scoring toxicity with a factorization machine over hashed terms.
 
 The terms of a text are its lower-cased words and their stems of three to nine letters. Spark counts them over the
-labelled sample, and the model gets those most tied to the label, plus the most common ones, which may matter only in
-pairs. A word counts as itself and as its one most telling stem, so unseen forms of a root of any length are caught.
+labelled sample. Those most tied to the label and the most common ones get a column each, and all others are hashed into
+shared columns, so a term that tells nothing alone can still matter in a pair. A word counts as itself and as its one
+most telling stem, so unseen forms of a root of any length are caught.
 """
 
 from __future__ import annotations
@@ -20,7 +21,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hexloom.functions.sql import literal, named
-from hexloom.llm.batches import batch_slices, hashed, lengths, lists, offsets_of, owners, split_on_space, text_slices
+from hexloom.llm.batches import (
+    batch_slices,
+    hashed,
+    lengths,
+    lists,
+    offsets_of,
+    owners,
+    release_memory,
+    split_on_space,
+    text_slices,
+)
 from hexloom.llm.documents import labelled_sample
 from hexloom.llm.factorization import FactorizationMachine, SparseRows, Training
 from hexloom.runtime import store, store_and_measure
@@ -29,6 +40,7 @@ THRESHOLD = 0.7
 MAX_TRAINING_ROWS = 30_000
 TELLING_TERMS = 1024
 COMMON_TERMS = 128
+SHARED_COLUMNS = 1 << 16
 
 _STEM_LETTERS = range(9, 2, -1)
 _NO_TERM = -1
@@ -44,7 +56,10 @@ _COMMON_TERM_SCALE = 0.25
 
 @dataclass(frozen=True)
 class TermFeatures:
-    """The hashed ``terms`` that the model has a column for, each with its ``evidence`` and its values' ``scale``."""
+    """The hashed ``terms`` that have a column of their own, their ``evidence``, and the ``scale`` of every column.
+
+    Their columns are followed by the ``SHARED_COLUMNS`` that all other terms fall into.
+    """
 
     terms: np.ndarray
     evidence: np.ndarray
@@ -63,8 +78,10 @@ class TermFeatures:
     def _columns(self, words: pa.Array) -> np.ndarray:
         """Per word: its own column and that of its most telling stem, the longest among equals; -1 for none."""
         terms = _terms(words)
-        columns = pd.Index(self.terms).get_indexer(terms.ravel()).reshape(terms.shape)
-        best = 1 + np.append(self.evidence, -np.inf)[columns[:, 1:]].argmax(axis=1)
+        own, exists = pd.Index(self.terms).get_indexer(terms.ravel()).reshape(terms.shape), terms != _NO_TERM
+        columns = np.where(exists & (own < 0), len(self.terms) + terms % SHARED_COLUMNS, own)
+        # A stem in a shared column ranks below any that has its own.
+        best = 1 + np.where(exists, np.append(self.evidence, -1)[own], -np.inf)[:, 1:].argmax(axis=1)
         return np.column_stack([columns[:, 0], columns[np.arange(len(words)), best]]).astype(np.int32)
 
 
@@ -94,7 +111,7 @@ def learn_toxicity(
 ) -> ToxicityModel:
     """Fit a model to the column ``toxic`` of ``labels``, with both classes weighing the same.
 
-    At most ``max_rows`` rows of ``telling_terms + common_terms`` values are fetched. Copies of a text count once.
+    At most ``max_rows`` rows are fetched, with up to two values per distinct word. Copies of a text count once.
     Without examples of both classes, every text scores 0.
     """
     sample, size = store_and_measure(
@@ -103,16 +120,20 @@ def learn_toxicity(
         toxic="count_if(label)",
     )
     if not 0 < size["toxic"] < size["rows"]:
-        none = np.zeros(0)
-        return ToxicityModel(TermFeatures(none, none, none), FactorizationMachine(-np.inf, none, np.zeros((0, 0))))
+        none, zeros = np.zeros(0), np.zeros(SHARED_COLUMNS)
+        machine = FactorizationMachine(-np.inf, zeros, np.zeros((SHARED_COLUMNS, 0)))
+        return ToxicityModel(TermFeatures(none, none, zeros), machine)
     terms = _chosen_terms(sample, size["rows"], size["toxic"], telling_terms, common_terms)
     evidence, rate = terms["evidence"].to_numpy(), size["toxic"] / size["rows"]
     telling = evidence >= _MIN_EVIDENCE
-    features = TermFeatures(terms["term"].to_numpy(), evidence, np.where(telling, 1, _COMMON_TERM_SCALE))
+    scale = np.where(np.pad(telling, (0, SHARED_COLUMNS)), 1, _COMMON_TERM_SCALE)
+    features = TermFeatures(terms["term"].to_numpy(), evidence, scale)
     share = ((terms["toxic"] + _PRIOR_ROWS * rate) / (terms["texts"] + _PRIOR_ROWS)).to_numpy()
-    log_odds_ratio = telling * (np.log(share / (1 - share)) - math.log(rate / (1 - rate)))
+    log_odds_ratio = np.pad(telling * (np.log(share / (1 - share)) - math.log(rate / (1 - rate))), (0, SHARED_COLUMNS))
     prior, spread = _PRIOR_TRUST * log_odds_ratio, _PRIOR_TRUST + np.abs(log_odds_ratio) / 2
-    return ToxicityModel(features, FactorizationMachine.fit(*_training_rows(sample, features), prior, spread, training))
+    machine = FactorizationMachine.fit(*_training_rows(sample, features), prior, spread, training)
+    release_memory()
+    return ToxicityModel(features, machine)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -190,7 +211,9 @@ def _training_rows(sample: DataFrame, features: TermFeatures) -> tuple[SparseRow
             yield encoded.append_column("values", lists(rows.values, rows.offsets))
 
     schema = "turn bigint, label boolean, columns array<int>, values array<float>"
-    fetched = sample.selectExpr("xxhash64(text, label) AS turn", "label", "text").mapInArrow(encode, schema).toArrow()
-    _, labels, columns, values = (column.combine_chunks() for column in fetched.sort_by("turn").columns)
+    encoded = sample.selectExpr("xxhash64(text, label) AS turn", "label", "text").mapInArrow(encode, schema)
+    fetched = encoded.toArrow().combine_chunks()
+    release_memory()
+    _, labels, columns, values = (column.chunk(0) for column in fetched.sort_by("turn").columns)
     rows = SparseRows(columns.flatten().to_numpy(), values.flatten().to_numpy(), offsets_of(lengths(columns)))
     return rows, np.asarray(labels)

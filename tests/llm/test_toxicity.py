@@ -10,7 +10,7 @@ import pytest
 
 from hexloom.llm import queries
 from hexloom.llm.factorization import FactorizationMachine, SparseRows, Training
-from hexloom.llm.toxicity import drop_toxic, learn_toxicity, score_toxicity
+from hexloom.llm.toxicity import COMMON_TERMS, drop_toxic, learn_toxicity, score_toxicity
 from tests.helpers import assert_same_rows, data_dir, rows_of, table
 from tests.llm.corpus import CLASHING, documents, odd_rows, prose
 
@@ -28,6 +28,23 @@ def test_the_linear_time_formula_equals_the_sum_over_all_pairs():
     )
 
 
+def test_the_slopes_are_those_of_the_mean_loss():
+    generator, labels = np.random.default_rng(0), np.array([True, False, False])
+    rows = SparseRows(np.array([0, 2, 3, 2, 4]), generator.random(5), np.array([0, 3, 3, 5]))
+    point = generator.normal(size=16)
+
+    def machine(at: np.ndarray) -> FactorizationMachine:
+        return FactorizationMachine(at[0], at[1:6], at[6:].reshape(5, 2))
+
+    def loss(at: np.ndarray) -> float:
+        scores = machine(at).probabilities(rows)
+        return -np.log(np.where(labels, scores, 1 - scores)).mean()
+
+    slopes = np.concatenate([np.ravel(part) for part in machine(point).slopes(rows, labels)])
+    differences = [(loss(point + step) - loss(point - step)) / 2e-5 for step in 1e-5 * np.eye(16)]
+    assert slopes == pytest.approx(differences, abs=1e-7)
+
+
 def test_words_that_only_insult_one_group_are_learned_in_pairs_but_not_by_weights_alone(spark):
     generator, rows = random.Random(0), []
     for doc_id in range(2000):
@@ -44,6 +61,17 @@ def test_words_that_only_insult_one_group_are_learned_in_pairs_but_not_by_weight
     assert accuracy(Training()) > 0.97 and accuracy(Training(factors=0)) < 0.7
 
 
+def test_a_pair_is_learned_though_its_words_are_neither_telling_nor_among_the_commonest(spark):
+    everywhere, rows = " ".join(map(str, range(COMMON_TERMS))), []
+    for doc_id in range(2000):
+        insult, group = doc_id % 2, doc_id // 2 % 2
+        text = f"{('Glorbs', 'Zinths')[group]} are {('snarfy', 'wuggly')[insult]}! {prose(doc_id, 12)} {everywhere}"
+        rows.append((doc_id, text, int(insult == group)))
+    docs = documents(spark, rows, "doc_id bigint, text string, toxic int")
+    scored = score_toxicity(docs.where("doc_id >= 1600"), learn_toxicity(docs, docs.where("doc_id < 1600"))).collect()
+    assert np.mean([row.predicted == rows[row.doc_id][2] for row in scored]) > 0.97
+
+
 @pytest.mark.parametrize("root, harmless", [("zog", "zoa"), ("wugglyx", "wugglyo")])
 def test_unseen_forms_of_short_and_long_roots_are_caught_but_not_their_lookalikes(spark, root, harmless):
     generator, rows = random.Random(0), []
