@@ -2,51 +2,66 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 
 from hexloom.functions.sql import literal, named
-from hexloom.runtime import broadcast_threshold, pin_and_measure, size_in_bytes, tasks_for
+from hexloom.operators.slices import Slices
+from hexloom.runtime import pin, pin_and_measure, store, tasks_for
 
-_FLOWS_PER_TASK = 40_000
+_FLOWS_PER_TASK = 100_000
+_BLOCKS_PER_TASK = 3
+_MAX_BLOCK_CELLS = 65_536
 
 
 def flow_centrality(flows: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The ``centrality`` of each cell in ``cell_flows``. Cells that nobody leaves share their rank among all.
 
-    The flows are partitioned once and stay in place. If the ranks are small enough to broadcast, flows lie by
-    destination and an iteration needs no shuffle. Otherwise they lie by origin, the ranks are shuffled to them, and
-    inflow is summed in each task before it is sent on. The rank of the dead ends is measured as a result is pinned.
+    Cells are numbered in the order of their ids and cut into blocks. The flows lie by the block of their origin and
+    stay in place, and a block's ranks come to them as one array. Inflow is summed in each task before it is sent on.
+    Nearby cells tend to share a block and their destinations, so far fewer sums than flows are shuffled. The rank of
+    the dead ends is measured as a result is pinned.
     """
-    spark = flows.sparkSession
+    flows = store(flows.select("from_hex_id", "to_hex_id", "share"))
     ends = flows.selectExpr("stack(2, from_hex_id, false, to_hex_id, true) AS (hex_id, dead_end)")
-    cells = ends.groupBy("hex_id").agg(*named(dead_end="bool_and(dead_end)", inflow="0D", ends="count(*)"))
     cells, network = pin_and_measure(
-        cells,
+        ends.groupBy("hex_id").agg(*named(dead_end="bool_and(dead_end)", ends="count(*)")),
         cells="greatest(count(*), 1)",
         dead_ends="count_if(dead_end)",
         flows="coalesce(sum(ends) DIV 2, 0)",
-        bytes=size_in_bytes(cells.select("hex_id", "inflow")),
     )
-    is_small = network["bytes"] <= broadcast_threshold(spark)
+    cells = pin(Slices(cells.drop("ends"), [], ["hex_id"], network["cells"], _MAX_BLOCK_CELLS).numbered("cell"))
+    tasks = tasks_for(flows.sparkSession, network["flows"], _FLOWS_PER_TASK)
+    size = min(math.ceil(network["cells"] / (_BLOCKS_PER_TASK * tasks)), _MAX_BLOCK_CELLS)
 
+    for end, number in (("from_hex_id", "origin"), ("to_hex_id", "cell")):
+        flows = flows.join(cells.selectExpr(f"hex_id AS {end}", f"cell AS {number}"), end).drop(end)
     # A loop without weight keeps a cell that nobody enters in the result, and carries its flag.
-    loops = cells.selectExpr("hex_id AS origin", "hex_id", "0D AS share", "dead_end")
-    edges = loops.union(flows.selectExpr("from_hex_id", "to_hex_id", f"{literal(damping)} * share", "false"))
-    tasks = tasks_for(spark, network["flows"], _FLOWS_PER_TASK)
-    edges = edges.repartition(tasks, "hex_id" if is_small else "origin").persist()
+    loops = cells.selectExpr("cell AS origin", "cell", "0D AS share", "dead_end")
+    edges = loops.union(flows.selectExpr("origin", "cell", f"{literal(damping)} * share", "false"))
+    edges = edges.selectExpr("*", f"origin DIV {size} AS block").repartition(tasks, "block").persist()
+
+    def in_blocks(inflows: DataFrame) -> tuple[DataFrame, dict[str, float]]:
+        packed = inflows.selectExpr("*", f"cell DIV {size} AS block").repartition(tasks, "block").groupBy("block")
+        ordered = "sort_array(collect_list(struct(cell, inflow))).inflow"
+        blocks = packed.agg(*named(inflows=ordered, stranded="sum(IF(dead_end, inflow, 0D))"))
+        return pin_and_measure(blocks, inflow="coalesce(sum(stranded), 0D)")
 
     # A cell's rank is its inflow plus a base that all cells share. Ranks have a mean of 1 until the end.
     base, stranded = 1.0, network["dead_ends"]
-    received = named(dead_end="bool_or(dead_end)", inflow="sum(rank * share)")
     try:
+        blocks, _ = in_blocks(cells.selectExpr("cell", "dead_end", "0D AS inflow"))
         for _ in range(iterations):
-            ranks = cells.selectExpr("hex_id AS origin", f"{literal(base)} + inflow AS rank")
-            joined = edges.join(ranks.hint("broadcast" if is_small else "shuffle_hash"), "origin")
-            cells, at_dead_ends = pin_and_measure(
-                joined.groupBy("hex_id").agg(*received), inflow="coalesce(sum(IF(dead_end, inflow, 0D)), 0D)"
-            )
+            joined = edges.join(blocks.hint("shuffle_hash"), "block")
+            inflow = f"sum(({literal(base)} + inflows[int(origin % {size})]) * share)"
+            received = joined.groupBy("cell").agg(*named(dead_end="bool_or(dead_end)", inflow=inflow))
+            blocks, at_dead_ends = in_blocks(received)
             base = 1 - damping + damping * stranded / network["cells"]
             stranded = base * network["dead_ends"] + at_dead_ends["inflow"]
     finally:
         edges.unpersist()
-    return cells.selectExpr("hex_id", f"({literal(base)} + inflow) / {network['cells']} AS centrality")
+    ranks = blocks.selectExpr("block", "posexplode(inflows) AS (place, inflow)").selectExpr(
+        f"block * {size} + place AS cell", f"({literal(base)} + inflow) / {network['cells']} AS centrality"
+    )
+    return cells.join(ranks, "cell").select("hex_id", "centrality")

@@ -5,6 +5,7 @@ from statistics import fmean
 
 import pytest
 
+from hexloom.operators import centrality
 from hexloom.operators.centrality import flow_centrality
 from hexloom.operators.nearest import SiteIndex, nearest_labelled, nearest_places
 from hexloom.operators.spreading import spread_labels
@@ -74,6 +75,16 @@ def test_centrality_with_dead_ends_and_ranks_too_large_to_broadcast(spark, no_br
     assert_same_rows(ranked, brute_force.page_rank(flows, iterations=4).items(), tolerance=1e-12)
 
 
+def test_an_iteration_of_centrality_keeps_a_row_per_block_of_cells(spark, monkeypatch):
+    moves = [(n, (n * step + 1) % 310, share) for n in range(300) for step, share in ((1, 0.75), (7, 0.25))]
+    flows, pinned, pin = [(f"c{a}", f"c{b}", share) for a, b, share in moves], [], centrality.pin_and_measure
+    monkeypatch.setattr(centrality, "_FLOWS_PER_TASK", 200)
+    monkeypatch.setattr(centrality, "pin_and_measure", lambda df, **sums: pinned.append(pin(df, **sums)) or pinned[-1])
+    ranked = flow_centrality(table(spark, flows, "from_hex_id string, to_hex_id string, share double"), iterations=3)
+    assert_same_rows(ranked, brute_force.page_rank(flows, iterations=3).items(), tolerance=1e-12)
+    assert [ranks.count() for ranks, _ in pinned[-3:]] == [9, 9, 9]
+
+
 @pytest.mark.parametrize("labelled_cells", [0, 3, 900])
 def test_nearest_labelled_cells_at_any_distance(spark, labelled_cells):
     rng = random.Random(labelled_cells)
