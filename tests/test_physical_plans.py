@@ -5,7 +5,7 @@ import time
 
 import pytest
 
-from hexloom.operators.mobility import cell_devices
+from hexloom.operators.mobility import cell_devices, hourly_presence
 from hexloom.operators.pings import join_cells
 from hexloom.operators.slices import Slices
 from hexloom.plans import mobility, places, spatial
@@ -67,3 +67,9 @@ def test_a_result_survives_losing_all_shuffle_output_and_cached_blocks(spark, wo
     flows = mobility.cell_flows(spark, world)
     lose_executor_data(spark)
     assert_same_rows(flows, expected_rows("cell_flows", world))
+
+
+def test_hours_of_presence_get_tasks_by_their_number_and_are_not_shuffled_per_device(spark):
+    days = spark.range(250_000).selectExpr("'a' AS hex_id", "id AS device_id", "0L AS start_s", "86400L AS duration_s")
+    by_device = re.findall(r"hashpartitioning\((.*device_id.*), (\d+)\)", plan_of(hourly_presence(days)))
+    assert [("local_hour" in keys, int(tasks)) for keys, tasks in by_device] == [(False, 12)]
