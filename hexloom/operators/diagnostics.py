@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hexloom.functions.grid import each_offset, grid_cells, require_grid, ring_offsets
-from hexloom.functions.sql import literal_rows, named
+from hexloom.functions.sql import array_of, constant, finite, ident, literal_rows, named
 from hexloom.operators.features import FeatureColumns, numeric_values
 from hexloom.operators.lookup import Lookup
 from hexloom.operators.slices import Slices
@@ -20,22 +20,41 @@ _MIN_DEVIATION = "1e-9D"
 
 def label_correlations(features: DataFrame) -> DataFrame:
     """Pearson and Spearman correlation of each numeric feature with the label, over the train rows that have it."""
-    kept = ["hex_id", f"{LABEL} AS label", f"round({LABEL}, {RANK_DECIMALS}) AS y"]
-    pairs = numeric_values(features.where("train"), kept).where("value IS NOT NULL")
-    pairs = pairs.selectExpr("*", f"round(value, {RANK_DECIMALS}) AS x")
-    ties = pairs.unpivot("feature", ["x", "y"], "side", "tied").groupBy("feature", "side", "tied").count()
-    counted = _running_counts(ties, ["feature", "side"], "tied", up_to="count")
-    ranks = Lookup(counted.selectExpr("struct(feature, side, tied) AS key", "up_to - (count - 1) / 2 AS value"))
-    keys = {f"{side}_rank": f"struct(feature, '{side}' AS side, {side} AS tied)" for side in "xy"}
-    pairs = ranks.add_to(pairs, **keys)
-    summary = pairs.groupBy("feature").agg(
-        *named(pairs="count(*)", pearson=_correlation("value", "label"), by_rank=_correlation("x_rank", "y_rank"))
-    )
-    return _for_every_feature(features, summary).selectExpr(
+    labelled = features.where("train")
+    pairs = numeric_values(labelled, [f"{LABEL} AS label"]).where("value IS NOT NULL")
+    by_value = pairs.groupBy("feature").agg(*named(pairs="count(*)", pearson=_correlation("value", "label")))
+    return _for_every_feature(features, by_value.join(_rank_correlations(labelled), "feature")).selectExpr(
         "feature", "coalesce(pairs, 0) AS pairs", "pearson", "IF(pearson IS NULL, NULL, by_rank) AS spearman"
     )
 
 
+def _rank_correlations(labelled: DataFrame) -> DataFrame:
+    """Each feature's correlation ``by_rank``. Ranks are centred on zero and doubled, which makes them whole numbers.
+
+    A cell looks up its label's ranks once, for all features together. They are then summed per distinct value of a
+    feature, so that value's own rank never has to be joined back to the cells.
+    """
+    names, label = FeatureColumns.of(labelled).numeric, f"round({LABEL}, {RANK_DECIMALS}) AS tied"
+    counts = {f"ties_{n}": f"count({finite(name)})" for n, name in enumerate(names)}
+    totals = labelled.agg(*named(rows="count(*)", **counts)).first()
+    labels = labelled.groupBy(F.expr(label)).agg(*named(rows="count(*)", **counts))
+    labels = _running_counts(labels, [], "tied", up_to="rows", **{f"up_to_{ties}": ties for ties in counts})
+    ranks = array_of(f"2 * up_to_{ties} - {ties} - {totals[ties]}" for ties in counts)
+    label_ranks = Lookup(labels.selectExpr("struct(tied) AS key", f"CAST({ranks} AS ARRAY<BIGINT>) AS value"))
+
+    cells = label_ranks.add_to(labelled.select("hex_id", LABEL, *map(ident, names)), _ranks=f"struct({label})")
+    position = f"int(array_position({constant(list(names), 'ARRAY<STRING>')}, feature)) - 1"
+    pairs = numeric_values(cells, ["_ranks"]).where("value IS NOT NULL")
+    pairs = pairs.selectExpr("feature", f"round(value, {RANK_DECIMALS}) AS tied", f"double(_ranks[{position}]) AS y")
+    values = pairs.groupBy("feature", "tied").agg(*named(ties="count(*)", y="sum(y)", y_squared="sum(y * y)"))
+    total = f"{constant([totals[ties] for ties in counts], 'ARRAY<BIGINT>')}[{position}]"
+    ranked = _running_counts(values, ["feature"], "tied", up_to="ties")
+    by_rank = "try_divide(sum(x * y), sqrt(sum(ties * x * x) * sum(y_squared)))"
+    return ranked.selectExpr("*", f"double(2 * up_to - ties - {total}) AS x").groupBy("feature").agg(
+        *named(by_rank=by_rank)
+    )
+
+
 def train_test_shift(features: DataFrame) -> DataFrame:
     """Per numeric feature: missing share and mean on each side, and the Kolmogorov-Smirnov distance between them."""
     values = numeric_values(features, keep=["train"])
