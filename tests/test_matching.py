@@ -123,6 +123,21 @@ def test_corrections_equal_scoring_every_pair(spark):
     assert_same_rows(corrected, [*expected, ("empty", "Loja", "Loja", None)])
 
 
+@pytest.mark.parametrize(("meetings_per_key", "budget"), [(100, 64), (0, 300)])
+def test_more_keys_are_made_only_for_names_that_meet_too_often(spark, monkeypatch, meetings_per_key, budget):
+    rng, budgets, keys_of = random.Random(12), [], MatchKeys.of
+    dictionary = {invent_name(rng, 2) for _ in range(60)}
+    names = {distort(rng, name) for name in sorted(dictionary)}
+    monkeypatch.setattr(matching, "_TRIAL_NAMES", 80)
+    monkeypatch.setattr(matching, "_MEETINGS_PER_KEY", meetings_per_key)
+    monkeypatch.setattr(matching, "key_budget_for", lambda listed: key_budget_for(listed and 10_000))
+    monkeypatch.setattr(MatchKeys, "of", lambda keys, *side: budgets.append(keys.budget) or keys_of(keys, *side))
+    sides = (table(spark, [("a", name) for name in side], NAMES) for side in (names, dictionary))
+    expected = [("a", name, *brute_force.correction(name, dictionary, 87.5)) for name in names]
+    assert_same_rows(matching.correct_names(*sides), expected)
+    assert budgets[-2:] == [budget, budget]
+
+
 def test_a_threshold_that_accepts_everything_is_refused(spark):
     with pytest.raises(ValueError, match="threshold"):
         matching.correct_names(table(spark, [], NAMES), table(spark, [], NAMES), threshold=0)
