@@ -7,11 +7,15 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import GBTRegressor
 
-from hexloom.ml import blocks, regressors
+from hexloom.jobs.training import predict_cells
+from hexloom.ml import blocks, inspection, regressors
+from hexloom.ml.attribution import explain_predictions
 from hexloom.ml.histograms import Sampling
-from hexloom.ml.regressors import Booster
-from hexloom.ml.validation import FoldedData
+from hexloom.ml.regressors import Booster, Ensemble
+from hexloom.ml.validation import FoldedData, validation_report
+from hexloom.streaming.scoring import CellScorer
 from tests.helpers import assert_same_rows, table
+from tests.world import QUICK_PARAMETERS
 
 CELLS = "hex_id string, cost_of_living double, fold int, x double, z double, kind string, town string, street string"
 TREES = {"n_estimators": 10, "max_depth": 3, "learning_rate": 0.3}
@@ -70,3 +74,10 @@ def test_samples_have_the_shares_asked_for_and_are_independent():
     left, right = (first.has_columns(2, np.full_like(keys, leaf), keys) for leaf in (0, 1))
     shares = [first.has_rows(keys), first.has_rows(keys) & second.has_rows(keys), left, left & right]
     np.testing.assert_allclose(np.mean(shares, axis=1), [0.7, 0.49, 0.4, 0.16], atol=0.01)
+
+
+def test_shuffling_the_streets_of_a_wide_model_costs_most(data, no_dense_fits):
+    sources = {"address": ["town", "street"], "numbers": ["x", "z"]}
+    report = inspection.source_importance(data, data.fit(Booster("xgb", TREES))[0], sources)
+    importance = dict(report.select("source", "importance").collect())
+    assert importance["address"] > importance["numbers"] > 0
