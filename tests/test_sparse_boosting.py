@@ -81,3 +81,10 @@ def test_shuffling_the_streets_of_a_wide_model_costs_most(data, no_dense_fits):
     report = inspection.source_importance(data, data.fit(Booster("xgb", TREES))[0], sources)
     importance = dict(report.select("source", "importance").collect())
     assert importance["address"] > importance["numbers"] > 0
+
+
+def test_the_learning_curve_of_a_wide_model_ends_at_its_error(data, no_dense_fits):
+    fit = data.fit(Booster("xgb", TREES))[0]
+    curve, predicted = inspection.learning_curve(data, fit).toPandas(), data.predict(fit).toPandas()
+    assert list(curve.trees) == list(range(1, 11)) and curve.fit_rmse.is_monotonic_decreasing
+    assert curve.held_out_rmse[9] ** 2 == pytest.approx(((predicted.prediction - predicted.label) ** 2).mean())
