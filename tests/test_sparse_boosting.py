@@ -88,3 +88,14 @@ def test_the_learning_curve_of_a_wide_model_ends_at_its_error(data, no_dense_fit
     curve, predicted = inspection.learning_curve(data, fit).toPandas(), data.predict(fit).toPandas()
     assert list(curve.trees) == list(range(1, 11)) and curve.fit_rmse.is_monotonic_decreasing
     assert curve.held_out_rmse[9] ** 2 == pytest.approx(((predicted.prediction - predicted.label) ** 2).mean())
+
+
+@pytest.fixture
+def ensemble(no_dense_fits):
+    return Ensemble({model: entry["params"] for model, entry in QUICK_PARAMETERS.items()})
+
+
+def test_a_wide_ensemble_beats_the_mean_in_every_fold(cells, ensemble):
+    folded = FoldedData(cells)
+    report = validation_report(folded, folded.fit(ensemble)).toPandas()
+    assert list(report.fold) == [0, 1, 2, -1] and (report.score > report.baseline_score).all()
