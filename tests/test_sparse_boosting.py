@@ -99,3 +99,10 @@ def test_a_wide_ensemble_beats_the_mean_in_every_fold(cells, ensemble):
     folded = FoldedData(cells)
     report = validation_report(folded, folded.fit(ensemble)).toPandas()
     assert list(report.fold) == [0, 1, 2, -1] and (report.score > report.baseline_score).all()
+
+
+def test_members_that_share_their_jobs_equal_members_fitted_alone(data, ensemble):
+    together = data.fit(ensemble)[0].model.stages[-4:-1]
+    for member, fitted in zip(ensemble.members, together, strict=True):
+        alone = data.fit(member)[0].model.stages[-1]
+        assert alone.toDebugString.splitlines()[1:] == fitted.toDebugString.splitlines()[1:]
