@@ -106,3 +106,15 @@ def test_members_that_share_their_jobs_equal_members_fitted_alone(data, ensemble
     for member, fitted in zip(ensemble.members, together, strict=True):
         alone = data.fit(member)[0].model.stages[-1]
         assert alone.toDebugString.splitlines()[1:] == fitted.toDebugString.splitlines()[1:]
+
+
+@pytest.fixture
+def saved(data, ensemble, tmp_path):
+    model = data.fit(ensemble)[0].model
+    model.save(f"{tmp_path}/model")
+    return model, f"{tmp_path}/model"
+
+
+def test_a_wide_model_scores_a_stream_as_it_scores_a_table(spark, cells, saved, tmp_path):
+    scorer = CellScorer(spark, f"{tmp_path}/landing", f"{tmp_path}/output", saved[1], cells.schema)
+    assert_same_rows(scorer.replay(cells, "hash(hex_id)"), predict_cells(saved[0], cells), tolerance=0)
