@@ -118,3 +118,10 @@ def saved(data, ensemble, tmp_path):
 def test_a_wide_model_scores_a_stream_as_it_scores_a_table(spark, cells, saved, tmp_path):
     scorer = CellScorer(spark, f"{tmp_path}/landing", f"{tmp_path}/output", saved[1], cells.schema)
     assert_same_rows(scorer.replay(cells, "hash(hex_id)"), predict_cells(saved[0], cells), tolerance=0)
+
+
+def test_contributions_of_a_wide_model_add_up_to_its_prediction(cells, saved):
+    explained = explain_predictions(cells.where("town = 'town 0'"), saved[1]).toPandas().groupby("hex_id")
+    totals = explained.contribution.sum() + explained.base_value.first()
+    assert len(totals) == 90
+    np.testing.assert_allclose(totals, explained.prediction.first(), rtol=1e-12)
