@@ -125,3 +125,8 @@ def test_contributions_of_a_wide_model_add_up_to_its_prediction(cells, saved):
     totals = explained.contribution.sum() + explained.base_value.first()
     assert len(totals) == 90
     np.testing.assert_allclose(totals, explained.prediction.first(), rtol=1e-12)
+
+
+def test_a_loaded_wide_model_scores_unseen_streets_as_before(cells, saved):
+    unseen = cells.selectExpr("* EXCEPT (street)", "IF(fold = 0, 'new', street) AS street")
+    assert_same_rows(*(predict_cells(model, unseen) for model in (saved[0], PipelineModel.load(saved[1]))), tolerance=0)
