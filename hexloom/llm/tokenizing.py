@@ -15,13 +15,16 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from hexloom.llm.batches import Words, chained, lengths, lists, offsets_of, raw_bytes, spans, text_slices
+from hexloom.llm.batches import Words, chained, lengths, lists, offsets_of, raw_bytes, segment_sums, spans, text_slices
+from hexloom.llm.letter_words import encode_letter_words, is_letter_word, separator_id
 from hexloom.llm.staging import share
+from hexloom.llm.word_memo import WordMemo
 
 # How much a worker process remembers of the words that it has encoded.
 MEMO_BYTES = 48 << 20
 
 _ENCODE_BYTES = 64 << 10
+_COUNT_BYTES = 256 << 10
 _PROBE = "It's 12 o'clock,  isn't it?\n\n  Él dijo: «así». a.b-c_d\t(x)  y \r\nEND. "
 
 # Whether a character that ends in these two bytes may be white space.
@@ -44,6 +47,7 @@ class WordTokenizer:
 
     def __init__(self, path: str):
         self._definition = Path(path).read_text(encoding="utf-8")
+        self._separator = separator_id(self._definition)
         special = {c for token in self.library.get_added_tokens_decoder().values() for c in token.content}
         self._is_mark = _byte_set(set(string.punctuation) - special)
         self._is_space, self._is_letter = _byte_set(" \t\r\n"), _byte_set(string.ascii_letters)
@@ -52,7 +56,11 @@ class WordTokenizer:
             raise ValueError(f"the tokenizer in {path} doesn't encode words independently of one another")
 
     def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name != "library"}
+        return {name: value for name, value in vars(self).items() if name not in ("library", "_counts")}
+
+    @cached_property
+    def _counts(self) -> WordMemo:
+        return WordMemo()
 
     @cached_property
     def library(self) -> Tokenizer:
@@ -68,6 +76,9 @@ class WordTokenizer:
 
         No token spans such a place, in any Unicode version. Finer cuts are left to the tokenizer, and no byte is lost.
         """
+        return Words.of(*self._cut(texts))
+
+    def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         data, borders = raw_bytes(texts), offsets_of(lengths(texts))
         places = np.flatnonzero((self._is_space | self._is_mark).take(data))
         last, second_last = data[places - 1], data[np.maximum(places - 2, 0)]
@@ -76,16 +87,20 @@ class WordTokenizer:
         is_cut[borders] = True
         cuts = np.flatnonzero(is_cut)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        return Words.of(words, np.searchsorted(cuts, borders))
+        return words, np.searchsorted(cuts, borders)
 
     def encode_words(self, words: pa.Array) -> pa.ListArray:
         """Each word's ids, straight from the library."""
-        parts = [self._known_ids[:0]]
-        for span in spans(lengths(words), _ENCODE_BYTES):
-            strings = words[span].to_numpy(zero_copy_only=False).tolist()
+        is_joined = np.zeros(len(words), bool) if self._separator is None else is_letter_word(words)
+        joined, single, parts = words.filter(is_joined), words.filter(~is_joined), [self._known_ids[:0]]
+        for span in spans(lengths(joined), _ENCODE_BYTES):
+            parts.append(encode_letter_words(joined[span], self.library, self._separator))
+        for span in spans(lengths(single), _ENCODE_BYTES):
+            strings = single[span].to_numpy(zero_copy_only=False).tolist()
             ids = [encoding.ids for encoding in self.library.encode_batch_fast(strings, add_special_tokens=False)]
             parts.append(lists(np.fromiter(chain.from_iterable(ids), np.int32), offsets_of(list(map(len, ids)))))
-        return pa.concat_arrays(parts)
+        singles = np.cumsum(~is_joined)
+        return pa.concat_arrays(parts).take(np.where(is_joined, is_joined.cumsum(), len(joined) + singles) - 1)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Each text's ids. Only words that this process hasn't met before reach the library."""
@@ -104,6 +119,17 @@ class WordTokenizer:
             self._known_words, self._known_ids = words.distinct, ids.take(order)
         return chained(ids.take(order[words.codes]), words.offsets)
 
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """The length of each text's ``encode``, without keeping any ids or putting them together."""
+        words, offsets = self._cut(texts)
+        counts = self._counts.get(words).astype(np.int32)
+        unknown = np.flatnonzero(counts == 0)
+        new = Words.of(words.take(unknown), np.searchsorted(unknown, offsets))
+        new_counts = lengths(self.encode_words(new.distinct))
+        self._counts.put(new.distinct, new_counts)
+        counts[unknown] = new_counts[new.codes]
+        return segment_sums(counts, offsets)
+
 
 def token_length(spark: SparkSession, text: Column, tokenizer: WordTokenizer) -> Column:
     """The number of tokens of a text; 0 for a null."""
@@ -111,7 +137,8 @@ def token_length(spark: SparkSession, text: Column, tokenizer: WordTokenizer) ->
 
     @F.arrow_udf("int")
     def count_tokens(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([lengths(shared.value.encode(part)) for part in text_slices(texts)]))
+        counts = [shared.value.count(part) for part in text_slices(texts, _COUNT_BYTES)]
+        return pa.array(np.concatenate(counts), pa.int32())
 
     return count_tokens(text.cast("string"))
 
