@@ -59,3 +59,18 @@ def test_a_function_for_many_jobs_is_pickled_once(spark):
     add = PickledOnce(lambda number: number + step)
     assert [spark.sparkContext.parallelize([n], 1).map(add).collect() for n in range(3)] == [[5], [6], [7]]
     assert step.pickled == 1
+
+
+def test_each_tree_enters_the_cached_residuals_once(data, fit, monkeypatch):
+    applied, map_rows = [], RDD.map
+
+    def recorded(rdd, function):
+        if getattr(function, "func", None) is sparse_boosting._with_residuals:
+            applied.append(len(function.args[0][0]))
+        return map_rows(rdd, function)
+
+    monkeypatch.setattr(RDD, "map", recorded)
+    monkeypatch.setattr(sparse_boosting, "_TREES_PER_CACHE", 2)
+    again = data.fit(Booster("xgb", SMALL))[0]
+    assert applied == [2, 2, 2]
+    assert_same_rows(*(data.predict(each).select("hex_id", "prediction") for each in (fit, again)), tolerance=0)
