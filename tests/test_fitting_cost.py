@@ -74,3 +74,19 @@ def test_each_tree_enters_the_cached_residuals_once(data, fit, monkeypatch):
     again = data.fit(Booster("xgb", SMALL))[0]
     assert applied == [2, 2, 2]
     assert_same_rows(*(data.predict(each).select("hex_id", "prediction") for each in (fit, again)), tolerance=0)
+
+
+def test_a_long_fit_recovers_lost_residuals_from_a_checkpoint(spark, data, fit, monkeypatch):
+    checkpointed, grow = [], sparse_boosting._grow
+
+    def grow_and_lose(trees, latest, cached, *others):
+        grow(trees, latest, cached, *others)
+        checkpointed.append(cached.isCheckpointed())
+        lose_executor_data(spark)
+
+    monkeypatch.setattr(sparse_boosting, "_grow", grow_and_lose)
+    monkeypatch.setattr(sparse_boosting, "_TREES_PER_CACHE", 2)
+    monkeypatch.setattr(sparse_boosting, "_TREES_PER_CHECKPOINT", 4)
+    again = data.fit(Booster("xgb", SMALL))[0]
+    assert checkpointed == [False] * 4 + [True, True, False]
+    assert_same_rows(*(data.predict(each).select("hex_id", "prediction") for each in (fit, again)), tolerance=0)
