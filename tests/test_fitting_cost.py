@@ -47,6 +47,14 @@ def fit(data):
     return data.fit(Booster("xgb", SMALL))[0]
 
 
+def test_the_trials_of_a_study_deal_each_fold_once(spark, cells, tmp_path, monkeypatch):
+    monkeypatch.setitem(SEARCH_SPACES["lgbm"], PARAMETER_NAMES["lgbm"]["trees"], Interval(1, 2))
+    monkeypatch.setattr(blocks, "_owners", dealt := Mock(wraps=blocks._owners))
+    cells.selectExpr("* EXCEPT (fold)", "true AS train").write.parquet(f"{tmp_path}/features")
+    trials = tune(spark, f"{tmp_path}/features", f"{tmp_path}/journal", f"{tmp_path}/params.json", {"lgbm": 2})
+    assert trials.where("state = 'COMPLETE'").count() == 2 and dealt.call_count == 5
+
+
 def test_a_function_for_many_jobs_is_pickled_once(spark):
     class Counted:
         pickled = 0
