@@ -55,6 +55,14 @@ def test_the_trials_of_a_study_deal_each_fold_once(spark, cells, tmp_path, monke
     assert trials.where("state = 'COMPLETE'").count() == 2 and dealt.call_count == 5
 
 
+def test_models_fitted_side_by_side_deal_a_fold_once(spark, cells, monkeypatch):
+    monkeypatch.setattr(blocks, "_owners", dealt := Mock(wraps=blocks._owners))
+    folded = FoldedData(cells, held_out=[0])
+    boosters = [Booster(model, QUICK_PARAMETERS[model]["params"]) for model in MODELS]
+    fits = concurrently(spark, (lambda booster=booster: folded.fit(booster)[0] for booster in boosters))
+    assert [each.model.stages[-1].getNumTrees for each in fits] == [4, 3, 3] and dealt.call_count == 1
+
+
 def test_a_function_for_many_jobs_is_pickled_once(spark):
     class Counted:
         pickled = 0
