@@ -106,3 +106,14 @@ def test_a_long_fit_recovers_lost_residuals_from_a_checkpoint(spark, data, fit,
     again = data.fit(Booster("xgb", SMALL))[0]
     assert checkpointed == [False] * 4 + [True, True, False]
     assert_same_rows(*(data.predict(each).select("hex_id", "prediction") for each in (fit, again)), tolerance=0)
+
+
+def test_rows_and_residuals_are_summed_in_one_pass_and_exactly(monkeypatch):
+    ids, none, sampling = np.arange(40_000), np.zeros(0, int), Sampling(1, 0, 0.7, 1.0)
+    residuals, bins, sampled = np.sin(ids), (ids % 32).astype(np.uint8), sampling.has_rows(ids)
+    block = Block(ids, residuals, len(ids), np.array([0]), bins[None], none, np.array([1]), np.array([0, 40_000]), ids)
+    expected = [np.bincount(bins[sampled], weights) for weights in (None, residuals[sampled])]
+    monkeypatch.setattr(np, "bincount", Mock(side_effect=AssertionError("rows were counted in a pass of their own")))
+    by_leaf, by_bin, _, rare = block.sums([(0, 0, 15)], sampling)
+    np.testing.assert_array_equal(by_bin.sum(axis=(1, 2)), expected)
+    np.testing.assert_array_equal(rare, [[0, 1], [1, 1], *by_leaf])
