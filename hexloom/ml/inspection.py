@@ -6,7 +6,6 @@ import math
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
 from hexloom.functions.sql import array_of, ident, literal, literal_rows, named
@@ -25,13 +24,13 @@ IMPORTANCE_SCHEMA = (
 
 def learning_curve(data: FoldedData, fit: FoldFit) -> DataFrame:
     """The error of the first 1, 2, ... trees of one booster. Each side takes one pass, whatever the tree count."""
-    *preprocessing, booster = fit.model.stages
-    encoded = PipelineModel(preprocessing).transform(data.rows).selectExpr("fold", FEATURES, f"{LABEL} AS label")
+    booster = fit.model.stages[-1]
 
-    def errors(side: str) -> list[float]:
-        return [math.sqrt(error) for error in booster.evaluateEachIteration(encoded.where(side), "squared")]
+    def errors(held_out: bool) -> list[float]:
+        inputs = data.scoring_inputs(fit.fold, held_out).withMetadata(FEATURES, {})
+        return [math.sqrt(error) for error in booster.evaluateEachIteration(inputs, "squared")]
 
-    curves = concurrently(data.spark, (partial(errors, f"fold {test} {fit.fold}") for test in ("!=", "=")))
+    curves = concurrently(data.spark, (partial(errors, held_out) for held_out in (False, True)))
     sizes = (data.fit_rows(fit.fold), data.held_out_rows(fit.fold))
     rows = [(trees, *sizes, *rmse) for trees, rmse in enumerate(zip(*curves), start=1)]
     return literal_rows(data.spark, rows, CURVE_SCHEMA)

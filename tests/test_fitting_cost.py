@@ -47,6 +47,15 @@ def fit(data):
     return data.fit(Booster("xgb", SMALL))[0]
 
 
+def test_a_learning_curve_encodes_only_the_held_out_rows(data, fit, monkeypatch):
+    sizes, look_up = [], LookupStage._transform
+    monkeypatch.setattr(LookupStage, "_transform", lambda own, rows: sizes.append(rows.count()) or look_up(own, rows))
+    last = inspection.learning_curve(data, fit).collect()[-1]
+    assert sizes == [data.held_out_rows(0)]
+    errors = fit.model.transform(data.rows.where("fold != 0")).selectExpr("avg(pow(prediction - cost_of_living, 2))")
+    assert last.fit_rmse**2 == pytest.approx(errors.first()[0])
+
+
 def test_the_trials_of_a_study_deal_each_fold_once(spark, cells, tmp_path, monkeypatch):
     monkeypatch.setitem(SEARCH_SPACES["lgbm"], PARAMETER_NAMES["lgbm"]["trees"], Interval(1, 2))
     monkeypatch.setattr(blocks, "_owners", dealt := Mock(wraps=blocks._owners))
