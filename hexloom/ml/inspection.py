@@ -14,7 +14,7 @@ from hexloom.ml.validation import NEG_RMSE, FoldedData, FoldFit
 from hexloom.operators.features import FeatureColumns
 from hexloom.operators.slices import Slices
 from hexloom.presets import FEATURE_SOURCES, LABEL, SEED
-from hexloom.runtime import concurrently
+from hexloom.runtime import concurrently, pin
 
 CURVE_SCHEMA = "trees int, fit_rows bigint, held_out_rows bigint, fit_rmse double, held_out_rmse double"
 IMPORTANCE_SCHEMA = (
@@ -48,7 +48,7 @@ def source_importance(
     columns = FeatureColumns.of(rows).names
     donors = rows.selectExpr("hex_id", f"xxhash64({seed}, hex_id) AS draw", "struct(*) AS _donor")
     shuffled = Slices(donors, [], ["draw", "hex_id"], size).numbered("_position").select("_position", "_donor")
-    paired = Slices(rows, [], ["hex_id"], size).numbered("_position").join(shuffled, "_position")
+    paired = pin(Slices(rows, [], ["hex_id"], size).numbered("_position").join(shuffled, "_position"))
     source_of = {column: source for source, group in sources.items() for column in group if column in columns}
     variants = paired.selectExpr("*", f"explode({array_of(map(literal, [None, *sources]))}) AS _source").selectExpr(
         "_source",

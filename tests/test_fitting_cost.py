@@ -47,6 +47,13 @@ def fit(data):
     return data.fit(Booster("xgb", SMALL))[0]
 
 
+def test_category_names_reach_the_regressor_but_not_the_tasks_that_place_its_rows(cells, monkeypatch):
+    monkeypatch.setattr(validation, "pin", pinned := Mock(wraps=validation.pin))
+    inputs = FoldedData(cells, held_out=[0]).scoring_inputs(0, held_out=False)
+    assert "ml_attr" not in pinned.call_args.args[0]._jdf.queryExecution().optimizedPlan().toJSON()
+    assert len(inputs.schema["features"].metadata["ml_attr"]["attrs"]["binary"]) > 1024
+
+
 def test_a_learning_curve_encodes_only_the_held_out_rows(data, fit, monkeypatch):
     sizes, look_up = [], LookupStage._transform
     monkeypatch.setattr(LookupStage, "_transform", lambda own, rows: sizes.append(rows.count()) or look_up(own, rows))
