@@ -54,6 +54,14 @@ def test_category_names_reach_the_regressor_but_not_the_tasks_that_place_its_row
     assert len(inputs.schema["features"].metadata["ml_attr"]["attrs"]["binary"]) > 1024
 
 
+def test_rows_are_shuffled_only_for_features_of_many_categories(cells, fit, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "2k"})
+    encoded = PipelineModel(Preprocessing().fit_per_fold(cells, [0])[0].scoring).transform(cells)
+    assert plan_of(encoded, "simple").count("SortMergeJoin") == 1
+    vectors = [dict(rows.select("hex_id", "features").collect()) for rows in (encoded, fit.model.transform(cells))]
+    assert vectors[0] == vectors[1]
+
+
 def test_a_learning_curve_encodes_only_the_held_out_rows(data, fit, monkeypatch):
     sizes, look_up = [], LookupStage._transform
     monkeypatch.setattr(LookupStage, "_transform", lambda own, rows: sizes.append(rows.count()) or look_up(own, rows))
