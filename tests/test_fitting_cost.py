@@ -141,3 +141,12 @@ def test_rows_and_residuals_are_summed_in_one_pass_and_exactly(monkeypatch):
     by_leaf, by_bin, _, rare = block.sums([(0, 0, 15)], sampling)
     np.testing.assert_array_equal(by_bin.sum(axis=(1, 2)), expected)
     np.testing.assert_array_equal(rare, [[0, 1], [1, 1], *by_leaf])
+
+
+def test_a_model_with_a_small_and_a_large_vocabulary_scores_a_stream(spark, cells, fit, settings, tmp_path):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "2k"})
+    stages = Preprocessing().fit_per_fold(cells, [0])[0].scoring
+    PipelineModel([*stages, fit.model.stages[-1]]).save(f"{tmp_path}/model")
+    scorer = CellScorer(spark, f"{tmp_path}/landing", f"{tmp_path}/output", f"{tmp_path}/model", cells.schema)
+    assert [stage.lookup.is_small for stage in scorer.model.stages if isinstance(stage, LookupStage)] == [False, True]
+    assert_same_rows(scorer.replay(cells, "hash(hex_id)"), predict_cells(fit.model, cells), tolerance=0)
