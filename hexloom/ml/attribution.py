@@ -81,23 +81,38 @@ def explain_predictions(rows: DataFrame, model_path: str) -> DataFrame:
 
 
 def shapley_values(inputs: np.ndarray, leaves: Sequence[Leaf], owners: Sequence[int], players: int) -> np.ndarray:
-    """The contribution of each player to each row of ``inputs``. ``owners`` names the player of each input slot."""
+    """The contribution of each player to each row of ``inputs``. ``owners`` names the player of each input slot.
+
+    What a leaf gives a row depends only on which players send the row its way, so each such case is worked out once.
+    """
     points, weights = np.polynomial.legendre.leggauss(max(len(leaf.path) for leaf in leaves) // 2 + 1)
     points, weights = (points[:, None] + 1) / 2, weights / 2
-    values = np.zeros((players, len(inputs)))
+    values, columns = np.zeros((players, len(inputs))), np.ascontiguousarray(inputs.T)
     for leaf in leaves:
-        present, absent = {}, {}
+        follows, absent = {}, {}
         for turn in leaf.path:
             player = owners[turn.slot]
-            present[player] = present.get(player, 1.0) * ((inputs[:, turn.slot] <= turn.threshold) == turn.goes_left)
+            follows[player] = follows.get(player, True) & ((columns[turn.slot] <= turn.threshold) == turn.goes_left)
             absent[player] = absent.get(player, 1.0) * turn.share
+        cases, case_of_row = _cases(list(follows.values()), len(inputs))
+        present = dict(zip(follows, cases))
         blends = {player: absent[player] + points * (present[player] - absent[player]) for player in present}
         for player in present:
             others = math.prod((blends[other] for other in blends if other != player), start=np.ones_like(points))
-            values[player] += leaf.value * (present[player] - absent[player]) * (weights @ others)
+            values[player] += (leaf.value * (present[player] - absent[player]) * (weights @ others)).take(case_of_row)
     return values.T
 
 
+def _cases(flags: Sequence[np.ndarray], rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each flag's value in every combination of them, and each row's combination. Fewer rows are their own cases."""
+    if (count := 2 ** len(flags)) > rows:
+        return np.array(flags, float), np.arange(rows)
+    case_of_row = np.zeros(rows, np.min_scalar_type(count - 1))
+    for flag in reversed(flags):
+        case_of_row += case_of_row + flag.view(np.uint8)
+    return (np.arange(count) >> np.arange(len(flags))[:, None] & 1).astype(float), case_of_row.astype(np.intp)
+
+
 def _saved_nodes(spark: SparkSession, model_path: str, member: GBTRegressionModel) -> dict[tuple[int, int], Row]:
     """A booster's nodes by tree and id. PySpark doesn't expose them, so they are read from Spark's saved files."""
     folders = files.names_matching(spark, f"{model_path}/stages/*_{member.uid}")
