@@ -143,6 +143,12 @@ def test_rows_and_residuals_are_summed_in_one_pass_and_exactly(monkeypatch):
     np.testing.assert_array_equal(rare, [[0, 1], [1, 1], *by_leaf])
 
 
+def test_scoring_with_the_loaded_model_does_not_run_the_first_model_again(spark, world, monkeypatch):
+    monkeypatch.setattr(models, "compute_features", lambda _, cells: cells.selectExpr("*", "hash(hex_id) AS x"))
+    monkeypatch.setattr(models, "write_parquet", lambda rows, _: rows)
+    assert plan_of(models.saved_model_scoring(spark, world), "simple").count("UDF(features") == len(MODELS)
+
+
 def test_a_model_with_a_small_and_a_large_vocabulary_scores_a_stream(spark, cells, fit, settings, tmp_path):
     settings({"spark.sql.autoBroadcastJoinThreshold": "2k"})
     stages = Preprocessing().fit_per_fold(cells, [0])[0].scoring
