@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from hexloom import presets
@@ -14,6 +13,7 @@ from hexloom.jobs.features import SIDE_TABLES, checked_cells, save_feature_table
 from hexloom.jobs.mobility import save_indexed_pings, save_profile
 from hexloom.jobs.training import save_predictions, train_ensemble
 from hexloom.jobs.tuning import best_entries
+from hexloom.ml.persistence import load_model
 from hexloom.ml.regressors import MODELS, missing_parameters
 from hexloom.sources import files
 from hexloom.sources.parameters import parameters_in_use, save_parameters
@@ -63,7 +63,7 @@ def run_all_stages(
         features: lambda: save_feature_table(tables, profile, distances, features, rejects, False, resolution, grid),
         params: lambda: save_parameters(spark, params, {**stored_parameters, **_tuned_parameters(tables)}),
         model: lambda: train_ensemble(spark, features, params, model, seed=seed, text_encoding=text_encoding),
-        predictions: lambda: save_predictions(spark, PipelineModel.load(model), features, predictions),
+        predictions: lambda: save_predictions(spark, load_model(spark, model), features, predictions),
     }
     settings = {"input_folder": tables.folder, "resolution": resolution, "grid": grid, "seed": seed}
     settings |= {"text_encoding": text_encoding, "cell_prefix": cell_prefix}

@@ -11,7 +11,7 @@ from hexloom.jobs.training import predict_cells
 from hexloom.operators.anchors import find_anchors
 from hexloom.plans.models import fit_and_save_ensemble, tuned_ensemble
 from hexloom.presets import LABEL, RESOLUTION
-from hexloom.runtime import new_workspace
+from hexloom.runtime import concurrently, new_workspace, pin
 from hexloom.sources.stored import FIRST_LOAD
 from hexloom.sources.tables import Tables
 from hexloom.streaming.addresses import AddressEnricher
@@ -60,7 +60,8 @@ def stream_cell_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     unlabelled, model_path = fit_and_save_ensemble(Tables(spark, data_dir))
     scorer = CellScorer(spark, *_folders(spark), model_path, unlabelled.schema)
     at_once = predict_cells(scorer.model, unlabelled).withColumnRenamed(LABEL, "batch_cost")
-    return scorer.replay(unlabelled, "hash(hex_id)").join(at_once, "hex_id", "left")
+    streamed, batch = concurrently(spark, [lambda: scorer.replay(unlabelled, "hash(hex_id)"), lambda: pin(at_once)])
+    return streamed.join(batch, "hex_id", "left")
 
 
 def stream_prediction_refresh(

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from hexloom.jobs.training import predict_cells
+from hexloom.ml.persistence import load_model
 from hexloom.sources.schemas import SCHEMAS
 from hexloom.streaming.base import StreamJob
 
@@ -28,7 +28,7 @@ class CellScorer(StreamJob):
     ):
         super().__init__(spark, landing_path, output_path)
         self.schema = schema
-        self.model = PipelineModel.load(model_path)
+        self.model = load_model(spark, model_path)
         self.predictions_path = f"{output_path}/predictions"
 
     def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
