@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from hexloom.errors import InputError
 from hexloom.jobs.features import compute_features
 from hexloom.jobs.training import predict_cells, save_model
+from hexloom.ml.persistence import load_model
 from hexloom.ml.preprocessing import Preprocessing
 from hexloom.ml.validation import fit_model
 from hexloom.runtime import pin
@@ -35,7 +36,7 @@ class PredictionKeeper(ProfileKeeper):
 
     @cached_property
     def model(self) -> PipelineModel:
-        return PipelineModel.load(f"{self.output_path}/model")
+        return load_model(self.spark, f"{self.output_path}/model")
 
     def create(
         self, tables: Tables, pings: DataFrame, regressor: Estimator, preprocessing: Preprocessing | None = None
@@ -43,9 +44,12 @@ class PredictionKeeper(ProfileKeeper):
         """From the first ``pings``, store profile, features, model and predictions, unless they are already there."""
         if self.predictions.deliveries():
             return
-        self.store.apply(FIRST_LOAD, pings)
-        features = compute_features(tables, None, self.resolution, self.grid, self.store.profile.read())
-        self.features.replace(FIRST_LOAD, features)
+
+        def first_profile() -> DataFrame:
+            self.store.apply(FIRST_LOAD, pings)
+            return self.store.profile.read()
+
+        self.features.replace(FIRST_LOAD, compute_features(tables, None, self.resolution, self.grid, first_profile))
         fitted = fit_model(self.features.read().where("train"), regressor, preprocessing)
         save_model(self.spark, fitted, f"{self.output_path}/model")
         self.predictions.replace(FIRST_LOAD, self._predict(self.features.read()))
